@@ -1,0 +1 @@
+"""Whole-warehouse runs: creation, the regular cycle and a recovery drill."""
