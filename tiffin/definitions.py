@@ -17,6 +17,11 @@ def _definitions() -> dict[str, str]:
     return {path.stem: path.read_text("utf-8") for path in Path(__file__).parent.rglob("*.sql")}
 
 
+def defined_names() -> list[str]:
+    """The names of all definitions."""
+    return sorted(_definitions())
+
+
 def _used_by(text: str) -> list[str]:
     """The definitions that a text needs, each after those that it needs itself."""
     needed = []

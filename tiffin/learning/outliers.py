@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tiffin.plans.marts.figures import courier_months, settled_days
+from tiffin.plans.marts.figures import payable_months, settled_days
 from tiffin.plans.model.views import open_model
 from tiffin.session import materialize
 
@@ -84,5 +84,5 @@ def flag_unusual_payouts(
 ) -> DataFrame:
     """List the restaurant days and courier months whose payout is unusually high, and why."""
     model = open_model(spark, source_dir, warehouse_dir)
-    signals = payout_signals(settled_days(model.sales), courier_months(model.deliveries))
+    signals = payout_signals(settled_days(model.sales), payable_months(model.deliveries))
     return unusual_payouts(signals, threshold)

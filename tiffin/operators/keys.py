@@ -28,8 +28,9 @@ def number_materialized(rows: DataFrame, name: str, start: int = 1) -> DataFrame
     Each partition numbers its own rows from an offset; only one count per partition is
     collected. The rows are read twice and must lie the same way both times.
     """
-    counts = dict(rows.groupBy(F.spark_partition_id()).count().collect())
-    sizes = [counts.get(partition, 0) for partition in range(max(counts, default=0))]
+    partitions = rows.rdd.getNumPartitions()
+    counts = dict(rows.groupBy(F.spark_partition_id()).count().collect()) if partitions > 1 else {}
+    sizes = [counts.get(partition, 0) for partition in range(partitions - 1)]
     offsets = ", ".join(f"{offset}L" for offset in accumulate(sizes, initial=start))
     position = f"(monotonically_increasing_id() & {_POSITION_MASK})"
     return rows.withColumn(name, F.expr(f"array({offsets})[spark_partition_id()] + {position}"))
@@ -54,12 +55,22 @@ def lookup(rows: DataFrame, dimension: DataFrame, key: str, how: str = "inner")
 def narrow_to_keys(table: DataFrame, keys: DataFrame, limit: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """Drop rows of a large table that cannot match `keys`, so that a join need not shuffle it.
 
-    All matching rows are kept. With more than `limit` distinct keys, the table stays whole.
+    All matching rows are kept. The range of the first key column lets the scan skip files; the
+    keys themselves are broadcast only if there are at most `limit` of them.
     """
-    digest = F.xxhash64(*keys.columns)
-    digests, seen = materialize_with(
-        keys.select(digest.alias("_digest")).distinct(), keys=F.count("*")
+    keys = keys.to(table.select(*keys.columns).schema.toNullable())
+    lead, kind = keys.dtypes[0]
+    keys, seen = materialize_with(
+        keys.distinct(),
+        keys=F.count("*"),
+        low=F.min(lead).cast("string"),
+        high=F.max(lead).cast("string"),
+    )
+    in_range = table.where(
+        F.col(lead).between(F.lit(seen["low"]).cast(kind), F.lit(seen["high"]).cast(kind))
     )
     if seen["keys"] > limit:
-        return table
-    return table.join(F.broadcast(digests), digest == F.col("_digest"), "left_semi")
+        return in_range
+    digest = F.xxhash64(*keys.columns)
+    digests = F.broadcast(keys.select(digest.alias("_digest")))
+    return in_range.join(digests, digest == F.col("_digest"), "left_semi")

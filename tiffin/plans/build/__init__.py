@@ -1 +1 @@
-"""Whole-warehouse runs: creation, the regular cycle and a recovery drill."""
+"""Whole-warehouse runs: extraction, the regular cycle, upkeep and a recovery drill."""

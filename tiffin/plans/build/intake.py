@@ -1,0 +1,87 @@
+"""Extraction: append what is new in the live source systems to the landing folder.
+
+Run it before a cycle, not during one. Like the loads, it stores its cursors only after the rows
+are written, so after a stop a document may land twice but none is lost.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tiffin.functions.times import lookback_start, timestamp
+from tiffin.operators.batches import IdMark, TimeMark, next_batch
+from tiffin.operators.conform import conform
+from tiffin.operators.keys import number_rows
+from tiffin.session import materialize
+from tiffin.sources.landing import LOOKBACK_DAYS, SCHEMAS, Landing, declared_columns
+from tiffin.sources.relational import DatabaseTable, extract_rows
+from tiffin.sources.rest import PageFetcher, read_pages
+from tiffin.warehouse.store import Warehouse
+
+# Fields of an order document that land under another name.
+ORDER_FIELD_NAMES = {"date": "order_date", "user": "order_user"}
+
+
+class Intake:
+    """Lands source rows in `source_dir`, keeping its cursors in the warehouse."""
+
+    def __init__(self, warehouse: Warehouse, source_dir: str):
+        self.spark = warehouse.spark
+        self.cursors = warehouse.cursors
+        self.landing = Landing(self.spark, source_dir)
+
+    def _landed(self, name: str) -> DataFrame:
+        nothing = self.spark.createDataFrame([], SCHEMAS[name])
+        nothing.coalesce(1).write.mode("ignore").parquet(self.landing.path(name))
+        return self.landing[name]
+
+    def _append(self, name: str, rows: DataFrame) -> None:
+        conform(rows, declared_columns(name)).write.mode("append").parquet(self.landing.path(name))
+
+    def _append_in_order(self, name: str, rows: DataFrame, order: Sequence[str]) -> None:
+        (last,) = self._landed(name).agg(F.max("read_seq")).first()
+        self._append(name, number_rows(rows, order, "read_seq", start=(last or 0) + 1))
+
+    def loyalty_table(self, name: str, source: DatabaseTable | DataFrame) -> int:
+        """Land the rows of a loyalty table that have a new id; return their number."""
+        workflow = f"intake_{name}"
+        cursor = self.cursors.get(workflow)
+        extracted = extract_rows(self.spark, source, declared_columns(name), cursor)
+        batch = next_batch(materialize(extracted), [IdMark()], cursor)
+        if batch.size:
+            already = extract_rows(self.spark, self._landed(name), {"id": "bigint"}, cursor)
+            self._append(name, batch.rows.join(already, "id", "left_anti"))
+            self.cursors.save({workflow: batch.cursor})
+        return batch.size
+
+    def collection(self, name: str, documents: DataFrame) -> int:
+        """Land the changed documents of an export or of any connector; return their number."""
+        workflow = f"intake_{name}"
+        batch = next_batch(documents, [TimeMark()], self.cursors.get(workflow))
+        if batch.size:
+            versions = batch.rows.withColumnsRenamed(ORDER_FIELD_NAMES)
+            self._append_in_order(name, versions, ["update_ts", "_id"])
+            self.cursors.save({workflow: batch.cursor})
+        return batch.size
+
+    def _feed(
+        self, name: str, fetch: PageFetcher, params: Mapping[str, object], fetched_at: datetime
+    ) -> int:
+        items = read_pages(self.spark, fetch, params).withColumn("fetched_at", timestamp(fetched_at))
+        self._append_in_order(name, items, ["page_offset", "position"])
+        return items.count()
+
+    def couriers(self, fetch: PageFetcher, fetched_at: datetime) -> int:
+        """Land the whole courier roster; return the number of items."""
+        return self._feed("courier_feed", fetch, {"sort_field": "id"}, fetched_at)
+
+    def deliveries(
+        self, fetch: PageFetcher, fetched_at: datetime, lookback_days: int = LOOKBACK_DAYS
+    ) -> int:
+        """Land the deliveries from the start of the lookback on; return the number of items."""
+        start = lookback_start(fetched_at.date(), lookback_days)
+        return self._feed("delivery_feed", fetch, {"from": start.isoformat(" ")}, fetched_at)

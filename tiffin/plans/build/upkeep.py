@@ -1,0 +1,48 @@
+"""Housekeeping for a warehouse that is loaded many times a day."""
+
+from __future__ import annotations
+
+from functools import partial
+
+from tiffin.plans.marts.refresh import MARTS, mart_quarantine
+from tiffin.plans.model.loads import MODEL_LOADS, PUBLISHED_MODEL
+from tiffin.plans.staging.loads import STAGING_LOADS
+from tiffin.session import in_parallel
+from tiffin.warehouse import catalog
+from tiffin.warehouse.folders import VersionedFolder
+from tiffin.warehouse.store import Warehouse
+
+MAX_FOLDERS_PER_PARTITION = 32
+
+
+def _everything_stored(warehouse: Warehouse) -> list[VersionedFolder]:
+    return [
+        *(warehouse.table(spec) for spec in catalog.ALL_TABLES),
+        *(warehouse.quarantine(load.workflow) for load in (*STAGING_LOADS, *MODEL_LOADS)),
+        *(warehouse.pending(load.workflow) for load in MODEL_LOADS),
+        *(mart_quarantine(warehouse, mart) for mart in MARTS),
+    ]
+
+
+def compact_tables(warehouse: Warehouse, max_folders: int = MAX_FOLDERS_PER_PARTITION) -> None:
+    """Gather the small files that frequent cycles leave behind. No row changes."""
+    scattered = [table for table in _everything_stored(warehouse) if table.scattered(max_folders)]
+    in_parallel(warehouse.spark, [partial(table.compact, max_folders) for table in scattered])
+
+
+def expired_folders(warehouse: Warehouse, keep_versions: int = 10) -> list[str]:
+    """List the data folders that a retention job may remove. The library removes nothing.
+
+    Each table keeps its last `keep_versions` versions for readers that are still at work, and
+    the model also keeps the versions that are published or that a mart was built from.
+    """
+    readers = [warehouse.cursors.get(key) for key in (PUBLISHED_MODEL, *(m.spec.name for m in MARTS))]
+    pinned = {
+        warehouse.table(spec).path: [cursor[spec.name] for cursor in readers if cursor]
+        for spec in catalog.MODEL_TABLES
+    }
+    expired = []
+    for table in _everything_stored(warehouse):
+        recent = table.version().number - max(keep_versions, 1) + 1
+        expired += table.superseded_folders(min([recent, *pinned.get(table.path, [])]))
+    return expired

@@ -9,9 +9,16 @@ from pyspark.sql import functions as F
 
 from tiffin.operators.batches import IdMark, Mark, TimeMark, next_batch, position, unread
 from tiffin.operators.conform import union_all
+from tiffin.operators.merge import MergeRule
 from tiffin.operators.runs import capped_runs
 from tiffin.session import in_parallel
-from tiffin.sources.landing import DOCUMENT_TABLES, LOYALTY_TABLES, Landing, payment_events
+from tiffin.sources.landing import (
+    DOCUMENT_TABLES,
+    LOYALTY_TABLES,
+    Landing,
+    declared_columns,
+    payment_events,
+)
 from tiffin.sources.relational import DatabaseTable, extract_rows
 from tiffin.warehouse.cursors import read_cursors
 from tiffin.warehouse.store import Warehouse
@@ -34,8 +41,7 @@ def scan_relational(
     """Extract a loyalty table's rows past its cursor, from `database` or else as landed."""
     sources = Landing(spark, source_dir)
     cursor = read_cursors(sources["load_cursors"], table)[table]
-    landed = sources[table]
-    return extract_rows(spark, database or landed, dict(landed.dtypes), cursor)
+    return extract_rows(spark, database or sources[table], declared_columns(table), cursor)
 
 
 def next_batch_by_id(
@@ -76,7 +82,8 @@ def advance_cursors(
     Returns the stored cursors with the number of rows that each has passed.
     """
     sources, store = Landing(spark, source_dir), Warehouse(spark, warehouse_dir).cursors
-    store.table.insert_absent(sources["load_cursors"])
+    copy = MergeRule(("workflow_key",), sequence=("id",), update=())
+    store.table.merge(sources["load_cursors"], copy, number_by=["id"])
     reads = [
         partial(next_batch, sources[name], [mark], store.get(name))
         for name, mark in SOURCE_MARKS.items()

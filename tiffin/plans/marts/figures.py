@@ -20,6 +20,7 @@ from tiffin.functions.payouts import (
 from tiffin.operators.constraints import first_violation
 from tiffin.plans.model.views import IS_CLOSED, Model
 from tiffin.warehouse.catalog import COURIER_LEDGER, SETTLEMENT_REPORT
+from tiffin.warehouse.tables import TableSpec
 
 
 def restaurant_days(sales: DataFrame, fee: Decimal = PROCESSING_FEE) -> DataFrame:
@@ -42,12 +43,6 @@ def restaurant_days(sales: DataFrame, fee: Decimal = PROCESSING_FEE) -> DataFram
     )
 
 
-def settled_days(sales: DataFrame) -> DataFrame:
-    """The restaurant days that pass the settlement mart's constraints."""
-    days = restaurant_days(sales)
-    return days.where(first_violation(SETTLEMENT_REPORT.rules(*days.columns)).isNull())
-
-
 def by_courier_month(deliveries: DataFrame) -> GroupedData:
     """Deliveries grouped by their courier and the month of their order, whatever its status."""
     return deliveries.groupBy(
@@ -80,6 +75,20 @@ def courier_months(
     )
 
 
+def _admitted(rows: DataFrame, mart: TableSpec) -> DataFrame:
+    return rows.where(first_violation(mart.rules(*rows.columns)).isNull())
+
+
+def settled_days(sales: DataFrame) -> DataFrame:
+    """The restaurant days that pass the settlement mart's constraints."""
+    return _admitted(restaurant_days(sales), SETTLEMENT_REPORT)
+
+
+def payable_months(deliveries: DataFrame) -> DataFrame:
+    """The courier months that pass the ledger's constraints."""
+    return _admitted(courier_months(deliveries), COURIER_LEDGER)
+
+
 def settlement_rows(model: Model) -> DataFrame:
     """The rows offered to the settlement mart, days with a negative reward included."""
     days = restaurant_days(model.sales).join(model.restaurants, "restaurant_id")

@@ -9,13 +9,22 @@ from __future__ import annotations
 from collections.abc import Collection
 from functools import partial
 
-from tiffin.operators.batches import IdMark
+from tiffin.operators.batches import Cursor, IdMark
 from tiffin.operators.merge import MergeRule
 from tiffin.plans.model import handlers
 from tiffin.session import in_parallel
 from tiffin.sources.landing import DOCUMENT_MARKS, FEED_MARKS, Sources
 from tiffin.warehouse import catalog
-from tiffin.warehouse.loader import DEFAULT_OPTIONS, Link, Load, LoadOptions, apply_batch, run_loads
+from tiffin.warehouse.loader import (
+    DEFAULT_OPTIONS,
+    Link,
+    Load,
+    LoadOptions,
+    apply_batch,
+    commit_batches,
+    next_batches,
+    write_batches,
+)
 from tiffin.warehouse.store import Warehouse
 
 # The cursor under which the table versions of the last completely loaded model are stored.
@@ -127,10 +136,12 @@ def with_dimensions(*loads: Load) -> list[Load]:
     return [*loads, *with_dimensions(*dimensions)] if loads else []
 
 
-def publish_model(warehouse: Warehouse) -> None:
-    """Declare the model's current table versions complete. Marts read only such versions."""
-    versions = {spec.name: warehouse.table(spec).version().number for spec in catalog.MODEL_TABLES}
-    warehouse.cursors.save({PUBLISHED_MODEL: versions})
+def _publication(warehouse: Warehouse, loads: Collection[Load]) -> dict[str, Cursor]:
+    """The cursor that publishes the tables of finished loads; the others stay as they were."""
+    versions = {spec.name: 0 for spec in catalog.MODEL_TABLES}
+    versions |= warehouse.cursors.get(PUBLISHED_MODEL)
+    versions |= {load.target.name: warehouse.table(load.target).version().number for load in loads}
+    return {PUBLISHED_MODEL: versions}
 
 
 def load_model(
@@ -139,21 +150,23 @@ def load_model(
     loads: Collection[Load] = MODEL_LOADS,
     options: LoadOptions = DEFAULT_OPTIONS,
 ) -> dict[str, int]:
-    """Load what is new in the sources and publish the model; return the rows read per load."""
-    rows_read: dict[str, int] = {}
+    """Load what is new in the sources; return the number of rows read per workflow.
+
+    The new table versions are published at the very end, together with the cursors. Marts and
+    reports read only published versions, so they never see a half-loaded model.
+    """
+    batches = next_batches(warehouse, loads, sources, options.limit)
     for step in STEPS:
-        due = [load for load in step if load in loads]
-        rows_read |= run_loads(warehouse, due, sources, options)
-    publish_model(warehouse)
-    return rows_read
+        write_batches(warehouse, [load for load in step if load in loads], batches, options)
+    return commit_batches(warehouse, batches, **_publication(warehouse, loads))
 
 
 def apply_to_model(warehouse: Warehouse, batches: Sources, loads: Collection[Load]) -> None:
-    """Like `load_model`, for batches that the caller has cut. No cursor is read or moved."""
+    """Like `load_model`, for batches that the caller has cut. No load cursor is read or moved."""
     for step in STEPS:
         due = [load for load in step if load in loads and load.source in batches]
         in_parallel(
             warehouse.spark,
             [partial(apply_batch, warehouse, load, batches[load.source]) for load in due],
         )
-    publish_model(warehouse)
+    warehouse.cursors.save(_publication(warehouse, loads))

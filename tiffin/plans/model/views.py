@@ -109,6 +109,10 @@ class StoredModel(Model):
         """A table as it is stored, with surrogate ids."""
         return self.warehouse.table(spec).read(self.versions[spec.name], partitions)
 
+    def last_id(self, spec: TableSpec) -> int:
+        """The greatest surrogate id that a table had given out."""
+        return self.warehouse.table(spec).version(self.versions[spec.name]).last_id
+
     def with_ids(self, spec: TableSpec, ids: DataFrame) -> DataFrame:
         """The stored rows whose surrogate id is in a one-column frame."""
         ids = ids.toDF("id")

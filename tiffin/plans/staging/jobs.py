@@ -19,13 +19,12 @@ from tiffin.plans.staging.loads import (
     LOYALTY_LOADS,
     feed_envelopes,
 )
-from tiffin.sources.landing import Landing
+from tiffin.session import spread
+from tiffin.sources.landing import LOOKBACK_DAYS, Landing
 from tiffin.warehouse.catalog import STG_DELIVERIES
 from tiffin.warehouse.loader import Load, accepted, run_loads
 from tiffin.warehouse.store import Warehouse
 
-LOOKBACK_DAYS = 7
-
 
 def _stage(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None, loads: Sequence[Load]
@@ -92,5 +91,5 @@ def reload_lookback(
 
 def normalize_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rewrite every outbox payload in canonical form, so that equal values have equal text."""
-    outbox = Landing(spark, source_dir)["bonus_outbox"]
+    outbox = spread(Landing(spark, source_dir)["bonus_outbox"])
     return outbox.select("id", canonical_json(F.col("event_value")).alias("canonical"))

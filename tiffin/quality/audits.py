@@ -12,8 +12,7 @@ from tiffin.operators.conform import union_all
 from tiffin.operators.keys import lookup
 from tiffin.plans.model.loads import TIMESTAMPS
 from tiffin.plans.model.views import IS_CLOSED, open_model
-from tiffin.plans.staging.jobs import LOOKBACK_DAYS
-from tiffin.sources.landing import Landing, feed_items, payment_events, payments
+from tiffin.sources.landing import LOOKBACK_DAYS, Landing, feed_items, payment_events, payments
 
 
 def reconcile_order_totals(

@@ -28,6 +28,7 @@ from tiffin.operators.conform import union_all
 from tiffin.operators.constraints import Range, duplicate_keys, missing_parents
 from tiffin.plans.model import loads
 from tiffin.plans.model.views import SourceModel
+from tiffin.session import spread
 from tiffin.sources.landing import (
     COURIER,
     DELIVERY,
@@ -83,7 +84,8 @@ def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
 
     def readable(rows: DataFrame, column: str, fields: Fields) -> DataFrame:
         # Lists stay unconverted too, as a list of the wrong type is garbled but not missing.
-        return with_payload(rows, column, dict.fromkeys(fields, TEXT)).where("payload IS NOT NULL")
+        parsed = with_payload(spread(rows), column, dict.fromkeys(fields, TEXT))
+        return parsed.where("payload IS NOT NULL")
 
     order_fields = ("order_date", "final_status", "restaurant.id", "order_user.id", "order_items")
     paid_lines = as_list(F.col("payload.product_payments"), PAYMENT_LINE)
@@ -174,18 +176,18 @@ def check_representable(spark: SparkSession, source_dir: str) -> DataFrame:
         *(_violations(name, sources[name], long_id) for name in DOCUMENT_TABLES),
         _violations(
             "bonus_outbox",
-            with_payload(sources["bonus_outbox"], "event_value", PAYMENT),
+            with_payload(spread(sources["bonus_outbox"]), "event_value", PAYMENT),
             _broken_json("event_value"),
             (paid_lines, _unconvertible("element", PAYMENT_LINE)),
         ),
         _violations(
             "courier_feed",
-            with_payload(sources["courier_feed"], "item", COURIER),
+            with_payload(spread(sources["courier_feed"]), "item", COURIER),
             _broken_json("item"),
         ),
         _violations(
             "delivery_feed",
-            with_payload(sources["delivery_feed"], "item", DELIVERY),
+            with_payload(spread(sources["delivery_feed"]), "item", DELIVERY),
             {**_broken_json("item"), **_unconvertible("payload", DELIVERY)},
         ),
     ]

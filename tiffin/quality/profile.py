@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.payloads import is_json_object
 from tiffin.operators.conform import union_all
-from tiffin.session import materialize_with
+from tiffin.session import materialize_with, spread
 from tiffin.sources.landing import FEED_TABLES, Landing
 
 _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
@@ -96,15 +96,13 @@ def payload_field_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     sources = Landing(spark, source_dir)
 
     def shapes(name: str, row_id: str, seen_at: str, text: str) -> DataFrame:
-        return (
-            sources[name]
-            .where(is_json_object(F.col(text)))
-            .select(
-                F.lit(name).alias("source_table"),
-                F.col(row_id).alias("row_id"),
-                F.col(seen_at).alias("seen_at"),
-                payload_shape(F.col(text)).alias("shape"),
-            )
+        payload = F.col(text)
+        shape = F.when(is_json_object(payload), F.array(payload_shape(payload)))
+        return spread(sources[name]).select(
+            F.lit(name).alias("source_table"),
+            F.col(row_id).alias("row_id"),
+            F.col(seen_at).alias("seen_at"),
+            F.explode(shape).alias("shape"),
         )
 
     events = shapes("bonus_outbox", "id", "event_ts", "event_value")

@@ -18,8 +18,8 @@ from tiffin.functions.times import month_start
 from tiffin.operators.conform import union_all
 from tiffin.plans.marts.figures import (
     by_courier_month,
-    courier_months,
     monthly_reward,
+    payable_months,
     restaurant_days,
     settled_days,
 )
@@ -68,7 +68,7 @@ def monthly_platform_margin(
         "order_processing_fee AS fee_sum",
         "restaurant_reward_sum AS restaurant_payout",
     )
-    couriers = courier_months(model.deliveries).selectExpr(
+    couriers = payable_months(model.deliveries).selectExpr(
         *month, "courier_order_sum AS delivery_cost", "courier_reward_sum AS courier_payout"
     )
     entries = union_all([restaurants, couriers])

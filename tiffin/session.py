@@ -13,6 +13,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 T = TypeVar("T")
 
+# The stored bytes per task between which `spread` pays for its shuffle.
+_SPREAD_MIN_BYTES, _SPREAD_MAX_BYTES = 400_000, 16_000_000
+
 REQUIRED_SETTINGS = {
     # Of a key that a JSON payload repeats, the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
@@ -80,6 +83,23 @@ def materialize_with(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame,
     return materialize(rows.observe(observation, *named)), observation.get
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's size estimate, which for a plain scan is the size of its files."""
+    return int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a small input out over the cores ahead of costly parsing.
+
+    A small file is often one row group, and so one task. Large inputs have enough splits of
+    their own and are left as they are.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = 0 if rows.isStreaming else estimated_bytes(rows)
+    tasks = min(cores, size // _SPREAD_MIN_BYTES)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * _SPREAD_MAX_BYTES else rows
+
+
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order.
 

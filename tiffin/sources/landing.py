@@ -11,6 +11,7 @@ from collections.abc import Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tiffin.functions.payloads import (
     INTEGER,
@@ -23,7 +24,7 @@ from tiffin.functions.payloads import (
 )
 from tiffin.functions.times import timestamp
 from tiffin.operators.batches import FIRST_TIME, IdMark, TimeMark
-from tiffin.session import configure
+from tiffin.session import configure, spread
 
 Sources = Mapping[str, DataFrame]
 
@@ -56,6 +57,9 @@ FEED_MARKS = (TimeMark("fetched_at", start=None), IdMark("read_seq", start=None)
 MAX_ID_LENGTH = 255
 PAYMENT_EVENT = "bonus_transaction"
 
+# Each fetch of deliveries reaches back this many days, to catch late and restated ones.
+LOOKBACK_DAYS = 7
+
 # The fields of the JSON payloads: a payment event and its lines, a courier, a delivery.
 PAYMENT_LINE = {
     "product_id": TEXT,
@@ -79,6 +83,11 @@ DELIVERY = {
 }
 
 
+def declared_columns(name: str) -> dict[str, str]:
+    """The columns of a source table with their types."""
+    return {field.name: field.dataType.simpleString() for field in StructType.fromDDL(SCHEMAS[name])}
+
+
 class Landing(Sources):
     """The tables `<folder>/<name>.parquet` by name, read with their declared schemas."""
 
@@ -93,6 +102,9 @@ class Landing(Sources):
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
+    def __contains__(self, name: object) -> bool:
+        return name in SCHEMAS
+
     def __iter__(self) -> Iterator[str]:
         return iter(SCHEMAS)
 
@@ -125,7 +137,7 @@ def payments(outbox: DataFrame, *line_fields: str) -> DataFrame:
     """Payment events with their `order_id` and `payload`, whose lines hold the named fields."""
     lines = {name: PAYMENT_LINE[name] for name in line_fields}
     fields = {"order_id": TEXT, **({"product_payments": lines} if lines else {})}
-    events = with_payload(payment_events(outbox), "event_value", fields)
+    events = with_payload(spread(payment_events(outbox)), "event_value", fields)
     return with_typed(events, "payload", PAYMENT, "order_id")
 
 
@@ -141,4 +153,4 @@ def payment_lines(outbox: DataFrame, *names: str, keep_null_lists: bool = False)
 def feed_items(feed: DataFrame, *names: str) -> DataFrame:
     """Either feed with its `payload` and the named courier or delivery fields, typed."""
     fields = {name: (COURIER | DELIVERY)[name] for name in names}
-    return with_typed(with_payload(feed, "item", fields), "payload", fields)
+    return with_typed(with_payload(spread(feed), "item", fields), "payload", fields)

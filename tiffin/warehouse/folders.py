@@ -4,7 +4,7 @@ Spark cannot overwrite a path that it is reading, and an overwrite that stops ha
 the table. So every write goes to a fresh folder, and a small numbered file then names the
 folders that make up the new version:
 
-    <path>/data/<write id>/part=<partition>/*.parquet
+    <path>/data/<number>-<write id>/part=<partition>/*.parquet
     <path>/versions/<number>.json
 
 Until that file appears, readers see the previous version. There is one writer at a time.
@@ -103,16 +103,22 @@ class VersionedFolder:
         schema = ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{f}" for f in folders))
 
-    def draft(self, rows: DataFrame) -> Draft:
-        """Write rows to a fresh folder, where no reader sees them yet."""
-        folder = f"data/{uuid.uuid4().hex}"
+    def draft(self, rows: DataFrame, clustered: bool = False) -> Draft:
+        """Write rows to a fresh folder, where no reader sees them yet.
+
+        Unless they are `clustered` by partition already, each partition is first gathered into
+        few files, and a large one is split over many tasks.
+        """
+        folder = f"data/{self.version().number + 1:010d}-{uuid.uuid4().hex}"
         placed = rows.selectExpr("*", f"{self.partition_by or 0} AS part")
-        if self.partition_by:
-            # Gathers each partition into few files, and splits a large one over many tasks.
+        if self.partition_by and not clustered:
             placed = placed.hint("rebalance", "part")
         placed.write.partitionBy("part").parquet(f"{self.path}/{folder}")
-        written = [n for n in self._files.names(f"{self.path}/{folder}") if n.startswith("part=")]
-        return Draft(dict(rows.dtypes), {n.removeprefix("part="): f"{folder}/{n}" for n in written})
+        return Draft(dict(rows.dtypes), self._partition_folders(folder))
+
+    def _partition_folders(self, write: str) -> dict[str, str]:
+        names = self._files.names(f"{self.path}/{write}")
+        return {n.removeprefix("part="): f"{write}/{n}" for n in names if n.startswith("part=")}
 
     def publish(
         self, base: Version, draft: Draft, replace: Collection[str] = (), new_ids: int = 0
@@ -136,14 +142,19 @@ class VersionedFolder:
         """Add rows to those stored."""
         self.publish(self.version(), self.draft(rows))
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace all stored rows."""
-        base = self.version()
-        self.publish(base, self.draft(rows), replace=base.partitions)
+    def scattered(self, max_folders: int) -> list[str]:
+        """The partitions that many small loads have spread over more than `max_folders`."""
+        return [name for name, parts in self.version().partitions.items() if len(parts) > max_folders]
 
     def compact(self, max_folders: int) -> None:
-        """Rewrite each partition that many small loads have spread over too many folders."""
-        base = self.version()
-        scattered = [name for name, parts in base.partitions.items() if len(parts) > max_folders]
-        if scattered:
-            self.publish(base, self.draft(self.read(base.number, scattered)), replace=scattered)
+        """Rewrite each scattered partition into one folder."""
+        base, partitions = self.version(), self.scattered(max_folders)
+        self.publish(base, self.draft(self.read(base.number, partitions)), replace=partitions)
+
+    def superseded_folders(self, keep_from: int) -> list[str]:
+        """The folders written before version `keep_from` that it, and so all later ones, lack."""
+        writes = self._files.names(f"{self.path}/data")
+        earlier = [f"data/{name}" for name in writes if int(name.split("-")[0]) < keep_from]
+        written = {folder for write in earlier for folder in self._partition_folders(write).values()}
+        kept = set(self.version(keep_from).folders()) if written else set()
+        return [f"{self.path}/{folder}" for folder in sorted(written - kept)]

@@ -7,7 +7,7 @@ stored last, so a load that stops anywhere can simply be run again.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Literal
@@ -15,7 +15,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.operators.batches import Batch, Mark, next_batch
+from tiffin.operators.batches import Batch, Cursor, Mark, next_batch
 from tiffin.operators.constraints import ConstraintViolation, Rule, first_violation
 from tiffin.operators.merge import MergeRule
 from tiffin.session import in_parallel, materialize_with
@@ -184,31 +184,52 @@ def apply_batch(
         pending.publish(held, done["pending"], replace=held.partitions)
 
 
-def _run(warehouse: Warehouse, load: Load, source: DataFrame, options: LoadOptions) -> Batch:
-    batch = next_batch(source, load.marks, warehouse.cursors.get(load.workflow), options.limit)
-    log.info("%s: %d new rows of %s", load.workflow, batch.size, load.source)
-    if batch.size or not warehouse.pending(load.workflow).is_empty():
-        apply_batch(warehouse, load, batch.rows, options)
-    return batch
+def next_batches(
+    warehouse: Warehouse, loads: Iterable[Load], sources: Sources, limit: int | None = None
+) -> dict[str, Batch]:
+    """Cut each workflow's next batch. Workflows at the same place in a source share theirs."""
+    cuts: dict[tuple, Callable[[], Batch]] = {}
+    places = {}
+    for load in loads:
+        cursor = warehouse.cursors.get(load.workflow)
+        place = places[load.workflow] = (load.source, *load.marks, repr(cursor))
+        if place not in cuts:
+            cuts[place] = partial(next_batch, sources[load.source], load.marks, cursor, limit)
+    batches = dict(zip(cuts, in_parallel(warehouse.spark, cuts.values())))
+    return {workflow: batches[place] for workflow, place in places.items()}
+
+
+def write_batches(
+    warehouse: Warehouse, loads: Iterable[Load], batches: Mapping[str, Batch], options: LoadOptions
+) -> None:
+    """Apply the batches of independent loads side by side, skipping loads with nothing to do."""
+    writes = [
+        partial(apply_batch, warehouse, load, batches[load.workflow].rows, options)
+        for load in loads
+        if batches[load.workflow].size or not warehouse.pending(load.workflow).is_empty()
+    ]
+    in_parallel(warehouse.spark, writes)
+
+
+def commit_batches(
+    warehouse: Warehouse, batches: Mapping[str, Batch], **other_cursors: Cursor
+) -> dict[str, int]:
+    """Store the cursors of written batches in one step; return the rows read per workflow."""
+    cursors = {workflow: batch.cursor for workflow, batch in batches.items()}
+    warehouse.cursors.save(cursors | other_cursors)
+    return {workflow: batch.size for workflow, batch in batches.items()}
 
 
 def run_loads(
     warehouse: Warehouse,
-    loads: Iterable[Load],
+    loads: Sequence[Load],
     sources: Sources,
     options: LoadOptions = DEFAULT_OPTIONS,
 ) -> dict[str, int]:
-    """Run independent loads side by side, then store their cursors.
-
-    Returns the number of source rows that each workflow read.
-    """
-    runs = {
-        load.workflow: partial(_run, warehouse, load, sources[load.source], options)
-        for load in loads
-    }
-    batches = dict(zip(runs, in_parallel(warehouse.spark, runs.values())))
-    warehouse.cursors.save({workflow: batch.cursor for workflow, batch in batches.items()})
-    return {workflow: batch.size for workflow, batch in batches.items()}
+    """Run independent loads once; return the number of source rows that each workflow read."""
+    batches = next_batches(warehouse, loads, sources, options.limit)
+    write_batches(warehouse, loads, batches, options)
+    return commit_batches(warehouse, batches)
 
 
 def catch_up(

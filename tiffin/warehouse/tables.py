@@ -17,12 +17,15 @@ from tiffin.operators.merge import (
     changes,
     key_conflicts,
 )
-from tiffin.session import materialize_with
+from tiffin.session import estimated_bytes, materialize_with
 from tiffin.warehouse.files import Files
 from tiffin.warehouse.folders import Draft, VersionedFolder
 
 IDS_PER_PARTITION = 10_000_000
 
+# Above this size, picking out a batch's rows first is cheaper than shuffling the whole table.
+LARGE_TABLE_BYTES = 256_000_000
+
 
 def id_range(column: str = "id") -> str:
     """Partitioning by ranges of an id.
@@ -93,9 +96,8 @@ class Table(VersionedFolder):
 
     def candidates(self, keys: DataFrame, version: int | None = None) -> DataFrame:
         """At least the stored rows that match `keys`; of a large table, hardly any others."""
-        state = self.version(version)
-        stored = self.read(state.number)
-        return narrow_to_keys(stored, keys) if len(state.partitions) > 1 else stored
+        stored = self.read(version)
+        return narrow_to_keys(stored, keys) if estimated_bytes(stored) > LARGE_TABLE_BYTES else stored
 
     def merge(self, batch: DataFrame, rule: MergeRule, number_by: Sequence[str] = ()) -> None:
         """Merge a batch, all or nothing. Merging it again changes nothing.
@@ -126,9 +128,14 @@ class Table(VersionedFolder):
         if new_ids:
             numbered = number_materialized(changed.where(is_new), "id", base.last_id + 1)
             changed = numbered.unionByName(changed.where(~is_new)) if seen["touched"] else numbered
-        rows = self._as_stored(changed, base.number + 1, "action")
-        rows = apply_changes(self.read(base.number, seen["touched"]), rows, rule.key)
-        self.publish(base, self.draft(rows), replace=seen["touched"], new_ids=new_ids)
+        if seen["touched"]:
+            rows = self._as_stored(changed, base.number + 1, "action")
+            draft = self.draft(apply_changes(self.read(base.number, seen["touched"]), rows, rule.key))
+        else:
+            # Each task numbers a run of consecutive ids, which spans few id ranges.
+            rows = self._as_stored(changed, base.number + 1)
+            draft = self.draft(rows, clustered=self.partition_by == id_range())
+        self.publish(base, draft, replace=seen["touched"], new_ids=new_ids)
 
     def _as_stored(self, rows: DataFrame, change_seq: int, *extra: str) -> DataFrame:
         values = {name: f"`{name}`" for name in self.spec.stored_columns}
