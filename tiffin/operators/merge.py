@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INSERTED, UPDATED, DELETED, UNCHANGED = "inserted", "updated", "deleted", "unchanged"
@@ -29,6 +29,7 @@ class MergeRule:
             batch has.
         insert: Whether rows with a new key are added.
         delete_where: SQL condition for the stored rows to delete if the batch lacks them.
+        unique_batch: Whether a batch is known to hold each key once, which saves a shuffle.
     """
 
     key: tuple[str, ...]
@@ -37,6 +38,7 @@ class MergeRule:
     update: tuple[str, ...] | None = None
     insert: bool = True
     delete_where: str | None = None
+    unique_batch: bool = False
 
     @property
     def only_inserts(self) -> bool:
@@ -44,7 +46,9 @@ class MergeRule:
         return self.update == () and self.delete_where is None
 
 
-def _one_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], pick) -> DataFrame:
+def _one_per_key(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: Callable[..., Column]
+) -> DataFrame:
     others = [name for name in rows.columns if name not in key]
     winner = pick(F.struct(*others), F.struct(*order)).alias("_winner")
     columns = [name if name in key else f"_winner.{name}" for name in rows.columns]
@@ -63,6 +67,8 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
 
 def winners(batch: DataFrame, rule: MergeRule) -> DataFrame:
     """The one version of each key that a batch offers."""
+    if rule.unique_batch:
+        return batch
     if not rule.sequence:
         return batch.dropDuplicates(list(rule.key))
     pick = last_per_key if rule.keep == "last" else first_per_key

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tiffin.operators.keys import in_order, number_materialized, number_rows
 from tiffin.session import materialize, materialize_with
 
-TIES_PER_BLOCK = 1_000_000
+TIES_PER_BLOCK = 250_000
 
 
 def _lacking_on_entry(blocks: DataFrame, block_count: int, cap: int) -> DataFrame:

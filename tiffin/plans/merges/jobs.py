@@ -178,16 +178,15 @@ def replay_sales_append(
     outbox = Landing(spark, source_dir)["bonus_outbox"]
     stored = Warehouse(spark, warehouse_dir).table(_SALES_LINES)
     for load_no, events in enumerate([outbox.where(before("event_ts", cut)), outbox], start=1):
-        stored.insert_absent(
-            payment_lines(events, "product_id", "product_cost").selectExpr(
-                "id AS event_id",
-                "line_no",
-                "order_id AS order_key",
-                "product_id",
-                "product_cost AS total_sum",
-                f"{load_no} AS load_no",
-            )
+        lines = payment_lines(events, "product_id", "product_cost").selectExpr(
+            "id AS event_id",
+            "line_no",
+            "order_id AS order_key",
+            "product_id",
+            "product_cost AS total_sum",
+            f"{load_no} AS load_no",
         )
+        stored.insert_absent(lines, unique_batch=True)
     return stored.records()
 
 

@@ -1,7 +1,7 @@
 """From source rows to candidate model rows, with business keys and a verdict each.
 
-Handlers look at one source row at a time. Picking the winning version and resolving keys is
-left to the caller, so batch loads, streams and ad-hoc reports share these definitions.
+Resolving keys and picking the winning version is left to the caller, so batch loads, streams
+and ad-hoc reports share these definitions.
 """
 
 from __future__ import annotations
@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from tiffin.functions.payloads import with_elements
 from tiffin.functions.times import OPEN_ENDED, calendar_parts, timestamp, whole_seconds
 from tiffin.operators.constraints import Rule, required
-from tiffin.plans.staging.loads import UNREADABLE
+from tiffin.operators.merge import last_per_key
 from tiffin.sources.landing import feed_items, loadable, payment_lines
 from tiffin.warehouse.catalog import FCT_DELIVERIES, FCT_PRODUCT_SALES, ORDER_YEARS
-from tiffin.warehouse.loader import VERDICT, screen
+from tiffin.warehouse.loader import UNREADABLE, VERDICT, screen
+
+SIGHTING_ORDER = ("active_from", "read_seq", "line_no")
 
 _ORDER_DATE_RULES = [*required("order_date"), ORDER_YEARS.rule("year(order_date)")]
 
@@ -47,23 +49,28 @@ def restaurant_versions(restaurant_docs: DataFrame) -> DataFrame:
 
 
 def order_instants(order_docs: DataFrame) -> DataFrame:
-    """The second at which each order version was placed, with its calendar fields."""
+    """Every second at which an order version was placed, once, with its calendar fields."""
     record = "to_json(struct(_id, order_date))"
     return (
         screen(loadable(order_docs), _ORDER_DATE_RULES, "read_seq", record)
         .withColumn("ts", whole_seconds(F.col("order_date")))
+        .select("ts", *VERDICT)
+        .distinct()
         .select("ts", *calendar_parts(F.col("ts")), *VERDICT)
     )
 
 
 def product_sightings(order_docs: DataFrame) -> DataFrame:
-    """Every item of every order version; products are known from orders, not from a menu."""
+    """Each product's last sighting per restaurant; it is known from orders, not from a menu.
+
+    Earlier sightings at the same restaurant can never win, so they are dropped straight away.
+    """
     items = with_elements(loadable(order_docs), "order_items", keep_null_lists=True)
     rules = [
         Rule("order_items is not a list", "line_no = 0"),
         *required("restaurant.id", "element.id", "element.name", "element.price"),
     ]
-    return (
+    sightings = (
         screen(items, rules, "read_seq", "to_json(struct(_id, restaurant, element AS item))")
         .withColumn("active_to", timestamp(OPEN_ENDED))
         .selectExpr(
@@ -78,6 +85,7 @@ def product_sightings(order_docs: DataFrame) -> DataFrame:
             *VERDICT,
         )
     )
+    return last_per_key(sightings, ["product_id", "restaurant_id", *VERDICT], SIGHTING_ORDER)
 
 
 def order_versions(order_docs: DataFrame, order_time: str = "order_date") -> DataFrame:

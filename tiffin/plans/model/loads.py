@@ -55,7 +55,7 @@ TIMESTAMPS = Load(
     DOCUMENT_MARKS,
     handlers.order_instants,
     catalog.DM_TIMESTAMPS,
-    MergeRule(("ts",), update=()),
+    MergeRule(("ts",), update=(), unique_batch=True),
 )
 COURIERS = Load(
     "couriers",
@@ -71,7 +71,7 @@ PRODUCTS = Load(
     DOCUMENT_MARKS,
     handlers.product_sightings,
     catalog.DM_PRODUCTS,
-    MergeRule(("product_id",), sequence=("active_from", "read_seq", "line_no")),
+    MergeRule(("product_id",), sequence=handlers.SIGHTING_ORDER),
     links=(_TO_RESTAURANT,),
 )
 ORDERS = Load(
@@ -93,7 +93,7 @@ SALES = Load(
     [IdMark("id", start=None)],
     handlers.sales_lines,
     catalog.FCT_PRODUCT_SALES,
-    MergeRule(("event_id", "line_no"), update=()),
+    MergeRule(("event_id", "line_no"), update=(), unique_batch=True),
     links=(_TO_ORDER, Link("product_id", catalog.DM_PRODUCTS, "product_id")),
 )
 # Restatements never change a stored delivery. Only an earlier item, released late from the

@@ -16,7 +16,7 @@ from tiffin.operators.merge import winners
 from tiffin.plans.model import loads
 from tiffin.sources.landing import Landing, Sources
 from tiffin.warehouse.catalog import DM_ORDERS, DM_TIMESTAMPS
-from tiffin.warehouse.loader import Load, accepted
+from tiffin.warehouse.loader import Link, Load, accepted
 from tiffin.warehouse.store import Warehouse
 from tiffin.warehouse.tables import TableSpec
 
@@ -52,7 +52,7 @@ class Model(ABC):
 
     @cached_property
     def orders(self) -> DataFrame:
-        """Every order in its current version: the `ORDER_COLUMNS` and `update_ts`."""
+        """Every order in its current version: the `ORDER_COLUMNS`, `update_ts` and `read_seq`."""
         return self.rows(loads.ORDERS).select(*ORDER_COLUMNS, "update_ts", "read_seq")
 
     @cached_property
@@ -71,29 +71,29 @@ class SourceModel(Model):
 
     def __init__(self, sources: Sources):
         self.sources = sources
-        self._usable_rows: dict[str, DataFrame] = {}
-
-    def _usable(self, load: Load) -> DataFrame:
-        """The valid versions whose links all resolve."""
-        if load.workflow not in self._usable_rows:
-            rows = accepted(load.handler(self.sources[load.source]))
-            for link in sorted(load.links, key=lambda link: link.dimension is DM_ORDERS):
-                if link.dimension is DM_ORDERS:
-                    rows = lookup(rows, self.orders.select(*ORDER_COLUMNS), link.column)
-                # A valid order's own date is always in the time dimension.
-                elif link.dimension is not DM_TIMESTAMPS:
-                    known = self.keys(loads.DIMENSION_LOADS[link.dimension])
-                    rows = lookup(rows, known, link.column, "left_semi")
-            self._usable_rows[load.workflow] = rows
-        return self._usable_rows[load.workflow]
+        self._valid_rows: dict[str, DataFrame] = {}
+
+    def _valid(self, load: Load) -> DataFrame:
+        if load.workflow not in self._valid_rows:
+            self._valid_rows[load.workflow] = accepted(load.handler(self.sources[load.source]))
+        return self._valid_rows[load.workflow]
+
+    def _resolvable(self, rows: DataFrame, links: Collection[Link]) -> DataFrame:
+        """The rows whose links all resolve. The order comes last, as it adds columns."""
+        for link in sorted(links, key=lambda link: link.dimension is DM_ORDERS):
+            if link.dimension is DM_ORDERS:
+                rows = lookup(rows, self.orders.select(*ORDER_COLUMNS), link.column)
+            # A valid order's own date is always in the time dimension.
+            elif link.dimension is not DM_TIMESTAMPS:
+                known = self.keys(loads.DIMENSION_LOADS[link.dimension])
+                rows = lookup(rows, known, link.column, "left_semi")
+        return rows
 
     def keys(self, load: Load) -> DataFrame:
-        return self._usable(load).select(*load.target.key).distinct()
+        return self._resolvable(self._valid(load), load.links).select(*load.target.key).distinct()
 
     def rows(self, load: Load) -> DataFrame:
-        # Outbox ids are unique, so a sales line has no rival versions.
-        usable = self._usable(load)
-        return usable if load is loads.SALES else winners(usable, load.rule)
+        return winners(self._resolvable(self._valid(load), load.links), load.rule)
 
 
 class StoredModel(Model):

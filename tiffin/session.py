@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
+from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 T = TypeVar("T")
 
 # The stored bytes per task between which `spread` pays for its shuffle.
-_SPREAD_MIN_BYTES, _SPREAD_MAX_BYTES = 400_000, 16_000_000
+_SPREAD_MIN_BYTES, _SPREAD_MAX_BYTES = 100_000, 16_000_000
 
 REQUIRED_SETTINGS = {
     # Of a key that a JSON payload repeats, the last value counts.
@@ -28,8 +29,9 @@ REQUIRED_SETTINGS = {
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column costs more than planning the query.
+    # Recording every column's call site and every plan in full costs more than planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     # One warehouse cycle compiles far more than the default of 100 classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
@@ -56,12 +58,14 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and not context.master.startswith("local"):
+    context, named = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
+    in_use = context.getCheckpointDir()
+    if named and (in_use is None or urlsplit(named).path.strip("./") not in in_use):
+        context.setCheckpointDir(named)
+    elif in_use is None:
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tiffin-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tiffin-"))
     return context.getCheckpointDir()
 
 

@@ -13,15 +13,18 @@ from tiffin.plans.marts.refresh import LEDGER, SETTLEMENTS
 from tiffin.plans.model.jobs import SALES_COLUMNS
 from tiffin.plans.model.loads import DELIVERIES, SALES
 from tiffin.plans.model.views import StoredModel
-from tiffin.session import in_parallel
+from tiffin.session import estimated_bytes, in_parallel
 from tiffin.sources.landing import Landing
 from tiffin.streaming import matching, tables
 from tiffin.streaming.model import stream_fact
 from tiffin.streaming.runner import StreamRunner, Streams, file_stream
+from tiffin.warehouse.files import Files
 from tiffin.warehouse.folders import VersionedFolder
 from tiffin.warehouse.store import Warehouse
 from tiffin.warehouse.tables import TableSpec
 
+_BYTES_PER_FILE = 8_000_000
+
 
 class Backfill:
     """Streams landed tables into a warehouse in about `batches` micro-batches each."""
@@ -35,18 +38,21 @@ class Backfill:
         self.batches = batches
 
     def _split_copy(self, source: str) -> str:
-        """The folder of a copy of the source in one file per batch, written only once."""
+        """The folder of a copy of the source with enough files for the batches; made only once."""
         warehouse, rows = self.warehouse, self.landing[source]
         copy = VersionedFolder(warehouse.spark, warehouse.files, f"{warehouse.root}/inbox/{source}")
         if copy.is_empty():
-            copy.append(rows.repartitionByRange(self.batches, rows.columns[0]))
+            files_per_batch = 1 + estimated_bytes(rows) // (self.batches * _BYTES_PER_FILE)
+            copy.append(rows.repartitionByRange(self.batches * files_per_batch, rows.columns[0]))
         return "/".join([copy.path, *copy.version().folders()])
 
     def stream(self, source: str) -> DataFrame:
         """A source as a stream. A file cannot span batches, so a table of few files is split."""
-        files = len(self.landing[source].inputFiles())
-        folder = self.landing.path(source) if files > 1 else self._split_copy(source)
-        return file_stream(self.warehouse.spark, source, folder, max(1, files // self.batches))
+        spark, folder = self.warehouse.spark, self.landing.path(source)
+        if Files(spark, folder).count(folder) <= self.batches:
+            folder = self._split_copy(source)
+        files_per_batch = max(1, Files(spark, folder).count(folder) // self.batches)
+        return file_stream(spark, source, folder, files_per_batch)
 
     def streams(self, *sources: str) -> Streams:
         """Several sources as streams."""

@@ -76,7 +76,7 @@ def _match_batch(warehouse: Warehouse, batch: Sources) -> None:
     placed, paid = in_parallel(
         warehouse.spark, [partial(materialize, side.dropna()) for side in (placed, paid)]
     )
-    stored_payments.insert_absent(paid)
+    stored_payments.insert_absent(paid, unique_batch=True)
 
     mentioned = placed.select("order_key").union(paid.select("order_key"))
     earlier, all_paid = (

@@ -25,6 +25,10 @@ class Files:
         """Whether there is a file or folder at `path`."""
         return self._system.exists(self._path(path))
 
+    def count(self, path: str) -> int:
+        """The number of files at or below `path`."""
+        return self._system.getContentSummary(self._path(path)).getFileCount()
+
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._path(path))

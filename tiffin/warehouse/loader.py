@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Literal
 
@@ -26,6 +26,7 @@ from tiffin.warehouse.tables import TableSpec
 log = logging.getLogger(__name__)
 
 VERDICT = ("reason", "rejection")
+UNREADABLE = Rule("the payload is not a JSON object", "payload IS NULL")
 
 
 @dataclass(frozen=True)
@@ -170,7 +171,9 @@ def apply_batch(
 
     valid = accepted(rows)
     storable = _linked(valid.drop("_retried", "waiting_for"), load.links)
-    writes = {"target": partial(warehouse.table(load.target).merge, storable, load.rule)}
+    # After a stop, a row can be both pending and in the batch.
+    rule = replace(load.rule, unique_batch=False) if held.partitions else load.rule
+    writes = {"target": partial(warehouse.table(load.target).merge, storable, rule)}
     if seen["invalid"]:
         quarantine = warehouse.quarantine(load.workflow)
         writes["quarantine"] = partial(quarantine.insert_absent, rejections(rows))

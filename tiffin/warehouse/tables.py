@@ -150,9 +150,9 @@ class Table(VersionedFolder):
         """Insert new keys and overwrite known ones with their last version by `sequence`."""
         self.merge(batch, MergeRule(self.spec.key, tuple(sequence)))
 
-    def insert_absent(self, batch: DataFrame) -> None:
+    def insert_absent(self, batch: DataFrame, unique_batch: bool = False) -> None:
         """Append the rows whose key is not stored yet. Stored rows never change."""
-        self.merge(batch, MergeRule(self.spec.key, update=()))
+        self.merge(batch, MergeRule(self.spec.key, update=(), unique_batch=unique_batch))
 
     def insert_strict(self, batch: DataFrame) -> None:
         """Append a batch, or refuse all of it with `ConstraintViolation` if a key repeats."""
@@ -160,4 +160,4 @@ class Table(VersionedFolder):
         conflicts = key_conflicts(self.candidates(batch.select(*key)), batch, key).where("conflict")
         if not conflicts.isEmpty():
             raise ConstraintViolation(f"the batch repeats keys of {self.spec.name}", conflicts)
-        self.insert_absent(batch)
+        self.insert_absent(batch, unique_batch=True)
