@@ -23,6 +23,7 @@ _DAYS = [
 ]
 _OFFSETS = [timedelta(seconds=s) for s in (0, 0.5, 899.999999, 900, 3600, 3600.000001, 5400, 7200)]
 _ODD_TIMES = [datetime(2021, 12, 31), datetime(2022, 1, 1), datetime(2500, 1, 1)]
+_OTHER_STATUSES = ["OPEN", "CANCELLED", "CANCELLED", "closed", "CLOSED ", "", None]
 _BROKEN = ["", "null", "[]", '{"order_id": "o1"', '{"order_id": "o1"} x', "{'a': 1}", '"text"', "7"]
 _GARBLED = [None, "", "n/a", "1,5", " 1", "1e2", True, [1], {"a": 1}, -1, "-0.004", 10**13, 2.9]
 _BAD_TIMES = [None, "", "2024", "2024-02-30 12:00:00", "2024-01-01 10:00:00Z", 20240101]
@@ -70,7 +71,7 @@ def _order(dice: _Dice) -> tuple:
         dice.document_id("o", 70),
         dice.mostly(dice.time(), [None, *_ODD_TIMES]),
         dice.changed(),
-        dice.mostly("CLOSED", ["OPEN", "CANCELLED", "CANCELLED", "closed", "CLOSED ", "", None], 0.4),
+        dice.mostly("CLOSED", _OTHER_STATUSES, 0.4),
         dice.mostly({"id": dice.key("r", 9)}, [None, {"id": None}]),
         dice.mostly({"id": dice.key("u", 16)}, [None, {"id": None}]),
         dice.mostly([item() for _ in range(dice.randrange(4))], [None]),
@@ -124,7 +125,9 @@ def awkward_rows(seed: int) -> dict[str, list[tuple]]:
         (dice.document_id("u", 15), dice.choice(names), dice.choice(logins), dice.changed())
         for _ in range(60)
     ]
-    restaurants = [(dice.document_id("r", 8), dice.choice(names), dice.changed()) for _ in range(40)]
+    restaurants = [
+        (dice.document_id("r", 8), dice.choice(names), dice.changed()) for _ in range(40)
+    ]
     events = [_event(dice) for _ in range(260)]
     events += [(dice.time(), *event[1:]) for event in dice.choices(events[:20], k=25)]
     thresholds = [(1, "50"), (2, "500"), (3, "500"), (-1, "2000.00001"), (5, "5000")]

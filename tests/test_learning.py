@@ -54,7 +54,7 @@ def test_constant_features_and_unseen_keys_are_scored(spark, family):
         "if(id < 398, double(id % 2), NULL) AS label",
     )
     scored = predictions.predict_unlabelled(examples, ["shop"], family, prior_rows=5, default=0)
-    assert [value for (value,) in rows_of(scored, "prediction")] == pytest.approx([0.5] * 2, abs=0.1)
+    assert rows_of(scored, "prediction") == [(pytest.approx(0.5, abs=0.1),)] * 2
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "large_sample_dir"])
@@ -90,7 +90,8 @@ def test_recommendations_are_untried_complete_and_beat_popularity(spark, request
     users = Counter(restaurant for restaurants in tried.values() for restaurant in restaurants)
     popular = sorted(users, key=lambda restaurant: (-users[restaurant], restaurant))
     advice = defaultdict(dict)
-    for user, place, restaurant in recommendations.recommend_restaurants(spark, source_dir).collect():
+    result = recommendations.recommend_restaurants(spark, source_dir)
+    for user, place, restaurant in result.collect():
         advice[user][place] = restaurant
 
     hits = popular_hits = 0

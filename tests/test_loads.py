@@ -97,7 +97,7 @@ def test_orders_can_be_dated_by_their_update_time(warehouse, landed):
 
 
 @pytest.mark.parametrize("place", ["dds/", "quarantine/", "pending/", "srv_wf_settings"])
-def test_a_load_that_stops_before_any_of_its_writes_can_be_repeated(spark, warehouse, landed, place):
+def test_a_load_that_stops_before_any_write_can_be_repeated(spark, warehouse, landed, place):
     early = [order(1)]
     late = [order(2, "o2", products=["p3", None]), order(3, "o3", restaurant_id="r2")]
     run_loads(warehouse, [loads.PRODUCTS], landed(order_docs=early))

@@ -85,7 +85,7 @@ def test_narrowing_keeps_every_match_whether_or_not_keys_are_broadcast(spark, li
 def test_running_values_cross_slice_borders(spark):
     dice = random.Random(3)
     groups = {"hot": 300, "a": 1, "b": 40, None: 70}
-    values = {key: dice.choices([None, None, 1, 5], [60, 1, 1, 1], k=n) for key, n in groups.items()}
+    values = {key: dice.choices([None, 1, 5], [61, 1, 1], k=n) for key, n in groups.items()}
     rows = [(key, t, v) for key, series in values.items() for t, v in enumerate(series)]
     result = ordered.with_running(
         spark.createDataFrame(dice.sample(rows, len(rows)), "k string, t int, v int"),
@@ -108,7 +108,9 @@ def test_running_values_cross_slice_borders(spark):
 def test_as_of_join_takes_the_version_in_force(spark):
     dice = random.Random(4)
     history = [("a", 10, 1), ("a", 20, None), ("a", 30, 3), ("b", 20, 4)]
-    rows = [(dice.choice("aaabc"), dice.choice([20, 20, dice.randrange(40)]), n) for n in range(200)]
+    rows = [
+        (dice.choice("aaabc"), dice.choice([20, 20, dice.randrange(40)]), n) for n in range(200)
+    ]
     joined = ordered.as_of_join(
         spark.createDataFrame(rows, "k string, t int, n int"),
         spark.createDataFrame(history, "k string, since int, price int"),
@@ -123,7 +125,9 @@ def test_as_of_join_takes_the_version_in_force(spark):
     assert rows_of(joined) == sorted((k, t, n, in_force(k, t)) for k, t, n in rows)
 
 
-@pytest.mark.parametrize(("cap", "ties_per_block"), [(7, 1000), (7, 9), (50, 2), (1, 16), (999, 30)])
+@pytest.mark.parametrize(
+    ("cap", "ties_per_block"), [(7, 1000), (7, 9), (50, 2), (1, 16), (999, 30)]
+)
 def test_capped_runs_equal_running_one_after_another(spark, cap, ties_per_block):
     dice = random.Random(cap)
     values = [dice.choice([40, dice.randrange(150), dice.randrange(150)]) for _ in range(300)]

@@ -70,7 +70,8 @@ def test_restaurant_pay(spark):
         ("too large", "999999999999", "0"),
         ("too large", "1", "0"),
     ]
-    sales = spark.createDataFrame(lines, "restaurant_id string, cost string, paid string").selectExpr(
+    amounts = spark.createDataFrame(lines, "restaurant_id string, cost string, paid string")
+    sales = amounts.selectExpr(
         "restaurant_id",
         "'o1' AS order_key",
         "'CLOSED' AS order_status",

@@ -17,16 +17,19 @@ from tiffin.sources.landing import Landing
 
 
 def test_cursors_reach_the_scan(spark, sample_dir):
-    assert re.search(r"PushedFilters:.*GreaterThan\(id,", plan_of(scan_relational(spark, sample_dir)))
+    plan = plan_of(scan_relational(spark, sample_dir))
+    assert re.search(r"PushedFilters:.*GreaterThan\(id,", plan)
     plan = plan_of(next_batch_by_id(spark, sample_dir))
     assert "EqualTo(event_type,bonus_transaction)" in plan and "TakeOrderedAndProject" in plan
 
 
-@pytest.mark.parametrize(("mart_rows", "payload"), [(settlement_rows, 1), (ledger_rows, 3)])
-def test_marts_prune_columns_and_parse_each_scan_once(spark, sample_dir, set_conf, mart_rows, payload):
+@pytest.mark.parametrize(("mart_rows", "parses"), [(settlement_rows, 1), (ledger_rows, 3)])
+def test_marts_prune_columns_and_parse_each_scan_once(
+    spark, sample_dir, set_conf, mart_rows, parses
+):
     set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     plan = plan_of(mart_rows(SourceModel(Landing(spark, sample_dir))))
-    assert plan.count("parseJson") == payload
+    assert plan.count("parseJson") == parses
     assert not any("note" in schema for schema in re.findall(r"ReadSchema: .*", plan))
     assert not re.search("Python|Cartesian|Broadcast|SinglePartition", plan)
 

@@ -14,7 +14,8 @@ from pyspark.errors import PythonException
 from pyspark.sql import DataFrameReader
 
 from tests.support import at, rows_of
-from tiffin.plans.build.intake import Intake
+from tiffin import cli
+from tiffin.plans.lifecycle.intake import Intake
 from tiffin.sources import rest
 from tiffin.sources.documents import extract_documents
 from tiffin.sources.relational import DatabaseTable, extract_rows
@@ -126,6 +127,28 @@ def test_documents_land_in_order_of_change(spark, intake):
     assert landed == [(n, f"o{3 - n}", "u1", at("2024-01-01 08:00")) for n in (1, 2, 3)]
 
 
+def test_extended_json_exports_land_through_the_command_line(intake, tmp_path, capsys):
+    changed = {"$date": "2024-01-02T03:04:05.678Z"}
+    item = {"id": {"$oid": "0b"}, "name": '{"$oid": "0c"}', "price": {"$numberDecimal": "1.50"}}
+    exports = {
+        "restaurants": {"name": "Corner Cafe"},
+        "users": {"name": "Anna", "login": "anna"},
+        "orders": {"date": changed, "user": {"id": {"$oid": "0a"}}, "order_items": [item]},
+    }
+    for collection, fields in exports.items():
+        document = {"_id": {"$oid": "0a"}, "update_ts": changed, **fields}
+        (tmp_path / collection).write_text(json.dumps(document))
+    (tmp_path / "systems.json").write_text(json.dumps({"documents": str(tmp_path)}))
+
+    arguments = ["--warehouse-dir", intake.root, "--systems", f"{tmp_path}/systems.json"]
+    for landed in (1, 0):
+        cli.main(["extract", intake.landing.folder, *arguments])
+        assert list(json.loads(capsys.readouterr().out).values()) == [landed] * 3
+    (order,) = intake.landing["order_docs"].collect()
+    assert (order.order_user.id, order.order_date) == ("0a", at("2024-01-02 03:04:05.678"))
+    assert order.order_items == [("0b", item["name"], 1.5)]
+
+
 def test_feeds_are_requested_with_their_parameters(intake):
     def echo(params):
         return json.dumps([params] if params["offset"] < 100 else [])

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_as_defined
+from tests.support import assert_as_defined, assert_same_rows, query
 from tiffin.plans.marts.refresh import LEDGER, SETTLEMENTS
 from tiffin.plans.model.loads import DELIVERIES, SALES
 from tiffin.sources.landing import Landing
@@ -53,17 +53,26 @@ def shuffled(spark, awkward_dir, tmp_path):
     return lambda *sources: {source: open_stream(source) for source in sources}
 
 
-@pytest.mark.parametrize(
-    ("keep", "source", "spec", "definition"),
-    [
-        (tables.keep_orders_current, "order_docs", tables.CURRENT_ORDERS, "order_staging"),
-        (tables.keep_first_deliveries, "delivery_feed", tables.FIRST_DELIVERIES, "first_deliveries"),
-        (tables.monitor_outbox, "bonus_outbox", tables.OUTBOX_SLOTS, "outbox_windows"),
-    ],
-)
-def test_single_table_streams(runner, shuffled, awkward_dir, keep, source, spec, definition):
-    keep(runner, shuffled(source)[source])
-    assert_as_defined(runner.warehouse.table(spec).records(), awkward_dir, f"stream_{definition}")
+def test_an_older_order_version_never_overwrites_a_newer(runner, shuffled, awkward_dir):
+    tables.keep_orders_current(runner, *shuffled("order_docs").values())
+    orders = runner.warehouse.table(tables.CURRENT_ORDERS).records()
+    assert_as_defined(orders, awkward_dir, "stream_order_staging")
+
+
+def test_the_first_delivery_item_wins_however_late_it_comes(runner, shuffled, awkward_dir):
+    tables.keep_first_deliveries(runner, *shuffled("delivery_feed").values())
+    deliveries = runner.warehouse.table(tables.FIRST_DELIVERIES).records()
+    assert_as_defined(deliveries, awkward_dir, "stream_first_deliveries")
+    invalid = """SELECT read_seq AS row_id FROM delivery_feed
+        EXCEPT SELECT read_seq FROM ({valid_delivery_items})"""
+    refused = runner.warehouse.quarantine(tables.FIRST_DELIVERIES.name).read()
+    assert_same_rows(refused.select("row_id"), query(awkward_dir, invalid))
+
+
+def test_every_event_counts_once_in_its_slot(runner, shuffled, awkward_dir):
+    tables.monitor_outbox(runner, *shuffled("bonus_outbox").values())
+    slots = runner.warehouse.table(tables.OUTBOX_SLOTS).records()
+    assert_as_defined(slots, awkward_dir, "stream_outbox_windows")
 
 
 def test_either_side_of_a_match_may_arrive_first(runner, shuffled, awkward_dir):
@@ -76,7 +85,7 @@ def test_either_side_of_a_match_may_arrive_first(runner, shuffled, awkward_dir):
     ("fact", "sources", "mart"),
     [(SALES, ["order_docs", "bonus_outbox"], SETTLEMENTS), (DELIVERIES, ["delivery_feed"], LEDGER)],
 )
-def test_streamed_marts_equal_batch_marts(spark, runner, shuffled, awkward_dir, fact, sources, mart):
+def test_streamed_marts_equal_batch_ones(spark, runner, shuffled, awkward_dir, fact, sources, mart):
     stream_fact(runner, fact, shuffled(*sources), Landing(spark, awkward_dir), [mart])
     stored = runner.warehouse.table(mart.spec).records()
     assert_as_defined(stored, awkward_dir, mart.spec.name.removeprefix("dm_"))

@@ -60,6 +60,13 @@ def test_a_partition_that_becomes_empty_disappears_and_its_ids_are_not_reused(ta
     assert rows_of(table.read(), "k", "id") == [*((k, k) for k in range(1, 8)), (99, 15)]
 
 
+def test_a_load_over_several_id_ranges_numbers_its_rows_in_order(warehouse, things, monkeypatch):
+    monkeypatch.setattr(tables, "IDS_PER_PARTITION", 10)
+    table = warehouse.table(replace(SPEC, id_order=("k",)))
+    table.upsert(things(1, 40))
+    assert rows_of(table.read(), "k", "id") == [(k, k) for k in range(1, 40)]
+
+
 def test_a_failed_write_leaves_the_previous_table(spark, warehouse, things):
     spec = replace(SPEC, surrogate_id=False, partition_by=None)
     warehouse.table(spec).insert_absent(things(0, 3))

@@ -20,8 +20,8 @@ TIME = "timestamp_ntz"
 # Field names with their types; a nested mapping declares a list of objects.
 Fields = Mapping[str, "str | Fields"]
 
-# Both patterns apply to a value's JSON text. Only an unquoted number may have an exponent.
-_NUMBER = r'^"?(-?\d+(?:\.\d+)?(?:E-?\d+$)?)"?$'
+# Both patterns apply to a value's JSON text.
+_QUOTED_NUMBER = r'^"(-?\d+(?:\.\d+)?)"$'
 _TIME = r'^"(\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?)"$'
 
 
@@ -81,17 +81,19 @@ def is_missing(value: Column) -> Column:
 
 
 def _number_text(value: Column) -> Column:
-    return F.regexp_extract(F.to_json(value), _NUMBER, 1)
+    """The digits of a number; for any other value, a text that no cast to a number accepts."""
+    text = F.to_json(value)
+    return F.when(text.startswith('"'), F.regexp_extract(text, _QUOTED_NUMBER, 1)).otherwise(text)
 
 
 def is_number(value: Column) -> Column:
     """Whether a field is a JSON number or a string holding only a plain decimal."""
-    return (_number_text(value) != "") | (F.schema_of_variant(value) == "DOUBLE")
+    return _number_text(value).rlike(r"^-?\d") | (F.schema_of_variant(value) == "DOUBLE")
 
 
 def as_text(value: Column) -> Column:
     """A JSON string, with its escapes decoded."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast(TEXT))
+    return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", TEXT))
 
 
 def as_money(value: Column) -> Column:
@@ -132,7 +134,8 @@ def with_typed(rows: DataFrame, struct: str, fields: Fields, *names: str) -> Dat
     converted = [
         CONVERTERS[fields[name]](F.col(f"{struct}.{name}")).alias(name) for name in names or fields
     ]
-    return rows.select("*", F.inline(F.array(F.struct(*converted))))
+    typed = rows.withColumn("_typed", F.struct(*converted))
+    return typed.select("*", F.inline(F.array("_typed"))).drop("_typed")
 
 
 def with_elements(rows: DataFrame, items: str, *, keep_null_lists: bool = False) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 # The end of validity of a dimension row that is still in force.
 OPEN_ENDED = datetime(2099, 12, 31)
-EPOCH = datetime(1970, 1, 1)
 
 
 def timestamp(value: datetime) -> Column:

@@ -43,7 +43,9 @@ def with_effects(
             F.sum(own_rows).alias("_rows"), F.sum(own_deviation).alias("_deviation")
         )
         effect = (F.col("_deviation") - own_deviation) / (F.col("_rows") - own_rows + prior_rows)
-        encoded = lookup(encoded, groups, key).select(*encoded.columns, effect.alias(f"{key}_effect"))
+        encoded = lookup(encoded, groups, key).select(
+            *encoded.columns, effect.alias(f"{key}_effect")
+        )
     return encoded
 
 
@@ -58,9 +60,10 @@ def predict_unlabelled(
     if seen["rows"] < _MIN_TRAINING_ROWS or not seen["spread"]:
         return examples.where("label IS NULL").withColumn("prediction", F.lit(mean))
 
-    inputs = VectorAssembler(inputCols=["size", *(f"{k}_effect" for k in keys)], outputCol="features")
+    inputs = ["size", *(f"{key}_effect" for key in keys)]
     encoded = with_effects(examples, keys, mean, prior_rows).withColumn("size", F.log1p("items"))
-    featured = inputs.transform(materialize(encoded))
+    assembler = VectorAssembler(inputCols=inputs, outputCol="features")
+    featured = assembler.transform(materialize(encoded))
     regression = GeneralizedLinearRegression(family=family, regParam=1e-6, tol=1e-3)
     fitted = regression.fit(featured.where("label IS NOT NULL"))
     return fitted.transform(featured.where("label IS NULL"))
@@ -100,7 +103,9 @@ def predict_delivery_minutes(
     )
     keys = ("restaurant_id", "courier_id", "hour")
     scored = predict_unlabelled(examples, keys, "gaussian", prior_rows=2, default=math.log(45))
-    return scored.selectExpr("delivery_id", "actual_minutes", "exp(prediction) AS predicted_minutes")
+    return scored.selectExpr(
+        "delivery_id", "actual_minutes", "exp(prediction) AS predicted_minutes"
+    )
 
 
 def predict_order_cancellation(

@@ -40,10 +40,10 @@ def _tastes(visits: DataFrame) -> DataFrame:
             F.sum("orders").alias("orders"),
         )
     )
-    charts = f"""array_append(
-        transform(favourites, f -> struct(array(f.restaurant_id) AS chart, f.orders / orders AS weight)),
-        struct(CAST(array() AS array<string>) AS chart, {_OVERALL_WEIGHT}D AS weight)
-    ) AS charts"""
+    # A chart is named by a list of its restaurant, so that the overall one clashes with no id.
+    own = "struct(array(f.restaurant_id) AS chart, f.orders / orders AS weight)"
+    overall = f"struct(CAST(array() AS array<string>) AS chart, {_OVERALL_WEIGHT}D AS weight)"
+    charts = f"array_append(transform(favourites, f -> {own}), {overall}) AS charts"
     tried = visits.groupBy("user_id").agg(F.count("*").alias("tried"))
     return favourites.join(tried, "user_id").selectExpr("user_id", "tried", charts)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tiffin.functions.times import before
 from tiffin.operators.batches import Cursor
 from tiffin.operators.conform import union_all
-from tiffin.plans.build.cycle import control_totals, run_cycle
+from tiffin.plans.lifecycle.cycle import control_totals, run_cycle
 from tiffin.plans.model.loads import SALES
 from tiffin.sources.landing import DOCUMENT_TABLES, FEED_TABLES, Landing, Sources, restricted
 from tiffin.warehouse.catalog import MART_TABLES, MODEL_TABLES

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,11 +18,16 @@ from tiffin.operators.batches import IdMark, TimeMark, next_batch
 from tiffin.operators.conform import conform
 from tiffin.operators.keys import number_rows
 from tiffin.session import materialize
+from tiffin.sources.documents import extract_documents
 from tiffin.sources.landing import LOOKBACK_DAYS, SCHEMAS, Landing, declared_columns
 from tiffin.sources.relational import DatabaseTable, extract_rows
-from tiffin.sources.rest import PageFetcher, read_pages
+from tiffin.sources.rest import HttpPages, PageFetcher, read_pages
 from tiffin.warehouse.store import Warehouse
 
+# The landed tables by the names that they have in the loyalty database and the document store.
+DATABASE_TABLES = {"ranks": "bonus_ranks", "users": "bonus_users", "outbox": "bonus_outbox"}
+COLLECTIONS = {"restaurants": "restaurant_docs", "users": "user_docs", "orders": "order_docs"}
+
 # Fields of an order document that land under another name.
 ORDER_FIELD_NAMES = {"date": "order_date", "user": "order_user"}
 
@@ -31,6 +37,7 @@ class Intake:
 
     def __init__(self, warehouse: Warehouse, source_dir: str):
         self.spark = warehouse.spark
+        self.root = warehouse.root
         self.cursors = warehouse.cursors
         self.landing = Landing(self.spark, source_dir)
 
@@ -59,7 +66,7 @@ class Intake:
         return batch.size
 
     def collection(self, name: str, documents: DataFrame) -> int:
-        """Land the changed documents of an export or of any connector; return their number."""
+        """Land the changed documents that any connector has read; return their number."""
         workflow = f"intake_{name}"
         batch = next_batch(documents, [TimeMark()], self.cursors.get(workflow))
         if batch.size:
@@ -68,11 +75,22 @@ class Intake:
             self.cursors.save({workflow: batch.cursor})
         return batch.size
 
+    def export(self, name: str, folder: str) -> int:
+        """Land the changed documents of a JSON-lines export; damaged lines are quarantined."""
+        columns = declared_columns(name)
+        del columns["read_seq"]
+        source_names = {landed: original for original, landed in ORDER_FIELD_NAMES.items()}
+        schema = ", ".join(f"`{source_names.get(c, c)}` {kind}" for c, kind in columns.items())
+        quarantine_dir = f"{self.root}/quarantine/intake_{name}"
+        documents = extract_documents(self.spark, folder, schema, {}, quarantine_dir)
+        return self.collection(name, documents)
+
     def _feed(
         self, name: str, fetch: PageFetcher, params: Mapping[str, object], fetched_at: datetime
     ) -> int:
-        items = read_pages(self.spark, fetch, params).withColumn("fetched_at", timestamp(fetched_at))
-        self._append_in_order(name, items, ["page_offset", "position"])
+        items = read_pages(self.spark, fetch, params)
+        stamped = items.withColumn("fetched_at", timestamp(fetched_at))
+        self._append_in_order(name, stamped, ["page_offset", "position"])
         return items.count()
 
     def couriers(self, fetch: PageFetcher, fetched_at: datetime) -> int:
@@ -85,3 +103,23 @@ class Intake:
         """Land the deliveries from the start of the lookback on; return the number of items."""
         start = lookback_start(fetched_at.date(), lookback_days)
         return self._feed("delivery_feed", fetch, {"from": start.isoformat(" ")}, fetched_at)
+
+    def run(self, systems: Mapping[str, Any], now: datetime) -> dict[str, int]:
+        """Extract from the systems that are named; return the rows landed per table.
+
+        `systems` may have `loyalty` (a JDBC `url` and its `properties`), `documents` (a folder
+        with one export per collection) and `couriers` (a base `url` and its `headers`).
+        """
+        landed = {}
+        if "loyalty" in systems:
+            for table, name in DATABASE_TABLES.items():
+                source = DatabaseTable(name=table, **systems["loyalty"])
+                landed[name] = self.loyalty_table(name, source)
+        if "documents" in systems:
+            for collection, name in COLLECTIONS.items():
+                landed[name] = self.export(name, f"{systems['documents']}/{collection}")
+        if "couriers" in systems:
+            url, headers = systems["couriers"]["url"], systems["couriers"].get("headers", {})
+            landed["courier_feed"] = self.couriers(HttpPages(f"{url}/couriers", headers), now)
+            landed["delivery_feed"] = self.deliveries(HttpPages(f"{url}/deliveries", headers), now)
+        return landed

@@ -13,6 +13,7 @@ from tiffin.warehouse.folders import VersionedFolder
 from tiffin.warehouse.store import Warehouse
 
 MAX_FOLDERS_PER_PARTITION = 32
+KEEP_VERSIONS = 10
 
 
 def _everything_stored(warehouse: Warehouse) -> list[VersionedFolder]:
@@ -30,13 +31,14 @@ def compact_tables(warehouse: Warehouse, max_folders: int = MAX_FOLDERS_PER_PART
     in_parallel(warehouse.spark, [partial(table.compact, max_folders) for table in scattered])
 
 
-def expired_folders(warehouse: Warehouse, keep_versions: int = 10) -> list[str]:
+def expired_folders(warehouse: Warehouse, keep_versions: int = KEEP_VERSIONS) -> list[str]:
     """List the data folders that a retention job may remove. The library removes nothing.
 
     Each table keeps its last `keep_versions` versions for readers that are still at work, and
     the model also keeps the versions that are published or that a mart was built from.
     """
-    readers = [warehouse.cursors.get(key) for key in (PUBLISHED_MODEL, *(m.spec.name for m in MARTS))]
+    workflows = (PUBLISHED_MODEL, *(mart.spec.name for mart in MARTS))
+    readers = [warehouse.cursors.get(workflow) for workflow in workflows]
     pinned = {
         warehouse.table(spec).path: [cursor[spec.name] for cursor in readers if cursor]
         for spec in catalog.MODEL_TABLES

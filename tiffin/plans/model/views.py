@@ -113,11 +113,14 @@ class StoredModel(Model):
         """The greatest surrogate id that a table had given out."""
         return self.warehouse.table(spec).version(self.versions[spec.name]).last_id
 
+    def candidates(self, spec: TableSpec, keys: DataFrame) -> DataFrame:
+        """At least the stored rows that match `keys`; of a large table, hardly any others."""
+        return self.warehouse.table(spec).candidates(keys, self.versions[spec.name])
+
     def with_ids(self, spec: TableSpec, ids: DataFrame) -> DataFrame:
         """The stored rows whose surrogate id is in a one-column frame."""
         ids = ids.toDF("id")
-        stored = self.warehouse.table(spec).candidates(ids, self.versions[spec.name])
-        return stored.join(ids.distinct(), "id", "left_semi")
+        return self.candidates(spec, ids).join(ids.distinct(), "id", "left_semi")
 
     def changed_since(self, earlier: StoredModel, spec: TableSpec) -> DataFrame:
         """The stored rows that were inserted or updated after an earlier state."""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +17,11 @@ from tiffin.plans.staging.loads import (
     FEED_LOADS,
     LAST_ITEM,
     LOYALTY_LOADS,
+    ORDER_DOCUMENTS,
     feed_envelopes,
 )
 from tiffin.session import spread
-from tiffin.sources.landing import LOOKBACK_DAYS, Landing
+from tiffin.sources.landing import LOOKBACK_DAYS, Landing, restricted
 from tiffin.warehouse.catalog import STG_DELIVERIES
 from tiffin.warehouse.loader import Load, accepted, run_loads
 from tiffin.warehouse.store import Warehouse
@@ -89,6 +90,33 @@ def reload_lookback(
     )
 
 
+def staged_order_changes(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    cut: datetime = datetime(2024, 2, 1),
+) -> DataFrame:
+    """Stage the new order documents and list the staged rows that this run changed.
+
+    Empty staging is first backfilled up to `cut`. An `updated` row keeps its id, so a consumer
+    that follows staging by id never sees it; following `change_seq`, as here, does.
+    """
+    sources, warehouse = Landing(spark, source_dir), Warehouse(spark, warehouse_dir)
+    staging = warehouse.table(ORDER_DOCUMENTS.target)
+    if staging.is_empty():
+        earlier = restricted(sources, order_docs=before("update_ts", cut))
+        run_loads(warehouse, [ORDER_DOCUMENTS], earlier)
+    seen = staging.version()
+    run_loads(warehouse, [ORDER_DOCUMENTS], sources)
+    return staging.changed_between(seen.number, staging.version().number).selectExpr(
+        "object_id",
+        "update_ts",
+        "read_seq",
+        "get_json_object(object_value, '$.final_status') AS final_status",
+        f"if(id > {seen.last_id}, 'inserted', 'updated') AS action",
+    )
+
+
 def normalize_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rewrite every outbox payload in canonical form, so that equal values have equal text."""
     outbox = spread(Landing(spark, source_dir)["bonus_outbox"])

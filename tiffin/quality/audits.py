@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tiffin.functions.payloads import as_money
-from tiffin.functions.payouts import TOTAL, or_zero, total
+from tiffin.functions.payouts import TOTAL, or_zero, restaurant_reward, to_money, total
 from tiffin.functions.times import whole_seconds
 from tiffin.operators.conform import union_all
 from tiffin.operators.keys import lookup
@@ -47,20 +47,20 @@ def reconcile_order_totals(
     )
 
 
-def repeated_bonus_events(spark: SparkSession, source_dir: str) -> DataFrame:
-    """List payments that were sent again under a new id, and by how much each inflates sales.
-
-    Payloads are compared by their SHA-256 digest, and only the repeats are parsed.
-    """
-    events = payment_events(Landing(spark, source_dir)["bonus_outbox"]).withColumn(
-        "digest", F.unhex(F.sha2("event_value", 256))
-    )
+def _resent_events(outbox: DataFrame) -> DataFrame:
+    """Payment events whose text, by its SHA-256 digest, repeats that of `first_event_id`."""
+    events = payment_events(outbox).withColumn("digest", F.unhex(F.sha2("event_value", 256)))
     originals = (
         events.groupBy("digest")
         .agg(F.min("id").alias("first_event_id"), F.count("*").alias("sendings"))
         .where("sendings > 1")
     )
-    repeats = lookup(events, originals, "digest").where("id > first_event_id")
+    return lookup(events, originals, "digest").where("id > first_event_id")
+
+
+def repeated_bonus_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List payments that were sent again under a new id, and by how much each inflates sales."""
+    repeats = _resent_events(Landing(spark, source_dir)["bonus_outbox"])
     repeated_sum = F.aggregate(
         "payload.product_payments.product_cost",
         F.lit(0).cast(TOTAL),
@@ -78,6 +78,38 @@ def repeated_bonus_events(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def resent_payment_impact(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Show what each restaurant day's reward would be if resent payments counted only once.
+
+    The settlement counts every event, so `overstated_by` is what there may be to reclaim.
+    """
+    resent = _resent_events(Landing(spark, source_dir)["bonus_outbox"]).selectExpr(
+        "id AS event_id", "first_event_id"
+    )
+    is_original = F.col("first_event_id").isNull()
+
+    def reward(counted: Column) -> Column:
+        sold = F.sum(F.when(counted, F.col("total_sum")).otherwise(0))
+        paid = F.sum(F.when(counted, F.col("bonus_payment")).otherwise(0))
+        return to_money(restaurant_reward(sold, paid))
+
+    return (
+        open_model(spark, source_dir, warehouse_dir)
+        .sales.where(IS_CLOSED)
+        .join(resent, "event_id", "left")
+        .groupBy("restaurant_id", F.col("order_ts").cast("date").alias("settlement_date"))
+        .agg(
+            F.count("first_event_id").alias("resent_lines"),
+            reward(F.lit(True)).alias("reward"),
+            reward(is_original).alias("corrected_reward"),
+        )
+        .where("resent_lines > 0")
+        .withColumn("overstated_by", to_money(F.expr("reward - corrected_reward")))
+    )
+
+
 def delivery_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show deliveries whose last item differs from the first, which alone reaches the fact."""
     fields = ("courier_id", "rate", "sum", "tip_sum")

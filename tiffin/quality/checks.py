@@ -235,7 +235,8 @@ def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     found = []
     for reference, (children, dimension) in references.items():
         (key,) = dimension.target.key
-        missing = missing_parents(children.toDF("row_id", key), model.keys(dimension), key, "row_id")
+        parents = model.keys(dimension)
+        missing = missing_parents(children.toDF("row_id", key), parents, key, "row_id")
         found.append(
             missing.selectExpr(
                 f"'{reference}' AS reference", f"{key} AS missing_id", "child_rows", "first_row_id"

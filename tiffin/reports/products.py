@@ -64,7 +64,8 @@ def products_bought_together(
     popularity = contents.groupBy("item").count()
     pairs = frequent_pairs(contents, support).toDF("product_a", "product_b", "orders_both")
     for side in ("a", "b"):
-        pairs = lookup(pairs, popularity.toDF(f"product_{side}", f"orders_{side}"), f"product_{side}")
+        product = f"product_{side}"
+        pairs = lookup(pairs, popularity.toDF(product, f"orders_{side}"), product)
     return pairs.selectExpr(
         "*", f"double(orders_both) * {baskets} / (double(orders_a) * orders_b) AS lift"
     )

@@ -11,6 +11,9 @@ from tiffin.functions.payloads import is_json_object
 from tiffin.operators.batches import Cursor, TimeMark, unread
 from tiffin.session import configure, materialize
 
+# Extended JSON wraps ids and UTC times: {"$oid": "..."} and {"$date": "...Z"}.
+_WRAPPED_VALUE = r'\{\s*"\$(?:oid|date|numberDecimal)"\s*:\s*"([^"\\]*?)Z?"\s*\}'
+
 
 @dataclass(frozen=True)
 class Export:
@@ -24,10 +27,16 @@ def read_export(spark: SparkSession, folder: str, schema: str) -> Export:
     """Parse every line once, with a declared schema.
 
     A line that is not one JSON object, or that has a field of the wrong type, is damaged as a
-    whole and gives no partial document. Blank lines are skipped.
+    whole and gives no partial document. Blank lines are skipped, and the ids, times and
+    decimals of Extended JSON are unwrapped.
     """
     line = F.col("value")
-    parsed = F.from_json(line, f"{schema}, _fault string", {"columnNameOfCorruptRecord": "_fault"})
+    plain = F.regexp_replace(line, _WRAPPED_VALUE, '"$1"')
+    parsed = F.from_json(
+        F.when(line.contains('"$'), plain).otherwise(line),
+        f"{schema}, _fault string",
+        {"columnNameOfCorruptRecord": "_fault"},
+    )
     lines = materialize(
         configure(spark)
         .read.text(folder)

@@ -85,7 +85,8 @@ DELIVERY = {
 
 def declared_columns(name: str) -> dict[str, str]:
     """The columns of a source table with their types."""
-    return {field.name: field.dataType.simpleString() for field in StructType.fromDDL(SCHEMAS[name])}
+    schema = StructType.fromDDL(SCHEMAS[name])
+    return {field.name: field.dataType.simpleString() for field in schema}
 
 
 class Landing(Sources):

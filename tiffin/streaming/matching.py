@@ -34,6 +34,7 @@ PAYMENT_MATCHES = TableSpec(
     "payment_matches",
     {"order_key": "string", "order_date": TIME, "payments": "bigint", "first_payment_ts": TIME},
     key=("order_key", "order_date"),
+    id_order=("order_date",),
 )
 
 

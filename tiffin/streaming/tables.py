@@ -28,6 +28,7 @@ CURRENT_ORDERS = TableSpec(
         "user_id": "string",
     },
     key=("object_id",),
+    id_order=("update_ts",),
 )
 FIRST_DELIVERIES = TableSpec(
     "live",
@@ -72,7 +73,8 @@ def keep_orders_current(runner: StreamRunner, order_docs: DataFrame) -> None:
         "order_user.id AS user_id",
     )
     orders = runner.warehouse.table(CURRENT_ORDERS)
-    runner.run(orders.spec.name, versions, partial(orders.upsert, sequence=("update_ts", "read_seq")))
+    upsert = partial(orders.upsert, sequence=("update_ts", "read_seq"))
+    runner.run(orders.spec.name, versions, upsert)
 
 
 def keep_first_deliveries(runner: StreamRunner, delivery_feed: DataFrame) -> None:

@@ -24,6 +24,7 @@ def _envelopes(name: str, **max_lengths: int) -> TableSpec:
         name,
         {"object_id": "string", "object_value": "string", "update_ts": TIME, "read_seq": "bigint"},
         key=("object_id",),
+        id_order=("update_ts",),
         max_lengths=max_lengths,
     )
 
@@ -82,6 +83,7 @@ DM_USERS = TableSpec(
         "read_seq": "bigint",
     },
     key=("user_id",),
+    id_order=("update_ts",),
 )
 DM_RESTAURANTS = TableSpec(
     "dds",
@@ -94,6 +96,7 @@ DM_RESTAURANTS = TableSpec(
         "read_seq": "bigint",
     },
     key=("restaurant_id",),
+    id_order=("active_from",),
 )
 DM_PRODUCTS = TableSpec(
     "dds",
@@ -109,6 +112,7 @@ DM_PRODUCTS = TableSpec(
         "line_no": "int",
     },
     key=("product_id",),
+    id_order=("active_from",),
     references={"restaurant_id": DM_RESTAURANTS},
 )
 DM_TIMESTAMPS = TableSpec(
@@ -123,6 +127,7 @@ DM_TIMESTAMPS = TableSpec(
         "time": "string",
     },
     key=("ts",),
+    id_order=("ts",),
     ranges={"year": ORDER_YEARS, "month": MONTHS, "day": Range(1, 31)},
 )
 DM_COURIERS = TableSpec(
@@ -130,6 +135,7 @@ DM_COURIERS = TableSpec(
     "dm_couriers",
     {"courier_id": "string", "courier_name": "string", "read_seq": "bigint"},
     key=("courier_id",),
+    id_order=("read_seq",),
 )
 DM_ORDERS = TableSpec(
     "dds",
@@ -147,6 +153,7 @@ DM_ORDERS = TableSpec(
         "delivery_read_seq": "bigint",
     },
     key=("order_key",),
+    id_order=("update_ts",),
     nullable=("courier_id", "delivery_id", "delivery_read_seq"),
     references={
         "restaurant_id": DM_RESTAURANTS,

@@ -144,7 +144,8 @@ class VersionedFolder:
 
     def scattered(self, max_folders: int) -> list[str]:
         """The partitions that many small loads have spread over more than `max_folders`."""
-        return [name for name, parts in self.version().partitions.items() if len(parts) > max_folders]
+        partitions = self.version().partitions
+        return [name for name, folders in partitions.items() if len(folders) > max_folders]
 
     def compact(self, max_folders: int) -> None:
         """Rewrite each scattered partition into one folder."""
@@ -155,6 +156,6 @@ class VersionedFolder:
         """The folders written before version `keep_from` that it, and so all later ones, lack."""
         writes = self._files.names(f"{self.path}/data")
         earlier = [f"data/{name}" for name in writes if int(name.split("-")[0]) < keep_from]
-        written = {folder for write in earlier for folder in self._partition_folders(write).values()}
+        written = {part for write in earlier for part in self._partition_folders(write).values()}
         kept = set(self.version(keep_from).folders()) if written else set()
         return [f"{self.path}/{folder}" for folder in sorted(written - kept)]

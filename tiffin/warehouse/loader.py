@@ -180,7 +180,8 @@ def apply_batch(
     holding = options.on_unresolved == "hold"
     if seen["released"] or (seen["unresolved"] and holding):
         waiting = valid.where(f"waiting_for != '' AND (_retried OR {holding})")
-        writes["pending"] = partial(pending.draft, waiting.select(*columns, "waiting_for").distinct())
+        waiting = waiting.select(*columns, "waiting_for").distinct()
+        writes["pending"] = partial(pending.draft, waiting)
     done = dict(zip(writes, in_parallel(warehouse.spark, writes.values())))
     # Released rows may leave the pending store only once the target holds them.
     if "pending" in done:

@@ -10,16 +10,10 @@ from pyspark.sql import functions as F
 
 from tiffin.operators.constraints import ConstraintViolation, Range, Rule, max_length, required
 from tiffin.operators.keys import in_order, narrow_to_keys, number_materialized
-from tiffin.operators.merge import (
-    INSERTED,
-    MergeRule,
-    apply_changes,
-    changes,
-    key_conflicts,
-)
-from tiffin.session import estimated_bytes, materialize_with
+from tiffin.operators.merge import INSERTED, MergeRule, apply_changes, changes, key_conflicts
+from tiffin.session import estimated_bytes, materialize, materialize_with
 from tiffin.warehouse.files import Files
-from tiffin.warehouse.folders import Draft, VersionedFolder
+from tiffin.warehouse.folders import Draft, Version, VersionedFolder
 
 IDS_PER_PARTITION = 10_000_000
 
@@ -42,6 +36,7 @@ class TableSpec:
 
     Besides its `columns`, every table has `change_seq`, the number of the version that last
     changed the row, and with `surrogate_id` a generated `id` that the row keeps for good.
+    A load that fills several id ranges at once hands out its ids in `id_order`.
     """
 
     layer: str
@@ -49,6 +44,7 @@ class TableSpec:
     columns: Mapping[str, str]
     key: tuple[str, ...]
     surrogate_id: bool = True
+    id_order: tuple[str, ...] = ()
     partition_by: str | None = id_range()
     nullable: tuple[str, ...] = ()
     ranges: Mapping[str, Range] = field(default_factory=dict)
@@ -97,7 +93,8 @@ class Table(VersionedFolder):
     def candidates(self, keys: DataFrame, version: int | None = None) -> DataFrame:
         """At least the stored rows that match `keys`; of a large table, hardly any others."""
         stored = self.read(version)
-        return narrow_to_keys(stored, keys) if estimated_bytes(stored) > LARGE_TABLE_BYTES else stored
+        is_large = estimated_bytes(stored) > LARGE_TABLE_BYTES
+        return narrow_to_keys(stored, keys) if is_large else stored
 
     def merge(self, batch: DataFrame, rule: MergeRule, number_by: Sequence[str] = ()) -> None:
         """Merge a batch, all or nothing. Merging it again changes nothing.
@@ -114,28 +111,36 @@ class Table(VersionedFolder):
         changed = changes(stored, batch, rule)
         if not self.spec.surrogate_id and (rule.only_inserts or not base.partitions):
             self.publish(base, self.draft(self._as_stored(changed, base.number + 1)))
-            return
+        else:
+            self._store_changes(base, changed, rule.key, number_by)
 
+    def _store_changes(
+        self, base: Version, changed: DataFrame, key: Sequence[str], number_by: Sequence[str]
+    ) -> None:
         is_new = F.expr(f"action = '{INSERTED}'")
         changed, seen = materialize_with(
-            in_order(changed, number_by) if number_by else changed,
-            inserted=F.count_if(is_new),
-            touched=F.collect_set("_stored_in"),
+            changed, inserted=F.count_if(is_new), touched=F.collect_set("_stored_in")
         )
-        if not seen["inserted"] and not seen["touched"]:
+        inserted, touched = seen["inserted"], seen["touched"]
+        if not inserted and not touched:
             return
-        new_ids = seen["inserted"] if self.spec.surrogate_id else 0
+
+        new_ids = inserted if self.spec.surrogate_id else 0
         if new_ids:
-            numbered = number_materialized(changed.where(is_new), "id", base.last_id + 1)
-            changed = numbered.unionByName(changed.where(~is_new)) if seen["touched"] else numbered
-        if seen["touched"]:
-            rows = self._as_stored(changed, base.number + 1, "action")
-            draft = self.draft(apply_changes(self.read(base.number, seen["touched"]), rows, rule.key))
+            new_rows = changed.where(is_new)
+            order = number_by or (self.spec.id_order if new_ids > IDS_PER_PARTITION else ())
+            if order:
+                new_rows = materialize(in_order(new_rows, order))
+            numbered = number_materialized(new_rows, "id", base.last_id + 1)
+            changed = numbered.unionByName(changed.where(~is_new)) if touched else numbered
+
+        rows = self._as_stored(changed, base.number + 1, "action")
+        if touched:
+            draft = self.draft(apply_changes(self.read(base.number, touched), rows, key))
         else:
-            # Each task numbers a run of consecutive ids, which spans few id ranges.
-            rows = self._as_stored(changed, base.number + 1)
-            draft = self.draft(rows, clustered=self.partition_by == id_range())
-        self.publish(base, draft, replace=seen["touched"], new_ids=new_ids)
+            # Each task has numbered a run of consecutive ids, which spans few id ranges.
+            draft = self.draft(rows.drop("action"), clustered=self.partition_by == id_range())
+        self.publish(base, draft, replace=touched, new_ids=new_ids)
 
     def _as_stored(self, rows: DataFrame, change_seq: int, *extra: str) -> DataFrame:
         values = {name: f"`{name}`" for name in self.spec.stored_columns}
