@@ -1,15 +1,25 @@
-"""Fixtures: one Spark session, the sample tables and a scratch warehouse."""
+"""Shared fixtures, and the hooks that run the tests marked `concurrent` side by side.
+
+A warehouse load over a few rows is a long chain of tiny Spark jobs that leaves most cores idle.
+Marked tests run after all others. They may take only parameters and session-wide fixtures, and
+must change no settings.
+"""
 
 from __future__ import annotations
 
+import inspect
 import os
+from concurrent.futures import ThreadPoolExecutor
+from uuid import uuid4
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward import awkward_rows
 from tests.support import write_landing
 from tiffin.session import build_session
 from tiffin.sources.landing import Landing
+from tiffin.streaming.runner import file_stream
 from tiffin.warehouse.store import Warehouse
 
 
@@ -34,13 +44,16 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def split(spark):
+    """A session that keeps even tiny inputs in several partitions, as large ones would be."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
 
 
 @pytest.fixture(scope="session")
-def large_sample_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+def sample_dir() -> str:
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
 @pytest.fixture(scope="session")
@@ -48,15 +61,39 @@ def awkward_dir(spark, tmp_path_factory) -> str:
     return write_landing(tmp_path_factory.mktemp("awkward"), **awkward_rows(seed=1))
 
 
-@pytest.fixture
-def warehouse(spark, tmp_path) -> Warehouse:
-    return Warehouse(spark, str(tmp_path / "warehouse"))
+@pytest.fixture(scope="session")
+def landed(spark, tmp_path_factory):
+    """Makes a new landing folder from the rows of some source tables."""
+    parent = tmp_path_factory.mktemp("landings")
+    return lambda **rows: Landing(spark, write_landing(parent / uuid4().hex, **rows))
+
+
+@pytest.fixture(scope="session")
+def folders(sample_dir, awkward_dir, landed) -> dict[str, str]:
+    """Landing folders by name, for tests that run over several."""
+    return {
+        "sample": sample_dir,
+        "large": f"{os.environ['TEST_DATA_DIR']}/sf0.1",
+        "awkward": awkward_dir,
+        "empty": landed().folder,
+    }
+
+
+@pytest.fixture(scope="session")
+def shuffled(spark, awkward_dir, tmp_path_factory):
+    """Opens sources, whose rows lie in random order, as streams of three files each."""
+    inbox = tmp_path_factory.mktemp("inbox")
+    for source in ("order_docs", "bonus_outbox", "delivery_feed"):
+        rows = pq.read_table(f"{awkward_dir}/{source}.parquet")
+        (inbox / source).mkdir()
+        for part in range(3):
+            pq.write_table(rows[part::3], inbox / source / f"{part}.parquet")
+    return lambda *names: {name: file_stream(spark, name, f"{inbox}/{name}", 1) for name in names}
 
 
 @pytest.fixture
-def landed(spark, tmp_path_factory):
-    """Makes a landing folder from the rows of some source tables."""
-    return lambda **rows: Landing(spark, write_landing(tmp_path_factory.mktemp("landing"), **rows))
+def warehouse(spark, tmp_path) -> Warehouse:
+    return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
 @pytest.fixture
@@ -74,7 +111,31 @@ def set_conf(spark):
         spark.conf.set(name, value)
 
 
-@pytest.fixture
-def many_partitions(set_conf) -> None:
-    """Keeps even tiny inputs in several partitions, as large ones would be."""
-    set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+def _is_concurrent(test: pytest.Item) -> bool:
+    return test.get_closest_marker("concurrent") is not None
+
+
+def pytest_collection_modifyitems(items: list[pytest.Function]) -> None:
+    items.sort(key=_is_concurrent)
+    for test in filter(_is_concurrent, items):
+        test.fixturenames.append("concurrent_runs")
+
+
+@pytest.fixture(scope="session")
+def concurrent_runs(request):
+    """Starts every selected test that is marked, and maps it to its future."""
+    pool, runs = ThreadPoolExecutor(6), {}
+    for test in filter(_is_concurrent, request.session.items):
+        given = test.callspec.params if hasattr(test, "callspec") else {}
+        needed = inspect.signature(test.obj).parameters.keys() - given.keys()
+        fixtures = {name: request.getfixturevalue(name) for name in needed}
+        runs[test] = pool.submit(test.obj, **given, **fixtures)
+    yield runs
+    pool.shutdown(cancel_futures=True)
+
+
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    if not _is_concurrent(pyfuncitem):
+        return None
+    pyfuncitem.funcargs["concurrent_runs"][pyfuncitem].result()
+    return True

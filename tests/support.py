@@ -38,7 +38,7 @@ def query(source_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             connection.execute(f"CREATE VIEW {name} AS FROM '{source_dir}/{name}.parquet'")
-        return connection.execute(expand(sql)).to_arrow_table()
+        return connection.sql(expand(sql)).to_arrow_table()
 
 
 def _bag(table: pa.Table, columns: list[str]) -> Counter:

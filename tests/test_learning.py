@@ -9,9 +9,11 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 
-from tests.support import query, rows_of, write_landing
+from tests.support import query, rows_of
 from tiffin.learning import forecasts, outliers, predictions, recommendations, segments
 
+pytestmark = pytest.mark.concurrent
+
 CUT = "2024-03-01"
 
 
@@ -19,9 +21,9 @@ def closed_orders(source_dir):
     return query(source_dir, "FROM ({dim_orders}) WHERE order_status = 'CLOSED'").to_pandas()
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "large_sample_dir"])
-def test_delivery_times_beat_the_median(spark, request, tables):
-    source_dir = request.getfixturevalue(tables)
+@pytest.mark.parametrize("tables", ["sample", "large"])
+def test_delivery_times_beat_the_median(spark, folders, tables):
+    source_dir = folders[tables]
     known = query(
         source_dir,
         """-- uses: fact_deliveries
@@ -37,8 +39,8 @@ def test_delivery_times_beat_the_median(spark, request, tables):
     assert error <= 0.8 * (held_out.minutes - past.minutes.median()).abs().mean()
 
 
-def test_cancellation_risk_ranks_and_is_calibrated(spark, large_sample_dir):
-    scored = predictions.predict_order_cancellation(spark, large_sample_dir).toPandas()
+def test_cancellation_risk_ranks_and_is_calibrated(spark, folders):
+    scored = predictions.predict_order_cancellation(spark, folders["large"]).toPandas()
     cancelled, kept = scored.cancelled.sum(), (~scored.cancelled).sum()
     rank_sum = scored.probability.rank()[scored.cancelled].sum()
     assert (rank_sum - cancelled * (cancelled + 1) / 2) / (cancelled * kept) >= 0.62
@@ -57,9 +59,9 @@ def test_constant_features_and_unseen_keys_are_scored(spark, family):
     assert rows_of(scored, "prediction") == [(pytest.approx(0.5, abs=0.1),)] * 2
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "large_sample_dir"])
-def test_forecasts_beat_repeating_the_last_week(spark, request, tables):
-    source_dir = request.getfixturevalue(tables)
+@pytest.mark.parametrize("tables", ["sample", "large"])
+def test_forecasts_beat_repeating_the_last_week(spark, folders, tables):
+    source_dir = folders[tables]
     orders, start = closed_orders(source_dir), date(2024, 3, 18)
     counts = Counter(zip(orders.restaurant_id, orders.order_ts.dt.date))
     result = forecasts.forecast_restaurant_orders(spark, source_dir).collect()
@@ -81,9 +83,9 @@ def test_the_platform_forecast_continues_trend_and_week():
     assert forecast == pytest.approx([orders(day) for day in range(14)])
 
 
-@pytest.mark.parametrize("tables", ["large_sample_dir", "awkward_dir"])
-def test_recommendations_are_untried_complete_and_beat_popularity(spark, request, tables):
-    source_dir = request.getfixturevalue(tables)
+@pytest.mark.parametrize("tables", ["large", "awkward"])
+def test_recommendations_are_untried_complete_and_beat_popularity(spark, folders, tables):
+    source_dir = folders[tables]
     orders = closed_orders(source_dir)
     tried = orders[orders.order_ts < CUT].groupby("user_id").restaurant_id.agg(set).to_dict()
     later = orders[orders.order_ts >= CUT].groupby("user_id").restaurant_id.agg(set).to_dict()
@@ -105,9 +107,9 @@ def test_recommendations_are_untried_complete_and_beat_popularity(spark, request
     assert len(popular) < 100 or hits >= 1.5 * popular_hits
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "large_sample_dir"])
-def test_segments_explain_most_of_the_variance(spark, request, tables):
-    source_dir = request.getfixturevalue(tables)
+@pytest.mark.parametrize("tables", ["sample", "large"])
+def test_segments_explain_most_of_the_variance(spark, folders, tables):
+    source_dir = folders[tables]
     users = segments.segment_users(spark, source_dir).sort("user_id").toPandas()
     expected = query(
         source_dir,
@@ -167,6 +169,6 @@ def test_planted_payouts_are_flagged_and_a_merely_large_restaurant_is_not(spark)
         outliers.flag_unusual_payouts,
     ],
 )
-def test_tiny_and_empty_sources_give_no_nulls(spark, awkward_dir, tmp_path, job):
-    assert job(spark, awkward_dir).toPandas().notna().all(axis=None)
-    assert job(spark, write_landing(tmp_path)).isEmpty()
+def test_tiny_and_empty_sources_give_no_nulls(spark, folders, job):
+    assert job(spark, folders["awkward"]).toPandas().notna().all(axis=None)
+    assert job(spark, folders["empty"]).isEmpty()

@@ -7,7 +7,6 @@ from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
 from functools import partial
-from itertools import count
 
 import pytest
 
@@ -22,7 +21,6 @@ from tests.support import (
     restaurant,
     rows_of,
     user,
-    write_landing,
 )
 from tiffin.operators.constraints import ConstraintViolation
 from tiffin.plans.model import handlers, loads
@@ -36,11 +34,14 @@ from tiffin.warehouse import catalog
 from tiffin.warehouse.loader import LoadOptions, catch_up, run_loads
 from tiffin.warehouse.store import Warehouse
 
+pytestmark = pytest.mark.concurrent
+
 PARTIES = {"user_docs": [user(1)], "restaurant_docs": [restaurant(1)]}
 SALES_LOADS = loads.with_dimensions(loads.SALES)
 
 
-def test_a_payment_waits_for_its_order_and_a_replay_doubles_nothing(warehouse, landed):
+def test_a_payment_waits_for_its_order_and_a_replay_doubles_nothing(spark, landed):
+    warehouse = Warehouse(spark)
     payments = [payment(1, lines=[line(), line(), line(cost=-1), line("unknown")])]
     loads.load_model(warehouse, landed(bonus_outbox=payments), SALES_LOADS)
     assert rows_of(warehouse.pending("sales_facts").read(), "line_no") == [(1,), (2,), (4,)]
@@ -58,14 +59,16 @@ def test_a_payment_waits_for_its_order_and_a_replay_doubles_nothing(warehouse, l
         warehouse.cursors.save({"sales_facts": {}})
 
 
-def test_unresolved_rows_can_be_dropped_instead(warehouse, landed):
+def test_unresolved_rows_can_be_dropped_instead(spark, landed):
+    warehouse = Warehouse(spark)
     options = LoadOptions(on_unresolved="drop")
     loads.load_model(warehouse, landed(bonus_outbox=[payment(1)]), SALES_LOADS, options)
     assert warehouse.pending("sales_facts").is_empty()
     assert warehouse.cursors.get("sales_facts") == {"last_loaded_id": 1}
 
 
-def test_a_strict_load_writes_nothing_and_holds_its_cursor(warehouse, landed):
+def test_a_strict_load_writes_nothing_and_holds_its_cursor(spark, landed):
+    warehouse = Warehouse(spark)
     sources = landed(user_docs=[user(1), user(2, "u2", login=None)])
     with pytest.raises(ConstraintViolation) as refusal:
         run_loads(warehouse, [loads.USERS], sources, LoadOptions(on_invalid="fail"))
@@ -73,7 +76,8 @@ def test_a_strict_load_writes_nothing_and_holds_its_cursor(warehouse, landed):
     assert warehouse.table(catalog.DM_USERS).is_empty() and not warehouse.cursors.get("users")
 
 
-def test_a_late_courier_takes_over_the_order_and_the_first_statement(warehouse, landed):
+def test_a_late_courier_takes_over_the_order_and_the_first_statement(spark, landed):
+    warehouse = Warehouse(spark)
     feed = [delivery(1, courier_id="c2", rate=3), delivery(2), delivery(3, "d2", courier_id="c2")]
     tables = {**PARTIES, "order_docs": [order(1)], "delivery_feed": feed}
     roster = [courier(1), courier(2, "c2", "Kim Ode", fetched="2024-02-05")]
@@ -86,7 +90,8 @@ def test_a_late_courier_takes_over_the_order_and_the_first_statement(warehouse,
     assert states == [(None, [("d1", "c1", 5)]), ("Kim Ode", [("d1", "c2", 3), ("d2", "c2", 5)])]
 
 
-def test_orders_can_be_dated_by_their_update_time(warehouse, landed):
+def test_orders_can_be_dated_by_their_update_time(spark, landed):
+    warehouse = Warehouse(spark)
     orders = [order(1), order(2, "o2", changed="2024-01-31 23:51")]
     sources = landed(**PARTIES, order_docs=orders)
     by_update = partial(handlers.order_versions, order_time="update_ts")
@@ -97,7 +102,8 @@ def test_orders_can_be_dated_by_their_update_time(warehouse, landed):
 
 
 @pytest.mark.parametrize("place", ["dds/", "quarantine/", "pending/", "srv_wf_settings"])
-def test_a_load_that_stops_before_any_write_can_be_repeated(spark, warehouse, landed, place):
+def test_a_load_that_stops_before_any_write_can_be_repeated(spark, landed, place):
+    warehouse = Warehouse(spark)
     early = [order(1)]
     late = [order(2, "o2", products=["p3", None]), order(3, "o3", restaurant_id="r2")]
     run_loads(warehouse, [loads.PRODUCTS], landed(order_docs=early))
@@ -122,7 +128,8 @@ def test_a_load_that_stops_before_any_write_can_be_repeated(spark, warehouse, la
     assert rows_of(warehouse.quarantine("products").read(), "row_id", "line_no") == [(2, 2)]
 
 
-def test_staging_does_not_depend_on_how_runs_are_cut(spark, warehouse, awkward_dir):
+def test_staging_does_not_depend_on_how_runs_are_cut(spark, awkward_dir):
+    warehouse = Warehouse(spark)
     sources, at_once = Landing(spark, awkward_dir), Warehouse(spark)
     run_loads(at_once, staging.STAGING_LOADS, sources)
     assert catch_up(warehouse, staging.STAGING_LOADS, sources, LoadOptions(limit=200)) > 2
@@ -152,14 +159,14 @@ def test_staged_documents_hold_their_whole_version(spark, awkward_dir):
         assert held == expected and "\\u04" not in row.object_value
 
 
-def test_the_gate_holds_the_cursor_until_the_bad_event_is_repaired(spark, warehouse, tmp_path):
+def test_the_gate_holds_the_cursor_until_the_bad_event_is_repaired(spark, landed):
+    warehouse = Warehouse(spark)
     events = [payment(10 * n) for n in range(1, 8)]
     # The broken payload is made up for the test.
     damaged = [*events[:4], (*events[4][:3], '{"order_id": '), *events[5:]]
-    attempts = count()
 
     def run(outbox):
-        folder = write_landing(tmp_path / f"attempt{next(attempts)}", bonus_outbox=outbox)
+        folder = landed(bonus_outbox=outbox).folder
         report = outbox_batch_gate(spark, folder, warehouse.root, batch_size=2)
         staged = warehouse.table(catalog.STG_EVENTS).read().count()
         statuses = [status for _, status in rows_of(report, "batch_no", "status")]

@@ -18,7 +18,7 @@ from tiffin.operators.keys import narrow_to_keys, number_rows
 from tiffin.operators.merge import MergeRule, compare, merge
 from tiffin.operators.runs import capped_runs
 
-pytestmark = pytest.mark.usefixtures("many_partitions")
+pytestmark = pytest.mark.concurrent
 
 MERGE_RULES = {
     "upsert": MergeRule(("k",), ("seq",)),
@@ -44,7 +44,7 @@ def merged_by_hand(target, batch, rule):
 
 
 @pytest.mark.parametrize("name", MERGE_RULES)
-def test_merges(spark, name):
+def test_merges(split, name):
     dice, rule = random.Random(name), MERGE_RULES[name]
     sequence = iter(dice.sample(range(1000), 100))
 
@@ -54,22 +54,22 @@ def test_merges(spark, name):
     target = [row(key) for key in range(20)]
     batch = [row(dice.choice([12, dice.randrange(10, 30)])) for _ in range(60)] * 2
     schema = "k int, seq int, a string, b int"
-    offered = spark.createDataFrame(batch, schema)
-    once = merge(spark.createDataFrame(target, schema), offered, rule)
+    offered = split.createDataFrame(batch, schema)
+    once = merge(split.createDataFrame(target, schema), offered, rule)
     assert rows_of(once) == merged_by_hand(target, batch, rule)
     assert rows_of(merge(once, offered, rule)) == rows_of(once)
 
 
-def test_compare_treats_null_as_a_value(spark):
-    old = spark.createDataFrame([(1, None), (2, None), (3, "a")], "k int, v string")
-    new = spark.createDataFrame([(1, None), (2, ""), (4, None)], "k int, v string")
+def test_compare_treats_null_as_a_value(split):
+    old = split.createDataFrame([(1, None), (2, None), (3, "a")], "k int, v string")
+    new = split.createDataFrame([(1, None), (2, ""), (4, None)], "k int, v string")
     actions = [action for _, action in rows_of(compare(old, new, ["k"]), "k", "action")]
     assert actions == ["unchanged", "updated", "deleted", "inserted"]
 
 
 @pytest.mark.parametrize("size", [0, 3, 500])
-def test_rows_are_numbered_in_order_without_gaps(spark, size):
-    rows = spark.range(size, numPartitions=5).selectExpr("pmod(id * 7919, 1009) AS v")
+def test_rows_are_numbered_in_order_without_gaps(split, size):
+    rows = split.range(size, numPartitions=5).selectExpr("pmod(id * 7919, 1009) AS v")
     values = sorted(n * 7919 % 1009 for n in range(size))
     assert rows_of(number_rows(rows, ["v"], "n", start=2**40), "n", "v") == [
         *enumerate(values, start=2**40)
@@ -77,18 +77,18 @@ def test_rows_are_numbered_in_order_without_gaps(spark, size):
 
 
 @pytest.mark.parametrize(("limit", "kept"), [(2, [3, 6]), (1, [3, 4, 5, 6])])
-def test_narrowing_keeps_every_match_whether_or_not_keys_are_broadcast(spark, limit, kept):
-    keys = spark.createDataFrame([(3,), (6,), (6,)], "id int")
-    assert rows_of(narrow_to_keys(spark.range(10), keys, limit)) == [(n,) for n in kept]
+def test_narrowing_keeps_every_match_whether_or_not_keys_are_broadcast(split, limit, kept):
+    keys = split.createDataFrame([(3,), (6,), (6,)], "id int")
+    assert rows_of(narrow_to_keys(split.range(10), keys, limit)) == [(n,) for n in kept]
 
 
-def test_running_values_cross_slice_borders(spark):
+def test_running_values_cross_slice_borders(split):
     dice = random.Random(3)
     groups = {"hot": 300, "a": 1, "b": 40, None: 70}
     values = {key: dice.choices([None, 1, 5], [61, 1, 1], k=n) for key, n in groups.items()}
     rows = [(key, t, v) for key, series in values.items() for t, v in enumerate(series)]
     result = ordered.with_running(
-        spark.createDataFrame(dice.sample(rows, len(rows)), "k string, t int, v int"),
+        split.createDataFrame(dice.sample(rows, len(rows)), "k string, t int, v int"),
         ["k"],
         ["t"],
         total=ordered.running_sum(F.col("t")),
@@ -105,15 +105,15 @@ def test_running_values_cross_slice_borders(spark):
     assert Counter(rows_of(result)) == Counter(expected)
 
 
-def test_as_of_join_takes_the_version_in_force(spark):
+def test_as_of_join_takes_the_version_in_force(split):
     dice = random.Random(4)
     history = [("a", 10, 1), ("a", 20, None), ("a", 30, 3), ("b", 20, 4)]
     rows = [
         (dice.choice("aaabc"), dice.choice([20, 20, dice.randrange(40)]), n) for n in range(200)
     ]
     joined = ordered.as_of_join(
-        spark.createDataFrame(rows, "k string, t int, n int"),
-        spark.createDataFrame(history, "k string, since int, price int"),
+        split.createDataFrame(rows, "k string, t int, n int"),
+        split.createDataFrame(history, "k string, since int, price int"),
         ["k"],
         at="t",
         since="since",
@@ -128,7 +128,7 @@ def test_as_of_join_takes_the_version_in_force(spark):
 @pytest.mark.parametrize(
     ("cap", "ties_per_block"), [(7, 1000), (7, 9), (50, 2), (1, 16), (999, 30)]
 )
-def test_capped_runs_equal_running_one_after_another(spark, cap, ties_per_block):
+def test_capped_runs_equal_running_one_after_another(split, cap, ties_per_block):
     dice = random.Random(cap)
     values = [dice.choice([40, dice.randrange(150), dice.randrange(150)]) for _ in range(300)]
     expected, remaining = [], sorted(values)
@@ -137,11 +137,11 @@ def test_capped_runs_equal_running_one_after_another(spark, cap, ties_per_block)
         taken = sum(value <= edge for value in remaining)
         expected.append((len(expected) + 1, taken, edge))
         remaining = remaining[taken:]
-    rows = spark.createDataFrame([(value,) for value in values], "v int")
+    rows = split.createDataFrame([(value,) for value in values], "v int")
     assert rows_of(capped_runs(rows, "v", cap, ties_per_block)) == expected
 
 
-def test_components_of_a_long_chain_and_a_random_graph(spark):
+def test_components_of_a_long_chain_and_a_random_graph(split):
     dice = random.Random(5)
     chain = dice.sample(range(1000, 1300), 300)
     edges = [*zip(chain, chain[1:]), *(tuple(dice.choices(range(200), k=2)) for _ in range(120))]
@@ -149,41 +149,41 @@ def test_components_of_a_long_chain_and_a_random_graph(spark):
     for a, b in edges:
         groups |= dict.fromkeys(groups[a] | groups[b], groups[a] | groups[b])
     expected = sorted((node, min(group)) for node, group in groups.items() if node != min(group))
-    assert rows_of(component_roots(spark.createDataFrame(edges, "a int, b int"))) == expected
+    assert rows_of(component_roots(split.createDataFrame(edges, "a int, b int"))) == expected
 
 
-def test_a_null_value_links_nothing(spark):
+def test_a_null_value_links_nothing(split):
     rows = [("c", "x"), ("b", "x"), ("b", "y"), ("a", "y"), ("d", None), ("e", None), ("e", "z")]
-    groups = group_by_shared_values(spark.createDataFrame(rows, "m string, v string"), "m", "v")
+    groups = group_by_shared_values(split.createDataFrame(rows, "m string, v string"), "m", "v")
     assert rows_of(groups) == [*((m, "a", 3) for m in "abc"), ("d", "d", 1), ("e", "e", 1)]
 
 
 @pytest.mark.parametrize("support", [1, 3, 5])
-def test_frequent_pairs_equal_counting_all_pairs(spark, support):
+def test_frequent_pairs_equal_counting_all_pairs(split, support):
     dice = random.Random(support)
     baskets = [dice.sample(range(40), dice.choice([1, 2, 3, 3, 5, 12])) for _ in range(70)]
     baskets += [list(range(60))] * 3
     together = Counter(pair for items in baskets for pair in combinations(sorted(items), 2))
     contents = [(basket, item) for basket, items in enumerate(baskets) for item in items]
-    pairs = frequent_pairs(spark.createDataFrame(contents, "basket int, item int"), support, 8)
+    pairs = frequent_pairs(split.createDataFrame(contents, "basket int, item int"), support, 8)
     assert rows_of(pairs) == sorted((*pair, n) for pair, n in together.items() if n >= support)
 
 
-def test_a_huge_basket_forms_no_pairs(spark):
-    huge = spark.range(200_000).selectExpr("-1L AS basket", "id AS item")
-    small = spark.range(400_000).selectExpr("id div 2 AS basket", "id % 200000 AS item")
+def test_a_huge_basket_forms_no_pairs(split):
+    huge = split.range(200_000).selectExpr("-1L AS basket", "id AS item")
+    small = split.range(400_000).selectExpr("id div 2 AS basket", "id % 200000 AS item")
     pairs = frequent_pairs(huge.union(small), 3)
     assert rows_of(pairs.groupBy(F.expr("item_b - item_a").alias("gap"), "together").count()) == [
         (1, 3, 100_000)
     ]
 
 
-def test_capped_batches_lose_neither_ties_nor_late_rows(spark):
+def test_capped_batches_lose_neither_ties_nor_late_rows(split):
     marks = [TimeMark("ts"), IdMark("seq", start=None)]
     days = ["2021-06-01", "2024-01-02", "2024-01-02", "2024-01-02", "2024-01-05", "2024-01-03"]
 
     def take(cursor):
-        source = spark.createDataFrame(enumerate(map(at, days)), "seq bigint, ts timestamp_ntz")
+        source = split.createDataFrame(enumerate(map(at, days)), "seq bigint, ts timestamp_ntz")
         batch = next_batch(source, marks, cursor, limit=2)
         return [seq for (seq,) in rows_of(batch.rows, "seq")], batch.cursor
 

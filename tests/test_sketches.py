@@ -9,13 +9,13 @@ import pytest
 from tests.support import query, rows_of
 from tiffin.reports import sketches
 
+pytestmark = pytest.mark.concurrent
+on_both = pytest.mark.parametrize("tables", ["large", "awkward"])
 
-@pytest.fixture(params=["large_sample_dir", "awkward_dir"])
-def source_dir(request) -> str:
-    return request.getfixturevalue(request.param)
 
-
-def test_distinct_customers(spark, source_dir):
+@on_both
+def test_distinct_customers(spark, folders, tables):
+    source_dir = folders[tables]
     exact = query(
         source_dir,
         """SELECT restaurant.id AS id, coalesce(month, 'all') AS period,
@@ -31,7 +31,9 @@ def test_distinct_customers(spark, source_dir):
     assert all(error <= max(0.05 * n, 2) for error, n in errors)
 
 
-def test_delivery_time_quantiles(spark, source_dir):
+@on_both
+def test_delivery_time_quantiles(spark, folders, tables):
+    source_dir = folders[tables]
     exact = query(
         source_dir,
         """-- uses: fact_deliveries
@@ -50,7 +52,9 @@ def test_delivery_time_quantiles(spark, source_dir):
             assert any(abs(rank - share * n) <= 0.001 * n + 1 for rank in ranks)
 
 
-def test_frequent_products(spark, source_dir):
+@on_both
+def test_frequent_products(spark, folders, tables):
+    source_dir = folders[tables]
     exact = query(
         source_dir,
         "SELECT product_id, count(*) FROM ({payment_lines}) WHERE product_id NOT NULL GROUP BY 1",

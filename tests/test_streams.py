@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -13,7 +12,10 @@ from tiffin.sources.landing import Landing
 from tiffin.streaming import matching, tables
 from tiffin.streaming.backfill import stream_outbox_windows
 from tiffin.streaming.model import stream_fact
-from tiffin.streaming.runner import StreamRunner, file_stream
+from tiffin.streaming.runner import StreamRunner
+from tiffin.warehouse.store import Warehouse
+
+pytestmark = pytest.mark.concurrent
 
 
 class InterruptedRunner(StreamRunner):
@@ -34,32 +36,15 @@ class InterruptedRunner(StreamRunner):
         assert len(written) == 4
 
 
-@pytest.fixture
-def runner(warehouse):
-    return InterruptedRunner(warehouse)
-
-
-@pytest.fixture
-def shuffled(spark, awkward_dir, tmp_path):
-    """Opens sources, whose rows lie in random order, as streams of three files each."""
-
-    def open_stream(source):
-        rows = pq.read_table(f"{awkward_dir}/{source}.parquet")
-        (tmp_path / source).mkdir()
-        for part in range(3):
-            pq.write_table(rows[part::3], tmp_path / source / f"{part}.parquet")
-        return file_stream(spark, source, str(tmp_path / source), files_per_batch=1)
-
-    return lambda *sources: {source: open_stream(source) for source in sources}
-
-
-def test_an_older_order_version_never_overwrites_a_newer(runner, shuffled, awkward_dir):
+def test_an_older_order_version_never_overwrites_a_newer(spark, shuffled, awkward_dir):
+    runner = InterruptedRunner(Warehouse(spark))
     tables.keep_orders_current(runner, *shuffled("order_docs").values())
     orders = runner.warehouse.table(tables.CURRENT_ORDERS).records()
     assert_as_defined(orders, awkward_dir, "stream_order_staging")
 
 
-def test_the_first_delivery_item_wins_however_late_it_comes(runner, shuffled, awkward_dir):
+def test_the_first_delivery_item_wins_however_late_it_comes(spark, shuffled, awkward_dir):
+    runner = InterruptedRunner(Warehouse(spark))
     tables.keep_first_deliveries(runner, *shuffled("delivery_feed").values())
     deliveries = runner.warehouse.table(tables.FIRST_DELIVERIES).records()
     assert_as_defined(deliveries, awkward_dir, "stream_first_deliveries")
@@ -69,13 +54,15 @@ def test_the_first_delivery_item_wins_however_late_it_comes(runner, shuffled, aw
     assert_same_rows(refused.select("row_id"), query(awkward_dir, invalid))
 
 
-def test_every_event_counts_once_in_its_slot(runner, shuffled, awkward_dir):
+def test_every_event_counts_once_in_its_slot(spark, shuffled, awkward_dir):
+    runner = InterruptedRunner(Warehouse(spark))
     tables.monitor_outbox(runner, *shuffled("bonus_outbox").values())
     slots = runner.warehouse.table(tables.OUTBOX_SLOTS).records()
     assert_as_defined(slots, awkward_dir, "stream_outbox_windows")
 
 
-def test_either_side_of_a_match_may_arrive_first(runner, shuffled, awkward_dir):
+def test_either_side_of_a_match_may_arrive_first(spark, shuffled, awkward_dir):
+    runner = InterruptedRunner(Warehouse(spark))
     matching.match_payments(runner, shuffled("order_docs", "bonus_outbox"))
     matches = runner.warehouse.table(matching.PAYMENT_MATCHES).records()
     assert_as_defined(matches, awkward_dir, "stream_order_payment_match")
@@ -85,13 +72,15 @@ def test_either_side_of_a_match_may_arrive_first(runner, shuffled, awkward_dir):
     ("fact", "sources", "mart"),
     [(SALES, ["order_docs", "bonus_outbox"], SETTLEMENTS), (DELIVERIES, ["delivery_feed"], LEDGER)],
 )
-def test_streamed_marts_equal_batch_ones(spark, runner, shuffled, awkward_dir, fact, sources, mart):
+def test_streamed_marts_equal_batch_ones(spark, shuffled, awkward_dir, fact, sources, mart):
+    runner = InterruptedRunner(Warehouse(spark))
     stream_fact(runner, fact, shuffled(*sources), Landing(spark, awkward_dir), [mart])
     stored = runner.warehouse.table(mart.spec).records()
     assert_as_defined(stored, awkward_dir, mart.spec.name.removeprefix("dm_"))
 
 
-def test_repeating_a_backfill_counts_nothing_twice(spark, warehouse, awkward_dir):
+def test_repeating_a_backfill_counts_nothing_twice(spark, awkward_dir):
+    warehouse = Warehouse(spark)
     stream_outbox_windows(spark, awkward_dir, warehouse.root)
     again = stream_outbox_windows(spark, awkward_dir, warehouse.root)
     assert_as_defined(again, awkward_dir, "stream_outbox_windows")

@@ -23,10 +23,10 @@ def things(spark):
 
 
 @pytest.fixture(params=["small", "large"])
-def table(request, warehouse, monkeypatch, many_partitions):
+def table(request, split, monkeypatch):
     if request.param == "large":
         monkeypatch.setattr(tables, "LARGE_TABLE_BYTES", 0)
-    return warehouse.table(SPEC)
+    return Warehouse(split).table(SPEC)
 
 
 def test_known_keys_keep_their_ids_and_new_ones_continue(table, things):
