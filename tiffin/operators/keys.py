@@ -31,9 +31,9 @@ def number_materialized(rows: DataFrame, name: str, start: int = 1) -> DataFrame
     partitions = rows.rdd.getNumPartitions()
     counts = dict(rows.groupBy(F.spark_partition_id()).count().collect()) if partitions > 1 else {}
     sizes = [counts.get(partition, 0) for partition in range(partitions - 1)]
-    offsets = ", ".join(f"{offset}L" for offset in accumulate(sizes, initial=start))
-    position = f"(monotonically_increasing_id() & {_POSITION_MASK})"
-    return rows.withColumn(name, F.expr(f"array({offsets})[spark_partition_id()] + {position}"))
+    offsets = F.from_json(F.lit(str(list(accumulate(sizes, initial=start)))), "array<bigint>")
+    position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
+    return rows.withColumn(name, offsets[F.spark_partition_id()] + position)
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:

@@ -37,10 +37,10 @@ def expired_folders(warehouse: Warehouse, keep_versions: int = KEEP_VERSIONS) ->
     Each table keeps its last `keep_versions` versions for readers that are still at work, and
     the model also keeps the versions that are published or that a mart was built from.
     """
-    workflows = (PUBLISHED_MODEL, *(mart.spec.name for mart in MARTS))
-    readers = [warehouse.cursors.get(workflow) for workflow in workflows]
+    readers = [warehouse.cursors.get(mart.spec.name).get("model") for mart in MARTS]
+    readers.append(warehouse.cursors.get(PUBLISHED_MODEL))
     pinned = {
-        warehouse.table(spec).path: [cursor[spec.name] for cursor in readers if cursor]
+        warehouse.table(spec).path: [versions[spec.name] for versions in readers if versions]
         for spec in catalog.MODEL_TABLES
     }
     expired = []

@@ -24,8 +24,6 @@ _PER_ORDER_LEDGER = replace(LEDGER, spec=replace(LEDGER.spec, name="dm_courier_l
 
 
 def _rebuild(warehouse: Warehouse, mart: Mart, rows: DataFrame) -> DataFrame:
-    # The mart will not reflect any stored model, so its next refresh has to start afresh.
-    warehouse.cursors.save({mart.spec.name: {}})
     write_mart(warehouse, mart, rows)
     return warehouse.table(mart.spec).records()
 

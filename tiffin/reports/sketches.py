@@ -16,6 +16,9 @@ from tiffin.warehouse.tables import TableSpec
 # 2^13 registers: a standard error of 1.2% in at most 8 kB.
 _LOG_REGISTERS = 13
 
+# The sketches of all tasks are merged in two stages, so that no task receives all of them.
+_MERGE_GROUPS = 256
+
 CUSTOMER_SKETCHES = TableSpec(
     "summaries",
     "restaurant_day_customers",
@@ -89,10 +92,18 @@ def heavy_hitters(rows: DataFrame, column: str, share: float) -> DataFrame:
     A frequent-items sketch overestimates by under a quarter of that share, so cutting at three
     quarters misses none of them and reports no value with less than half the share.
     """
-    top = f"approx_top_k({column}, {math.ceil(2 / share)}, {math.ceil(12 / share)})"
+    tracked, reported = math.ceil(12 / share), math.ceil(2 / share)
+    top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported})"
     return (
         rows.where(F.col(column).isNotNull())
-        .agg(F.expr(top).alias("top"), F.count("*").alias("total"))
+        .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
+        .agg(
+            F.expr(f"approx_top_k_accumulate({column}, {tracked})").alias("sketch"),
+            F.count("*").alias("rows"),
+        )
+        # Grouping by a constant gives no row, rather than a null sketch, for an empty input.
+        .groupBy(F.lit("all"))
+        .agg(F.expr(top).alias("top"), F.sum("rows").alias("total"))
         .select(F.inline("top").alias(column, "estimate"), "total")
         .where(F.col("estimate") >= F.col("total") * (0.75 * share))
     )
