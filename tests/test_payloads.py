@@ -127,7 +127,7 @@ def blank(value):
     return {str: "", int: 0, float: 0}.get(type(value), value)
 
 
-@settings(max_examples=10, deadline=None, database=None)
+@settings(max_examples=10, deadline=None, derandomize=True)
 @given(st.lists(JSON_VALUES, min_size=10, max_size=25))
 def test_canonical_text_keeps_the_value_and_ignores_the_spelling(spark, values):
     loose = [json.dumps(value, indent=2) for value in values]

@@ -127,7 +127,7 @@ def test_documents_land_in_order_of_change(spark, intake):
     assert landed == [(n, f"o{3 - n}", "u1", at("2024-01-01 08:00")) for n in (1, 2, 3)]
 
 
-def test_extended_json_exports_land_through_the_command_line(intake, tmp_path, capsys):
+def test_extended_json_exports_land_once_from_the_command_line(warehouse, intake, tmp_path, capsys):
     changed = {"$date": "2024-01-02T03:04:05.678Z"}
     item = {"id": {"$oid": "0b"}, "name": '{"$oid": "0c"}', "price": {"$numberDecimal": "1.50"}}
     exports = {
@@ -137,13 +137,14 @@ def test_extended_json_exports_land_through_the_command_line(intake, tmp_path, c
     }
     for collection, fields in exports.items():
         document = {"_id": {"$oid": "0a"}, "update_ts": changed, **fields}
-        (tmp_path / collection).write_text(json.dumps(document))
+        (tmp_path / collection).write_text(json.dumps(document) + '\n{"_id": ')
     (tmp_path / "systems.json").write_text(json.dumps({"documents": str(tmp_path)}))
 
-    arguments = ["--warehouse-dir", intake.root, "--systems", f"{tmp_path}/systems.json"]
+    arguments = ["--warehouse-dir", warehouse.root, "--systems", f"{tmp_path}/systems.json"]
     for landed in (1, 0):
         cli.main(["extract", intake.landing.folder, *arguments])
         assert list(json.loads(capsys.readouterr().out).values()) == [landed] * 3
+    assert rows_of(intake.damaged_lines.read(), "line") == [('{"_id": ',)] * 3
     (order,) = intake.landing["order_docs"].collect()
     assert (order.order_user.id, order.order_date) == ("0a", at("2024-01-02 03:04:05.678"))
     assert order.order_items == [("0b", item["name"], 1.5)]

@@ -21,7 +21,7 @@ pytestmark = pytest.mark.concurrent
 class InterruptedRunner(StreamRunner):
     """Fails after the second micro-batch is written but not committed, then starts again."""
 
-    def run(self, name, stream, write, output_mode="append"):
+    def run(self, name, stream, write, state_partitions=None):
         written = []
 
         def write_then_fail(batch):
@@ -31,8 +31,8 @@ class InterruptedRunner(StreamRunner):
                 raise ConnectionError("stopped for the test")
 
         with pytest.raises(StreamingQueryException, match="stopped for the test"):
-            super().run(name, stream, write_then_fail, output_mode)
-        super().run(name, stream, write_then_fail, output_mode)
+            super().run(name, stream, write_then_fail, state_partitions)
+        super().run(name, stream, write_then_fail, state_partitions)
         assert len(written) == 4
 
 

@@ -18,11 +18,12 @@ from tiffin.operators.batches import IdMark, TimeMark, next_batch
 from tiffin.operators.conform import conform
 from tiffin.operators.keys import number_rows
 from tiffin.session import materialize
-from tiffin.sources.documents import extract_documents
+from tiffin.sources.documents import read_export
 from tiffin.sources.landing import LOOKBACK_DAYS, SCHEMAS, Landing, declared_columns
 from tiffin.sources.relational import DatabaseTable, extract_rows
 from tiffin.sources.rest import HttpPages, PageFetcher, read_pages
 from tiffin.warehouse.store import Warehouse
+from tiffin.warehouse.tables import TableSpec
 
 # The landed tables by the names that they have in the loyalty database and the document store.
 DATABASE_TABLES = {"ranks": "bonus_ranks", "users": "bonus_users", "outbox": "bonus_outbox"}
@@ -31,14 +32,23 @@ COLLECTIONS = {"restaurants": "restaurant_docs", "users": "user_docs", "orders":
 # Fields of an order document that land under another name.
 ORDER_FIELD_NAMES = {"date": "order_date", "user": "order_user"}
 
+DAMAGED_LINES = TableSpec(
+    "quarantine",
+    "export_lines",
+    {"file": "string", "line": "string"},
+    key=("file", "line"),
+    surrogate_id=False,
+    partition_by=None,
+)
+
 
 class Intake:
     """Lands source rows in `source_dir`, keeping its cursors in the warehouse."""
 
     def __init__(self, warehouse: Warehouse, source_dir: str):
         self.spark = warehouse.spark
-        self.root = warehouse.root
         self.cursors = warehouse.cursors
+        self.damaged_lines = warehouse.table(DAMAGED_LINES)
         self.landing = Landing(self.spark, source_dir)
 
     def _landed(self, name: str) -> DataFrame:
@@ -81,9 +91,9 @@ class Intake:
         del columns["read_seq"]
         source_names = {landed: original for original, landed in ORDER_FIELD_NAMES.items()}
         schema = ", ".join(f"`{source_names.get(c, c)}` {kind}" for c, kind in columns.items())
-        quarantine_dir = f"{self.root}/quarantine/intake_{name}"
-        documents = extract_documents(self.spark, folder, schema, {}, quarantine_dir)
-        return self.collection(name, documents)
+        export = read_export(self.spark, folder, schema)
+        self.damaged_lines.insert_absent(export.damaged)
+        return self.collection(name, export.documents)
 
     def _feed(
         self, name: str, fetch: PageFetcher, params: Mapping[str, object], fetched_at: datetime

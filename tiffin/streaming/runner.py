@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tiffin.operators.conform import union_all
 from tiffin.session import configure
@@ -28,6 +30,18 @@ def file_stream(
     return reader.option("maxFileAge", "36500d").parquet(folder)
 
 
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """A stream that starts within this block keeps `count` shuffle partitions for good."""
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)
+
+
 @dataclass(frozen=True)
 class StreamRunner:
     """Runs named streams, with their checkpoints inside the warehouse.
@@ -39,28 +53,40 @@ class StreamRunner:
     warehouse: Warehouse
     interval: str | None = None
 
-    def run(
-        self,
-        name: str,
-        stream: DataFrame,
-        write: Callable[[DataFrame], None],
-        output_mode: str = "append",
-    ) -> None:
-        """Hand each micro-batch to `write`, which must tolerate getting one twice."""
-
+    def _start(
+        self, name: str, stream: DataFrame, write: Callable[[DataFrame], None], output_mode: str
+    ) -> StreamingQuery:
         def on_batch(batch: DataFrame, batch_id: int) -> None:
-            # Streams run in a copy of the session that has adaptive execution turned off.
+            # Streams run in a copy of the session that may have adaptive execution turned off.
             configure(batch.sparkSession)
             write(batch)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        query = (
+        return (
             stream.writeStream.outputMode(output_mode)
             .foreachBatch(on_batch)
             .option("checkpointLocation", f"{self.warehouse.root}/streams/{name}")
             .trigger(**trigger)
             .start()
         )
+
+    def run(
+        self,
+        name: str,
+        stream: DataFrame,
+        write: Callable[[DataFrame], None],
+        state_partitions: int | None = None,
+    ) -> None:
+        """Hand each micro-batch to `write`, which must tolerate getting one twice.
+
+        An aggregating stream names its number of `state_partitions`, and `write` then gets the
+        groups that have changed.
+        """
+        if state_partitions is None:
+            query = self._start(name, stream, write, "append")
+        else:
+            with _shuffle_partitions(stream.sparkSession, state_partitions):
+                query = self._start(name, stream, write, "update")
         try:
             query.awaitTermination()
         finally:

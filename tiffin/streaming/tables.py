@@ -93,7 +93,8 @@ def keep_first_deliveries(runner: StreamRunner, delivery_feed: DataFrame) -> Non
 def monitor_outbox(runner: StreamRunner, outbox: DataFrame, slot: str = "15 minutes") -> None:
     """Count events and broken payloads per slot of event time and type.
 
-    Slots stay open for good, so the state grows with the calendar but not with the volume.
+    Slots stay open for good, so the state grows with the calendar but not with the volume, and
+    a few partitions hold it on any cluster.
     """
     slots = (
         outbox.groupBy(F.window("event_ts", slot), "event_type")
@@ -106,5 +107,9 @@ def monitor_outbox(runner: StreamRunner, outbox: DataFrame, slot: str = "15 minu
         .select(*OUTBOX_SLOTS.columns)
     )
     table = runner.warehouse.table(OUTBOX_SLOTS)
-    # Reading a stateful batch updates the state store, which should happen only once.
-    runner.run(table.spec.name, slots, lambda batch: table.upsert(materialize(batch)), "update")
+
+    def write(changed_slots: DataFrame) -> None:
+        # Reading a stateful batch updates the state store, which should happen only once.
+        table.upsert(materialize(changed_slots))
+
+    runner.run(table.spec.name, slots, write, state_partitions=8)

@@ -57,7 +57,7 @@ class Load:
         source: The name of the source table.
         marks: The source columns that the cursor follows.
         handler: Turns source rows into any number of target rows with business keys. It may
-            mark rows for quarantine with `screen`.
+            mark rows for quarantine with `screen`, whose `VERDICT` column names are reserved.
         target: The table to merge into.
         rule: How to merge.
         links: The business keys to replace by surrogate ids.
@@ -144,23 +144,27 @@ def _linked(rows: DataFrame, links: Sequence[Link]) -> DataFrame:
     return rows
 
 
-def apply_batch(
-    warehouse: Warehouse, load: Load, batch: DataFrame, options: LoadOptions = DEFAULT_OPTIONS
-) -> None:
-    """Write one batch of source rows, retrying the workflow's pending rows along with it."""
+def _offered(load: Load, batch: DataFrame, retried: DataFrame | None) -> DataFrame:
+    """The handler's rows with their verdict, followed by the `_retried` pending rows."""
     rows = load.handler(batch)
     if "rejection" not in rows.columns:
         rows = screen(rows, [], row_id="0L", record="''")
-    columns = [name for name in rows.columns if name not in VERDICT]
     rows = rows.selectExpr("*", "false AS _retried")
+    if retried is None:
+        return rows
+    retried = retried.drop("waiting_for").selectExpr("*", "true AS _retried")
+    return rows.unionByName(retried, allowMissingColumns=True)
+
+
+def apply_batch(
+    warehouse: Warehouse, load: Load, batch: DataFrame, options: LoadOptions = DEFAULT_OPTIONS
+) -> None:
+    """Write one batch of source rows, retrying the workflow's pending rows along with it."""
     pending = warehouse.pending(load.workflow)
     held = pending.version()
-    if held.partitions:
-        retried = pending.read(held.number).drop("waiting_for").selectExpr("*", "true AS _retried")
-        rows = rows.unionByName(retried, allowMissingColumns=True)
-
+    offered = _offered(load, batch, pending.read(held.number) if held.partitions else None)
     rows, seen = materialize_with(
-        _resolve(warehouse, load, rows),
+        _resolve(warehouse, load, offered),
         invalid=F.expr("count(reason)"),
         unresolved=F.expr("count_if(reason IS NULL AND NOT _retried AND waiting_for != '')"),
         released=F.expr("count_if(_retried AND waiting_for = '')"),
@@ -180,7 +184,7 @@ def apply_batch(
     holding = options.on_unresolved == "hold"
     if seen["released"] or (seen["unresolved"] and holding):
         waiting = valid.where(f"waiting_for != '' AND (_retried OR {holding})")
-        waiting = waiting.select(*columns, "waiting_for").distinct()
+        waiting = waiting.drop("_retried", *(link.found for link in load.links)).distinct()
         writes["pending"] = partial(pending.draft, waiting)
     done = dict(zip(writes, in_parallel(warehouse.spark, writes.values())))
     # Released rows may leave the pending store only once the target holds them.
