@@ -84,3 +84,14 @@ def test_repeating_a_backfill_counts_nothing_twice(spark, awkward_dir):
     stream_outbox_windows(spark, awkward_dir, warehouse.root)
     again = stream_outbox_windows(spark, awkward_dir, warehouse.root)
     assert_as_defined(again, awkward_dir, "stream_outbox_windows")
+
+
+def test_a_table_of_many_files_is_streamed_where_it_lies(spark, awkward_dir):
+    warehouse = Warehouse(spark)
+    landing = Landing(spark, f"{warehouse.root}/landing")
+    events = Landing(spark, awkward_dir)["bonus_outbox"]
+    events.repartition(7).write.parquet(landing.path("bonus_outbox"))
+    slots = stream_outbox_windows(spark, landing.folder, warehouse.root)
+    assert_as_defined(slots, awkward_dir, "stream_outbox_windows")
+    assert warehouse.table(tables.OUTBOX_SLOTS).version().number >= 3
+    assert not warehouse.files.exists(f"{warehouse.root}/inbox")

@@ -108,11 +108,18 @@ class Intake:
         return self._feed("courier_feed", fetch, {"sort_field": "id"}, fetched_at)
 
     def deliveries(
-        self, fetch: PageFetcher, fetched_at: datetime, lookback_days: int = LOOKBACK_DAYS
+        self,
+        fetch: PageFetcher,
+        fetched_at: datetime,
+        lookback_days: int = LOOKBACK_DAYS,
+        **params: str,
     ) -> int:
-        """Land the deliveries from the start of the lookback on; return the number of items."""
-        start = lookback_start(fetched_at.date(), lookback_days)
-        return self._feed("delivery_feed", fetch, {"from": start.isoformat(" ")}, fetched_at)
+        """Land the deliveries from the start of the lookback on; return the number of items.
+
+        `params` are further request parameters, such as a `sort_field` that keeps paging stable.
+        """
+        start = lookback_start(fetched_at.date(), lookback_days).isoformat(" ")
+        return self._feed("delivery_feed", fetch, {"from": start, **params}, fetched_at)
 
     def run(self, systems: Mapping[str, Any], now: datetime) -> dict[str, int]:
         """Extract from the systems that are named; return the rows landed per table.

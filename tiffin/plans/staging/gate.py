@@ -15,7 +15,7 @@ from tiffin.warehouse.store import Warehouse
 _MARK = IdMark("id", start=None)
 
 
-def judge_batches(events: DataFrame, batch_size: int) -> DataFrame:
+def vet_batches(events: DataFrame, batch_size: int) -> DataFrame:
     """Cut events into batches in id order and say which of them may be committed.
 
     All batches are validated at once. A batch with a bad event has `failed`; a clean one is
@@ -51,7 +51,7 @@ def outbox_batch_gate(
     warehouse = Warehouse(spark, warehouse_dir)
     cursor = warehouse.cursors.get(EVENTS.workflow)
     events = unread(Landing(spark, source_dir)[EVENTS.source], [_MARK], cursor)
-    batches = judge_batches(events, batch_size)
+    batches = vet_batches(events, batch_size)
 
     (last_id,) = batches.where("status = 'committed'").agg(F.max("last_id")).first()
     if last_id is not None:

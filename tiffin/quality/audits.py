@@ -136,7 +136,7 @@ def delivery_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
 def delivery_feed_lateness(
     spark: SparkSession, source_dir: str, lookback_days: int = LOOKBACK_DAYS
 ) -> DataFrame:
-    """Count deliveries by the days from their order to their first fetch, to judge the lookback."""
+    """Count deliveries by the days from their order to their first fetch, to size the lookback."""
     lag = F.expr("datediff(date(fetched_at), date(order_ts))")
     histogram = (
         feed_items(Landing(spark, source_dir)["delivery_feed"], "delivery_id", "order_ts")
