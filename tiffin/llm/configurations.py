@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 
@@ -19,34 +19,34 @@ import numpy as np
 Configuration = tuple[tuple[int, int], ...]
 
 # Each step covers this share of the demand for the scarcest length in its configuration.
-_STEP = 1 / 12
+_STEP = 1 / 6
 
 # A length's price falls by this power of e while its demand is covered.
-_DECAY = 1.0
+_DECAY = 0.05
 
-# Pricing stops once no other length could raise the value by this share.
-_PRICING_SLACK = 1e-3
+# Between epochs, a price rises by this power of e for each sequence that its pieces wasted.
+_EPOCHS, _RISE = 3, 1.0
+
+# Pricing combines this many of the dearest lengths freely.
+_CORE_LENGTHS = 12
+
+# No further epoch is run once a plan is this close to having no free place at all.
+_TOLERANCE = 0.0005
 
 # The shares of the fractional solution that rounding tries to keep.
 _KEPT_SHARES = (1.0, 0.97, 0.9, 0.75, 0.5, 0.25)
 
 
-def dearest_configuration(
-    prices: np.ndarray, limits: np.ndarray, slack: float = 0.0
-) -> Configuration:
+def dearest_configuration(prices: np.ndarray, limits: np.ndarray, core: int) -> Configuration:
     """Solve the bounded knapsack by dynamic programming. Both arrays are indexed by length.
 
-    Lengths are tried in the order of what they lose against the best price per token, which
-    bounds what all later ones can add.
+    The configuration is the best one made of the `core` lengths with the highest price per
+    token and at most one piece of any other length.
     """
     capacity, lengths = len(prices) - 1, np.flatnonzero(limits)[::-1]
-    top_rate = (prices[lengths] / lengths).max()
-    losses = top_rate * lengths - prices[lengths]
+    lengths = lengths[np.argsort(-prices[lengths] / lengths, kind="stable")]
     value, choices = np.zeros(capacity + 1), []
-    for index in np.argsort(losses, kind="stable").tolist():
-        if top_rate * capacity - losses[index] <= value[-1] * (1 + slack):
-            break
-        length = int(lengths[index])
+    for length in lengths[:core].tolist():
         left, copies = min(int(limits[length]), capacity // length), 1
         while left:
             room = copies * length
@@ -56,7 +56,9 @@ def dearest_configuration(
             left -= copies
             copies = min(2 * copies, left)
 
-    chosen, free = Counter(), capacity
+    others = np.append(lengths[core:], 0)
+    extra = int(others[np.argmax(prices[others] + value[capacity - others])])
+    chosen, free = Counter([extra] if extra else []), capacity - extra
     for length, copies, improved in reversed(choices):
         if free >= copies * length and improved[free - copies * length]:
             chosen[length] += copies
@@ -64,13 +66,10 @@ def dearest_configuration(
     return tuple(sorted(chosen.items(), reverse=True))
 
 
-def fractional_packing(histogram: Mapping[int, int], capacity: int) -> dict[Configuration, float]:
-    """How often to use each configuration, in fractions, so that the histogram is covered."""
-    demand = np.zeros(capacity + 1)
-    demand[list(histogram)] = list(histogram.values())
-    prices, uncovered, uses = np.arange(capacity + 1.0), demand.copy(), defaultdict(float)
+def _cover(demand: np.ndarray, opening_prices: np.ndarray) -> dict[Configuration, float]:
+    prices, uncovered, uses = opening_prices.copy(), demand.copy(), defaultdict(float)
     while (limits := np.ceil(uncovered - 1e-3).clip(0)).any():
-        configuration = dearest_configuration(prices, limits, _PRICING_SLACK)
+        configuration = dearest_configuration(prices, limits, _CORE_LENGTHS)
         lengths, copies = np.array(configuration).T
         step = max(_STEP * (demand[lengths] / copies).min(), 1.0)
         step = min(step, (uncovered[lengths] / copies).min())
@@ -80,6 +79,26 @@ def fractional_packing(histogram: Mapping[int, int], capacity: int) -> dict[Conf
     return uses
 
 
+def fractional_packings(
+    histogram: Mapping[int, int], capacity: int
+) -> Iterator[dict[Configuration, float]]:
+    """Solutions that say how often, in fractions, to use each configuration; one per epoch.
+
+    Lengths that ended up in poor configurations open the next epoch at a higher price, so that
+    they are placed while good partners are still to be had.
+    """
+    demand, prices = np.zeros(capacity + 1), np.arange(capacity + 1) / capacity
+    demand[list(histogram)] = list(histogram.values())
+    for _ in range(_EPOCHS):
+        uses = _cover(demand, prices)
+        yield uses
+        shortfall = np.zeros(capacity + 1)
+        for configuration, times in uses.items():
+            lengths, copies = np.array(configuration).T
+            shortfall[lengths] += times * copies * (1 - prices[lengths] @ copies)
+        prices *= np.exp(_RISE * shortfall / demand.clip(1))
+
+
 def _tokens(configuration: Configuration) -> int:
     return sum(length * copies for length, copies in configuration)
 
@@ -140,11 +159,15 @@ def _round_down(
 def plan_sequences(histogram: Mapping[int, int], capacity: int) -> Counter[Configuration]:
     """Whole numbers of configurations that hold exactly the pieces of the histogram.
 
-    The fractional solution is scaled and rounded down, and best fit places the pieces that this
-    leaves over. The scale that needs the fewest sequences wins.
+    Each fractional solution is scaled and rounded down, and best fit places the pieces that
+    this leaves over. The plan with the fewest sequences wins.
     """
     if not all(length is not None and 1 <= length <= capacity for length in histogram):
         raise ValueError(f"every piece must have 1 to {capacity} tokens")
-    uses = fractional_packing(histogram, capacity)
-    plans = (_round_down(uses, share, histogram, capacity) for share in _KEPT_SHARES)
+    fewest = -(-_tokens(tuple(histogram.items())) // capacity)
+    plans = []
+    for uses in fractional_packings(histogram, capacity):
+        plans += [_round_down(uses, share, histogram, capacity) for share in _KEPT_SHARES]
+        if min(map(Counter.total, plans)) <= fewest * (1 + _TOLERANCE):
+            break
     return min(plans, key=Counter.total)
