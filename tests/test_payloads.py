@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tests.support import at, query, rows_of
 from tiffin.functions import payloads
-from tiffin.functions.canonical import canonical_json
-from tiffin.functions.payloads import INTEGER, MONEY, TEXT, TIME
+from tiffin.functions.canonical import with_canonical_json
+from tiffin.functions.payloads import BIG_ID, INTEGER, MONEY, TEXT, TIME
 from tiffin.operators.conform import conform, conform_batches
 from tiffin.plans.staging.jobs import normalize_payloads
 from tiffin.quality.profile import payload_shape
@@ -27,6 +27,10 @@ def applied(spark, function, values) -> dict:
     return dict(texts(spark, values).select("text", function(F.col("text"))).collect())
 
 
+def canonical_texts(spark, values) -> dict:
+    return dict(with_canonical_json(texts(spark, values), "text", "canonical").collect())
+
+
 def test_only_exactly_one_json_value_is_valid(spark):
     objects = ["{}", ' \n{"a": 1, "a": [2]}\t']
     others = ["null", "[]", "0", '"{"']
@@ -45,6 +49,10 @@ CONVERSIONS = {
         '"-1.005"': Decimal("-1.01"),
         "1.00499999999999999999": Decimal("1.00"),
         "1.5e2": Decimal("150"),
+        "1.00499999999999999999e0": Decimal("1.00"),
+        "-100499999999999999999e-20": Decimal("-1.00"),
+        "0.00000000000000000001005000000000000001E+20": Decimal("1.01"),
+        "999999999999.994" + "9" * 40: Decimal("999999999999.99"),
         '"007"': Decimal("7"),
         "999999999999.994": Decimal("999999999999.99"),
         "999999999999.995": None,
@@ -57,11 +65,19 @@ CONVERSIONS = {
         "-0.5": 0,
         "2.99999999999999999999999": 2,
         "25e-1": 2,
+        "5." + "9" * 40: 5,
+        '"5.' + "9" * 40 + '"': 5,
         "1e9": 10**9,
         "2147483647.9": 2**31 - 1,
         "-2147483648": -(2**31),
         **dict.fromkeys(["2147483648", '"n/a"', "false"]),
     },
+    BIG_ID: {
+        "9223372036854775807": 2**63 - 1,
+        '"-7"': -7,
+        "7.0": 7,
+        **dict.fromkeys(["9223372036854775808", "7.5", '"x"']),
+    },
     TIME: {
         '"2024-03-10 02:30:00"': at("2024-03-10 02:30"),
         '"2024-02-29T23:59:59.000001"': at("2024-02-29 23:59:59.000001"),
@@ -84,6 +100,14 @@ def test_fields_convert_strictly(spark, set_conf, kind, ansi):
     assert dict(typed.select("text", "v").collect()) == expected
 
 
+def test_long_numerals_inside_strings_are_left_alone(spark):
+    text = f'say "{"1" * 50}" and 1.00499999999999999999e0'
+    payload = f'{{"t": {json.dumps(text)}, "m": 1.00499999999999999999e0, "u": {json.dumps(text)}}}'
+    fields = {"t": TEXT, "m": MONEY, "u": TEXT}
+    parsed = payloads.with_payload(texts(spark, [payload]), "text", fields)
+    assert rows_of(payloads.with_typed(parsed, "payload", fields), *fields) == [(text, 1, text)]
+
+
 def test_every_list_element_keeps_its_position(spark):
     values = ['{"l": [{"a": 1}, 7, null, "{\\"a\\": 2}", {"a": 3}]}', '{"l": []}', '{"l": {}}']
     parsed = payloads.with_payload(texts(spark, values), "text", {"l": {"a": INTEGER}})
@@ -105,7 +129,7 @@ def test_canonical_text(spark):
         "[1e2] x": None,
         "": None,
     }
-    assert applied(spark, canonical_json, expected) == expected
+    assert canonical_texts(spark, expected) == expected
 
 
 JSON_VALUES = st.recursive(
@@ -132,10 +156,10 @@ def blank(value):
 def test_canonical_text_keeps_the_value_and_ignores_the_spelling(spark, values):
     loose = [json.dumps(value, indent=2) for value in values]
     tight = [json.dumps(value, sort_keys=True, ensure_ascii=False) for value in values]
-    canonical = applied(spark, canonical_json, loose + tight)
+    canonical = canonical_texts(spark, loose + tight)
     assert [canonical[text] for text in loose] == [canonical[text] for text in tight]
     assert all(exact(text) == exact(rewritten) for text, rewritten in canonical.items())
-    assert all(a == b for a, b in applied(spark, canonical_json, canonical.values()).items())
+    assert all(a == b for a, b in canonical_texts(spark, canonical.values()).items())
     shapes = applied(spark, payload_shape, loose)
     assert [json.loads(shapes[text]) for text in loose] == [blank(value) for value in values]
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 TEXT = "string"
 INTEGER = "int"
+BIG_ID = "bigint"
 MONEY = "decimal(14,2)"
 TIME = "timestamp_ntz"
 
@@ -24,15 +25,31 @@ Fields = Mapping[str, "str | Fields"]
 _QUOTED_NUMBER = r'^"(-?\d+(?:\.\d+)?)"$'
 _TIME = r'^"(\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?)"$'
 
+# A VARIANT holds a numeral with an exponent or over 38 digits as a double, which keeps just 15
+# digits exactly. The pattern finds each further digit of such a numeral outside strings: either
+# right after the last one found, or after skipping strings, other text and other numerals.
+_FIRST_DIGITS = r"(?=[\d.]{39}|[\d.]++[eE])[0.]*+[1-9](?:\.?\d){14}\.?"
+_SKIPPED = rf'(?:"(?:[^"\\]++|\\.)*+"|[^"\d]++|(?!{_FIRST_DIGITS}\d)[\d.]++)*+'
+_SURPLUS_DIGIT = rf"\G(?<kept>(?<=\d)\.?|{_SKIPPED}{_FIRST_DIGITS})\d"
 
-def _parse_fenced(text: Column) -> Column:
-    """Parse `[text, hash of text]`.
+
+def _without_surplus_digits(text: Column) -> Column:
+    """Cut to 15 digits the numerals that would be rounded to a double.
+
+    Money and integers are decided by their first 15 digits, so they then come out exactly.
+    """
+    zeroed = F.regexp_replace(text, _SURPLUS_DIGIT, "${kept}0")
+    return F.when(text.rlike(r"[\d.]{16}"), zeroed).otherwise(text)
+
+
+def _parse_fenced(text: Column, spelling: Column | None = None) -> Column:
+    """Parse `[text, hash of text]`, with another `spelling` of the text if that is given.
 
     Spark's parsers stop after the first value and ignore what follows it. The hash ends up
     as the second element only if the text is exactly one JSON value.
     """
-    fence = F.xxhash64(text).cast("string")
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), fence, F.lit("]")))
+    value, fence = text if spelling is None else spelling, F.xxhash64(text).cast("string")
+    return F.try_parse_json(F.concat(F.lit("["), value, F.lit(","), fence, F.lit("]")))
 
 
 def _fence_holds(fenced: Column, text: Column) -> Column:
@@ -57,24 +74,35 @@ def _untyped_struct(fields: Fields) -> str:
     return f"struct<{', '.join(members)}>"
 
 
-def with_payload(rows: DataFrame, column: str, fields: Fields) -> DataFrame:
-    """Add `payload`: the declared fields of a JSON column, not yet converted.
+def _has_numbers(fields: Fields) -> bool:
+    kinds = fields.values()
+    return any(k not in (TEXT, TIME) if isinstance(k, str) else _has_numbers(k) for k in kinds)
 
-    It is null where the text is not one JSON object. A list that is no JSON array is null,
-    and so is each list element that is no object.
-    """
+
+def with_json(
+    rows: DataFrame, column: str, name: str, kind: str, spelling: Column | None = None
+) -> DataFrame:
+    """Add a JSON column's value as the type `kind`; null unless it is one value of that type."""
     text, fenced = F.col(column), F.col("_fenced")
-    payload = F.when(
-        _fence_holds(fenced, text), F.try_variant_get(fenced, "$[0]", _untyped_struct(fields))
-    )
+    value = F.when(_fence_holds(fenced, text), F.try_variant_get(fenced, "$[0]", kind))
     # Filters are not pushed through a generator, so they cannot repeat the parse per field.
     return (
-        rows.withColumn("_fenced", _parse_fenced(text))
-        .withColumn("payload", F.explode(F.array(payload)))
+        rows.withColumn("_fenced", _parse_fenced(text, spelling))
+        .withColumn(name, F.explode(F.array(value)))
         .drop("_fenced")
     )
 
 
+def with_payload(rows: DataFrame, column: str, fields: Fields) -> DataFrame:
+    """Add `payload`: the declared fields of a JSON column, not yet converted.
+
+    It is null where the text is not one JSON object. A list that is no JSON array is null,
+    and so is each list element that is no object.
+    """
+    spelling = _without_surplus_digits(F.col(column)) if _has_numbers(fields) else None
+    return with_json(rows, column, "payload", _untyped_struct(fields), spelling)
+
+
 def is_missing(value: Column) -> Column:
     """Whether a field is absent or JSON null."""
     return value.isNull() | F.is_variant_null(value)
@@ -108,6 +136,12 @@ def as_integer(value: Column) -> Column:
     return whole.try_cast("double").try_cast(INTEGER)
 
 
+def as_big_id(value: Column) -> Column:
+    """A whole number that fits 64 bits."""
+    number = _number_text(value).try_cast("decimal(38,18)")
+    return F.when(number % 1 == 0, number.try_cast(BIG_ID))
+
+
 def as_time(value: Column) -> Column:
     """A string `yyyy-MM-dd HH:mm:ss`, with a space or `T` and up to six fraction digits."""
     return F.regexp_extract(F.to_json(value), _TIME, 1).try_cast(TIME)
@@ -121,6 +155,7 @@ def as_list(value: Column, fields: Fields) -> Column:
 CONVERTERS: Mapping[str, Callable[[Column], Column]] = {
     TEXT: as_text,
     INTEGER: as_integer,
+    BIG_ID: as_big_id,
     MONEY: as_money,
     TIME: as_time,
 }

@@ -51,11 +51,6 @@ def month_start(ts: Column) -> Column:
     return F.trunc(ts.cast("date"), "month")
 
 
-def month_number(ts: Column) -> Column:
-    """The month of a date or timestamp as a number such as 202403."""
-    return F.year(ts) * 100 + F.month(ts)
-
-
 def calendar_parts(ts: Column) -> list[Column]:
     """The columns `year`, `month`, `day`, `date` and `time` (as HH:mm:ss)."""
     clock = F.substring_index(ts.cast("string"), " ", -1)
