@@ -9,7 +9,8 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 
-from tests.support import query, rows_of
+from tests import support
+from tests.support import line, order, payment, query, rows_of
 from tiffin.learning import forecasts, outliers, predictions, recommendations, segments
 
 pytestmark = pytest.mark.concurrent
@@ -83,6 +84,43 @@ def test_the_platform_forecast_continues_trend_and_week():
     assert forecast == pytest.approx([orders(day) for day in range(14)])
 
 
+def test_every_day_of_a_history_of_any_length_counts():
+    assert forecasts.platform_forecast({-1: 30}, 7) == pytest.approx([30] * 7)
+    assert forecasts.platform_forecast({-1: 0}, 7) == [0] * 7
+    for days in (3, 10, 27, 30):
+        flat = dict.fromkeys(range(-days, 0), 100)
+        usual, changed = (forecasts.platform_forecast(h, 14) for h in (flat, flat | {-days: 130}))
+        assert usual == pytest.approx([100] * 14) and changed != pytest.approx(usual)
+        assert all(70 < orders < 140 for orders in changed)
+
+
+@pytest.mark.parametrize("family", ["gaussian", "binomial"])
+def test_a_dozen_labels_are_enough_for_a_regression(spark, family):
+    examples = spark.range(14).selectExpr(
+        "id % 2 AS k", "1 AS items", "if(id < 12, double(id % 2), NULL) AS label"
+    )
+    scored = predictions.predict_unlabelled(examples, ["k"], family, prior_rows=1, default=0)
+    (_, low), (_, high) = rows_of(scored, "k", "prediction")
+    assert low < 0.4 < 0.6 < high
+
+
+def test_the_payout_job_finds_an_outlier_planted_in_the_sources(spark, landed):
+    dice, orders, payments = random.Random(5), [], []
+    for n in range(8 * 28 * 5):
+        place, day = n % 8, 1 + n // 8 % 28
+        orders.append(order(n, f"o{n}", f"2024-02-{day:02} 12:00", restaurant_id=f"r{place}"))
+        cost = dice.randint(95, 105) * (20 if (place, day) == (3, 9) else 1)
+        payments.append(payment(n, f"o{n}", [line(cost=cost)]))
+    sources = landed(
+        user_docs=[support.user(1)],
+        restaurant_docs=[support.restaurant(n, f"r{n}") for n in range(8)],
+        order_docs=orders,
+        bonus_outbox=payments,
+    )
+    flagged = outliers.flag_unusual_payouts(spark, sources.folder)
+    assert rows_of(flagged, "party_id", "period_start") == [("r3", date(2024, 2, 9))]
+
+
 @pytest.mark.parametrize("tables", ["large", "awkward"])
 def test_recommendations_are_untried_complete_and_beat_popularity(spark, folders, tables):
     source_dir = folders[tables]

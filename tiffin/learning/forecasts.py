@@ -18,21 +18,36 @@ from tiffin.session import materialize
 
 HALF_LIFE_DAYS = 42
 _DECAY = 0.5 ** (1 / HALF_LIFE_DAYS)
-_MIN_WEEKS_FOR_TREND = 4
+
+# Penalties, in days of evidence, that pull the weekly slope to 0 and each weekday's factor to 1.
+# They are scaled by the noise of the fit, so they bind on a short or erratic history only.
+_SLOPE_PENALTY, _WEEKDAY_PENALTY = 400.0, 10.0
+_FITTING_PASSES = 200
 
 
 def platform_forecast(totals: Mapping[int, int], horizon: int) -> list[float]:
-    """The expected orders on days 0 to `horizon` - 1, from the totals of days -1, -2 and so on."""
-    weeks = max(1, -min(totals) // 7)
-    history = np.array([totals.get(day, 0) for day in range(-7 * weeks, 0)]).reshape(weeks, 7)
-    week_no = np.arange(-weeks, 0)
-    weights = _DECAY ** (-7.0 * week_no)
-    by_weekday = weights @ history
-    degree = int(weeks >= _MIN_WEEKS_FOR_TREND)
-    trend = np.polyfit(week_no, history.sum(axis=1), degree, w=np.sqrt(weights))
-    days = np.arange(horizon)
-    weekly = np.maximum(np.polyval(trend, days // 7), 0)
-    return (weekly * by_weekday[days % 7] / (by_weekday.sum() or 1)).tolist()
+    """The expected orders on days 0 to `horizon` - 1, from the totals of days -1, -2 and so on.
+
+    One weighted regression over all days fits (level + slope * week) * weekday factor, by
+    solving for the trend and for the factors in turn.
+    """
+    days = np.arange(min(totals), 0)
+    weeks, weekdays, weights = days // 7, days % 7, _DECAY ** -days.astype(float)
+    orders = np.array([totals.get(day, 0) for day in days], float)
+    scale = np.average(orders, weights=weights) or 1.0
+    orders, factors, noise = orders / scale, np.ones(7), 1.0
+    for _ in range(_FITTING_PASSES):
+        terms = np.stack([factors[weekdays], factors[weekdays] * weeks])
+        penalty = np.diag([0, _SLOPE_PENALTY * noise])
+        level, slope = np.linalg.solve(terms * weights @ terms.T + penalty, terms @ (weights * orders))
+        trend, prior = level + slope * weeks, _WEEKDAY_PENALTY * noise
+        observed = np.bincount(weekdays, weights * trend * orders, 7)
+        factors = (observed + prior) / (np.bincount(weekdays, weights * trend**2, 7) + prior)
+        misfit = np.average((orders - trend * factors[weekdays]) ** 2, weights=weights)
+        # A fit to few days says little about the noise, so a first guess fades as days add up.
+        noise = misfit + 0.5 ** min(len(days), 60)
+    ahead = np.arange(horizon)
+    return np.maximum(scale * (level + slope * (ahead // 7)) * factors[ahead % 7], 0).tolist()
 
 
 def forecast_orders(orders: DataFrame, start: date, horizon: int) -> DataFrame:

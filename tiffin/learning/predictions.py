@@ -23,8 +23,8 @@ from tiffin.sources.landing import Landing
 
 MAX_DELIVERY_MINUTES = 240
 
-# With fewer labelled rows than this, their mean is a safer answer than a regression.
-_MIN_TRAINING_ROWS = 100
+# The penalty on the coefficients weighs as much as this many labelled rows.
+_PENALTY_ROWS = 2
 
 
 def with_effects(
@@ -52,19 +52,24 @@ def with_effects(
 def predict_unlabelled(
     examples: DataFrame, keys: Sequence[str], family: str, prior_rows: float, default: float
 ) -> DataFrame:
-    """Learn `label` from `items` and the effects of `keys`; add `prediction` where it is null."""
+    """Learn `label` from `items` and the effects of `keys`; add `prediction` where it is null.
+
+    Only labels that are all equal, or missing altogether, leave nothing to regress; the
+    prediction is then their value or the `default`.
+    """
     examples, seen = materialize_with(
         examples, rows=F.count("label"), mean=F.avg("label"), spread=F.stddev_pop("label")
     )
     mean = seen["mean"] if seen["rows"] else default
-    if seen["rows"] < _MIN_TRAINING_ROWS or not seen["spread"]:
+    if not seen["spread"]:
         return examples.where("label IS NULL").withColumn("prediction", F.lit(mean))
 
     inputs = ["size", *(f"{key}_effect" for key in keys)]
     encoded = with_effects(examples, keys, mean, prior_rows).withColumn("size", F.log1p("items"))
     assembler = VectorAssembler(inputCols=inputs, outputCol="features")
     featured = assembler.transform(materialize(encoded))
-    regression = GeneralizedLinearRegression(family=family, regParam=1e-6, tol=1e-3)
+    penalty = _PENALTY_ROWS / seen["rows"]
+    regression = GeneralizedLinearRegression(family=family, regParam=penalty, tol=1e-3)
     fitted = regression.fit(featured.where("label IS NOT NULL"))
     return fitted.transform(featured.where("label IS NULL"))
 

@@ -1,8 +1,10 @@
-"""Recommend restaurants by where the regulars of a user's favourites also order.
+"""Recommend restaurants by where the other users of the same neighbourhood order.
 
-Every restaurant gets a chart of the places that its regulars use. A user's favourites each
-nominate the best of their charts that the user has not tried, and the platform's overall chart
-fills what remains. The work is linear in the visits: no user is scored against every restaurant.
+Neighbourhoods are the communities of the graph of visits, found by letting users and restaurants
+in turn join the community that raises the graph's modularity most (Barber, 2007). Every visit
+counts. Each community has a chart of all the restaurants that its users visit; a user gets the
+best untried ones of their chart and then of the overall one. The work is linear in the visits: no
+user is scored against every restaurant.
 """
 
 from __future__ import annotations
@@ -13,77 +15,67 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tiffin.functions.times import before
-from tiffin.operators.keys import lookup
+from tiffin.operators.keys import lookup, salted_join
 from tiffin.operators.ordered import running_sum, with_running
 from tiffin.plans.model.views import IS_CLOSED, open_model
-from tiffin.session import materialize
+from tiffin.session import materialize, materialize_with
 
-FAVOURITES = 3
+# How often restaurants and then users choose their community anew.
+_PASSES = 2
 
-# The weight of the overall chart beside a user's favourites, whose weights add up to 1.
-_OVERALL_WEIGHT = 0.05
-# Imaginary regulars who order nowhere else; they mute the chart of a little-known restaurant.
-_PRIOR_REGULARS = 5
 
+def _choose_communities(
+    visits: DataFrame, all_orders: int, side: str, others: DataFrame
+) -> DataFrame:
+    """Put each member of `side` where its orders most exceed those that chance would give."""
+    other_side = others.columns[0]
+    ties = lookup(visits, others, other_side).groupBy(side, "community").sum("orders")
+    ties = materialize(ties.toDF(side, "community", "orders"))
+    for key, name in ((side, "own"), ("community", "theirs")):
+        ties = lookup(ties, ties.groupBy(key).agg(F.sum("orders").alias(name)), key)
+    best = F.expr(f"max_by(community, struct(orders - own / {all_orders} * theirs, community))")
+    return ties.groupBy(side).agg(best.alias("community"))
 
-def _tastes(visits: DataFrame) -> DataFrame:
-    """Per user: how many restaurants they have `tried`, and the weighted `charts` they follow."""
-    most_visited = Window.partitionBy("user_id").orderBy(
-        F.desc("orders"), F.desc("last_ts"), "restaurant_id"
-    )
-    favourites = (
-        visits.withColumn("place", F.row_number().over(most_visited))
-        .where(F.col("place") <= FAVOURITES)
-        .groupBy("user_id")
-        .agg(
-            F.collect_list(F.struct("restaurant_id", "orders")).alias("favourites"),
-            F.sum("orders").alias("orders"),
-        )
-    )
-    # A chart is named by a list of its restaurant, so that the overall one clashes with no id.
-    own = "struct(array(f.restaurant_id) AS chart, f.orders / orders AS weight)"
-    overall = f"struct(CAST(array() AS array<string>) AS chart, {_OVERALL_WEIGHT}D AS weight)"
-    charts = f"array_append(transform(favourites, f -> {own}), {overall}) AS charts"
-    tried = visits.groupBy("user_id").agg(F.count("*").alias("tried"))
-    return favourites.join(tried, "user_id").selectExpr("user_id", "tried", charts)
+
+def user_communities(visits: DataFrame, all_orders: int) -> DataFrame:
+    """Each user's `community`, starting from one community per restaurant."""
+    restaurants = visits.selectExpr("restaurant_id", "restaurant_id AS community").distinct()
+    users = _choose_communities(visits, all_orders, "user_id", restaurants)
+    for _ in range(_PASSES):
+        restaurants = _choose_communities(visits, all_orders, "restaurant_id", users)
+        users = _choose_communities(visits, all_orders, "user_id", restaurants)
+    return users
 
 
-def _charts(visits: DataFrame, tastes: DataFrame) -> DataFrame:
-    """Per `chart`: its restaurants by `rank`, with the `share` of its followers that use them."""
-    follows = tastes.select("user_id", F.col("charts.chart").alias("charts"))
+def recommend(orders: DataFrame, places: int) -> DataFrame:
+    """For every user of `orders`, the best `places` restaurants that they have not ordered from."""
+    visits, seen = materialize_with(
+        orders.groupBy("user_id", "restaurant_id").agg(F.count("*").alias("orders")),
+        orders=F.sum("orders"),
+    )
+    # A chart is named by a list of its community, so that the overall one clashes with no id.
+    follows = materialize(
+        user_communities(visits, seen["orders"] or 1)
+        .join(visits.groupBy("user_id").agg(F.count("*").alias("tried")), "user_id")
+        .selectExpr("user_id", "tried", "explode(array(array(community), array())) AS chart")
+    )
     entries = (
         visits.join(follows, "user_id")
-        .select(F.explode("charts").alias("chart"), "restaurant_id")
         .groupBy("chart", "restaurant_id")
-        .agg(F.count("*").alias("users"), (-F.count("*")).alias("fewer_users"))
+        .agg((-F.count("*")).alias("fewer_users"))
     )
-    ranked = with_running(
+    charts = with_running(
         entries, ["chart"], ["fewer_users", "restaurant_id"], rank=running_sum(F.lit(1))
-    )
-    followers = follows.select(F.explode("charts").alias("chart")).groupBy("chart").count()
-    return lookup(ranked, followers, "chart").selectExpr(
-        "chart", "rank", "restaurant_id", f"users / (count + {_PRIOR_REGULARS}) AS share"
-    )
+    ).selectExpr("struct(chart, rank) AS entry", "restaurant_id")
 
-
-def recommend(orders: DataFrame, places: int) -> DataFrame:
-    """For every user of `orders`, the best `places` restaurants that they have not ordered from."""
-    visits = materialize(
-        orders.groupBy("user_id", "restaurant_id").agg(
-            F.count("*").alias("orders"), F.max("order_ts").alias("last_ts")
-        )
-    )
-    tastes = materialize(_tastes(visits))
-    # Among the first `tried + places` of a chart, at least `places` are new to the user.
-    nominations = (
-        tastes.select("user_id", "tried", F.inline("charts"))
-        .withColumn("rank", F.expr(f"explode(sequence(1L, tried + {places}))"))
-        .join(_charts(visits, tastes), ["chart", "rank"])
-    )
-    best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "restaurant_id")
+    # No entry below rank `tried + places` can be among a user's best untried `places`.
+    wanted = follows.selectExpr("*", f"explode(sequence(1L, tried + {places})) AS rank")
+    wanted = wanted.selectExpr("user_id", "struct(chart, rank) AS entry")
+    best_first = Window.partitionBy("user_id").orderBy("standing")
     return (
-        nominations.groupBy("user_id", "restaurant_id")
-        .agg(F.expr("sum(CAST(weight * share AS decimal(18,17)))").alias("score"))
+        salted_join(wanted, charts, "entry", "user_id")
+        .groupBy("user_id", "restaurant_id")
+        .agg(F.expr("min(struct(-size(entry.chart), entry.rank)) AS standing"))
         .join(visits, ["user_id", "restaurant_id"], "left_anti")
         .select("user_id", F.row_number().over(best_first).alias("place"), "restaurant_id")
         .where(F.col("place") <= places)
