@@ -190,11 +190,26 @@ def test_capped_batches_lose_neither_ties_nor_late_rows(split):
     first, cursor = take({})
     second, cursor = take(cursor)
     days += ["2024-01-01", "2024-01-05", "2021-06-02"]
+    third, cursor = take(cursor)
     late, cursor = take(cursor)
-    assert (first, second, late) == ([1, 2, 3], [4, 5], [6, 7])
+    assert (first, second, third, late) == ([1, 2], [3, 4], [5, 6], [7])
     assert take(cursor) == ([], {"last_loaded_ts": "2024-01-05T00:00:00", "last_loaded_id": 7})
 
 
+def test_a_capped_batch_takes_all_rows_that_appeared_behind_the_cursor(split):
+    source = split.range(9).selectExpr("id", "make_timestamp_ntz(2024, 2, 9 - id, 0, 0, 0) AS ts")
+    cursor = {"last_loaded_ts": "2024-01-01 00:00:00", "last_loaded_id": 5}
+    assert next_batch(source, [TimeMark("ts"), IdMark()], cursor, limit=2).size == 6
+
+
+@pytest.mark.parametrize(("limit", "copies"), [(3, 20), (600_000, 2)])
+def test_a_cap_counts_copies_once(split, limit, copies):
+    source = split.range((limit + 1) * copies).selectExpr(f"id div {copies} AS id")
+    first = next_batch(source, [IdMark()], {}, limit)
+    assert (first.size, first.cursor) == (limit * copies, {"last_loaded_id": limit - 1})
+    assert next_batch(source, [IdMark()], first.cursor, limit).size == copies
+
+
 @pytest.mark.parametrize("value", [None, "soon", True, 2**63, "2024-02-30 00:00:00", [1]])
 def test_a_garbled_cursor_counts_as_missing(value):
     cursor = {"last_loaded_id": value, "last_loaded_ts": value}

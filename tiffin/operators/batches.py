@@ -15,11 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.times import timestamp
+from tiffin.operators.keys import number_rows
 
 # Where a workflow starts when it has no stored cursor.
 FIRST_ID = -1
 FIRST_TIME = datetime(2022, 1, 1)
 
+# The earliest rows are gathered in one task only up to this number; more are ranked in parallel.
+_MAX_TOP_ROWS = 1_000_000
+
 # How far a workflow has read: a JSON object of settings such as `last_loaded_id`.
 Cursor = Mapping[str, Any]
 
@@ -101,23 +105,55 @@ def unread(source: DataFrame, marks: Sequence[Mark], cursor: Cursor) -> DataFram
     return source.where(reduce(operator.or_, past)) if past else source
 
 
+def _edge(rows: DataFrame, limit: int) -> int | datetime | None:
+    """The first column's value in the `limit`th distinct row; None if there are fewer.
+
+    Copies are rare, so only the earliest rows are deduplicated, not the whole backlog.
+    """
+    order, fetch = rows.columns, 2 * limit
+    while fetch <= _MAX_TOP_ROWS:
+        copies = rows.orderBy(*order).limit(fetch).groupBy(*order).count()
+        earliest = copies.orderBy(*order).limit(limit)
+        edge, found, fetched = earliest.agg(F.max(order[0]), F.count("*"), F.sum("count")).first()
+        if found == limit or fetched != fetch:
+            return edge if found == limit else None
+        fetch *= 4
+    last = number_rows(rows.distinct(), order, "_place").where(F.col("_place") == limit).first()
+    return last[0] if last else None
+
+
+def capped(
+    source: DataFrame,
+    marks: Sequence[Mark],
+    cursor: Cursor,
+    limit: int | None,
+    identity: Sequence[str] = (),
+) -> DataFrame:
+    """All unread rows, or the `limit` earliest by the last mark with those that tie with them.
+
+    Rows that agree in that mark and in the `identity` columns are copies and count once. Rows
+    that only another mark shows to be unread all come along, as the cursor is about to pass them.
+    """
+    rows, mark = unread(source, marks, cursor), marks[-1]
+    if limit is not None and limit < 1:
+        raise ValueError("a batch must take at least one row")
+    edge = limit and _edge(rows.select(mark.column, *identity), limit)
+    if edge is None:
+        return rows
+    reached = position(mark, cursor)
+    edge = edge if reached is None else max(edge, reached)
+    return rows.where(F.col(mark.column) <= mark.literal(edge))
+
+
 def next_batch(
     source: DataFrame, marks: Sequence[Mark], cursor: Cursor, limit: int | None = None
 ) -> Batch:
-    """The next batch: all unread rows, or the `limit` earliest by the first mark.
+    """The next batch, `capped` in the order of the last mark, which should be that of arrival.
 
-    A limit never cuts through a tie; rows that tie with the last one taken come along. The
-    batch's upper bounds are fixed here, so rows that land later wait for the next batch and
+    The batch's upper bounds are fixed here, so rows that land later wait for the next batch and
     the new cursor cannot pass a row that was not written.
     """
-    rows = unread(source, marks, cursor)
-    if limit is not None:
-        lead = marks[0]
-        earliest = rows.select(lead.column).orderBy(lead.column).limit(limit)
-        (edge,) = earliest.agg(F.max(lead.column)).first()
-        if edge is not None:
-            rows = rows.where(F.col(lead.column) <= lead.literal(edge))
-
+    rows = capped(source, marks, cursor, limit)
     size, *highs = rows.agg(F.count("*"), *(F.max(mark.column) for mark in marks)).first()
     if size == 0:
         return Batch(rows.limit(0), 0, cursor)

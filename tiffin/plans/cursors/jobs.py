@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.operators.batches import IdMark, Mark, TimeMark, next_batch, position, unread
+from tiffin.operators.batches import IdMark, Mark, TimeMark, capped, next_batch, position, unread
 from tiffin.operators.conform import union_all
 from tiffin.operators.merge import MergeRule
 from tiffin.operators.runs import capped_runs
@@ -54,10 +54,6 @@ def next_batch_by_id(
     return events.orderBy("id").limit(limit)
 
 
-def _distinct_changes(documents: DataFrame) -> DataFrame:
-    return documents.selectExpr("read_seq", "_id AS object_id", "update_ts").distinct()
-
-
 def next_batch_by_time(
     spark: SparkSession, source_dir: str, limit: int = DOCUMENTS_PER_RUN
 ) -> DataFrame:
@@ -66,9 +62,9 @@ def next_batch_by_time(
     cursors = read_cursors(sources["load_cursors"], *DOCUMENT_TABLES)
 
     def batch_of(name: str) -> DataFrame:
-        changes = _distinct_changes(sources[name])
-        batch = next_batch(changes, [SOURCE_MARKS[name]], cursors[name], limit)
-        return batch.rows.select(F.lit(name).alias("source_table"), "*")
+        changes = sources[name].selectExpr("read_seq", "_id AS object_id", "update_ts")
+        batch = capped(changes, [SOURCE_MARKS[name]], cursors[name], limit, identity=["read_seq"])
+        return batch.distinct().select(F.lit(name).alias("source_table"), "*")
 
     return union_all(in_parallel(spark, [partial(batch_of, name) for name in DOCUMENT_TABLES]))
 
