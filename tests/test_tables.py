@@ -1,4 +1,4 @@
-"""Stored tables: stable ids, atomic versions, partial rewrites and cursors."""
+"""Stored tables: stable ids, atomic switches, partial rewrites and cursors."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from tests.support import rows_of
 from tiffin.operators.constraints import ConstraintViolation
 from tiffin.operators.merge import MergeRule
-from tiffin.warehouse import tables
+from tiffin.warehouse import folders, tables
 from tiffin.warehouse.store import Warehouse
 from tiffin.warehouse.tables import TableSpec
 
@@ -36,35 +36,47 @@ def test_known_keys_keep_their_ids_and_new_ones_continue(table, things):
     ids = dict(rows_of(table.read(), "k", "id"))
     assert first.items() <= ids.items() and sorted(ids.values()) == list(range(1, 41))
     assert rows_of(table.records()) == [(k, "a" if k < 20 else "b") for k in range(40)]
-    assert rows_of(table.changed_between(1, 2), "k") == [(k,) for k in range(20, 40)]
+    assert rows_of(table.changed_after(1), "k") == [(k,) for k in range(20, 40)]
 
 
 def test_a_merge_rewrites_only_the_partitions_that_it_changes(table, things):
     table.merge(things(1, 30), MergeRule(("k",)), number_by=["k"])
-    before = table.version()
+    before = table.current()
     table.upsert(things(1, 30))
-    assert table.version() == before
+    assert table.current() == before
 
     table.upsert(things(1, 30, "if(id = 15, 'b', 'a')"))
-    after = table.version()
+    after = table.current()
     assert [p for p in after.partitions if after.partitions[p] != before.partitions[p]] == ["1"]
-    assert table.superseded_folders(keep_from=1) == []
-    assert table.superseded_folders(keep_from=2) == [f"{table.path}/{before.partitions['1'][0]}"]
 
 
 def test_a_partition_that_becomes_empty_disappears_and_its_ids_are_not_reused(table, things):
     table.merge(things(1, 15), MergeRule(("k",)), number_by=["k"])
     table.merge(things(1, 5), MergeRule(("k",), delete_where="k >= 8"))
-    assert list(table.version().partitions) == ["0"]
+    assert list(table.current().partitions) == ["0"]
     table.upsert(things(99, 100))
     assert rows_of(table.read(), "k", "id") == [*((k, k) for k in range(1, 8)), (99, 15)]
 
 
-def test_a_load_over_several_id_ranges_numbers_its_rows_in_order(warehouse, things, monkeypatch):
-    monkeypatch.setattr(tables, "IDS_PER_PARTITION", 10)
-    table = warehouse.table(replace(SPEC, id_order=("k",)))
-    table.upsert(things(1, 40))
-    assert rows_of(table.read(), "k", "id") == [(k, k) for k in range(1, 40)]
+@pytest.mark.parametrize("rows", [3, 300])
+def test_ids_follow_the_declared_order_at_any_size(split, things, rows):
+    table = Warehouse(split).table(replace(SPEC, id_order=("v",), partition_by=None))
+    table.upsert(things(0, rows, "string(999 - id)"))
+    assert rows_of(table.read(), "k", "id") == [(k, rows - k) for k in range(rows)]
+
+
+def test_batches_for_different_columns_share_one_write(table, spark):
+    columns = {**SPEC.columns, "w": "string"}
+    table = Warehouse(spark).table(replace(SPEC, columns=columns, tracked=("v",)))
+    table.upsert(spark.createDataFrame([(k, "v", "w") for k in (1, 2, 3, 4)], list(columns)))
+    first = spark.createDataFrame([(k, "V") for k in (1, 2, 5, 6)], ["k", "v"])
+    second = spark.createDataFrame([(k, "W") for k in (2, 3, 6, 7)], ["k", "w"])
+    table.merge_together([(first, MergeRule(("k",))), (second, MergeRule(("k",), insert=False))])
+    assert [f"{k}{v}{w or '-'}" for k, v, w in rows_of(table.records())] == (
+        "1Vw 2VW 3vW 4vw 5V- 6VW".split()
+    )
+    assert table.current().change_seq == 2
+    assert rows_of(table.former_values.read()) == [(1, "v", 2), (2, "v", 2)]
 
 
 def test_a_failed_write_leaves_the_previous_table(spark, warehouse, things):
@@ -76,13 +88,13 @@ def test_a_failed_write_leaves_the_previous_table(spark, warehouse, things):
     assert rows_of(reopened.records()) == [(0, "a"), (1, "a"), (2, "a")]
 
 
-def test_a_reader_keeps_its_version_and_a_second_writer_is_refused(spark, warehouse, things):
+def test_a_reader_keeps_its_rows_and_a_second_writer_is_refused(spark, warehouse, things):
     table = warehouse.table(SPEC)
     table.upsert(things(0, 2))
-    base, seen = table.version(), table.records()
+    base, seen = table.current(), table.records()
     draft = table.draft(table.read())
     Warehouse(spark, warehouse.root).table(SPEC).upsert(things(0, 2, "'b'"))
-    with pytest.raises(FileExistsError):
+    with pytest.raises(RuntimeError, match="another writer"):
         table.publish(base, draft)
     assert rows_of(seen, "v") == [("a",)] * 2 and rows_of(table.records(), "v") == [("b",)] * 2
 
@@ -97,15 +109,20 @@ def test_a_strict_insert_refuses_the_whole_batch(spark, table, things, keys, con
     assert table.read().count() == 3
 
 
-def test_compaction_changes_no_row(spark, warehouse, things):
+def test_small_appends_are_gathered_without_changing_a_row(warehouse, things, monkeypatch):
+    monkeypatch.setattr(folders, "MAX_FOLDERS_PER_PARTITION", 4)
     table = warehouse.table(SPEC)
-    for key in range(5):
+    for key in range(1, 6):
         table.upsert(things(key, key + 1))
-    before = rows_of(table.read())
-    table.compact(max_folders=4)
-    reopened = Warehouse(spark, warehouse.root).table(SPEC)
-    assert len(reopened.version().folders()) == 1 and rows_of(reopened.read()) == before
-    assert reopened.changed_between(5, 6).isEmpty()
+    assert len(table.current().folders()) == 1
+    assert rows_of(table.read(), "k", "id", "change_seq") == [(k, k, k) for k in range(1, 6)]
+
+
+def test_the_pointer_is_replaced_on_other_file_systems_too(warehouse):
+    warehouse.files._is_local = False
+    for text in ("old", "new"):
+        warehouse.files.replace_text(f"{warehouse.root}/pointer", text)
+    assert warehouse.files.read_text(f"{warehouse.root}/pointer") == "new"
 
 
 def test_cursors_are_upserted_by_workflow(spark, warehouse):

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -29,6 +29,7 @@ class MergeRule:
             batch has.
         insert: Whether rows with a new key are added.
         delete_where: SQL condition for the stored rows to delete if the batch lacks them.
+        delete_flag: A boolean column of the batch that marks the keys to delete.
         unique_batch: Whether a batch is known to hold each key once, which saves a shuffle.
     """
 
@@ -38,12 +39,13 @@ class MergeRule:
     update: tuple[str, ...] | None = None
     insert: bool = True
     delete_where: str | None = None
+    delete_flag: str | None = None
     unique_batch: bool = False
 
     @property
     def only_inserts(self) -> bool:
         """Whether stored rows are always left as they are."""
-        return self.update == () and self.delete_where is None
+        return self.update == () and not (self.delete_where or self.delete_flag)
 
 
 def _one_per_key(
@@ -99,7 +101,9 @@ def changes(target: DataFrame, batch: DataFrame, rule: MergeRule) -> DataFrame:
             wins = ">=" if rule.keep == "last" else "<="
             in_order = f"{_fields('new', rule.sequence)} {wins} {_fields('old', rule.sequence)}"
         is_update = f"{in_order} AND {_fields('new', overwritten)} != {_fields('old', overwritten)}"
+    is_flagged = f"new.`{rule.delete_flag}`" if rule.delete_flag else "false"
     action = f"""CASE
+        WHEN {is_flagged} THEN if(old IS NULL, NULL, '{DELETED}')
         WHEN old IS NULL THEN if({rule.insert}, '{INSERTED}', NULL)
         WHEN new IS NULL THEN if(old._deletable, '{DELETED}', NULL)
         WHEN {is_update} THEN '{UPDATED}'
@@ -121,6 +125,28 @@ def changes(target: DataFrame, batch: DataFrame, rule: MergeRule) -> DataFrame:
     return pairs.selectExpr(*map(merged, target.columns), action).where("action IS NOT NULL")
 
 
+def joint_changes(target: DataFrame, batches: Sequence[tuple[DataFrame, MergeRule]]) -> DataFrame:
+    """Like `changes`, for batches that share a key and set different columns.
+
+    The first batch decides which rows exist. The others update those, new ones included.
+    """
+    (first, rule), *others = batches
+    changed = changes(target, first, rule)
+    for batch, own_rule in others:
+        updates = changes(target, batch, replace(own_rule, insert=True))
+        pairs = _packed(changed, rule.key, "early").join(
+            _packed(updates, rule.key, "late"), list(rule.key), "full"
+        )
+        sides = {
+            name: ("late", "early") if name in batch.columns else ("early", "late")
+            for name in changed.columns
+        }
+        changed = pairs.where(f"early IS NOT NULL OR late.action != '{INSERTED}'").selectExpr(
+            *(f"if({a} IS NULL, {b}.`{n}`, {a}.`{n}`) AS `{n}`" for n, (a, b) in sides.items())
+        )
+    return changed
+
+
 def apply_changes(target: DataFrame, changed: DataFrame, key: Sequence[str]) -> DataFrame:
     """The target after the output of `changes` has been applied to it."""
     displaced = changed.where(f"action != '{INSERTED}'").select(*key)

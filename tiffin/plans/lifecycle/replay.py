@@ -1,38 +1,21 @@
-"""A recovery drill: replay history in cycles and stop one of them at the worst moment."""
+"""Replay history in several cycles, to see what the warehouse held at each cut."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from contextlib import suppress
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.functions.times import before
-from tiffin.operators.batches import Cursor
 from tiffin.operators.conform import union_all
 from tiffin.plans.lifecycle.cycle import control_totals, run_cycle
-from tiffin.plans.model.loads import SALES
 from tiffin.sources.landing import DOCUMENT_TABLES, FEED_TABLES, Landing, Sources, restricted
 from tiffin.warehouse.catalog import MART_TABLES, MODEL_TABLES
-from tiffin.warehouse.cursors import CursorStore
 from tiffin.warehouse.store import Warehouse
 
 
-class _PlannedStop(Exception):
-    """Ends a cycle the way a lost application would."""
-
-
-class _StoppingCursors(CursorStore):
-    """Stops the cycle when the sales facts are written but their cursor is not."""
-
-    def save(self, cursors: Mapping[str, Cursor]) -> None:
-        if SALES.workflow in cursors:
-            raise _PlannedStop
-        super().save(cursors)
-
-
 def sources_as_of(sources: Sources, cut: datetime) -> Sources:
     """The sources as they stood at `cut`. The outbox grows in id order, whatever its times."""
     (last_id,) = sources["bonus_outbox"].where(before("event_ts", cut)).agg(F.max("id")).first()
@@ -49,24 +32,17 @@ def warehouse_incremental_runs(
     source_dir: str,
     warehouse_dir: str | None = None,
     cuts: Sequence[datetime] = (datetime(2024, 1, 1), datetime(2024, 3, 1)),
-    stopped_cycle: int | None = 2,
+    run: Callable[[Warehouse, Sources], object] = run_cycle,
 ) -> DataFrame:
     """Run one cycle per cut and a last one over everything; report the totals after each.
 
-    `stopped_cycle` is broken off between writing the sales facts and storing their cursor,
-    and started again. Every start opens the warehouse anew, as a scheduled run would.
+    Every cycle opens the warehouse anew, as a scheduled one would, and is carried out by `run`.
     """
     sources, root = Landing(spark, source_dir), Warehouse(spark, warehouse_dir).root
     reports = []
     for cycle, cut in enumerate([*cuts, None], start=1):
-        visible = sources_as_of(sources, cut) if cut else sources
-        if cycle == stopped_cycle:
-            failing = Warehouse(spark, root)
-            failing.cursors = _StoppingCursors(failing.cursors.table)
-            with suppress(_PlannedStop):
-                run_cycle(failing, visible)
         warehouse = Warehouse(spark, root)
-        run_cycle(warehouse, visible)
+        run(warehouse, sources_as_of(sources, cut) if cut else sources)
         totals = control_totals(warehouse, (*MODEL_TABLES, *MART_TABLES)).drop("layer")
         reports.append(totals.select(F.lit(cycle).alias("cycle"), "*"))
     return union_all(reports)

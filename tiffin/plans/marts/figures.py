@@ -16,9 +16,10 @@ from tiffin.functions.payouts import (
     processing_fee,
     restaurant_reward,
     to_money,
+    total,
 )
 from tiffin.operators.constraints import first_violation
-from tiffin.plans.model.views import IS_CLOSED, Model
+from tiffin.plans.model.views import IS_CLOSED, Model, order_totals
 from tiffin.warehouse.catalog import COURIER_LEDGER, SETTLEMENT_REPORT
 from tiffin.warehouse.tables import TableSpec
 
@@ -28,12 +29,16 @@ def restaurant_days(sales: DataFrame, fee: Decimal = PROCESSING_FEE) -> DataFram
 
     The reward is negative on a day whose bonus payments exceed the restaurant's share.
     """
-    sold, paid_in_bonuses = F.sum("total_sum"), F.sum("bonus_payment")
+    return _days_of_orders(order_totals(sales), fee)
+
+
+def _days_of_orders(orders: DataFrame, fee: Decimal = PROCESSING_FEE) -> DataFrame:
+    sold, paid_in_bonuses = total("total_sum"), total("bonus_payment")
     return (
-        sales.where(IS_CLOSED)
+        orders.where(IS_CLOSED)
         .groupBy("restaurant_id", F.col("order_ts").cast("date").alias("settlement_date"))
         .agg(
-            F.count_distinct("order_key").alias("orders_count"),
+            F.count("*").alias("orders_count"),
             to_money(sold).alias("orders_total_sum"),
             to_money(paid_in_bonuses).alias("orders_bonus_payment_sum"),
             to_money(F.sum("bonus_grant")).alias("orders_bonus_granted_sum"),
@@ -46,7 +51,7 @@ def restaurant_days(sales: DataFrame, fee: Decimal = PROCESSING_FEE) -> DataFram
 def by_courier_month(deliveries: DataFrame) -> GroupedData:
     """Deliveries grouped by their courier and the month of their order, whatever its status."""
     return deliveries.groupBy(
-        "courier_id",
+        *(name for name in ("courier_id", "courier_name") if name in deliveries.columns),
         F.year("order_ts").alias("settlement_year"),
         F.month("order_ts").alias("settlement_month"),
     )
@@ -91,11 +96,10 @@ def payable_months(deliveries: DataFrame) -> DataFrame:
 
 def settlement_rows(model: Model) -> DataFrame:
     """The rows offered to the settlement mart, days with a negative reward included."""
-    days = restaurant_days(model.sales).join(model.restaurants, "restaurant_id")
+    days = _days_of_orders(model.paid_orders).join(model.restaurants, "restaurant_id")
     return days.select(*SETTLEMENT_REPORT.columns)
 
 
 def ledger_rows(model: Model, scale: PayScale = MONTHLY_SCALE) -> DataFrame:
     """The rows offered to the courier ledger."""
-    months = courier_months(model.deliveries, scale).join(model.couriers, "courier_id")
-    return months.select(*COURIER_LEDGER.columns)
+    return courier_months(model.named_deliveries, scale).select(*COURIER_LEDGER.columns)

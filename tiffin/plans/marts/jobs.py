@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.functions.payouts import PER_DELIVERY_SCALE, or_zero, to_money
 from tiffin.functions.times import before
+from tiffin.operators.conform import union_all
 from tiffin.operators.merge import compare
 from tiffin.plans.marts.figures import ledger_rows, settlement_rows
+from tiffin.plans.marts.publishing import ensure_database, publish_mart
 from tiffin.plans.marts.refresh import LEDGER, SETTLEMENTS, Mart, refresh_marts, write_mart
 from tiffin.plans.model.loads import DELIVERIES, SALES, apply_to_model, with_dimensions
 from tiffin.plans.model.views import SourceModel
+from tiffin.session import in_parallel
 from tiffin.sources.landing import Landing, Sources, restricted
 from tiffin.warehouse.loader import Load
 from tiffin.warehouse.store import Warehouse
@@ -22,8 +28,16 @@ from tiffin.warehouse.store import Warehouse
 # Stored beside the ledger in force, so that the two pay scales can be compared.
 _PER_ORDER_LEDGER = replace(LEDGER, spec=replace(LEDGER.spec, name="dm_courier_ledger_per_order"))
 
+_PUBLISHED_COLUMNS = (
+    "table_name party_id party_name period_start orders_count orders_total_sum"
+    " order_processing_fee reward_sum orders_bonus_payment_sum orders_bonus_granted_sum rate_avg"
+    " courier_order_sum courier_tips_sum"
+).split()
+
 
 def _rebuild(warehouse: Warehouse, mart: Mart, rows: DataFrame) -> DataFrame:
+    # The mart no longer reflects the stored model, so its next refresh must cover everything.
+    warehouse.cursors.save({mart.spec.name: {}})
     write_mart(warehouse, mart, rows)
     return warehouse.table(mart.spec).records()
 
@@ -55,18 +69,25 @@ def courier_ledger_per_order(
     return _rebuild(Warehouse(spark, warehouse_dir), _PER_ORDER_LEDGER, rows)
 
 
-def _restate(
+def _replay(
     warehouse: Warehouse, sources: Sources, mart: Mart, fact: Load, **known_at_cut: Column
-) -> DataFrame:
-    """Store a mart from the rows known at a cut, refresh it with the rest, and compare."""
+) -> Iterator[DataFrame]:
+    """Store a mart from the rows known at a cut, then refresh it with the rest; yield each state."""
     early = restricted(sources, **known_at_cut)
     late = {name: sources[name].where(~known) for name, known in known_at_cut.items()}
-    states = []
     for batches in (early, late):
         apply_to_model(warehouse, batches, with_dimensions(fact))
         refresh_marts(warehouse, [mart])
-        states.append(warehouse.table(mart.spec).records())
-    return compare(*states, key=mart.spec.key)
+        yield warehouse.table(mart.spec).records()
+
+
+def _settlement_states(warehouse: Warehouse, sources: Sources, cut: datetime) -> Iterator[DataFrame]:
+    known = {"order_docs": before("update_ts", cut), "bonus_outbox": before("event_ts", cut)}
+    return _replay(warehouse, sources, SETTLEMENTS, SALES, **known)
+
+
+def _ledger_states(warehouse: Warehouse, sources: Sources, cut: datetime) -> Iterator[DataFrame]:
+    return _replay(warehouse, sources, LEDGER, DELIVERIES, delivery_feed=before("fetched_at", cut))
 
 
 def refresh_settlement_report(
@@ -76,14 +97,8 @@ def refresh_settlement_report(
     cut: datetime = datetime(2024, 3, 1),
 ) -> DataFrame:
     """Show how payments, cancellations and corrections from `cut` on change the settlement."""
-    return _restate(
-        Warehouse(spark, warehouse_dir),
-        Landing(spark, source_dir),
-        SETTLEMENTS,
-        SALES,
-        order_docs=before("update_ts", cut),
-        bonus_outbox=before("event_ts", cut),
-    ).selectExpr(
+    states = _settlement_states(Warehouse(spark, warehouse_dir), Landing(spark, source_dir), cut)
+    return compare(*states, key=SETTLEMENTS.spec.key).selectExpr(
         *SETTLEMENTS.spec.key,
         "action",
         "old.orders_count AS old_orders",
@@ -101,13 +116,8 @@ def refresh_courier_ledger(
 ) -> DataFrame:
     """Give the adjustment owed to each courier for the deliveries fetched from `cut` on."""
     adjustment = F.col("new.courier_reward_sum") - or_zero("old.courier_reward_sum")
-    restated = _restate(
-        Warehouse(spark, warehouse_dir),
-        Landing(spark, source_dir),
-        LEDGER,
-        DELIVERIES,
-        delivery_feed=before("fetched_at", cut),
-    )
+    states = _ledger_states(Warehouse(spark, warehouse_dir), Landing(spark, source_dir), cut)
+    restated = compare(*states, key=LEDGER.spec.key)
     return restated.where("new IS NOT NULL").select(
         *LEDGER.spec.key,
         "action",
@@ -117,3 +127,46 @@ def refresh_courier_ledger(
         F.col("old.courier_reward_sum").alias("old_reward"),
         to_money(adjustment).alias("adjustment"),
     )
+
+
+def publish_marts(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    database: str | None = None,
+    settlement_cut: datetime = datetime(2024, 3, 1),
+    ledger_cut: datetime = datetime(2024, 2, 3),
+) -> DataFrame:
+    """Publish both marts as of a cut and again after a refresh; list what plain SQL then reads.
+
+    The tables go to the catalog's `database`, by default a new one. As the cuts differ, each
+    mart is built in a warehouse of its own below `warehouse_dir`.
+    """
+    sources, root = Landing(spark, source_dir), Warehouse(spark, warehouse_dir).root
+    database = database or f"marts_{uuid4().hex}"
+    ensure_database(spark, database, f"{root}/catalog")
+
+    def published(mart: Mart, states: Callable[..., Iterator[DataFrame]], cut: datetime) -> str:
+        warehouse = Warehouse(spark, f"{root}/{mart.spec.name}")
+        for _ in states(warehouse, sources, cut):
+            publish_mart(warehouse.table(mart.spec), database)
+        return publish_mart(warehouse.table(mart.spec), database)
+
+    runs = [
+        partial(published, SETTLEMENTS, _settlement_states, settlement_cut),
+        partial(published, LEDGER, _ledger_states, ledger_cut),
+    ]
+    settlement, ledger = map(spark.table, in_parallel(spark, runs))
+    month = F.make_date("settlement_year", "settlement_month", F.lit(1))
+    ledger = ledger.withColumn("settlement_date", month).drop("settlement_year", "settlement_month")
+
+    def in_common_terms(rows: DataFrame, mart: Mart, party: str) -> DataFrame:
+        names = {"id": "party_id", "name": "party_name", "reward_sum": "reward_sum"}
+        return (
+            rows.withColumnsRenamed({f"{party}_{own}": common for own, common in names.items()})
+            .withColumnRenamed("settlement_date", "period_start")
+            .select(F.lit(mart.spec.name).alias("table_name"), "*")
+        )
+
+    both = [(settlement, SETTLEMENTS, "restaurant"), (ledger, LEDGER, "courier")]
+    return union_all(in_common_terms(*each) for each in both).select(*_PUBLISHED_COLUMNS)

@@ -148,7 +148,7 @@ def insert_strict_restaurants(
     )
     restaurants = Warehouse(spark, warehouse_dir).table(_RESTAURANTS)
     restaurants.upsert(versions.where(before("update_ts", cut)), _VERSION)
-    at_start = restaurants.version().number
+    held, change_seq = restaurants.read(), restaurants.current().change_seq
 
     batch = versions.where(~before("update_ts", cut)).distinct()
     try:
@@ -156,9 +156,9 @@ def insert_strict_restaurants(
     except ConstraintViolation as refusal:
         restaurants.insert_strict(lookup(batch, refusal.rows, "restaurant_id", "left_anti"))
 
-    added = restaurants.changed_between(at_start, restaurants.version().number)
+    added = restaurants.changed_after(change_seq)
     return (
-        key_conflicts(restaurants.read(at_start), batch, _RESTAURANTS.key)
+        key_conflicts(held, batch, _RESTAURANTS.key)
         .join(added.select("restaurant_id", "id"), "restaurant_id", "left")
         .selectExpr("restaurant_id", "batch_rows", "in_target", "id IS NOT NULL AS inserted")
     )

@@ -1,12 +1,14 @@
 """Jobs that bring one model table, or all of them, up to date and read the result back.
 
 Each first loads the dimensions that its table refers to. Invalid rows go to the quarantine,
-and rows that name something unknown stay pending for the next run.
+and rows that name something unknown stay pending for the next run. With a `batch_size`, a job
+works off each source that many rows at a time, storing its cursors after each batch.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +20,7 @@ from tiffin.plans.model import loads
 from tiffin.plans.model.views import ORDER_COLUMNS, StoredModel
 from tiffin.sources.landing import DOCUMENT_TABLES, Landing, restricted
 from tiffin.warehouse import catalog
-from tiffin.warehouse.loader import Load
+from tiffin.warehouse.loader import Load, in_batches
 from tiffin.warehouse.store import Warehouse
 
 SALES_COLUMNS = (
@@ -44,76 +46,116 @@ DELIVERY_COLUMNS = (
 
 
 def _loaded(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None, *wanted: Load
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None,
+    batch_size: int | None,
+    *wanted: Load,
 ) -> StoredModel:
-    warehouse = Warehouse(spark, warehouse_dir)
-    loads.load_model(warehouse, Landing(spark, source_dir), loads.with_dimensions(*wanted))
+    warehouse, sources = Warehouse(spark, warehouse_dir), Landing(spark, source_dir)
+    run = partial(loads.load_model, warehouse, sources, loads.with_dimensions(*wanted))
+    in_batches(run, batch_size)
     return StoredModel(warehouse)
 
 
-def dim_users(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def dim_users(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    batch_size: int | None = None,
+) -> DataFrame:
     """Load the user dimension: the current name and login of every user."""
-    model = _loaded(spark, source_dir, warehouse_dir, loads.USERS)
+    model = _loaded(spark, source_dir, warehouse_dir, batch_size, loads.USERS)
     return model.rows(loads.USERS).drop("update_ts", "read_seq")
 
 
 def dim_restaurants(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    batch_size: int | None = None,
 ) -> DataFrame:
     """Load the restaurant dimension: every restaurant's current name and since when it holds."""
-    model = _loaded(spark, source_dir, warehouse_dir, loads.RESTAURANTS)
+    model = _loaded(spark, source_dir, warehouse_dir, batch_size, loads.RESTAURANTS)
     return model.rows(loads.RESTAURANTS).drop("read_seq")
 
 
 def dim_timestamps(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    batch_size: int | None = None,
 ) -> DataFrame:
     """Load the time dimension: every second at which an order was placed."""
-    return _loaded(spark, source_dir, warehouse_dir, loads.TIMESTAMPS).rows(loads.TIMESTAMPS)
+    model = _loaded(spark, source_dir, warehouse_dir, batch_size, loads.TIMESTAMPS)
+    return model.rows(loads.TIMESTAMPS)
 
 
 def dim_products(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    batch_size: int | None = None,
 ) -> DataFrame:
     """Load the product dimension: the name, price and restaurant last seen in an order."""
-    model = _loaded(spark, source_dir, warehouse_dir, loads.PRODUCTS)
+    model = _loaded(spark, source_dir, warehouse_dir, batch_size, loads.PRODUCTS)
     return model.products.select(
         "product_id", "restaurant_id", "product_name", "product_price", "active_from", "active_to"
     )
 
 
-def dim_orders(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def dim_orders(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    batch_size: int | None = None,
+) -> DataFrame:
     """Load the order dimension: each order's current status, restaurant, user and time."""
-    return _loaded(spark, source_dir, warehouse_dir, loads.ORDERS).orders.select(*ORDER_COLUMNS)
+    model = _loaded(spark, source_dir, warehouse_dir, batch_size, loads.ORDERS)
+    return model.orders.select(*ORDER_COLUMNS)
 
 
 def dim_couriers(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    batch_size: int | None = None,
 ) -> DataFrame:
     """Load the courier dimension: the latest name of every courier ever listed."""
-    return _loaded(spark, source_dir, warehouse_dir, loads.COURIERS).couriers
+    model = _loaded(spark, source_dir, warehouse_dir, batch_size, loads.COURIERS)
+    return model.couriers
 
 
 def fact_product_sales(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    batch_size: int | None = None,
 ) -> DataFrame:
     """Load the sales fact: one row per paid line of a known order and product."""
-    return _loaded(spark, source_dir, warehouse_dir, loads.SALES).sales.select(*SALES_COLUMNS)
+    model = _loaded(spark, source_dir, warehouse_dir, batch_size, loads.SALES)
+    return model.sales.select(*SALES_COLUMNS)
 
 
 def fact_deliveries(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    batch_size: int | None = None,
 ) -> DataFrame:
     """Load the delivery fact: time, rating, sum and tip from each delivery's first usable item."""
-    model = _loaded(spark, source_dir, warehouse_dir, loads.DELIVERIES)
+    model = _loaded(spark, source_dir, warehouse_dir, batch_size, loads.DELIVERIES)
     return model.deliveries.select(*DELIVERY_COLUMNS)
 
 
 def assign_order_courier(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    batch_size: int | None = None,
 ) -> DataFrame:
     """Set each stored order's courier from its latest delivery; an unknown courier is null."""
-    model = _loaded(spark, source_dir, warehouse_dir, loads.ORDER_COURIERS)
+    model = _loaded(spark, source_dir, warehouse_dir, batch_size, loads.ORDER_COURIERS)
     orders, couriers = model.table(catalog.DM_ORDERS), model.table(catalog.DM_COURIERS)
     return orders.join(couriers, orders["courier_id"] == couriers["id"], "left").select(
         "order_key", "order_status", "delivery_id", couriers["courier_id"]
@@ -165,10 +207,14 @@ def order_overview(model: StoredModel) -> DataFrame:
 
 
 def load_model_layer(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    batch_size: int | None = None,
 ) -> DataFrame:
     """Load all six dimensions and both facts, and return an overview of every order."""
-    return order_overview(_loaded(spark, source_dir, warehouse_dir, *loads.MODEL_LOADS))
+    model = _loaded(spark, source_dir, warehouse_dir, batch_size, *loads.MODEL_LOADS)
+    return order_overview(model)
 
 
 def retry_pending_orders(

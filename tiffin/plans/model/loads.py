@@ -6,13 +6,11 @@ object, while the model needs every version, for instance when the last one is i
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from functools import partial
+from collections.abc import Collection, Iterator
 
 from tiffin.operators.batches import Cursor, IdMark
 from tiffin.operators.merge import MergeRule
 from tiffin.plans.model import handlers
-from tiffin.session import in_parallel
 from tiffin.sources.landing import DOCUMENT_MARKS, FEED_MARKS, Sources
 from tiffin.warehouse import catalog
 from tiffin.warehouse.loader import (
@@ -20,14 +18,14 @@ from tiffin.warehouse.loader import (
     Link,
     Load,
     LoadOptions,
-    apply_batch,
+    apply_batches,
     commit_batches,
     next_batches,
     write_batches,
 )
 from tiffin.warehouse.store import Warehouse
 
-# The cursor under which the table versions of the last completely loaded model are stored.
+# The cursor that holds each table's `change_seq` as of the last load that ran to its end.
 PUBLISHED_MODEL = "published_model"
 
 _TO_RESTAURANT = Link("restaurant_id", catalog.DM_RESTAURANTS, "restaurant_id")
@@ -113,21 +111,21 @@ ORDER_COURIERS = Load(
     FEED_MARKS,
     handlers.courier_assignments,
     catalog.DM_ORDERS,
-    MergeRule(("id",), sequence=("delivery_read_seq",), insert=False),
+    MergeRule(("order_key",), sequence=("delivery_read_seq",), insert=False),
     links=(
-        Link("order_key", catalog.DM_ORDERS, "id"),
+        Link("order_key", catalog.DM_ORDERS),
         Link("courier_id", catalog.DM_COURIERS, "courier_id", optional=True),
     ),
 )
 
-# Loads of one step are independent of each other, and refer only to earlier steps.
+# Loads of one step run side by side and refer only to earlier steps, or to their own table.
 STEPS = (
     (USERS, RESTAURANTS, TIMESTAMPS, COURIERS),
-    (PRODUCTS, ORDERS),
-    (SALES, DELIVERIES, ORDER_COURIERS),
+    (PRODUCTS, ORDERS, ORDER_COURIERS),
+    (SALES, DELIVERIES),
 )
 MODEL_LOADS = tuple(load for step in STEPS for load in step)
-DIMENSION_LOADS = {load.target: load for step in STEPS[:2] for load in step}
+DIMENSION_LOADS = {load.target: load for step in STEPS[:2] for load in step if load.rule.insert}
 
 
 def with_dimensions(*loads: Load) -> list[Load]:
@@ -136,12 +134,19 @@ def with_dimensions(*loads: Load) -> list[Load]:
     return [*loads, *with_dimensions(*dimensions)] if loads else []
 
 
+def _in_steps(loads: Collection[Load]) -> Iterator[list[Load]]:
+    """The distinct loads of each step, those that insert rows first."""
+    distinct = {load.workflow: load for load in loads}.values()
+    for step in STEPS:
+        due = [load for load in distinct if load.target in {each.target for each in step}]
+        yield sorted(due, key=lambda load: not load.rule.insert)
+
+
 def _publication(warehouse: Warehouse, loads: Collection[Load]) -> dict[str, Cursor]:
-    """The cursor that publishes the tables of finished loads; the others stay as they were."""
-    versions = {spec.name: 0 for spec in catalog.MODEL_TABLES}
-    versions |= warehouse.cursors.get(PUBLISHED_MODEL)
-    versions |= {load.target.name: warehouse.table(load.target).version().number for load in loads}
-    return {PUBLISHED_MODEL: versions}
+    """The cursor that marks the tables of finished loads as complete; others stay as they were."""
+    marks = dict(warehouse.cursors.get(PUBLISHED_MODEL))
+    marks |= {load.target.name: warehouse.table(load.target).current().change_seq for load in loads}
+    return {PUBLISHED_MODEL: marks}
 
 
 def load_model(
@@ -152,21 +157,17 @@ def load_model(
 ) -> dict[str, int]:
     """Load what is new in the sources; return the number of rows read per workflow.
 
-    The new table versions are published at the very end, together with the cursors. Marts and
-    reports read only published versions, so they never see a half-loaded model.
+    The tables are marked as complete at the very end, together with the cursors. Marts and
+    reports refuse a table that has changed since, so they never see a half-loaded model.
     """
-    batches = next_batches(warehouse, loads, sources, options.limit)
-    for step in STEPS:
-        write_batches(warehouse, [load for load in step if load in loads], batches, options)
+    batches = next_batches(warehouse, loads, sources, options)
+    for step in _in_steps(loads):
+        write_batches(warehouse, step, batches, options)
     return commit_batches(warehouse, batches, **_publication(warehouse, loads))
 
 
 def apply_to_model(warehouse: Warehouse, batches: Sources, loads: Collection[Load]) -> None:
     """Like `load_model`, for batches that the caller has cut. No load cursor is read or moved."""
-    for step in STEPS:
-        due = [load for load in step if load in loads and load.source in batches]
-        in_parallel(
-            warehouse.spark,
-            [partial(apply_batch, warehouse, load, batches[load.source]) for load in due],
-        )
+    for step in _in_steps([load for load in loads if load.source in batches]):
+        apply_batches(warehouse, [(load, batches[load.source]) for load in step])
     warehouse.cursors.save(_publication(warehouse, loads))

@@ -6,24 +6,36 @@ It can be read from a stored warehouse or derived straight from the sources, wit
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Mapping
+from collections.abc import Collection
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tiffin.operators.keys import lookup
 from tiffin.operators.merge import winners
 from tiffin.plans.model import loads
+from tiffin.session import materialize
 from tiffin.sources.landing import Landing, Sources
-from tiffin.warehouse.catalog import DM_ORDERS, DM_TIMESTAMPS
+from tiffin.warehouse.catalog import DM_COURIERS, DM_ORDERS, DM_TIMESTAMPS
 from tiffin.warehouse.loader import Link, Load, accepted
 from tiffin.warehouse.store import Warehouse
-from tiffin.warehouse.tables import TableSpec
+from tiffin.warehouse.tables import Table, TableSpec
 
 ORDER_COLUMNS = ("order_key", "order_status", "restaurant_id", "user_id", "order_ts")
 IS_CLOSED = "order_status = 'CLOSED'"
 
 
+class IncompleteModel(LookupError):
+    """No load has finished, or a later one is under way or has stopped and must be run again."""
+
+
+def order_totals(sales: DataFrame) -> DataFrame:
+    """Sales lines added up per order, with whichever of the `ORDER_COLUMNS` they carry."""
+    amounts = (F.sum(name).alias(name) for name in ("total_sum", "bonus_payment", "bonus_grant"))
+    return sales.groupBy(*(name for name in ORDER_COLUMNS if name in sales.columns)).agg(*amounts)
+
+
 class Model(ABC):
     """The dimensions and facts, each as a lazy DataFrame."""
 
@@ -65,6 +77,20 @@ class Model(ABC):
         """Every delivery, with the `ORDER_COLUMNS` of its order."""
         return self.rows(loads.DELIVERIES)
 
+    @cached_property
+    def paid_orders(self) -> DataFrame:
+        """Every order that has sales lines, with their totals."""
+        return order_totals(self.sales)
+
+    @cached_property
+    def named_deliveries(self) -> DataFrame:
+        """The deliveries with their `courier_name`."""
+        return lookup(self.deliveries, self.couriers, "courier_id")
+
+    def computing_orders_once(self) -> Model:
+        """This model, readied for a query that reaches the orders along several paths."""
+        return self
+
 
 class SourceModel(Model):
     """The model that a full load of `sources` would store, without storing it."""
@@ -89,43 +115,57 @@ class SourceModel(Model):
                 rows = lookup(rows, known, link.column, "left_semi")
         return rows
 
+    def _resolvable_but_for(self, load: Load, dimension: TableSpec) -> DataFrame:
+        links = [link for link in load.links if link.dimension is not dimension]
+        return self._resolvable(self._valid(load), links)
+
     def keys(self, load: Load) -> DataFrame:
         return self._resolvable(self._valid(load), load.links).select(*load.target.key).distinct()
 
     def rows(self, load: Load) -> DataFrame:
         return winners(self._resolvable(self._valid(load), load.links), load.rule)
 
+    @cached_property
+    def paid_orders(self) -> DataFrame:
+        totals = order_totals(self._resolvable_but_for(loads.SALES, DM_ORDERS))
+        return totals.join(self.orders.select(*ORDER_COLUMNS), "order_key")
+
+    @cached_property
+    def named_deliveries(self) -> DataFrame:
+        items = self._resolvable_but_for(loads.DELIVERIES, DM_COURIERS)
+        return winners(lookup(items, self.couriers, "courier_id"), loads.DELIVERIES.rule)
+
+    def computing_orders_once(self) -> Model:
+        model = SourceModel(self.sources)
+        model.orders = materialize(self.orders)
+        return model
+
 
 class StoredModel(Model):
-    """A stored model at fixed table versions, by default the last published ones."""
+    """The stored model as the last finished load left it."""
 
-    def __init__(self, warehouse: Warehouse, versions: Mapping[str, int] | None = None):
+    def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
-        self.versions = versions or warehouse.cursors.get(loads.PUBLISHED_MODEL)
-        if not self.versions:
-            raise LookupError(f"no model has been loaded into {warehouse.root}")
-
-    def table(self, spec: TableSpec, partitions: Collection[str] | None = None) -> DataFrame:
-        """A table as it is stored, with surrogate ids."""
-        return self.warehouse.table(spec).read(self.versions[spec.name], partitions)
+        self.change_seqs = warehouse.cursors.get(loads.PUBLISHED_MODEL)
+        if not self.change_seqs:
+            raise IncompleteModel(f"no model has been loaded into {warehouse.root}")
 
-    def last_id(self, spec: TableSpec) -> int:
-        """The greatest surrogate id that a table had given out."""
-        return self.warehouse.table(spec).version(self.versions[spec.name]).last_id
+    def complete(self, spec: TableSpec) -> Table:
+        """A table of the model, unless an unfinished load has written to it."""
+        table = self.warehouse.table(spec)
+        pointer = table.current()
+        if pointer.partitions and pointer.change_seq != self.change_seqs.get(spec.name):
+            raise IncompleteModel(f"a load of {spec.name} has not finished")
+        return table
 
-    def candidates(self, spec: TableSpec, keys: DataFrame) -> DataFrame:
-        """At least the stored rows that match `keys`; of a large table, hardly any others."""
-        return self.warehouse.table(spec).candidates(keys, self.versions[spec.name])
+    def table(self, spec: TableSpec) -> DataFrame:
+        """A table as it is stored, with surrogate ids."""
+        return self.complete(spec).read()
 
     def with_ids(self, spec: TableSpec, ids: DataFrame) -> DataFrame:
         """The stored rows whose surrogate id is in a one-column frame."""
         ids = ids.toDF("id")
-        return self.candidates(spec, ids).join(ids.distinct(), "id", "left_semi")
-
-    def changed_since(self, earlier: StoredModel, spec: TableSpec) -> DataFrame:
-        """The stored rows that were inserted or updated after an earlier state."""
-        table = self.warehouse.table(spec)
-        return table.changed_between(earlier.versions[spec.name], self.versions[spec.name])
+        return self.complete(spec).candidates(ids).join(ids.distinct(), "id", "left_semi")
 
     def _followed(self, load: Load) -> DataFrame:
         rows = self.table(load.target)
@@ -143,7 +183,7 @@ class StoredModel(Model):
         return rows
 
     def rows(self, load: Load) -> DataFrame:
-        return self._followed(load).drop("id", "change_seq")
+        return self._followed(load).drop("id", "change_seq", "filed_on")
 
 
 def open_model(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> Model:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -17,6 +18,8 @@ T = TypeVar("T")
 # The stored bytes per task between which `spread` pays for its shuffle.
 _SPREAD_MIN_BYTES, _SPREAD_MAX_BYTES = 100_000, 16_000_000
 
+_CHOOSING_FOLDER = threading.Lock()
+
 REQUIRED_SETTINGS = {
     # Of a key that a JSON payload repeats, the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
@@ -59,14 +62,15 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context, named = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
-    in_use = context.getCheckpointDir()
-    if named and (in_use is None or urlsplit(named).path.strip("./") not in in_use):
-        context.setCheckpointDir(named)
-    elif in_use is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tiffin-"))
-    return context.getCheckpointDir()
+    with _CHOOSING_FOLDER:
+        in_use = context.getCheckpointDir()
+        if named and (in_use is None or urlsplit(named).path.strip("./") not in in_use):
+            context.setCheckpointDir(named)
+        elif in_use is None:
+            if not context.master.startswith("local"):
+                raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="tiffin-"))
+        return context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:

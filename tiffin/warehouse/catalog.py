@@ -17,7 +17,7 @@ MONTHS = Range(1, 12)
 RATINGS = Range(1, 5)
 
 
-def _envelopes(name: str, **max_lengths: int) -> TableSpec:
+def _envelopes(name: str, filed_by: str | None = None, **max_lengths: int) -> TableSpec:
     """A staging table with the latest JSON text of every source object."""
     return TableSpec(
         "stg",
@@ -25,6 +25,7 @@ def _envelopes(name: str, **max_lengths: int) -> TableSpec:
         {"object_id": "string", "object_value": "string", "update_ts": TIME, "read_seq": "bigint"},
         key=("object_id",),
         id_order=("update_ts",),
+        filed_by=filed_by,
         max_lengths=max_lengths,
     )
 
@@ -61,9 +62,9 @@ STG_EVENTS = TableSpec(
 )
 STG_USERS = _envelopes("ordersystem_users", object_id=MAX_ID_LENGTH)
 STG_RESTAURANTS = _envelopes("ordersystem_restaurants", object_id=MAX_ID_LENGTH)
-STG_ORDERS = _envelopes("ordersystem_orders", object_id=MAX_ID_LENGTH)
+STG_ORDERS = _envelopes("ordersystem_orders", "update_ts", object_id=MAX_ID_LENGTH)
 STG_COURIERS = _envelopes("api_couriers")
-STG_DELIVERIES = _envelopes("api_deliveries")
+STG_DELIVERIES = _envelopes("api_deliveries", "update_ts")
 CURSORS = TableSpec(
     "stg",
     "srv_wf_settings",
@@ -154,6 +155,8 @@ DM_ORDERS = TableSpec(
     },
     key=("order_key",),
     id_order=("update_ts",),
+    filed_by="update_ts",
+    tracked=("restaurant_id", "timestamp_id"),
     nullable=("courier_id", "delivery_id", "delivery_read_seq"),
     references={
         "restaurant_id": DM_RESTAURANTS,
@@ -180,6 +183,8 @@ FCT_PRODUCT_SALES = TableSpec(
         "event_ts": TIME,
     },
     key=("event_id", "line_no"),
+    id_order=("order_id",),
+    tracked=("order_id",),
     partition_by=id_range("order_id"),
     ranges=dict.fromkeys(
         ("count", "price", "total_sum", "bonus_payment", "bonus_grant"), NOT_NEGATIVE
@@ -200,6 +205,8 @@ FCT_DELIVERIES = TableSpec(
         "read_seq": "bigint",
     },
     key=("delivery_id",),
+    id_order=("order_id",),
+    tracked=("order_id", "courier_id"),
     partition_by=id_range("order_id"),
     ranges={"rate": RATINGS},
     references={"order_id": DM_ORDERS, "courier_id": DM_COURIERS},
@@ -223,6 +230,7 @@ SETTLEMENT_REPORT = TableSpec(
         **dict.fromkeys(_SETTLEMENT_AMOUNTS, MONEY),
     },
     key=("restaurant_id", "settlement_date"),
+    id_order=("settlement_date",),
     partition_by="year(settlement_date) * 100 + month(settlement_date)",
     ranges=dict.fromkeys(("orders_count", *_SETTLEMENT_AMOUNTS), NOT_NEGATIVE),
 )
@@ -243,6 +251,7 @@ COURIER_LEDGER = TableSpec(
         "courier_reward_sum": MONEY,
     },
     key=("courier_id", "settlement_year", "settlement_month"),
+    id_order=("settlement_year", "settlement_month"),
     partition_by="settlement_year * 100 + settlement_month",
     ranges={"settlement_month": MONTHS, "rate_avg": Range(0, 5)},
 )

@@ -42,15 +42,15 @@ class CursorStore:
     def __init__(self, table: Table):
         self.table = table
         self._lock = threading.Lock()
-        self._version = 0
+        self._change_seq = 0
         self._rows: dict[str, dict] = {}
 
     def _current(self) -> dict[str, dict]:
-        latest = self.table.version()
-        if latest.number != self._version:
-            rows = self.table.read(latest.number).collect() if latest.partitions else []
+        latest = self.table.current()
+        if latest.change_seq != self._change_seq:
+            rows = self.table.read().collect() if latest.partitions else []
             self._rows = {row["workflow_key"]: row.asDict() for row in rows}
-            self._version = latest.number
+            self._change_seq = latest.change_seq
         return self._rows
 
     def get(self, workflow: str) -> Cursor:
@@ -63,7 +63,7 @@ class CursorStore:
         """Store the cursors of some workflows in one step, leaving the others untouched."""
         with self._lock:
             rows = dict(self._current())
-            base = self.table.version(self._version)
+            base = self.table.current()
             last_id = base.last_id
             for workflow, cursor in cursors.items():
                 old = rows.get(workflow)
@@ -74,11 +74,11 @@ class CursorStore:
                     "id": old["id"] if old else last_id,
                     "workflow_key": workflow,
                     "workflow_settings": json.dumps(cursor, sort_keys=True),
-                    "change_seq": base.number + 1,
+                    "change_seq": base.change_seq + 1,
                 }
             if rows == self._rows:
                 return
             frame = self.table.spark.createDataFrame(pa.Table.from_pylist(list(rows.values())))
             draft = self.table.draft(frame.coalesce(1))
             self.table.publish(base, draft, base.partitions, new_ids=last_id - base.last_id)
-            self._rows, self._version = rows, base.number + 1
+            self._rows, self._change_seq = rows, base.change_seq + 1

@@ -11,8 +11,14 @@ class Files:
     """Lists folders and reads and writes small text files. It never removes anything."""
 
     def __init__(self, spark: SparkSession, root: str):
+        self._gateway = spark.sparkContext._gateway
+        self._hadoop = getattr(spark._jvm, "org.apache.hadoop.fs")
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._is_local = self._system.getUri().getScheme() == "file"
+        if self._is_local:
+            # A file and its checksum file cannot be replaced in one step, so none is kept.
+            self._system = self._system.getRawFileSystem()
 
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it does not exist."""
@@ -25,10 +31,6 @@ class Files:
         """Whether there is a file or folder at `path`."""
         return self._system.exists(self._path(path))
 
-    def count(self, path: str) -> int:
-        """The number of files at or below `path`."""
-        return self._system.getContentSummary(self._path(path)).getFileCount()
-
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._path(path))
@@ -37,13 +39,24 @@ class Files:
         finally:
             stream.close()
 
-    def create_text(self, path: str, text: str) -> None:
-        """Create a file that appears whole or not at all; fail if it exists."""
+    def replace_text(self, path: str, text: str) -> None:
+        """Give a small file its content in one step, so that readers see the old or the new."""
         draft, final = self._path(f"{path}.{uuid.uuid4().hex}.draft"), self._path(path)
         stream = self._system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._system.exists(final) or not self._system.rename(draft, final):
+        if not self._is_local:
+            overwrite = self._gateway.new_array(self._hadoop.Options.Rename, 1)
+            overwrite[0] = self._hadoop.Options.Rename.OVERWRITE
+            place = self._system.getUri(), self._system.getConf()
+            self._hadoop.FileContext.getFileContext(*place).rename(draft, final, overwrite)
+        elif not self._system.rename(draft, final):
+            raise OSError(f"could not replace {path}")
+
+    def create_text(self, path: str, text: str) -> None:
+        """Create a file that appears whole or not at all; fail if it exists."""
+        if self.exists(path):
             raise FileExistsError(path)
+        self.replace_text(path, text)

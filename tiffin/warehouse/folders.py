@@ -1,42 +1,47 @@
-"""Parquet data that changes by writing new folders, never by overwriting old ones.
+"""Parquet data that changes by writing fresh folders and switching one pointer to them.
 
-Spark cannot overwrite a path that it is reading, and an overwrite that stops halfway loses
-the table. So every write goes to a fresh folder, and a small numbered file then names the
-folders that make up the new version:
+Spark cannot overwrite a path that it is reading, and an overwrite that stops halfway loses the
+table. So every write goes to a fresh folder, and a small file names the folders that count:
 
-    <path>/data/<number>-<write id>/part=<partition>/*.parquet
-    <path>/versions/<number>.json
+    <path>/data/<write id>/part=<partition>/*.parquet
+    <path>/current.json
 
-Until that file appears, readers see the previous version. There is one writer at a time.
+Until the pointer is replaced, readers see the previous rows. There is one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from bisect import bisect_left
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.warehouse.files import Files
 
+# A partition that small appends have spread over this many folders is rewritten by the next write.
+MAX_FOLDERS_PER_PARTITION = 32
+
 
 @dataclass(frozen=True)
-class Version:
-    """One published state: its columns, folders by partition and greatest generated id."""
+class Pointer:
+    """What is stored now: columns, folders by partition, the last id and the count of writes."""
 
-    number: int = 0
     columns: Mapping[str, str] = field(default_factory=dict)
     partitions: Mapping[str, list[str]] = field(default_factory=dict)
     last_id: int = 0
+    change_seq: int = 0
 
     def folders(self, partitions: Collection[str] | None = None) -> list[str]:
         """The folders of some partitions, by default of all."""
         names = self.partitions if partitions is None else partitions
         return [folder for name in names for folder in self.partitions.get(name, [])]
 
+    def scattered(self) -> set[str]:
+        """The partitions that lie in too many folders."""
+        return {n for n, held in self.partitions.items() if len(held) >= MAX_FOLDERS_PER_PARTITION}
+
 
 @dataclass(frozen=True)
 class Draft:
@@ -46,53 +51,38 @@ class Draft:
     partitions: Mapping[str, str] = field(default_factory=dict)
 
 
-class VersionedFolder:
-    """The Parquet data under `path`, partitioned by a whole-number SQL expression, if any."""
+class SwitchedFolder:
+    """The Parquet data under `path`, partitioned by a SQL expression and sorted within files."""
 
     def __init__(
-        self, spark: SparkSession, files: Files, path: str, partition_by: str | None = None
+        self,
+        spark: SparkSession,
+        files: Files,
+        path: str,
+        partition_by: str | None = None,
+        sort_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path
         self.partition_by = partition_by
+        self._sort_by = sort_by
         self._files = files
-        self._latest = Version()
-
-    def _version_file(self, number: int) -> str:
-        return f"{self.path}/versions/{number:010d}.json"
-
-    def version(self, number: int | None = None) -> Version:
-        """A published version, by default the latest. Version 0 is the state before any."""
-        if number is None:
-            self._latest = self.version(self._latest_number())
-            return self._latest
-        if number == (known := self._latest).number:
-            return known
-        if number == 0:
-            return Version()
-        return Version(**json.loads(self._files.read_text(self._version_file(number))))
-
-    def _latest_number(self) -> int:
-        """Versions have no gaps, so bisection finds the last without listing them all."""
+        self._pointer_file = f"{path}/current.json"
 
-        def is_absent(number: int) -> bool:
-            return not self._files.exists(self._version_file(number))
-
-        present, step = self._latest.number, 1
-        while not is_absent(present + step):
-            present, step = present + step, step * 2
-        return present + bisect_left(range(present + 1, present + step), True, key=is_absent)
+    def current(self) -> Pointer:
+        """What the pointer says; an empty one if nothing was ever published."""
+        if not self._files.exists(self._pointer_file):
+            return Pointer()
+        return Pointer(**json.loads(self._files.read_text(self._pointer_file)))
 
     def is_empty(self) -> bool:
-        """Whether the latest version has no rows."""
-        return not self.version().partitions
+        """Whether there are no rows."""
+        return not self.current().partitions
 
-    def read(
-        self, version: int | None = None, partitions: Collection[str] | None = None
-    ) -> DataFrame:
-        """The rows of a version, or of some of its partitions. Later writes do not affect them."""
-        state = self.version(version)
-        return self._scan(state.folders(partitions), state.columns)
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows, or those of some partitions. Later writes do not affect the result."""
+        pointer = self.current()
+        return self._scan(pointer.folders(partitions), pointer.columns)
 
     def _scan(self, folders: Collection[str], columns: Mapping[str, str]) -> DataFrame:
         if not columns:
@@ -109,53 +99,39 @@ class VersionedFolder:
         Unless they are `clustered` by partition already, each partition is first gathered into
         few files, and a large one is split over many tasks.
         """
-        folder = f"data/{self.version().number + 1:010d}-{uuid.uuid4().hex}"
+        write = f"data/{uuid.uuid4().hex}"
         placed = rows.selectExpr("*", f"{self.partition_by or 0} AS part")
         if self.partition_by and not clustered:
             placed = placed.hint("rebalance", "part")
-        placed.write.partitionBy("part").parquet(f"{self.path}/{folder}")
-        return Draft(dict(rows.dtypes), self._partition_folders(folder))
-
-    def _partition_folders(self, write: str) -> dict[str, str]:
-        names = self._files.names(f"{self.path}/{write}")
-        return {n.removeprefix("part="): f"{write}/{n}" for n in names if n.startswith("part=")}
+        writer = placed.sortWithinPartitions("part", *self._sort_by).write.partitionBy("part")
+        # The pointer, not a marker file, says that a write is complete.
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        writer.parquet(f"{self.path}/{write}")
+        names = [n for n in self._files.names(f"{self.path}/{write}") if n.startswith("part=")]
+        return Draft(dict(rows.dtypes), {n.removeprefix("part="): f"{write}/{n}" for n in names})
 
     def publish(
-        self, base: Version, draft: Draft, replace: Collection[str] = (), new_ids: int = 0
+        self, base: Pointer, draft: Draft, replace: Collection[str] = (), new_ids: int = 0
     ) -> None:
-        """Publish `base` without its `replace` partitions and with the draft's rows.
-
-        Raises `FileExistsError` if another writer has published since `base`.
-        """
-        if base.number and not draft.partitions and not replace:
+        """Switch to `base` without its `replace` partitions and with the draft's rows."""
+        if base.columns and not draft.partitions and not replace:
             return
+        if self.current() != base:
+            raise RuntimeError(f"another writer has changed {self.path}")
         partitions = {name: base.folders([name]) for name in base.partitions.keys() - set(replace)}
         for name, folder in draft.partitions.items():
             partitions.setdefault(name, []).append(folder)
-        state = Version(
-            base.number + 1, draft.columns, dict(sorted(partitions.items())), base.last_id + new_ids
+        pointer = Pointer(
+            draft.columns,
+            dict(sorted(partitions.items())),
+            base.last_id + new_ids,
+            base.change_seq + 1,
         )
-        self._files.create_text(self._version_file(state.number), json.dumps(asdict(state)))
-        self._latest = state
+        self._files.replace_text(self._pointer_file, json.dumps(asdict(pointer)))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to those stored."""
-        self.publish(self.version(), self.draft(rows))
-
-    def scattered(self, max_folders: int) -> list[str]:
-        """The partitions that many small loads have spread over more than `max_folders`."""
-        partitions = self.version().partitions
-        return [name for name, folders in partitions.items() if len(folders) > max_folders]
-
-    def compact(self, max_folders: int) -> None:
-        """Rewrite each scattered partition into one folder."""
-        base, partitions = self.version(), self.scattered(max_folders)
-        self.publish(base, self.draft(self.read(base.number, partitions)), replace=partitions)
-
-    def superseded_folders(self, keep_from: int) -> list[str]:
-        """The folders written before version `keep_from` that it, and so all later ones, lack."""
-        writes = self._files.names(f"{self.path}/data")
-        earlier = [f"data/{name}" for name in writes if int(name.split("-")[0]) < keep_from]
-        written = {part for write in earlier for part in self._partition_folders(write).values()}
-        kept = set(self.version(keep_from).folders()) if written else set()
-        return [f"{self.path}/{folder}" for folder in sorted(written - kept)]
+        base = self.current()
+        if scattered := base.scattered():
+            rows = rows.unionByName(self.read(scattered))
+        self.publish(base, self.draft(rows), replace=scattered)

@@ -7,7 +7,8 @@ stored last, so a load that stops anywhere can simply be run again.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import Literal
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from tiffin.operators.batches import Batch, Cursor, Mark, next_batch
 from tiffin.operators.constraints import ConstraintViolation, Rule, first_violation
 from tiffin.operators.merge import MergeRule
-from tiffin.session import in_parallel, materialize_with
+from tiffin.session import in_parallel, materialize, materialize_with
 from tiffin.sources.landing import Sources
 from tiffin.warehouse.store import Warehouse
 from tiffin.warehouse.tables import TableSpec
@@ -34,12 +35,12 @@ class Link:
     """The business key in `column` is stored as the id of its `dimension` row, in `stored_as`.
 
     A row whose key the dimension lacks waits. If the link is `optional`, the row is stored
-    with a null link in the meantime.
+    with a null link in the meantime. Without `stored_as`, the key must exist but stays as it is.
     """
 
     column: str
     dimension: TableSpec
-    stored_as: str
+    stored_as: str | None = None
     optional: bool = False
 
     @property
@@ -77,15 +78,20 @@ class LoadOptions:
     """How loads treat their batches.
 
     Attributes:
-        limit: The number of source rows to take in one run; by default all that are new.
+        limit: The number of distinct source rows to take in one run, for all sources or by
+            source; by default all that are new.
         on_invalid: Quarantine invalid rows, or fail the whole batch before writing.
         on_unresolved: Hold rows with an unknown key for the next run, or drop them.
     """
 
-    limit: int | None = None
+    limit: int | Mapping[str, int] | None = None
     on_invalid: Literal["quarantine", "fail"] = "quarantine"
     on_unresolved: Literal["hold", "drop"] = "hold"
 
+    def limit_for(self, source: str) -> int | None:
+        """The batch size of one source."""
+        return self.limit.get(source) if isinstance(self.limit, Mapping) else self.limit
+
 
 DEFAULT_OPTIONS = LoadOptions()
 
@@ -115,17 +121,23 @@ def rejections(rows: DataFrame) -> DataFrame:
     return rows.where("reason IS NOT NULL").select("rejection.*")
 
 
-def _resolve(warehouse: Warehouse, load: Load, rows: DataFrame) -> DataFrame:
-    """Look up every link, and name in `waiting_for` the dimensions that lack the row's key."""
-    is_first_load = warehouse.table(load.target).is_empty()
-    resolved = rows
-    for link in load.links:
-        table = warehouse.table(link.dimension)
+def resolve_links(
+    warehouse: Warehouse, load: Load, rows: DataFrame, arriving: DataFrame | None = None
+) -> DataFrame:
+    """Look up every link, and name in `waiting_for` the dimensions that lack the row's key.
+
+    `arriving` holds keys that the same write is about to add to the load's own target.
+    """
+    tables = [warehouse.table(link.dimension) for link in load.links]
+    narrow = not warehouse.table(load.target).is_empty() and any(t.is_large() for t in tables)
+    # Each narrowing reads the rows, which should be parsed only once.
+    resolved = rows = materialize(rows) if narrow else rows
+    for link, table in zip(load.links, tables):
         (key,) = link.dimension.key
-        if is_first_load:
-            dimension = table.read()
-        else:
-            dimension = table.candidates(rows.selectExpr(f"{link.column} AS {key}"))
+        wanted = rows.selectExpr(f"{link.column} AS {key}")
+        dimension = table.candidates(wanted) if narrow else table.read()
+        if arriving is not None and link.dimension is load.target:
+            dimension = dimension.select(key).union(arriving).distinct().selectExpr("*", "0L AS id")
         ids = dimension.selectExpr(f"{key} AS {link.column}", f"id AS {link.found}")
         resolved = resolved.join(ids, link.column, "left")
     lacking = ", ".join(
@@ -140,7 +152,8 @@ def _linked(rows: DataFrame, links: Sequence[Link]) -> DataFrame:
     for link in links:
         if not link.optional:
             rows = rows.where(f"{link.found} IS NOT NULL")
-        rows = rows.drop(link.column).withColumnRenamed(link.found, link.stored_as)
+        if link.stored_as:
+            rows = rows.drop(link.column).withColumnRenamed(link.found, link.stored_as)
     return rows
 
 
@@ -156,44 +169,90 @@ def _offered(load: Load, batch: DataFrame, retried: DataFrame | None) -> DataFra
     return rows.unionByName(retried, allowMissingColumns=True)
 
 
+class _ScreenedBatch:
+    """A load's batch and pending rows, parsed and resolved once, and what to write of them."""
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        load: Load,
+        batch: DataFrame,
+        options: LoadOptions,
+        arriving: DataFrame | None,
+    ):
+        self._pending = warehouse.pending(load.workflow)
+        self._quarantine = warehouse.quarantine(load.workflow)
+        self._holding = options.on_unresolved == "hold"
+        held = None if self._pending.is_empty() else self._pending.read()
+        rows, self._seen = materialize_with(
+            resolve_links(warehouse, load, _offered(load, batch, held), arriving),
+            invalid=F.expr("count(reason)"),
+            unresolved=F.expr("count_if(reason IS NULL AND NOT _retried AND waiting_for != '')"),
+            released=F.expr("count_if(_retried AND waiting_for = '')"),
+        )
+        log.info("%s: %s", load.workflow, self._seen)
+        self._rejections = rejections(rows)
+        if self._seen["invalid"] and options.on_invalid == "fail":
+            raise ConstraintViolation(f"{load.workflow}: some rows are invalid", self._rejections)
+
+        valid, working = accepted(rows), ["_retried", *(link.found for link in load.links)]
+        waiting = valid.where(f"waiting_for != '' AND (_retried OR {self._holding})")
+        self._waiting, self._held = waiting.drop(*working), held
+        self.storable = _linked(valid.drop("_retried", "waiting_for"), load.links)
+        # After a stop, a row can be both pending and in the batch.
+        self.rule = load.rule if held is None else replace(load.rule, unique_batch=False)
+
+    def side_writes(self) -> Iterator[Callable[[], None]]:
+        """The additions to quarantine and pending store, which need not wait for the target."""
+        if self._seen["invalid"]:
+            yield partial(self._quarantine.insert_absent, self._rejections)
+        if self._seen["unresolved"] and self._holding and not self._seen["released"]:
+            waiting = self._waiting.distinct()
+            added = waiting if self._held is None else waiting.subtract(self._held)
+            yield partial(self._pending.append, added)
+
+    def release(self) -> None:
+        """Take the rows that the target now holds out of the pending store."""
+        if self._seen["released"]:
+            base, draft = self._pending.current(), self._pending.draft(self._waiting.distinct())
+            self._pending.publish(base, draft, replace=base.partitions)
+
+
+def apply_batches(
+    warehouse: Warehouse,
+    batches: Sequence[tuple[Load, DataFrame]],
+    options: LoadOptions = DEFAULT_OPTIONS,
+) -> None:
+    """Write batches of source rows, retrying each workflow's pending rows along with them.
+
+    Different tables are written side by side. Loads of one table share a single write, in which
+    the first of them may insert rows and the others update further columns.
+    """
+
+    def write(batches: Sequence[tuple[Load, DataFrame]]) -> None:
+        target, screened = warehouse.table(batches[0][0].target), []
+        for load, rows in batches:
+            arriving = screened[0].storable.select(*target.spec.key) if screened else None
+            screened.append(_ScreenedBatch(warehouse, load, rows, options, arriving))
+        merge = partial(target.merge_together, [(each.storable, each.rule) for each in screened])
+        in_parallel(warehouse.spark, [merge, *(w for each in screened for w in each.side_writes())])
+        in_parallel(warehouse.spark, [each.release for each in screened])
+
+    by_target = defaultdict(list)
+    for load, rows in batches:
+        by_target[load.target].append((load, rows))
+    in_parallel(warehouse.spark, [partial(write, group) for group in by_target.values()])
+
+
 def apply_batch(
     warehouse: Warehouse, load: Load, batch: DataFrame, options: LoadOptions = DEFAULT_OPTIONS
 ) -> None:
     """Write one batch of source rows, retrying the workflow's pending rows along with it."""
-    pending = warehouse.pending(load.workflow)
-    held = pending.version()
-    offered = _offered(load, batch, pending.read(held.number) if held.partitions else None)
-    rows, seen = materialize_with(
-        _resolve(warehouse, load, offered),
-        invalid=F.expr("count(reason)"),
-        unresolved=F.expr("count_if(reason IS NULL AND NOT _retried AND waiting_for != '')"),
-        released=F.expr("count_if(_retried AND waiting_for = '')"),
-    )
-    log.info("%s: %s", load.workflow, seen)
-    if seen["invalid"] and options.on_invalid == "fail":
-        raise ConstraintViolation(f"{load.workflow}: the batch has invalid rows", rejections(rows))
-
-    valid = accepted(rows)
-    storable = _linked(valid.drop("_retried", "waiting_for"), load.links)
-    # After a stop, a row can be both pending and in the batch.
-    rule = replace(load.rule, unique_batch=False) if held.partitions else load.rule
-    writes = {"target": partial(warehouse.table(load.target).merge, storable, rule)}
-    if seen["invalid"]:
-        quarantine = warehouse.quarantine(load.workflow)
-        writes["quarantine"] = partial(quarantine.insert_absent, rejections(rows))
-    holding = options.on_unresolved == "hold"
-    if seen["released"] or (seen["unresolved"] and holding):
-        waiting = valid.where(f"waiting_for != '' AND (_retried OR {holding})")
-        waiting = waiting.drop("_retried", *(link.found for link in load.links)).distinct()
-        writes["pending"] = partial(pending.draft, waiting)
-    done = dict(zip(writes, in_parallel(warehouse.spark, writes.values())))
-    # Released rows may leave the pending store only once the target holds them.
-    if "pending" in done:
-        pending.publish(held, done["pending"], replace=held.partitions)
+    apply_batches(warehouse, [(load, batch)], options)
 
 
 def next_batches(
-    warehouse: Warehouse, loads: Iterable[Load], sources: Sources, limit: int | None = None
+    warehouse: Warehouse, loads: Iterable[Load], sources: Sources, options: LoadOptions
 ) -> dict[str, Batch]:
     """Cut each workflow's next batch. Workflows at the same place in a source share theirs."""
     cuts: dict[tuple, Callable[[], Batch]] = {}
@@ -202,6 +261,7 @@ def next_batches(
         cursor = warehouse.cursors.get(load.workflow)
         place = places[load.workflow] = (load.source, *load.marks, repr(cursor))
         if place not in cuts:
+            limit = options.limit_for(load.source)
             cuts[place] = partial(next_batch, sources[load.source], load.marks, cursor, limit)
     batches = dict(zip(cuts, in_parallel(warehouse.spark, cuts.values())))
     return {workflow: batches[place] for workflow, place in places.items()}
@@ -211,12 +271,12 @@ def write_batches(
     warehouse: Warehouse, loads: Iterable[Load], batches: Mapping[str, Batch], options: LoadOptions
 ) -> None:
     """Apply the batches of independent loads side by side, skipping loads with nothing to do."""
-    writes = [
-        partial(apply_batch, warehouse, load, batches[load.workflow].rows, options)
+    due = [
+        (load, batches[load.workflow].rows)
         for load in loads
         if batches[load.workflow].size or not warehouse.pending(load.workflow).is_empty()
     ]
-    in_parallel(warehouse.spark, writes)
+    apply_batches(warehouse, due, options)
 
 
 def commit_batches(
@@ -235,11 +295,17 @@ def run_loads(
     options: LoadOptions = DEFAULT_OPTIONS,
 ) -> dict[str, int]:
     """Run independent loads once; return the number of source rows that each workflow read."""
-    batches = next_batches(warehouse, loads, sources, options.limit)
+    batches = next_batches(warehouse, loads, sources, options)
     write_batches(warehouse, loads, batches, options)
     return commit_batches(warehouse, batches)
 
 
+def in_batches(run: Callable[..., Mapping[str, int]], batch_size: int | None) -> None:
+    """Call `run(options=...)` once for all that is new or, with a size, until nothing is left."""
+    while any(run(options=LoadOptions(limit=batch_size)).values()) and batch_size:
+        pass
+
+
 def catch_up(
     warehouse: Warehouse,
     loads: Sequence[Load],

@@ -8,27 +8,30 @@ from tiffin.session import configure, in_parallel, scratch_path
 from tiffin.warehouse.catalog import ALL_TABLES, CURSORS
 from tiffin.warehouse.cursors import CursorStore
 from tiffin.warehouse.files import Files
-from tiffin.warehouse.folders import VersionedFolder
-from tiffin.warehouse.tables import Table, TableSpec
+from tiffin.warehouse.folders import SwitchedFolder
+from tiffin.warehouse.tables import DAYS_PER_PARTITION, Table, TableSpec
 
 # A refused source row: its id, the list position (0 outside lists), why, and its raw text.
 REJECTION_COLUMNS = {"row_id": "bigint", "line_no": "int", "reason": "string", "record": "string"}
 
 
 class Warehouse:
-    """The warehouse at `root`; without one, a new warehouse in the shared scratch folder."""
+    """The warehouse at `root`; without one, a new warehouse in the shared scratch folder.
+
+    Tables that are filed by day put as many days into a partition as the session's setting
+    `spark.tiffin.daysPerPartition` says. It may change at any time; stored rows stay in place.
+    """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = configure(spark)
         self.root = (root or scratch_path(spark, "warehouse")).rstrip("/")
         self.files = Files(spark, self.root)
-        self._tables: dict[tuple[str, str], Table] = {}
+        self._days = int(spark.conf.get("spark.tiffin.daysPerPartition", str(DAYS_PER_PARTITION)))
         self.cursors = CursorStore(self.table(CURSORS))
 
     def table(self, spec: TableSpec) -> Table:
         """The stored table of a declaration."""
-        table = Table(self.spark, self.files, self.root, spec)
-        return self._tables.setdefault((spec.layer, spec.name), table)
+        return Table(self.spark, self.files, self.root, spec, self._days)
 
     def create_tables(self) -> None:
         """Create the tables that are missing. Existing tables and their rows stay."""
@@ -46,6 +49,19 @@ class Warehouse:
         )
         return self.table(spec)
 
-    def pending(self, workflow: str) -> VersionedFolder:
+    def damaged_lines(self, source: str) -> Table:
+        """The lines of a source's exports that could not be read, each with its file."""
+        columns = {"file": "string", "line": "string"}
+        spec = TableSpec(
+            "quarantine",
+            f"{source}_export",
+            columns,
+            key=tuple(columns),
+            surrogate_id=False,
+            partition_by=None,
+        )
+        return self.table(spec)
+
+    def pending(self, workflow: str) -> SwitchedFolder:
         """The valid rows that a workflow holds back until what they refer to has arrived."""
-        return VersionedFolder(self.spark, self.files, f"{self.root}/pending/{workflow}")
+        return SwitchedFolder(self.spark, self.files, f"{self.root}/pending/{workflow}")

@@ -4,29 +4,30 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiffin.operators.conform import union_all
 from tiffin.operators.constraints import ConstraintViolation, Range, Rule, max_length, required
 from tiffin.operators.keys import in_order, narrow_to_keys, number_materialized
-from tiffin.operators.merge import INSERTED, MergeRule, apply_changes, changes, key_conflicts
-from tiffin.session import estimated_bytes, materialize, materialize_with
+from tiffin.operators.merge import INSERTED, MergeRule, apply_changes, joint_changes, key_conflicts
+from tiffin.session import estimated_bytes, materialize_with
 from tiffin.warehouse.files import Files
-from tiffin.warehouse.folders import Draft, Version, VersionedFolder
+from tiffin.warehouse.folders import Draft, Pointer, SwitchedFolder
 
-IDS_PER_PARTITION = 10_000_000
+IDS_PER_PARTITION = 1_000_000
+DAYS_PER_PARTITION = 7
 
 # Above this size, picking out a batch's rows first is cheaper than shuffling the whole table.
 LARGE_TABLE_BYTES = 256_000_000
 
+_IS_NEW = f"action = '{INSERTED}'"
 
-def id_range(column: str = "id") -> str:
-    """Partitioning by ranges of an id.
 
-    Ids grow with time and changes mostly concern recent rows, so a merge rewrites only the
-    last few ranges however long the history is.
-    """
+def id_range(column: str = "id") -> str:
+    """Partitioning by ranges of an id, which bounds what one changed row makes a merge rewrite."""
     return f"{column} div {IDS_PER_PARTITION}"
 
 
@@ -34,9 +35,16 @@ def id_range(column: str = "id") -> str:
 class TableSpec:
     """The declaration of a stored table.
 
-    Besides its `columns`, every table has `change_seq`, the number of the version that last
-    changed the row, and with `surrogate_id` a generated `id` that the row keeps for good.
-    A load that fills several id ranges at once hands out its ids in `id_order`.
+    Besides its `columns`, every table has `change_seq`, the number of the write that last
+    changed the row, and with `surrogate_id` a generated `id` that the row keeps for good. New
+    rows get their ids in `id_order` and then in the order of the key.
+
+    With `filed_by`, a row is filed for good under the day that this column had when the row was
+    inserted, and partitions are also cut by that day, `filed_on`. Changes mostly concern recent
+    rows, so a merge then leaves the rest of history alone.
+
+    When an update changes a `tracked` column, the former values are recorded, so that aggregates
+    can withdraw the row from where it used to count.
     """
 
     layer: str
@@ -46,6 +54,8 @@ class TableSpec:
     surrogate_id: bool = True
     id_order: tuple[str, ...] = ()
     partition_by: str | None = id_range()
+    filed_by: str | None = None
+    tracked: tuple[str, ...] = ()
     nullable: tuple[str, ...] = ()
     ranges: Mapping[str, Range] = field(default_factory=dict)
     max_lengths: Mapping[str, int] = field(default_factory=dict)
@@ -55,7 +65,15 @@ class TableSpec:
     def stored_columns(self) -> dict[str, str]:
         """All columns, the generated ones included."""
         generated = {"id": "bigint"} if self.surrogate_id else {}
-        return {**generated, **self.columns, "change_seq": "bigint"}
+        filing = {"filed_on": "date"} if self.filed_by else {}
+        return {**generated, **self.columns, "change_seq": "bigint", **filing}
+
+    @property
+    def partition(self) -> str | None:
+        """The SQL expression that names a stored row's partition."""
+        if self.filed_by:
+            return f"concat_ws('_', filed_on, {self.partition_by or 0})"
+        return self.partition_by
 
     def rules(self, *columns: str) -> list[Rule]:
         """The constraints on single rows that concern the named columns, by default all."""
@@ -67,32 +85,54 @@ class TableSpec:
         ]
 
 
-class Table(VersionedFolder):
+class Table(SwitchedFolder):
     """A stored table. It reads as empty until something is written."""
 
-    def __init__(self, spark: SparkSession, files: Files, root: str, spec: TableSpec):
-        super().__init__(spark, files, f"{root}/{spec.layer}/{spec.name}", spec.partition_by)
+    def __init__(
+        self,
+        spark: SparkSession,
+        files: Files,
+        root: str,
+        spec: TableSpec,
+        days_per_partition: int = DAYS_PER_PARTITION,
+    ):
+        path = f"{root}/{spec.layer}/{spec.name}"
+        super().__init__(spark, files, path, spec.partition, sort_by=spec.key)
         self.spec = spec
+        self._root = root
+        self._days_per_partition = days_per_partition
 
     def _scan(self, folders: Collection[str], columns: Mapping[str, str]) -> DataFrame:
         return super()._scan(folders, self.spec.stored_columns)
 
+    @cached_property
+    def former_values(self) -> Table:
+        """The `id` and tracked columns of rows as they were before write `change_seq`."""
+        columns = {name: self.spec.stored_columns[name] for name in ("id", *self.spec.tracked)}
+        spec = TableSpec(
+            "former", self.spec.name, columns, ("change_seq", "id"), False, partition_by=None
+        )
+        return Table(self.spark, self._files, self._root, spec)
+
     def create(self) -> None:
         """Publish the table, empty, unless it exists."""
-        self.publish(self.version(), Draft(self.spec.stored_columns))
+        self.publish(self.current(), Draft(self.spec.stored_columns))
 
-    def records(self, version: int | None = None) -> DataFrame:
+    def records(self) -> DataFrame:
         """The stored rows without their generated columns."""
-        return self.read(version).select(*self.spec.columns)
+        return self.read().select(*self.spec.columns)
 
-    def changed_between(self, old: int, new: int) -> DataFrame:
-        """The rows of version `new` that were inserted or updated after version `old`."""
-        written = set(self.version(new).folders()) - set(self.version(old).folders())
-        return self._scan(sorted(written), self.spec.stored_columns).where(f"change_seq > {old}")
+    def changed_after(self, change_seq: int) -> DataFrame:
+        """The rows inserted or updated since that write, by a filter that reaches the scan."""
+        return self.read().where(F.col("change_seq") > change_seq)
 
-    def candidates(self, keys: DataFrame, version: int | None = None) -> DataFrame:
+    def is_large(self) -> bool:
+        """Whether the rows of a batch are worth picking out before a join."""
+        return estimated_bytes(self.read()) > LARGE_TABLE_BYTES
+
+    def candidates(self, keys: DataFrame, partitions: Collection[str] | None = None) -> DataFrame:
         """At least the stored rows that match `keys`; of a large table, hardly any others."""
-        stored = self.read(version)
+        stored = self.read(partitions)
         is_large = estimated_bytes(stored) > LARGE_TABLE_BYTES
         return narrow_to_keys(stored, keys) if is_large else stored
 
@@ -102,54 +142,82 @@ class Table(VersionedFolder):
         Only partitions that hold an updated or deleted row are rewritten. New rows get the
         next surrogate ids, in the order of `number_by` if that is given.
         """
-        base = self.version()
-        if rule.delete_where:
-            stored = self.read(base.number)
-        else:
-            stored = self.candidates(batch.select(*rule.key), base.number)
-        stored = stored.selectExpr("*", f"string({self.partition_by or 0}) AS _stored_in")
-        changed = changes(stored, batch, rule)
-        if not self.spec.surrogate_id and (rule.only_inserts or not base.partitions):
-            self.publish(base, self.draft(self._as_stored(changed, base.number + 1)))
-        else:
-            self._store_changes(base, changed, rule.key, number_by)
+        self.merge_together([(batch, rule)], number_by)
 
-    def _store_changes(
-        self, base: Version, changed: DataFrame, key: Sequence[str], number_by: Sequence[str]
+    def merge_together(
+        self, batches: Sequence[tuple[DataFrame, MergeRule]], number_by: Sequence[str] = ()
     ) -> None:
-        is_new = F.expr(f"action = '{INSERTED}'")
-        changed, seen = materialize_with(
-            changed, inserted=F.count_if(is_new), touched=F.collect_set("_stored_in")
-        )
-        inserted, touched = seen["inserted"], seen["touched"]
+        """Merge batches that set different columns in one write. Only the first inserts rows."""
+        base, rule = self.current(), batches[0][1]
+        changed = joint_changes(self._merge_partners(base, batches), batches)
+        inserted, touched = True, set()
+        if base.partitions and not all(each.only_inserts for _, each in batches):
+            changed, inserted, touched = self._inspect(changed, base.change_seq + 1)
+
+        new_ids = 0
+        if inserted and self.spec.surrogate_id:
+            order = [*(number_by or self.spec.id_order), *rule.key]
+            new_rows, seen = materialize_with(in_order(changed.where(_IS_NEW), order), n=F.count("*"))
+            numbered = number_materialized(new_rows, "id", base.last_id + 1)
+            changed = numbered.unionByName(changed.where(f"NOT {_IS_NEW}")) if touched else numbered
+            inserted = new_ids = seen["n"]
         if not inserted and not touched:
             return
 
-        new_ids = inserted if self.spec.surrogate_id else 0
-        if new_ids:
-            new_rows = changed.where(is_new)
-            order = number_by or (self.spec.id_order if new_ids > IDS_PER_PARTITION else ())
-            if order:
-                new_rows = materialize(in_order(new_rows, order))
-            numbered = number_materialized(new_rows, "id", base.last_id + 1)
-            changed = numbered.unionByName(changed.where(~is_new)) if touched else numbered
-
-        rows = self._as_stored(changed, base.number + 1, "action")
-        if touched:
-            draft = self.draft(apply_changes(self.read(base.number, touched), rows, key))
+        rows = self._as_stored(changed, base.change_seq + 1)
+        if rewritten := touched | base.scattered():
+            draft = self.draft(apply_changes(self.read(rewritten), rows, rule.key))
         else:
-            # Each task has numbered a run of consecutive ids, which spans few id ranges.
-            draft = self.draft(rows.drop("action"), clustered=self.partition_by == id_range())
-        self.publish(base, draft, replace=touched, new_ids=new_ids)
+            # Numbered rows lie in runs of consecutive ids, each of which spans few partitions.
+            draft = self.draft(rows.drop("action"), clustered=bool(new_ids))
+        self.publish(base, draft, replace=rewritten, new_ids=new_ids)
+
+    def _merge_partners(
+        self, base: Pointer, batches: Sequence[tuple[DataFrame, MergeRule]]
+    ) -> DataFrame:
+        """The stored rows that the batches may change, with their partition and tracked values.
+
+        In a large table, the key columns alone first tell which partitions to read in full.
+        """
+        stored, rule = self.read(), batches[0][1]
+        partition = f"string({self.partition_by or 0})"
+        if base.partitions and not rule.delete_where and self.is_large():
+            keys = union_all(batch.select(*rule.key) for batch, _ in batches)
+            (holding,) = narrow_to_keys(stored, keys).selectExpr(f"collect_set({partition})").first()
+            stored = self.candidates(keys, holding)
+        former = f"struct({', '.join(self.spec.tracked or rule.key)})"
+        return stored.selectExpr("*", f"{partition} AS _stored_in", f"{former} AS _former")
+
+    def _inspect(self, changed: DataFrame, change_seq: int) -> tuple[DataFrame, int, set[str]]:
+        """Materialize changes; return them, the number of new rows and the partitions touched.
+
+        Former values are recorded here, ahead of the write, so a stop can only leave extra ones.
+        """
+        tracked = changed.schema["_former"].dataType.names
+        has_moved = F.col("_former") != F.struct(*tracked)
+        changed, seen = materialize_with(
+            changed,
+            inserted=F.count_if(F.expr(_IS_NEW)),
+            moved=F.count_if(has_moved),
+            touched=F.collect_set("_stored_in"),
+        )
+        if seen["moved"]:
+            moves = changed.where(has_moved).hint("rebalance")
+            self.former_values.append(moves.selectExpr("id", "_former.*", f"{change_seq}L change_seq"))
+        return changed, seen["inserted"], set(seen["touched"])
 
-    def _as_stored(self, rows: DataFrame, change_seq: int, *extra: str) -> DataFrame:
+    def _as_stored(self, changed: DataFrame, change_seq: int) -> DataFrame:
         values = {name: f"`{name}`" for name in self.spec.stored_columns}
         values["change_seq"] = str(change_seq)
+        if self.spec.filed_by:
+            day = f"date({self.spec.filed_by})"
+            first_day = f"{day} - pmod(unix_date({day}), {self._days_per_partition})"
+            values["filed_on"] = f"coalesce(filed_on, {first_day})"
         columns = [
             f"CAST({values[name]} AS {kind}) AS `{name}`"
             for name, kind in self.spec.stored_columns.items()
         ]
-        return rows.selectExpr(*columns, *extra)
+        return changed.selectExpr(*columns, "action")
 
     def upsert(self, batch: DataFrame, sequence: Sequence[str] = ()) -> None:
         """Insert new keys and overwrite known ones with their last version by `sequence`."""
