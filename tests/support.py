@@ -37,7 +37,9 @@ def query(source_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL, which may use the library's definitions, over a landing folder."""
     with duckdb.connect() as connection:
         for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{source_dir}/{name}.parquet'")
+            path = Path(source_dir, f"{name}.parquet")
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {name} AS FROM '{files}'")
         return connection.sql(expand(sql)).to_arrow_table()
 
 

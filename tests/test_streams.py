@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import assert_as_defined, assert_same_rows, query
 from tiffin.plans.marts.refresh import LEDGER, SETTLEMENTS
 from tiffin.plans.model.loads import DELIVERIES, SALES
-from tiffin.sources.landing import Landing
-from tiffin.streaming import matching, tables
-from tiffin.streaming.backfill import stream_outbox_windows
+from tiffin.sources.landing import SCHEMAS, Landing
+from tiffin.streaming import backfill, matching, tables
 from tiffin.streaming.model import stream_fact
 from tiffin.streaming.runner import StreamRunner
 from tiffin.warehouse.store import Warehouse
@@ -79,19 +79,40 @@ def test_streamed_marts_equal_batch_ones(spark, shuffled, awkward_dir, fact, sou
     assert_as_defined(stored, awkward_dir, mart.spec.name.removeprefix("dm_"))
 
 
-def test_repeating_a_backfill_counts_nothing_twice(spark, awkward_dir):
-    warehouse = Warehouse(spark)
-    stream_outbox_windows(spark, awkward_dir, warehouse.root)
-    again = stream_outbox_windows(spark, awkward_dir, warehouse.root)
-    assert_as_defined(again, awkward_dir, "stream_outbox_windows")
-
-
-def test_a_table_of_many_files_is_streamed_where_it_lies(spark, awkward_dir):
+@pytest.mark.parametrize(
+    ("name", "definition"),
+    [
+        ("stream_order_staging", "stream_order_staging"),
+        ("stream_first_deliveries", "stream_first_deliveries"),
+        ("stream_outbox_windows", "stream_outbox_windows"),
+        ("stream_order_payment_match", "stream_order_payment_match"),
+        ("stream_sales_facts", "fact_product_sales"),
+        ("stream_settlement_report", "settlement_report"),
+        ("stream_courier_ledger", "courier_ledger"),
+    ],
+)
+def test_a_backfill_keeps_up_with_sources_that_grow(
+    spark, awkward_dir, tmp_path_factory, name, definition
+):
+    warehouse, landing = Warehouse(spark), tmp_path_factory.mktemp(name)
+    for files in (1, 2, 4, 4):
+        for source in SCHEMAS:
+            rows, folder = pq.read_table(f"{awkward_dir}/{source}.parquet"), landing / f"{source}.parquet"
+            folder.mkdir(exist_ok=True)
+            grows = source in ("order_docs", "bonus_outbox", "delivery_feed")
+            rows, size = rows.sort_by(rows.column_names[0]), len(rows) // 4 + 1 if grows else len(rows)
+            for part in range(files if grows else 1):
+                if not (folder / f"{part}.parquet").exists():
+                    pq.write_table(rows.slice(part * size, size), folder / f"{part}.parquet")
+        result = getattr(backfill, name)(spark, str(landing), warehouse.root)
+        assert_as_defined(result, str(landing), definition)
+
+
+def test_micro_batches_are_cut_by_bytes(spark, awkward_dir):
     warehouse = Warehouse(spark)
     landing = Landing(spark, f"{warehouse.root}/landing")
     events = Landing(spark, awkward_dir)["bonus_outbox"]
-    events.repartition(7).write.parquet(landing.path("bonus_outbox"))
-    slots = stream_outbox_windows(spark, landing.folder, warehouse.root)
+    events.repartition(3).write.parquet(landing.path("bonus_outbox"))
+    slots = backfill.stream_outbox_windows(spark, landing.folder, warehouse.root, batch_bytes=1)
     assert_as_defined(slots, awkward_dir, "stream_outbox_windows")
-    assert warehouse.table(tables.OUTBOX_SLOTS).version().number >= 3
-    assert not warehouse.files.exists(f"{warehouse.root}/inbox")
+    assert warehouse.table(tables.OUTBOX_SLOTS).current().change_seq == 3

@@ -1,63 +1,52 @@
-"""Backfills: replay the landed history through a stream and return the table that it keeps.
+"""Backfills: work off what has landed through a stream and return the table that it keeps.
 
-A backfill that stopped continues from its checkpoint when it is given the same warehouse.
+Given the same warehouse, a backfill continues from its checkpoint: after a stop, and whenever
+further files have landed. A micro-batch takes about `batch_bytes` of files. A caller may pass
+`streams` of its own, by source name, in place of those of the landing folder.
 """
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.plans.marts.refresh import LEDGER, SETTLEMENTS
 from tiffin.plans.model.jobs import SALES_COLUMNS
 from tiffin.plans.model.loads import DELIVERIES, SALES
 from tiffin.plans.model.views import StoredModel
-from tiffin.session import estimated_bytes, in_parallel
 from tiffin.sources.landing import Landing
 from tiffin.streaming import matching, tables
 from tiffin.streaming.model import stream_fact
-from tiffin.streaming.runner import StreamRunner, Streams, file_stream
-from tiffin.warehouse.files import Files
-from tiffin.warehouse.folders import VersionedFolder
+from tiffin.streaming.runner import BATCH_BYTES, StreamRunner, Streams, file_stream
 from tiffin.warehouse.store import Warehouse
 from tiffin.warehouse.tables import TableSpec
 
-_BYTES_PER_FILE = 8_000_000
-
 
 class Backfill:
-    """Streams landed tables into a warehouse in about `batches` micro-batches each."""
+    """Streams landed tables, where they lie, into a warehouse."""
 
     def __init__(
-        self, spark: SparkSession, source_dir: str, warehouse_dir: str | None, batches: int = 3
+        self,
+        spark: SparkSession,
+        source_dir: str,
+        warehouse_dir: str | None,
+        batch_bytes: int,
+        streams: Streams | None,
     ):
         self.landing = Landing(spark, source_dir)
         self.warehouse = Warehouse(spark, warehouse_dir)
         self.runner = StreamRunner(self.warehouse)
-        self.batches = batches
-
-    def _split_copy(self, source: str) -> str:
-        """The folder of a copy of the source with enough files for the batches; made only once."""
-        warehouse, rows = self.warehouse, self.landing[source]
-        copy = VersionedFolder(warehouse.spark, warehouse.files, f"{warehouse.root}/inbox/{source}")
-        if copy.is_empty():
-            files_per_batch = 1 + estimated_bytes(rows) // (self.batches * _BYTES_PER_FILE)
-            copy.append(rows.repartitionByRange(self.batches * files_per_batch, rows.columns[0]))
-        return "/".join([copy.path, *copy.version().folders()])
+        self._batch_bytes = batch_bytes
+        self._given = streams or {}
 
     def stream(self, source: str) -> DataFrame:
-        """A source as a stream. A file cannot span batches, so a table of few files is split."""
-        spark, folder = self.warehouse.spark, self.landing.path(source)
-        if Files(spark, folder).count(folder) <= self.batches:
-            folder = self._split_copy(source)
-        files_per_batch = max(1, Files(spark, folder).count(folder) // self.batches)
-        return file_stream(spark, source, folder, files_per_batch)
+        """A source as a stream."""
+        if source in self._given:
+            return self._given[source]
+        return file_stream(self.landing.spark, source, self.landing.path(source), self._batch_bytes)
 
     def streams(self, *sources: str) -> Streams:
         """Several sources as streams."""
-        opened = in_parallel(self.warehouse.spark, [partial(self.stream, s) for s in sources])
-        return dict(zip(sources, opened))
+        return {source: self.stream(source) for source in sources}
 
     def result(self, spec: TableSpec) -> DataFrame:
         """What a table holds now."""
@@ -65,65 +54,93 @@ class Backfill:
 
 
 def stream_order_staging(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    streams: Streams | None = None,
 ) -> DataFrame:
     """Stream the order changes into a table of every order's current version."""
-    backfill = Backfill(spark, source_dir, warehouse_dir)
+    backfill = Backfill(spark, source_dir, warehouse_dir, batch_bytes, streams)
     tables.keep_orders_current(backfill.runner, backfill.stream("order_docs"))
     return backfill.result(tables.CURRENT_ORDERS)
 
 
 def stream_first_deliveries(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    streams: Streams | None = None,
 ) -> DataFrame:
     """Stream the overlapping delivery fetches into a table of each delivery's first valid item."""
-    backfill = Backfill(spark, source_dir, warehouse_dir)
+    backfill = Backfill(spark, source_dir, warehouse_dir, batch_bytes, streams)
     tables.keep_first_deliveries(backfill.runner, backfill.stream("delivery_feed"))
     return backfill.result(tables.FIRST_DELIVERIES)
 
 
 def stream_outbox_windows(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    streams: Streams | None = None,
 ) -> DataFrame:
     """Stream the outbox into 15-minute slots: volume, broken payloads and last id per type."""
-    backfill = Backfill(spark, source_dir, warehouse_dir)
+    backfill = Backfill(spark, source_dir, warehouse_dir, batch_bytes, streams)
     tables.monitor_outbox(backfill.runner, backfill.stream("bonus_outbox"))
     return backfill.result(tables.OUTBOX_SLOTS)
 
 
 def stream_order_payment_match(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    streams: Streams | None = None,
 ) -> DataFrame:
     """Stream orders and payments into a table that shows which were paid within an hour."""
-    backfill = Backfill(spark, source_dir, warehouse_dir)
+    backfill = Backfill(spark, source_dir, warehouse_dir, batch_bytes, streams)
     matching.match_payments(backfill.runner, backfill.streams("order_docs", "bonus_outbox"))
     return backfill.result(matching.PAYMENT_MATCHES)
 
 
 def stream_sales_facts(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    streams: Streams | None = None,
 ) -> DataFrame:
     """Stream the outbox into the sales fact, appending each line exactly once."""
-    backfill = Backfill(spark, source_dir, warehouse_dir)
+    backfill = Backfill(spark, source_dir, warehouse_dir, batch_bytes, streams)
     stream_fact(backfill.runner, SALES, backfill.streams("bonus_outbox"), backfill.landing)
     return StoredModel(backfill.warehouse).sales.select(*SALES_COLUMNS)
 
 
 def stream_settlement_report(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    streams: Streams | None = None,
 ) -> DataFrame:
     """Stream order changes and payments into the settlement, withdrawing cancelled orders."""
-    backfill = Backfill(spark, source_dir, warehouse_dir)
+    backfill = Backfill(spark, source_dir, warehouse_dir, batch_bytes, streams)
     streams = backfill.streams("order_docs", "bonus_outbox")
     stream_fact(backfill.runner, SALES, streams, backfill.landing, [SETTLEMENTS])
     return backfill.result(SETTLEMENTS.spec)
 
 
 def stream_courier_ledger(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    streams: Streams | None = None,
 ) -> DataFrame:
     """Stream deliveries into the courier ledger; a late one reopens its month and its tier."""
-    backfill = Backfill(spark, source_dir, warehouse_dir)
+    backfill = Backfill(spark, source_dir, warehouse_dir, batch_bytes, streams)
     streams = backfill.streams("delivery_feed")
     stream_fact(backfill.runner, DELIVERIES, streams, backfill.landing, [LEDGER])
     return backfill.result(LEDGER.spec)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -18,16 +19,19 @@ from tiffin.warehouse.store import Warehouse
 # Streaming DataFrames by the name of their source table.
 Streams = Mapping[str, DataFrame]
 
+# A micro-batch takes whole files up to about this size, however long the backlog is.
+BATCH_BYTES = 64 << 30
+
 
 def file_stream(
-    spark: SparkSession, source: str, folder: str, files_per_batch: int | None = None
+    spark: SparkSession, source: str, path: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """The Parquet files that appear in a folder, as a stream with the source's declared schema."""
+    """The Parquet files that appear at a path, as a stream with the source's declared schema."""
     reader = configure(spark).readStream.schema(SCHEMAS[source])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # By default Spark would skip a file that is a week older than the newest one seen.
-    return reader.option("maxFileAge", "36500d").parquet(folder)
+    reader = reader.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+    # Spark streams a path that is a single file only if it is given as a pattern.
+    return reader.parquet(re.sub(r"(\w)/*$", r"[\1]", path))
 
 
 @contextmanager
