@@ -16,9 +16,12 @@ from pyspark.sql import DataFrameReader
 from tests.support import at, rows_of
 from tiffin import cli
 from tiffin.plans.lifecycle.intake import Intake
+from tiffin.plans.staging.jobs import staged_rows
+from tiffin.plans.staging.loads import DOCUMENT_LOADS, stage_export
 from tiffin.sources import rest
 from tiffin.sources.documents import extract_documents
 from tiffin.sources.relational import DatabaseTable, extract_rows
+from tiffin.warehouse.loader import run_loads
 
 
 @pytest.fixture
@@ -49,8 +52,10 @@ def test_a_damaged_line_is_quarantined_whole(spark, tmp_path):
     (tmp_path / "export" / "part.json").write_text("\n".join([sound, "", old, *damaged, sound]))
 
     schema, quarantine = "_id string, update_ts timestamp_ntz, tags array<int>", f"{tmp_path}/bad"
-    documents = extract_documents(spark, f"{tmp_path}/export", schema, {}, quarantine)
-    assert rows_of(documents) == [("a", at("2024-03-10 02:30:00.000001"), [1])] * 2
+    for _ in range(2):
+        documents = extract_documents(spark, f"{tmp_path}/export", schema, {}, quarantine)
+    whole = '{"_id":"a","extra":1,"tags":[1],"update_ts":"2024-03-10T02:30:00.000001"}'
+    assert rows_of(documents) == [("a", at("2024-03-10 02:30:00.000001"), [1], whole)] * 2
     assert rows_of(spark.read.parquet(quarantine), "line") == [(text,) for text in sorted(damaged)]
 
 
@@ -144,7 +149,8 @@ def test_extended_json_exports_land_once_from_the_command_line(warehouse, intake
     for landed in (1, 0):
         cli.main(["extract", intake.landing.folder, *arguments])
         assert list(json.loads(capsys.readouterr().out).values()) == [landed] * 3
-    assert rows_of(intake.damaged_lines.read(), "line") == [('{"_id": ',)] * 3
+    for load in DOCUMENT_LOADS:
+        assert rows_of(intake.damaged_lines(load.source).read(), "line") == [('{"_id": ',)]
     (order,) = intake.landing["order_docs"].collect()
     assert (order.order_user.id, order.order_date) == ("0a", at("2024-01-02 03:04:05.678"))
     assert order.order_items == [("0b", item["name"], 1.5)]
@@ -166,3 +172,63 @@ def test_feeds_are_requested_with_their_parameters(intake):
         (3, "2024-02-24 00:00:00"),
         (4, "2024-02-24 00:00:00"),
     ]
+
+
+def test_a_missed_day_is_requested_by_its_own_date(intake):
+    def echo(params):
+        return json.dumps([params] if params["offset"] == 0 else [])
+
+    intake.courier_service(echo, echo, at("2024-03-20 00:05"), at("2024-03-01").date(), 2)
+    ((item,),) = rows_of(intake.landing["delivery_feed"], "item")
+    assert json.loads(item)["from"] == "2024-02-28 00:00:00"
+
+
+def test_late_and_tied_documents_land_once_and_are_staged_whole(warehouse, intake, tmp_path):
+    def export(file, *versions):
+        lines = (
+            json.dumps({"_id": key, "update_ts": f"2024-01-{day} 12:00:00", "menu": [{"dish": key}]})
+            for key, day in versions
+        )
+        (tmp_path / "export").mkdir(exist_ok=True)
+        (tmp_path / "export" / file).write_text("\n".join(lines))
+        return intake.export("restaurant_docs", str(tmp_path / "export"))
+
+    assert export("1.json", ("first", 20)) == 1
+    assert export("2.json", ("first", 20), ("tied", 20), ("late", 11), ("late", 11)) == 2
+    assert export("2.json", ("tied", 20)) == 0
+    run_loads(warehouse, DOCUMENT_LOADS[:1], intake.landing)
+    staged = dict(rows_of(staged_rows(warehouse, DOCUMENT_LOADS), "object_id", "object_value"))
+    assert {key: json.loads(text)["menu"] for key, text in staged.items()} == {
+        key: [{"dish": key}] for key in ("first", "tied", "late")
+    }
+
+
+def test_every_wrapper_is_read_and_staging_an_export_again_adds_nothing(warehouse, tmp_path):
+    unwrapped = {
+        '{"$oid": "a\\"Z"}': '"a\\"Z"',
+        '{"$numberInt": "2"}': "2",
+        '{"$numberLong": "-9007199254740993"}': "-9007199254740993",
+        '{"$numberDouble": "1.5E-7"}': "0.00000015",
+        '{"$numberDouble": "NaN"}': '"NaN"',
+        '{ "$numberDecimal" : "1.50" }': "1.5",
+        '{"$date": {"$numberLong": "-1"}}': '"1969-12-31 23:59:59"',
+        '{"$date": 1710037800999}': '"2024-03-10 02:30:00"',
+        '{"$date": "2024-03-10T05:30:00.999+03:00"}': '"2024-03-10 02:30:00"',
+        '{"read_seq": "{\\"$oid\\": \\"x\\"}"}': '{"read_seq":"{\\"$oid\\": \\"x\\"}"}',
+    }
+    head = '"update_ts": {"$date": {"$numberLong": "1710037800999"}}, "read_seq": 1'
+    lines = [f'{{"_id": "{n}", {head}, "x": [{value}]}}' for n, value in enumerate(unwrapped)]
+    too_long = f'{{"_id": "{"i" * 256}", {head}}}'
+    (tmp_path / "export.json").write_text("\n".join([*lines, too_long, lines[0][:-1]]))
+    load = DOCUMENT_LOADS[0]
+    for _ in range(2):
+        stage_export(warehouse, load, str(tmp_path / "export.json"))
+    assert rows_of(warehouse.table(load.target).read(), "object_value", "update_ts") == [
+        (
+            f'{{"_id":"{n}","update_ts":"2024-03-10 02:30:00","x":[{value}]}}',
+            at("2024-03-10 02:30:00.999"),
+        )
+        for n, value in enumerate(unwrapped.values())
+    ]
+    set_aside = warehouse.damaged_lines(load.source), warehouse.quarantine(load.workflow)
+    assert [table.read().count() for table in set_aside] == [1, 1]

@@ -1,25 +1,35 @@
 """Extraction: append what is new in the live source systems to the landing folder.
 
-Run it before a cycle, not during one. Like the loads, it stores its cursors only after the rows
-are written, so after a stop a document may land twice but none is lost.
+Run it before a cycle, not during one. It notes its progress only after the rows are written and
+skips those that have landed, so it can be repeated after a stop.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from datetime import datetime
+from datetime import date, datetime
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiffin.functions.canonical import document_json
 from tiffin.functions.times import lookback_start, timestamp
-from tiffin.operators.batches import IdMark, TimeMark, next_batch
+from tiffin.operators.batches import IdMark, next_batch
 from tiffin.operators.conform import conform
-from tiffin.operators.keys import number_rows
-from tiffin.session import materialize
+from tiffin.operators.keys import narrow_to_keys, number_rows
+from tiffin.session import in_parallel, materialize, materialize_with
 from tiffin.sources.documents import read_export
-from tiffin.sources.landing import LOOKBACK_DAYS, SCHEMAS, Landing, declared_columns
+from tiffin.sources.landing import (
+    LOOKBACK_DAYS,
+    SCHEMAS,
+    SOURCE_FIELD_NAMES,
+    WHOLE_DOCUMENT,
+    Landing,
+    declared_columns,
+    since_launch,
+)
 from tiffin.sources.relational import DatabaseTable, extract_rows
 from tiffin.sources.rest import HttpPages, PageFetcher, read_pages
 from tiffin.warehouse.store import Warehouse
@@ -29,14 +39,12 @@ from tiffin.warehouse.tables import TableSpec
 DATABASE_TABLES = {"ranks": "bonus_ranks", "users": "bonus_users", "outbox": "bonus_outbox"}
 COLLECTIONS = {"restaurants": "restaurant_docs", "users": "user_docs", "orders": "order_docs"}
 
-# Fields of an order document that land under another name.
-ORDER_FIELD_NAMES = {"date": "order_date", "user": "order_user"}
-
-DAMAGED_LINES = TableSpec(
-    "quarantine",
-    "export_lines",
-    {"file": "string", "line": "string"},
-    key=("file", "line"),
+# The export files that have been read, as Spark lists them. One that changes is read again.
+READ_EXPORTS = TableSpec(
+    "intake",
+    "export_files",
+    {"path": "string", "length": "bigint", "modificationTime": "timestamp"},
+    key=("path", "length", "modificationTime"),
     surrogate_id=False,
     partition_by=None,
 )
@@ -48,7 +56,8 @@ class Intake:
     def __init__(self, warehouse: Warehouse, source_dir: str):
         self.spark = warehouse.spark
         self.cursors = warehouse.cursors
-        self.damaged_lines = warehouse.table(DAMAGED_LINES)
+        self.damaged_lines = warehouse.damaged_lines
+        self._read_exports = warehouse.table(READ_EXPORTS)
         self.landing = Landing(self.spark, source_dir)
 
     def _landed(self, name: str) -> DataFrame:
@@ -57,7 +66,9 @@ class Intake:
         return self.landing[name]
 
     def _append(self, name: str, rows: DataFrame) -> None:
-        conform(rows, declared_columns(name)).write.mode("append").parquet(self.landing.path(name))
+        whole = {WHOLE_DOCUMENT: "string"} if WHOLE_DOCUMENT in rows.columns else {}
+        rows = conform(rows, declared_columns(name) | whole)
+        rows.write.mode("append").parquet(self.landing.path(name))
 
     def _append_in_order(self, name: str, rows: DataFrame, order: Sequence[str]) -> None:
         (last,) = self._landed(name).agg(F.max("read_seq")).first()
@@ -76,24 +87,40 @@ class Intake:
         return batch.size
 
     def collection(self, name: str, documents: DataFrame) -> int:
-        """Land the changed documents that any connector has read; return their number."""
-        workflow = f"intake_{name}"
-        batch = next_batch(documents, [TimeMark()], self.cursors.get(workflow))
-        if batch.size:
-            versions = batch.rows.withColumnsRenamed(ORDER_FIELD_NAMES)
-            self._append_in_order(name, versions, ["update_ts", "_id"])
-            self.cursors.save({workflow: batch.cursor})
-        return batch.size
+        """Land, whole, the document versions that any connector has read; return their number.
+
+        A version is new unless one with the same id, time and content has landed. So one that
+        comes late or ties with others lands as well, and overlapping reads double nothing.
+        """
+        if WHOLE_DOCUMENT not in documents.columns:
+            documents = documents.withColumn(WHOLE_DOCUMENT, document_json(documents.schema))
+        renamed = documents.withColumnsRenamed({v: k for k, v in SOURCE_FIELD_NAMES.items()})
+        columns = declared_columns(name) | {WHOLE_DOCUMENT: "string"}
+        versions = materialize(since_launch(conform(renamed, columns)))
+        identity = ["update_ts", "_id", WHOLE_DOCUMENT]
+        landed = narrow_to_keys(self._landed(name), versions.select("update_ts", "_id"))
+        unseen, seen = materialize_with(
+            versions.dropDuplicates(identity).join(landed, identity, "left_anti"), rows=F.count("*")
+        )
+        if seen["rows"]:
+            self._append_in_order(name, unseen, identity)
+        return seen["rows"]
 
     def export(self, name: str, folder: str) -> int:
-        """Land the changed documents of a JSON-lines export; damaged lines are quarantined."""
+        """Land the documents of a folder's new JSON-lines files; damaged lines are quarantined."""
+        listing = self.spark.read.load(folder, "binaryFile").select(*READ_EXPORTS.key)
+        files = materialize(listing.subtract(self._read_exports.records()))
+        paths = [row["path"] for row in files.collect()]
+        if not paths:
+            return 0
         columns = declared_columns(name)
         del columns["read_seq"]
-        source_names = {landed: original for original, landed in ORDER_FIELD_NAMES.items()}
-        schema = ", ".join(f"`{source_names.get(c, c)}` {kind}" for c, kind in columns.items())
-        export = read_export(self.spark, folder, schema)
-        self.damaged_lines.insert_absent(export.damaged)
-        return self.collection(name, export.documents)
+        schema = ", ".join(f"`{SOURCE_FIELD_NAMES.get(c, c)}` {kind}" for c, kind in columns.items())
+        export = read_export(self.spark, paths, schema)
+        self.damaged_lines(name).insert_absent(export.damaged)
+        landed = self.collection(name, export.whole_documents())
+        self._read_exports.insert_absent(files)
+        return landed
 
     def _feed(
         self, name: str, fetch: PageFetcher, params: Mapping[str, object], fetched_at: datetime
@@ -112,16 +139,39 @@ class Intake:
         fetch: PageFetcher,
         fetched_at: datetime,
         lookback_days: int = LOOKBACK_DAYS,
+        run_date: date | None = None,
         **params: str,
     ) -> int:
         """Land the deliveries from the start of the lookback on; return the number of items.
 
-        `params` are further request parameters, such as a `sort_field` that keeps paging stable.
+        The lookback counts from `run_date`, by default the day of the fetch, so a missed day can be
+        made up. `params` are further request parameters, such as a `sort_field` for stable paging.
         """
-        start = lookback_start(fetched_at.date(), lookback_days).isoformat(" ")
+        start = lookback_start(run_date or fetched_at.date(), lookback_days).isoformat(" ")
         return self._feed("delivery_feed", fetch, {"from": start, **params}, fetched_at)
 
-    def run(self, systems: Mapping[str, Any], now: datetime) -> dict[str, int]:
+    def courier_service(
+        self,
+        couriers: PageFetcher,
+        deliveries: PageFetcher,
+        fetched_at: datetime,
+        run_date: date | None = None,
+        lookback_days: int = LOOKBACK_DAYS,
+    ) -> dict[str, int]:
+        """Land both feeds for a logical date. An endpoint with a failed request lands nothing."""
+        fetches = {
+            "courier_feed": partial(self.couriers, couriers, fetched_at),
+            "delivery_feed": partial(self.deliveries, deliveries, fetched_at, lookback_days, run_date),
+        }
+        return dict(zip(fetches, in_parallel(self.spark, fetches.values())))
+
+    def run(
+        self,
+        systems: Mapping[str, Any],
+        now: datetime,
+        run_date: date | None = None,
+        lookback_days: int = LOOKBACK_DAYS,
+    ) -> dict[str, int]:
         """Extract from the systems that are named; return the rows landed per table.
 
         `systems` may have `loyalty` (a JDBC `url` and its `properties`), `documents` (a folder
@@ -137,6 +187,6 @@ class Intake:
                 landed[name] = self.export(name, f"{systems['documents']}/{collection}")
         if "couriers" in systems:
             url, headers = systems["couriers"]["url"], systems["couriers"].get("headers", {})
-            landed["courier_feed"] = self.couriers(HttpPages(f"{url}/couriers", headers), now)
-            landed["delivery_feed"] = self.deliveries(HttpPages(f"{url}/deliveries", headers), now)
+            endpoints = (HttpPages(f"{url}/{name}", headers) for name in ("couriers", "deliveries"))
+            landed |= self.courier_service(*endpoints, now, run_date, lookback_days)
         return landed

@@ -1,15 +1,17 @@
-"""Jobs that bring each source system into staging."""
+"""Jobs that bring each source system into staging, at once or `batch_size` rows at a time."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.functions.canonical import canonical_json
+from tiffin.functions.canonical import with_canonical_json
 from tiffin.functions.times import before, lookback_start, midnight
+from tiffin.operators.batches import IdMark, next_batch
 from tiffin.operators.conform import union_all
 from tiffin.operators.merge import compare, winners
 from tiffin.plans.staging.loads import (
@@ -21,42 +23,71 @@ from tiffin.plans.staging.loads import (
     feed_envelopes,
 )
 from tiffin.session import spread
-from tiffin.sources.landing import LOOKBACK_DAYS, Landing, restricted
+from tiffin.sources.landing import LOOKBACK_DAYS, Landing, Sources, restricted
 from tiffin.warehouse.catalog import STG_DELIVERIES
-from tiffin.warehouse.loader import Load, accepted, run_loads
+from tiffin.warehouse.loader import Load, accepted, in_batches, run_loads
 from tiffin.warehouse.store import Warehouse
 
 
-def _stage(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None, loads: Sequence[Load]
-) -> DataFrame:
-    warehouse = Warehouse(spark, warehouse_dir)
-    run_loads(warehouse, loads, Landing(spark, source_dir))
+def staged_rows(warehouse: Warehouse, loads: Sequence[Load]) -> DataFrame:
+    """The rows of some staging tables, each with its `source_table`."""
     return union_all(
         warehouse.table(load.target).records().select(F.lit(load.source).alias("source_table"), "*")
         for load in loads
     )
 
 
+def fetch_history(warehouse: Warehouse, sources: Sources) -> DataFrame:
+    """The staged couriers and deliveries, with when the landed feeds show them first fetched."""
+    sightings = union_all(
+        accepted(feed_envelopes(sources[load.source])).withColumn("source_table", F.lit(load.source))
+        for load in FEED_LOADS
+    )
+    key = ["source_table", "object_id"]
+    firsts = sightings.groupBy(*key).agg(F.min("update_ts").alias("first_fetched_at"))
+    return staged_rows(warehouse, FEED_LOADS).join(firsts, key)
+
+
+def _stage(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None,
+    batch_size: int | None,
+    loads: Sequence[Load],
+) -> DataFrame:
+    warehouse = Warehouse(spark, warehouse_dir)
+    in_batches(partial(run_loads, warehouse, loads, Landing(spark, source_dir)), batch_size)
+    return staged_rows(warehouse, loads)
+
+
 def stage_bonus_system(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    batch_size: int | None = None,
 ) -> DataFrame:
     """Copy new loyalty ranks, members and outbox events into staging; return what is staged."""
-    return _stage(spark, source_dir, warehouse_dir, LOYALTY_LOADS)
+    return _stage(spark, source_dir, warehouse_dir, batch_size, LOYALTY_LOADS)
 
 
 def stage_order_system(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    batch_size: int | None = None,
 ) -> DataFrame:
     """Stage the latest version of every restaurant, user and order document as JSON."""
-    return _stage(spark, source_dir, warehouse_dir, DOCUMENT_LOADS)
+    return _stage(spark, source_dir, warehouse_dir, batch_size, DOCUMENT_LOADS)
 
 
 def stage_courier_system(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    batch_size: int | None = None,
 ) -> DataFrame:
     """Stage the latest item of every courier and delivery that the feeds ever listed."""
-    return _stage(spark, source_dir, warehouse_dir, FEED_LOADS).drop("read_seq")
+    return _stage(spark, source_dir, warehouse_dir, batch_size, FEED_LOADS).drop("read_seq")
 
 
 def reload_lookback(
@@ -95,29 +126,36 @@ def staged_order_changes(
     source_dir: str,
     warehouse_dir: str | None = None,
     cut: datetime = datetime(2024, 2, 1),
+    consumer: str = "order_changes",
 ) -> DataFrame:
-    """Stage the new order documents and list the staged rows that this run changed.
+    """Stage the new order documents and list the staged rows that `consumer` has yet to see.
 
-    Empty staging is first backfilled up to `cut`. An `updated` row keeps its id, so a consumer
-    that follows staging by id never sees it; following `change_seq`, as here, does.
+    Empty staging is first backfilled up to `cut`, which counts as seen. An `updated` row keeps
+    its id, so a cursor on the id would miss it; the consumer's cursor follows `change_seq`.
     """
     sources, warehouse = Landing(spark, source_dir), Warehouse(spark, warehouse_dir)
     staging = warehouse.table(ORDER_DOCUMENTS.target)
+
+    def stage_and_read(visible: Sources) -> tuple[DataFrame, int]:
+        run_loads(warehouse, [ORDER_DOCUMENTS], visible)
+        cursor = warehouse.cursors.get(consumer)
+        batch = next_batch(staging.read(), [IdMark("change_seq")], cursor)
+        warehouse.cursors.save({consumer: {**batch.cursor, "known_ids": staging.current().last_id}})
+        return batch.rows, cursor.get("known_ids", 0)
+
     if staging.is_empty():
-        earlier = restricted(sources, order_docs=before("update_ts", cut))
-        run_loads(warehouse, [ORDER_DOCUMENTS], earlier)
-    seen = staging.version()
-    run_loads(warehouse, [ORDER_DOCUMENTS], sources)
-    return staging.changed_between(seen.number, staging.version().number).selectExpr(
+        stage_and_read(restricted(sources, order_docs=before("update_ts", cut)))
+    changed, known_ids = stage_and_read(sources)
+    return changed.selectExpr(
         "object_id",
         "update_ts",
         "read_seq",
         "get_json_object(object_value, '$.final_status') AS final_status",
-        f"if(id > {seen.last_id}, 'inserted', 'updated') AS action",
+        f"if(id > {known_ids}, 'inserted', 'updated') AS action",
     )
 
 
 def normalize_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rewrite every outbox payload in canonical form, so that equal values have equal text."""
     outbox = spread(Landing(spark, source_dir)["bonus_outbox"])
-    return outbox.select("id", canonical_json(F.col("event_value")).alias("canonical"))
+    return with_canonical_json(outbox, "event_value", "canonical").select("id", "canonical")

@@ -2,51 +2,97 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiffin.functions.canonical import with_canonical_json
 from tiffin.functions.payloads import is_json_object
 from tiffin.operators.batches import Cursor, TimeMark, unread
 from tiffin.session import configure, materialize
+from tiffin.sources.landing import WHOLE_DOCUMENT
 
-# Extended JSON wraps ids and UTC times: {"$oid": "..."} and {"$date": "...Z"}.
-_WRAPPED_VALUE = r'\{\s*"\$(?:oid|date|numberDecimal)"\s*:\s*"([^"\\]*?)Z?"\s*\}'
+DAMAGE_SCHEMA = "file string, line string"
+
+# The wrappers of Extended JSON. Quotes inside strings are escaped, so no pattern matches there.
+_STRING, _NUMBER = r'"(?:[^"\\]++|\\.)*+"', r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
+_NUMBER_KEY = r"number(?:Int|Long|Double|Decimal)"
+_WRAPPED_VALUE = (
+    rf'\{{\s*"\$(?:{_NUMBER_KEY}"\s*:\s*"({_NUMBER})"|(?:oid|{_NUMBER_KEY})"\s*:\s*({_STRING}))\s*\}}'
+)
+_WRAPPED_TIME = r'\{\s*"\$date"\s*:\s*(?:"([^"\\]*)"|(-?\d+))\s*\}'
+
+# Valid JSON never holds a raw control character, so this one can set the times apart.
+_MARK = "\x01"
 
 
 @dataclass(frozen=True)
 class Export:
-    """The `documents` of an export's sound lines, and its `damaged` lines with their file."""
+    """An export's `sound` lines, as declared fields and JSON `text`, and its `damaged` ones."""
 
-    documents: DataFrame
+    sound: DataFrame
     damaged: DataFrame
 
+    @property
+    def documents(self) -> DataFrame:
+        """The declared fields of the sound lines."""
+        return self.sound.select("fields.*")
+
+    def whole_documents(self, without: Sequence[str] = ()) -> DataFrame:
+        """The declared fields, and all fields but those in `without` as canonical JSON."""
+        whole = with_canonical_json(self.sound, "text", WHOLE_DOCUMENT, without)
+        return whole.select("fields.*", WHOLE_DOCUMENT)
+
+
+def _utc_text(value: Column) -> Column:
+    """Epoch milliseconds or ISO text as `yyyy-MM-dd HH:mm:ss[.ffffff]`; null if it is no time."""
+    has_zone = value.rlike(r"[T ].*(Z|[+-]\d\d(:?\d\d)?)$")
+    instant = F.when(has_zone, value).otherwise(F.concat(value, F.lit("Z"))).try_cast("timestamp")
+    micros = F.when(
+        value.rlike(r"^-?\d+$"), F.try_multiply(value.try_cast("long"), F.lit(1000))
+    ).otherwise(F.unix_micros(instant))
+    since_epoch = micros * F.expr("INTERVAL '0.000001' SECOND")
+    return F.try_add(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), since_epoch).cast("string")
 
-def read_export(spark: SparkSession, folder: str, schema: str) -> Export:
-    """Parse every line once, with a declared schema.
 
-    A line that is not one JSON object, or that has a field of the wrong type, is damaged as a
-    whole and gives no partial document. Blank lines are skipped, and the ids, times and
-    decimals of Extended JSON are unwrapped.
+def _unwrapped_parts(line: Column) -> Column:
+    """A line without its wrappers, in parts that are JSON text and the text of a time by turns."""
+    plain = F.regexp_replace(line, _WRAPPED_VALUE, "$1$2")
+    parts = F.split(F.regexp_replace(plain, _WRAPPED_TIME, f'"{_MARK}$1$2{_MARK}"'), _MARK)
+    with_times = F.transform(parts, lambda p, at: F.coalesce(F.when(at % 2 == 1, _utc_text(p)), p))
+    return F.when(line.contains('"$'), with_times).otherwise(F.array(line))
+
+
+def read_export(spark: SparkSession, paths: str | list[str], schema: str) -> Export:
+    """Parse every line once, with a declared schema, and keep its text for all other fields.
+
+    A line that is not one JSON object, or that has a declared field of the wrong type, is
+    damaged as a whole and gives no partial document. Blank lines are skipped. At every depth,
+    wrapped ids become text, wrapped numbers exact numbers and wrapped dates UTC times, which
+    are cut to seconds in the text but not in the declared fields.
     """
     line = F.col("value")
-    plain = F.regexp_replace(line, _WRAPPED_VALUE, '"$1"')
     parsed = F.from_json(
-        F.when(line.contains('"$'), plain).otherwise(line),
-        f"{schema}, _fault string",
-        {"columnNameOfCorruptRecord": "_fault"},
+        F.array_join("parts", ""), f"{schema}, _fault string", {"columnNameOfCorruptRecord": "_fault"}
     )
+    to_seconds = "transform(parts, (p, at) -> if(at % 2 = 1, substring_index(p, '.', 1), p))"
     lines = materialize(
         configure(spark)
-        .read.text(folder)
+        .read.text(paths)
         .where(line.rlike(r"\S"))
-        .select(F.col("_metadata.file_path").alias("file"), line, parsed.alias("document"))
-        .withColumn("is_sound", F.col("document._fault").isNull() & is_json_object(line))
-        .selectExpr("document", "if(is_sound, NULL, struct(file, value AS line)) AS damage")
+        .select(F.col("_metadata.file_path").alias("file"), line, _unwrapped_parts(line).alias("parts"))
+        .withColumn("fields", parsed)
+        .withColumn("is_sound", F.col("fields._fault").isNull() & is_json_object(line))
+        .select(
+            F.col("fields").dropFields("_fault").alias("fields"),
+            F.expr(f"array_join({to_seconds}, '') AS text"),
+            F.expr("if(is_sound, NULL, struct(file, value AS line)) AS damage"),
+        )
     )
     return Export(
-        documents=lines.where("damage IS NULL").select("document.*").drop("_fault"),
+        sound=lines.where("damage IS NULL").drop("damage"),
         damaged=lines.where("damage IS NOT NULL").select("damage.*"),
     )
 
@@ -54,7 +100,12 @@ def read_export(spark: SparkSession, folder: str, schema: str) -> Export:
 def extract_documents(
     spark: SparkSession, folder: str, schema: str, cursor: Cursor, quarantine_dir: str
 ) -> DataFrame:
-    """The exported documents changed after the cursor. Damaged lines go to `quarantine_dir`."""
+    """The exported documents changed after the cursor: declared fields and the whole as JSON.
+
+    Each damaged line of a file goes to `quarantine_dir` once, however often the file is read.
+    """
     export = read_export(spark, folder, schema)
-    export.damaged.hint("rebalance").write.mode("append").parquet(quarantine_dir)
-    return unread(export.documents, [TimeMark("update_ts")], cursor)
+    export.damaged.limit(0).write.mode("ignore").parquet(quarantine_dir)
+    unseen = export.damaged.subtract(spark.read.schema(DAMAGE_SCHEMA).parquet(quarantine_dir))
+    unseen.write.mode("append").parquet(quarantine_dir)
+    return unread(export.whole_documents(), [TimeMark("update_ts")], cursor)

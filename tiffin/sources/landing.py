@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tiffin.functions.payloads import (
+    BIG_ID,
     INTEGER,
     MONEY,
     TEXT,
@@ -50,17 +51,24 @@ LOYALTY_TABLES = ("bonus_ranks", "bonus_users", "bonus_outbox")
 DOCUMENT_TABLES = ("user_docs", "restaurant_docs", "order_docs")
 FEED_TABLES = ("courier_feed", "delivery_feed")
 
+# A document table may also hold each version whole, undeclared fields too, as canonical JSON.
+WHOLE_DOCUMENT = "whole_document"
+
+# The fields of an order that the document store knows by another name.
+SOURCE_FIELD_NAMES = {"order_date": "date", "order_user": "user"}
+
 # What loads follow to find the new rows of a document table and of a feed.
 DOCUMENT_MARKS = (TimeMark("update_ts"), IdMark("read_seq", start=None))
 FEED_MARKS = (TimeMark("fetched_at", start=None), IdMark("read_seq", start=None))
 
 MAX_ID_LENGTH = 255
 PAYMENT_EVENT = "bonus_transaction"
+BALANCE_EVENT = "balance_changed"
 
 # Each fetch of deliveries reaches back this many days, to catch late and restated ones.
 LOOKBACK_DAYS = 7
 
-# The fields of the JSON payloads: a payment event and its lines, a courier, a delivery.
+# The fields of the JSON payloads: a payment and its lines, a balance, a courier, a delivery.
 PAYMENT_LINE = {
     "product_id": TEXT,
     "quantity": INTEGER,
@@ -70,6 +78,7 @@ PAYMENT_LINE = {
     "bonus_grant": MONEY,
 }
 PAYMENT = {"order_id": TEXT, "product_payments": PAYMENT_LINE}
+BALANCE = {"member_id": BIG_ID, "balance": MONEY}
 COURIER = {"_id": TEXT, "name": TEXT}
 DELIVERY = {
     "delivery_id": TEXT,
@@ -101,7 +110,8 @@ class Landing(Sources):
         return f"{self.folder}/{name}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        optional = f", {WHOLE_DOCUMENT} string" if name in DOCUMENT_TABLES else ""
+        return self.spark.read.schema(SCHEMAS[name] + optional).parquet(self.path(name))
 
     def __contains__(self, name: object) -> bool:
         return name in SCHEMAS
@@ -151,6 +161,12 @@ def payment_lines(outbox: DataFrame, *names: str, keep_null_lists: bool = False)
     return with_typed(lines, "element", PAYMENT_LINE, *names)
 
 
+def stated_balances(outbox: DataFrame) -> DataFrame:
+    """The events that state a member's new balance, with `member_id` and `balance`."""
+    events = spread(outbox.where(f"event_type = '{BALANCE_EVENT}'"))
+    return with_typed(with_payload(events, "event_value", BALANCE), "payload", BALANCE)
+
+
 def feed_items(feed: DataFrame, *names: str) -> DataFrame:
     """Either feed with its `payload` and the named courier or delivery fields, typed."""
     fields = {name: (COURIER | DELIVERY)[name] for name in names}
