@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
@@ -23,6 +24,7 @@ from tests.support import (
     user,
 )
 from tiffin.operators.constraints import ConstraintViolation
+from tiffin.plans.lifecycle.rebuild import rebuild_from_staging
 from tiffin.plans.model import handlers, loads
 from tiffin.plans.model.jobs import order_overview
 from tiffin.plans.model.views import StoredModel
@@ -112,12 +114,12 @@ def test_a_load_that_stops_before_any_write_can_be_repeated(spark, landed, place
 
     failing = Warehouse(spark, warehouse.root)
 
-    def create_text(path, text):
+    def replace_text(path, text):
         if place in path.removeprefix(warehouse.root):
             raise ConnectionError
-        warehouse.files.create_text(path, text)
+        warehouse.files.replace_text(path, text)
 
-    failing.files.create_text = create_text
+    failing.files.replace_text = replace_text
     with pytest.raises(ConnectionError):
         run_loads(failing, [loads.PRODUCTS], sources)
     assert run_loads(warehouse, [loads.PRODUCTS], sources) == {"products": 2}
@@ -137,6 +139,58 @@ def test_staging_does_not_depend_on_how_runs_are_cut(spark, awkward_dir):
         assert rows_of(warehouse.table(spec).records()) == rows_of(at_once.table(spec).records())
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_random_caps_over_a_growing_source_lose_no_late_version(spark, landed, seed):
+    dice, warehouse = random.Random(seed), Warehouse(spark)
+    versions = [user(0, "u0", changed="2024-02-01")] + [
+        user(seq, f"u{dice.randrange(9)}", f"Name {seq}", changed=f"2024-01-0{dice.randint(1, 5)}")
+        for seq in range(1, 11)
+    ]
+    for arrived in (1, dice.randint(4, 8), 11):
+        sources = landed(user_docs=versions[:arrived] + versions[:2])
+        run_loads(warehouse, [loads.USERS], sources, LoadOptions(limit=dice.randint(1, 2)))
+    catch_up(warehouse, [loads.USERS], sources, LoadOptions(limit=3))
+    last = {version[1]: version[0] for version in sorted(versions, key=lambda v: (v[4], v[0]))}
+    stored = warehouse.table(catalog.DM_USERS).read()
+    assert dict(rows_of(stored, "user_id", "read_seq")) == last
+
+
+def test_a_job_with_a_batch_size_runs_until_it_has_caught_up(spark, landed):
+    warehouse, users = Warehouse(spark), [user(seq, f"u{seq}") for seq in range(5)]
+    staged = stage_order_system(spark, landed(user_docs=users).folder, warehouse.root, batch_size=2)
+    assert staged.count() == 5 and warehouse.table(catalog.STG_USERS).current().change_seq == 3
+
+
+def test_a_batch_rewrites_only_its_days_and_writes_the_orders_once(spark, landed):
+    session = spark.newSession()
+    session.conf.set("spark.tiffin.daysPerPartition", "1")
+    warehouse = Warehouse(session)
+    orders = [order(n, f"o{n}", f"2024-01-{10 + n % 10} 12:00") for n in range(500)]
+    late = [order(500 + n, f"o{5 * n}", changed="2024-03-01", status="CANCELLED") for n in range(100)]
+    tables, pointers = [warehouse.table(s) for s in (catalog.STG_ORDERS, catalog.DM_ORDERS)], []
+    for versions, feed in ((orders, []), (orders + late, [delivery(1, order_id="o5")])):
+        rows = {**PARTIES, "order_docs": versions, "delivery_feed": feed}
+        sources = Landing(session, landed(**rows, courier_feed=[courier(1)]).folder)
+        run_loads(warehouse, [staging.ORDER_DOCUMENTS], sources)
+        loads.load_model(warehouse, sources, loads.with_dimensions(loads.ORDER_COURIERS))
+        pointers.append([table.current() for table in tables])
+    for before, after in zip(*pointers):
+        rewritten = [day for day, held in after.partitions.items() if held != before.partitions[day]]
+        assert (rewritten, after.change_seq) == (["2024-01-10_0", "2024-01-15_0"], 2)
+    carried = tables[1].read().where("courier_id IS NOT NULL")
+    assert rows_of(carried, "order_key", "order_status") == [("o5", "CANCELLED")]
+
+
+def test_a_model_built_from_staging_follows_its_updates(spark, landed):
+    warehouse, orders = Warehouse(spark), [order(1), order(2, "o2")]
+    for more, sales in (([], 150), ([order(3, "o2", changed="2024-03-01", status="CANCELLED")], 75)):
+        payments = [payment(1), payment(2, "o2")]
+        folder = landed(**PARTIES, order_docs=orders + more, bonus_outbox=payments).folder
+        totals = rebuild_from_staging(spark, folder, warehouse.root)
+        sums = dict(rows_of(totals, "table_name", "control_sum"))
+        assert (sums["fct_product_sales"], sums["dm_settlement_report"]) == (200, sales)
+
+
 def test_staged_documents_hold_their_whole_version(spark, awkward_dir):
     staged = stage_order_system(spark, awkward_dir)
     assert_as_defined(staged.drop("object_value"), awkward_dir, "staged_documents")

@@ -8,11 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import plan_of
-from tiffin.operators.keys import lookup
+from tiffin.operators.keys import lookup, salted_join
 from tiffin.operators.merge import last_per_key
 from tiffin.plans.cursors.jobs import next_batch_by_id, scan_relational
 from tiffin.plans.marts.figures import ledger_rows, settlement_rows
 from tiffin.plans.model.views import SourceModel
+from tiffin.plans.staging.jobs import normalize_payloads
+from tiffin.quality.audits import reconcile_order_totals
+from tiffin.quality.checks import check_foreign_keys
 from tiffin.sources.landing import Landing
 
 
@@ -23,7 +26,7 @@ def test_cursors_reach_the_scan(spark, sample_dir):
     assert "EqualTo(event_type,bonus_transaction)" in plan and "TakeOrderedAndProject" in plan
 
 
-@pytest.mark.parametrize(("mart_rows", "parses"), [(settlement_rows, 1), (ledger_rows, 3)])
+@pytest.mark.parametrize(("mart_rows", "parses"), [(settlement_rows, 1), (ledger_rows, 2)])
 def test_marts_prune_columns_and_parse_each_scan_once(
     spark, sample_dir, set_conf, mart_rows, parses
 ):
@@ -34,6 +37,22 @@ def test_marts_prune_columns_and_parse_each_scan_once(
     assert not re.search("Python|Cartesian|Broadcast|SinglePartition", plan)
 
 
+@pytest.mark.parametrize(
+    ("job", "order_scans", "parses"), [(reconcile_order_totals, 1, 3), (check_foreign_keys, 3, 1)]
+)
+def test_audits_derive_the_orders_once_and_parse_no_source_twice(
+    spark, sample_dir, job, order_scans, parses
+):
+    plan = plan_of(job(spark, sample_dir))
+    assert (plan.count("order_docs.parquet"), plan.count("parseJson")) == (order_scans, parses)
+
+
+def test_only_unusual_payloads_are_sent_to_python(spark, sample_dir):
+    plan = plan_of(normalize_payloads(spark, sample_dir))
+    ordinary, unusual = plan.split("\n\n")[0].split("ArrowEvalPython")
+    assert "Generate" in ordinary and "Filter" in unusual and plan.count("parseJson") == 2
+
+
 def test_the_last_version_is_picked_before_the_shuffle(spark):
     plan = plan_of(last_per_key(spark.range(9).withColumn("k", F.col("id") % 2), ["k"], ["id"]))
     assert "partial_max_by" in plan and "Window" not in plan
@@ -53,3 +72,17 @@ def test_a_lookup_splits_its_hot_key(spark, set_conf, how):
     totals = lookup(rows, dimension, "k", how).groupBy("k").sum("id")
     totals.collect()
     assert "skew=true" in plan_of(totals)
+
+
+def test_a_salted_join_spreads_its_hot_key_without_adaptive_execution(spark, set_conf):
+    set_conf(
+        {
+            "spark.sql.adaptive.enabled": "false",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.shuffle.partitions": "32",
+        }
+    )
+    rows = spark.range(6000).selectExpr("id", "if(id % 2 = 0, 0, id) AS k")
+    joined = salted_join(rows, spark.range(6000).toDF("k"), "k", "id")
+    sizes = dict(joined.groupBy(F.spark_partition_id()).count().collect())
+    assert sum(sizes.values()) == 6000 and max(sizes.values()) < 750

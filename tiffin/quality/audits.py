@@ -10,16 +10,24 @@ from tiffin.functions.payouts import TOTAL, or_zero, restaurant_reward, to_money
 from tiffin.functions.times import whole_seconds
 from tiffin.operators.conform import union_all
 from tiffin.operators.keys import lookup
+from tiffin.operators.ordered import running_sum, with_running
 from tiffin.plans.model.loads import TIMESTAMPS
 from tiffin.plans.model.views import IS_CLOSED, open_model
-from tiffin.sources.landing import LOOKBACK_DAYS, Landing, feed_items, payment_events, payments
+from tiffin.sources.landing import (
+    LOOKBACK_DAYS,
+    Landing,
+    feed_items,
+    payment_events,
+    payments,
+    stated_balances,
+)
 
 
 def reconcile_order_totals(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """List closed orders whose payments and deliveries are missing, doubled or disagree."""
-    model = open_model(spark, source_dir, warehouse_dir)
+    model = open_model(spark, source_dir, warehouse_dir).computing_orders_once()
     order = ("order_key", "restaurant_id")
     statements = union_all(
         [
@@ -47,6 +55,48 @@ def reconcile_order_totals(
     )
 
 
+def reconcile_member_balances(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Compare each balance that the outbox states with what the member had earned by then.
+
+    Payments and statements share one timeline per user, so they are never paired with each other.
+    """
+    sources = Landing(spark, source_dir)
+    stated = stated_balances(sources["bonus_outbox"]).selectExpr(
+        "id AS event_id", "event_ts", "member_id", "balance AS stated_balance"
+    )
+    members = sources["bonus_users"].selectExpr("id AS member_id", "order_user_id AS user_id")
+    earned = (
+        open_model(spark, source_dir, warehouse_dir)
+        .sales.groupBy("user_id", "event_ts")
+        .agg(total(F.expr("bonus_grant - bonus_payment")).alias("points"))
+    )
+    # Payments have no event id here, so they sort before the statements of the same instant.
+    timeline = with_running(
+        union_all([lookup(stated, members, "member_id", "left"), earned]),
+        ["user_id"],
+        ["event_ts", "event_id"],
+        so_far=running_sum(or_zero("points")),
+    )
+    finding = """CASE
+        WHEN member_id IS NULL OR stated_balance IS NULL THEN 'invalid'
+        WHEN user_id IS NULL THEN 'unknown_member'
+        WHEN stated_balance != so_far THEN 'differs'
+        ELSE 'matches'
+    END AS finding"""
+    return timeline.where("event_id IS NOT NULL").selectExpr(
+        "event_id",
+        "event_ts",
+        "member_id",
+        "user_id",
+        "stated_balance",
+        f"CAST(if(user_id IS NULL, NULL, so_far) AS {TOTAL}) AS computed_balance",
+        f"CAST(stated_balance - computed_balance AS {TOTAL}) AS difference",
+        finding,
+    )
+
+
 def _resent_events(outbox: DataFrame) -> DataFrame:
     """Payment events whose text, by its SHA-256 digest, repeats that of `first_event_id`."""
     events = payment_events(outbox).withColumn("digest", F.unhex(F.sha2("event_value", 256)))

@@ -8,6 +8,7 @@ and only violations are shuffled.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ from tiffin.operators.conform import union_all
 from tiffin.operators.constraints import Range, duplicate_keys, missing_parents
 from tiffin.plans.model import loads
 from tiffin.plans.model.views import SourceModel
-from tiffin.session import spread
+from tiffin.session import in_parallel, materialize, spread
 from tiffin.sources.landing import (
     COURIER,
     DELIVERY,
@@ -220,22 +221,27 @@ def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     sources = Landing(spark, source_dir)
     model = SourceModel(sources)
     orders = sources["order_docs"]
-    sales = payments(sources["bonus_outbox"], "product_id")
-    sold = F.explode(F.transform("payload.product_payments.product_id", as_text))
-    deliveries = feed_items(sources["delivery_feed"], "order_id", "courier_id")
+    products = F.transform("payload.product_payments.product_id", as_text).alias("products")
+    # Each of these serves two references, and is parsed or derived only once.
+    shared = [
+        payments(sources["bonus_outbox"], "product_id").select("id", "order_id", products),
+        feed_items(sources["delivery_feed"], "order_id", "courier_id").drop("item", "payload"),
+        model.keys(loads.ORDERS),
+    ]
+    sales, deliveries, order_keys = in_parallel(spark, [partial(materialize, s) for s in shared])
     references = {
         "member_user": (sources["bonus_users"].select("id", "order_user_id"), loads.USERS),
         "order_user": (orders.select("read_seq", "order_user.id"), loads.USERS),
         "order_restaurant": (orders.select("read_seq", "restaurant.id"), loads.RESTAURANTS),
         "sale_order": (sales.select("id", "order_id"), loads.ORDERS),
-        "sale_product": (sales.select("id", sold), loads.PRODUCTS),
+        "sale_product": (sales.select("id", F.explode("products")), loads.PRODUCTS),
         "delivery_order": (deliveries.select("read_seq", "order_id"), loads.ORDERS),
         "delivery_courier": (deliveries.select("read_seq", "courier_id"), loads.COURIERS),
     }
     found = []
     for reference, (children, dimension) in references.items():
         (key,) = dimension.target.key
-        parents = model.keys(dimension)
+        parents = order_keys if dimension is loads.ORDERS else model.keys(dimension)
         missing = missing_parents(children.toDF("row_id", key), parents, key, "row_id")
         found.append(
             missing.selectExpr(
