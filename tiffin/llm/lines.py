@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import random
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,17 +48,36 @@ class LineSimilarity:
     bands: int = 12
     band_rows: int = 4
 
-    def last_start(self) -> Column:
-        """Where the last shingle of `chars` starts. A shorter line is one shingle."""
-        return F.greatest(F.length("chars") - _CHAR_BYTES * self.shingle_chars + 1, F.lit(1))
+    def last_start(self, chars: Column) -> Column:
+        """Where the last shingle of a line in UTF-32 starts. A shorter line is one shingle."""
+        return F.greatest(F.length(chars) - _CHAR_BYTES * self.shingle_chars + 1, F.lit(1))
 
-    def starts(self, every: int = 1) -> Column:
-        """Where every so-manyth shingle of `chars` starts."""
-        return F.sequence(F.lit(1), self.last_start(), F.lit(_CHAR_BYTES * every))
+    def starts(self, chars: Column, every: int = 1) -> Column:
+        """Where the shingles start, or only one in `every`."""
+        return F.sequence(F.lit(1), self.last_start(chars), F.lit(_CHAR_BYTES * every))
 
-    def shingle(self, start: Column) -> Column:
-        """The 64-bit hash by which the shingle of `chars` at `start` is known."""
-        return F.xxhash64(F.substring("chars", start, F.lit(_CHAR_BYTES * self.shingle_chars)))
+    def shingle(self, chars: Column, start: Column) -> Column:
+        """The 64-bit hash by which the shingle at `start` is known."""
+        return F.xxhash64(F.substring(chars, start, F.lit(_CHAR_BYTES * self.shingle_chars)))
+
+    def shingle_sets(self, *lines: str) -> Column:
+        """An array with the distinct shingles of each of the named columns."""
+
+        def shingles(chars: Column) -> Column:
+            hashes = F.transform(self.starts(chars), lambda start: self.shingle(chars, start))
+            return F.array_distinct(hashes)
+
+        return F.transform(F.array(*(F.encode(line, "UTF-32") for line in lines)), shingles)
+
+    def holds(self, a: str, b: str) -> Column:
+        """Whether the exact Jaccard similarity of two columns reaches the threshold."""
+        threshold = F.lit(Decimal(str(self.threshold)))
+
+        def is_enough(sets: Column) -> Column:
+            common = F.size(F.array_intersect(sets[0], sets[1]))
+            return common * (1 + threshold) >= threshold * (F.size(sets[0]) + F.size(sets[1]))
+
+        return F.exists(F.array(self.shingle_sets(a, b)), is_enough)
 
 
 def _distinct_lines(docs: DataFrame) -> DataFrame:
@@ -83,20 +103,17 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def _characters(lines: DataFrame) -> DataFrame:
-    return lines.select("line_id", F.encode("line", "UTF-32").alias("chars"))
-
-
 def _band_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Each line's `buckets`, one per band, and a `size` that grows with its length."""
-    starts = _characters(lines).select(
+    chars = F.col("chars")
+    starts = lines.select("line_id", F.encode("line", "UTF-32").alias("chars")).select(
         "*",
-        similarity.last_start().alias("size"),
-        F.explode(similarity.starts(_SHINGLES_PER_ROW)).alias("start"),
+        similarity.last_start(chars).alias("size"),
+        F.explode(similarity.starts(chars, _SHINGLES_PER_ROW)).alias("start"),
     )
     hashes = {
         f"hash_{step}": F.shiftrightunsigned(
-            similarity.shingle(F.least(F.col("start") + _CHAR_BYTES * step, "size")), 32
+            similarity.shingle(chars, F.least(F.col("start") + _CHAR_BYTES * step, "size")), 32
         )
         for step in range(_SHINGLES_PER_ROW)
     }
@@ -123,7 +140,7 @@ def _shared_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
         "line_id", "size", F.explode("buckets").alias("bucket")
     )
     shared = stored(entries.groupBy("bucket").count().where("count > 1"))
-    members = stored(entries.join(shared, "bucket"))
+    members = stored(entries.join(shared.hint("shuffle_hash"), "bucket"))
     pivots = stored(
         members.groupBy("bucket").agg(F.min(F.struct("size", "line_id"))["line_id"].alias("pivot"))
     )
@@ -131,14 +148,7 @@ def _shared_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     return stored(members.join(pivots, "bucket").select("bucket", "line_id", "pivot", tiles))
 
 
-def _shingle_sets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Each line's distinct `shingles`."""
-    starts = _characters(lines).withColumn("start", F.explode(similarity.starts()))
-    shingles = F.array_distinct(F.collect_list(similarity.shingle(F.col("start"))))
-    return starts.groupBy("line_id").agg(shingles.alias("shingles"))
-
-
-def _bitmaps(sets: DataFrame) -> DataFrame:
+def _bitmaps(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Each line's number of `shingles`, and a bitmap in which every one of them flips a bit.
 
     Shared shingles cancel out, so two lines differ in at least as many shingles as their
@@ -150,28 +160,27 @@ def _bitmaps(sets: DataFrame) -> DataFrame:
         for word in range(_BITMAP_WORDS)
     ]
     return (
-        sets.select("line_id", F.explode("shingles").alias("shingle"))
+        lines.select("line_id", F.explode(similarity.shingle_sets("line")[0]).alias("shingle"))
         .groupBy("line_id")
         .agg(F.count("*").alias("shingles"), *map(F.expr, words))
     )
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """The pairs of lines whose Jaccard similarity reaches the threshold."""
-    common = "size(array_intersect(of_a, of_b))"
+def _verified(pairs: DataFrame, lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The pairs of line ids whose lines are similar."""
     return (
         pairs.toDF("a", "b")
         .where("a != b")
         .distinct()
-        .join(sets.toDF("a", "of_a"), "a")
-        .join(sets.toDF("b", "of_b"), "b")
-        .where(f"{common} * (1 + {threshold}) >= {threshold} * (size(of_a) + size(of_b))")
+        .join(lines.toDF("b", "line_b"), "b")
+        .join(lines.toDF("a", "line_a"), "a")
+        .where(similarity.holds("line_a", "line_b"))
         .select("a", "b")
     )
 
 
 def _open_pairs(
-    members: DataFrame, sets: DataFrame, roots: DataFrame, threshold: float
+    members: DataFrame, lines: DataFrame, roots: DataFrame, similarity: LineSimilarity
 ) -> DataFrame:
     """The pairs of a bucket that lie in different components and may yet be similar.
 
@@ -185,7 +194,7 @@ def _open_pairs(
         .where("open")
     )
     rivals = rooted.join(unsettled, "bucket", "left_semi")
-    bitmaps = _bitmaps(sets.join(rivals, "line_id", "left_semi"))
+    bitmaps = _bitmaps(lines.join(rivals, "line_id", "left_semi"), similarity)
     rivals = stored(rivals.join(bitmaps, "line_id"))
 
     strays = rivals.where("component != pivot").selectExpr(
@@ -193,12 +202,13 @@ def _open_pairs(
     )
     others = rivals.selectExpr("bucket", "pmod(xxhash64(line_id), tiles) AS tile", "struct(*) AS y")
     flipped = " + ".join(f"bit_count(x.word_{at} ^ y.word_{at})" for at in range(_BITMAP_WORDS))
+    differing_share = (1 - similarity.threshold) / (1 + similarity.threshold) + 1e-9
     return (
         strays.join(others, ["bucket", "tile"])
         .where("y.component = y.pivot OR x.component < y.component")
         .where(
             f"greatest({flipped}, abs(x.shingles - y.shingles))"
-            f" <= (x.shingles + y.shingles) * {(1 - threshold) / (1 + threshold) + 1e-9}D"
+            f" <= (x.shingles + y.shingles) * {differing_share}D"
         )
         .select("x.line_id", "y.line_id")
     )
@@ -207,10 +217,10 @@ def _open_pairs(
 def _components(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The `root` of every line (`node`) that is not the smallest of its component."""
     members = _shared_buckets(lines, similarity)
-    sets = stored(_shingle_sets(lines.join(members, "line_id", "left_semi"), similarity))
-    roots = union_find(_verified(members.select("line_id", "pivot"), sets, similarity.threshold))
-    remaining = _open_pairs(members, sets, roots, similarity.threshold)
-    return union_find(_verified(remaining, sets, similarity.threshold), roots)
+    lines = stored(lines.join(members.select("line_id").distinct().hint("shuffle_hash"), "line_id"))
+    roots = union_find(_verified(members.select("line_id", "pivot"), lines, similarity))
+    remaining = _open_pairs(members, lines, roots, similarity)
+    return union_find(_verified(remaining, lines, similarity), roots)
 
 
 def _reassemble(kept: DataFrame) -> DataFrame:
