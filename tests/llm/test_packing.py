@@ -5,7 +5,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
-from itertools import product
+from itertools import batched, product
 
 import numpy as np
 import pytest
@@ -49,19 +49,34 @@ def expected_pieces(rows, capacity):
 
 
 def sequence_lengths(packed):
-    filled = defaultdict(int)
-    for sequence, offset, length in sorted(packed.select("sequence_id", "offset", "length").collect()):
+    filled, places = defaultdict(int), packed.select("sequence_id", "offset", "length")
+    for sequence, offset, length in sorted(places.collect()):
         assert offset == filled[sequence]
         filled[sequence] += length
     return list(filled.values())
 
 
-FRAGMENTS = [*" \n\t  \x1c\x85aé1.😀", "  ", "'s", "'", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\u00a0\u2003\x1c\x85aé1.😀", "  ", "'s", "'", "the", "<|endoftext|>"]
 
 
 @settings(deadline=None, max_examples=500)
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join) | st.text())
-def test_encoding_word_by_word_changes_no_id(text):
+def test_the_fast_encoder_gives_the_ids_of_the_library(text):
+    assert cached_encoder()(text) == pack_ids(ids_of(text))
+
+
+def test_both_encoders_agree_on_what_every_character_is():
+    codes = [code for code in range(0x33500) if not 0xD800 <= code < 0xE000]
+    for some in batched(map(chr, codes), 500):
+        text = "".join(f"{char}'s" for char in some)
+        assert cached_encoder()(text) == pack_ids(ids_of(text)), ascii(some[0])
+    spaces = "".join(f"a\n\n{char}b{char}{char}\n" for char in map(chr, range(0x3100)))
+    assert cached_encoder()(spaces) == pack_ids(ids_of(spaces))
+
+
+@pytest.mark.parametrize("unit", [" ", "\n", "a", "ab1", "="])
+def test_very_long_runs_are_encoded(unit):
+    text = unit * 200_000 + "x"
     assert cached_encoder()(text) == pack_ids(ids_of(text))
 
 

@@ -10,9 +10,11 @@ import struct
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from importlib.metadata import version
+from itertools import pairwise
 from pathlib import Path
 
 import sentencepiece
+import tiktoken
 import tokenizers
 
 # Token ids travel as bytes: little-endian unsigned 32-bit numbers.
@@ -20,10 +22,11 @@ ID_BYTES = 4
 
 Encoder = Callable[[str], bytes]
 
-# A task forgets its words when they and their ids take about this much memory.
-_CACHE_BYTES, _ENTRY_BYTES = 96 << 20, 130
-
-_LONE_SPACE = re.compile(r" (?<=\S )(?=\S)")
+# How byte-level BPE splits a text before merging, but for its look-ahead: the last character of a
+# run of white space goes with what follows. Cutting there first lets a linear-time matcher do it.
+_PRETOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"
+_WHITE_SPACE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+_INNER_RUN = re.compile(rf"{_WHITE_SPACE}{_WHITE_SPACE}++(?!\Z)")
 
 
 @dataclass(frozen=True)
@@ -52,14 +55,12 @@ class Vocabulary:
         if self.library == "sentencepiece":
             model = sentencepiece.SentencePieceProcessor(model_proto=self.content)
             return lambda text: pack_ids(model.encode(text))
+        if _is_plain_byte_bpe(spec := json.loads(self.content)):
+            return _rank_encoder(spec)
         tokenizer = tokenizers.Tokenizer.from_buffer(self.content)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-
-        def encode(text: str) -> bytes:
-            return pack_ids(tokenizer.encode(text, add_special_tokens=False).ids)
-
-        return _WordCache(encode).encode if _splits_at_spaces(json.loads(self.content)) else encode
+        return lambda text: pack_ids(tokenizer.encode(text, add_special_tokens=False).ids)
 
 
 def pack_ids(ids: Sequence[int]) -> bytes:
@@ -67,36 +68,42 @@ def pack_ids(ids: Sequence[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def _splits_at_spaces(spec: dict) -> bool:
-    """Whether a token always starts at a lone space, as in plain byte-level BPE."""
-    splitter = spec.get("pre_tokenizer") or {}
-    return (
-        not spec.get("normalizer")
-        and not spec["model"].get("dropout")
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not any(
-            added["lstrip"] or added["rstrip"] or added["single_word"] or " " in added["content"]
-            for added in spec.get("added_tokens", [])
-        )
-    )
-
-
-class _WordCache(dict):
-    """Encodes a text word by word, asking the tokenizer only for words that it has not met."""
-
-    def __init__(self, encode_whole: Encoder):
-        self._encode_whole, self._bytes = encode_whole, 0
-
-    def __missing__(self, word: str) -> bytes:
-        if self._bytes > _CACHE_BYTES:
-            self.clear()
-            self._bytes = 0
-        ids = self[word] = self._encode_whole(" " + word)
-        self._bytes += _ENTRY_BYTES + len(word) + len(ids)
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        first, *others = _LONE_SPACE.split(text)
-        return self._encode_whole(first) + b"".join(map(self.__getitem__, others))
+def _is_plain_byte_bpe(spec: dict) -> bool:
+    """Whether a tokenizer is byte-level BPE without options, with ids in the order of merging."""
+    model, splitter = spec["model"], spec.get("pre_tokenizer") or {}
+    options = [
+        spec.get("normalizer"),
+        splitter.get("add_prefix_space"),
+        not splitter.get("use_regex", True),
+        *map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")),
+        *(a[key] for a in spec["added_tokens"] for key in ("lstrip", "rstrip", "single_word")),
+    ]
+    if (model.get("type"), splitter.get("type")) != ("BPE", "ByteLevel") or any(options):
+        return False
+    merged = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
+    return all(earlier < later for earlier, later in pairwise(merged))
+
+
+def _rank_encoder(spec: dict) -> Encoder:
+    """The ids that `tokenizers` gives for plain byte-level BPE, from the much faster tiktoken."""
+    # The file spells the bytes that do not print as the characters from U+0100 on.
+    unprintable = [byte for byte in range(256) if not chr(byte).isprintable() or byte == ord(" ")]
+    to_byte, model = dict(enumerate(unprintable, 0x100)), spec["model"]
+    merged = {"".join(pair).replace(" ", "") for pair in model["merges"]}
+    ranks = {
+        token.translate(to_byte).encode("latin-1"): rank
+        for token, rank in model["vocab"].items()
+        if len(token) == 1 or token in merged
+    }
+    merger = tiktoken.Encoding("ranks", pat_str=_PRETOKEN, mergeable_ranks=ranks, special_tokens={})
+    added = {token["content"]: pack_ids([token["id"]]) for token in spec["added_tokens"]}
+    longest_first = "|".join(map(re.escape, sorted(added, key=len, reverse=True)))
+    around_added = re.compile(f"({longest_first or '(?!)'})")
+
+    def encode_plain(text: str) -> bytes:
+        cuts = [0, *(run.end() - 1 for run in _INNER_RUN.finditer(text)), len(text)]
+        parts = (text[start:end] for start, end in pairwise(cuts))
+        encoded = (merger.encode_to_numpy(part, disallowed_special=()) for part in parts)
+        return b"".join(ids.astype("<u4", copy=False).tobytes() for ids in encoded)
+
+    return lambda text: b"".join(added.get(p) or encode_plain(p) for p in around_added.split(text))
