@@ -12,7 +12,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import bag, documents, prose, table_rows
-from tiffin.llm.extraction import extract_page, main_text, minimum_cut
+from tiffin.llm.extraction import (
+    BLOCK_WEIGHTS,
+    extract_page,
+    fit_block_weights,
+    main_text,
+    minimum_cut,
+)
 from tiffin.llm.queries import main_texts
 
 TITLE, FIRST, SECOND, NOISE = "A title", f"{prose(1)}.", f"{prose(2)}.", f"{prose(3, 40)}."
@@ -37,6 +43,11 @@ LAYOUTS = {
         <div class="ad">{NOISE}</div><p>Short.</p><ins class="adsbygoogle">{NOISE}</ins>
         <script>var s = "</p><p>{NOISE}";</script><p hidden>{NOISE}</p><!-- <p>{NOISE} -->
         <p>{SECOND}<button>Like</button></p><footer>Tags</footer></article><div>{NOISE}</div>""",
+    "meaningless names": f"""<div class="x1"><p>{prose(4, 20)}.</p></div><a name="top">
+        <div class="x2">{BODY}</div>
+        <div class="x3">{f"<div><p>{prose(5, 25)}.</p></div>" * 3}</div>""",
+    "teasers": f"""<article class="tag-social comments-open">{BODY}</article>
+        {f"<article><h2>Next</h2><p>{NOISE}</p></article>" * 4}""",
     "unclosed": f"<html><head><title>{NOISE}</title><body><article><b>{BODY}",
 }
 
@@ -51,6 +62,12 @@ def test_references_are_decoded_and_inline_markup_joins_up():
     assert extract_page(page) == "café <b> 😀 inline next link"
 
 
+def test_lists_tables_and_headings_of_the_article_stay():
+    page = f"""<article><div>{BODY}</div><h2 id="related-work">Work</h2><ul><li>a<li>b</ul>
+        <table><tr><td>1<td>2</table><p><a href="/source">Source</a></p><p>{NOISE}</article>"""
+    assert extract_page(page).split("\n\n")[4:] == ["Work", "a", "b", "1", "2", "Source", NOISE]
+
+
 def test_neighbours_decide_a_doubtful_block():
     page = f"<div><p>{FIRST}</p><div>Aside</div><p>{SECOND}</p></div>"
     assert "Aside" in extract_page(page) and "Aside" not in extract_page(page, smoothness=0)
@@ -82,6 +99,20 @@ def test_the_cut_is_the_cheapest_labelling(terminals, edges):
     assert cost(minimum_cut(terminals, edges)) == min(map(cost, product([False, True], repeat=7)))
 
 
+@pytest.mark.concurrent
+def test_learned_weights_extract_held_out_pages_of_an_unusual_site(spark):
+    def page(n):
+        titles = [prose(10 * n + at, 5 + at) for at in range(3)]
+        listed = "".join(f"<p><a href=/>{title}</a>" for title in titles)
+        return f"<nav>{LINKS}</nav><div>{listed}</div><div>{prose(n)}.</div>", "\n\n".join(titles)
+
+    known = spark.createDataFrame([*map(page, range(60)), (None, "")], "html STRING, text STRING")
+    weights = fit_block_weights(known, sample_pages=40)
+    for html_text, text in map(page, range(60, 80)):
+        assert extract_page(html_text, weights) == text != extract_page(html_text)
+    assert fit_block_weights(known.limit(0)) == BLOCK_WEIGHTS
+
+
 @pytest.mark.concurrent
 def test_odd_pages(spark):
     deep, wide = "<div>" * 20_000 + BODY, "<article>" + f"<p>{FIRST}" * 5000

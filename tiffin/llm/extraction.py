@@ -11,14 +11,16 @@ from __future__ import annotations
 
 import math
 from collections import Counter, deque
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import pairwise
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.llm.frames import or_empty
+from tiffin.llm.frames import or_empty, stored
 from tiffin.llm.page_blocks import Block, Element, cut_blocks
 
 # Tags, and words in classes, ids and roles, with which sites mark what surrounds an article.
@@ -32,24 +34,27 @@ _CHROME_NAMES = frozenset(
     " topbar widget".split()
 )
 
-# The same for the article itself.
-_ARTICLE_TAGS = frozenset({"article", "main"})
-_ARTICLE_NAMES = frozenset("article content entry main post story".split())
+# Words with which they mark the part of the page that holds the article, and often more.
+_MAIN_NAMES = frozenset("article content entry main post story".split())
 
-_PROSE_TAGS = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PROSE_TAGS = _HEADINGS | {"blockquote", "p", "pre"}
 _SENTENCE_ENDS = tuple(".!?…。！？\"”»")
 
-# What each feature of a block adds to its log-odds of being content.
+# What each feature of a block adds to its log-odds of being content. These defaults are set by
+# hand; `fit_block_weights` learns others from pages whose articles are known.
 BLOCK_WEIGHTS = {
-    "bias": -4.0,
+    "bias": -5.5,
     "log_chars": 0.7,
-    "link_share": -5.0,
+    "link_share": -7.0,
     "ends_sentence": 0.5,
     "prose_tag": 1.0,
-    "in_chrome": -16.0,
-    "in_article": 4.0,
+    "title": 2.5,
+    "in_chrome": -20.0,
+    "in_article": 5.5,
+    "in_main": 2.5,
     "beside_article": -4.0,
-    "in_densest": 2.0,
+    "in_densest": 3.5,
     "copyright": -3.0,
 }
 
@@ -57,47 +62,69 @@ BLOCK_WEIGHTS = {
 _SCALE = 100
 
 
-def _zones(elements: list[Element], blocks: list[Block]) -> dict[Element, str]:
-    """Whether the markup puts each element in the `chrome`, in an `article` or in neither."""
-    chars, titled = Counter(), {e for e in elements if e.tag in ("h1", "main")}
+def _titled(elements: list[Element]) -> set[Element]:
+    """The elements that are or hold a top heading or a <main>."""
+    titled = {element for element in elements if element.tag in ("h1", "main")}
+    for element in reversed(elements[1:]):
+        if element in titled:
+            titled.add(element.parent)
+    return titled
+
+
+def _chrome_marks(
+    elements: list[Element], blocks: list[Block], titled: set[Element]
+) -> dict[Element, frozenset[str]]:
+    """The tags and names that mark each element as chrome, unless they are misleading.
+
+    A wrapper such as <div class="with-sidebar"> gives itself away by holding the title and most
+    of the page. The names of a heading or of a titled article tell its subject, not its role.
+    """
+    chars, marks = Counter(), {}
     for block in blocks:
         chars[block.element] += len(block.text)
     for element in reversed(elements[1:]):
         chars[element.parent] += chars[element]
-        if element in titled:
-            titled.add(element.parent)
+    for element in elements:
+        holds_most = 2 * chars[element] > chars[elements[0]]
+        wraps = element in titled and (holds_most or element.tag in ("article", "main"))
+        by_tag = _CHROME_TAGS & {element.tag}
+        if wraps or element.tag in _HEADINGS:
+            marks[element] = by_tag - {"form"}
+        else:
+            marks[element] = by_tag | (element.names & _CHROME_NAMES)
+    return marks
+
 
-    def zone_all(is_article) -> dict[Element, str]:
+def _zones(elements: list[Element], blocks: list[Block]) -> dict[Element, str]:
+    """Whether the markup puts each element in `chrome`, an `article`, the `main` part or none."""
+    titled = _titled(elements)
+    marks = _chrome_marks(elements, blocks, titled)
+
+    def zone_all(name: str, opens_zone: Callable[[Element], object]) -> dict[Element, str]:
         zones = {elements[0]: ""}
         for element in elements[1:]:
-            zone = zones[element.parent]
-            marks = (element.names & _CHROME_NAMES) | ({element.tag} & _CHROME_TAGS)
-            # A wrapper such as <div class="with-sidebar"> holds the title and most of the page.
-            wraps_page = element.tag in ("html", "body") or (
-                element in titled
-                and 2 * chars[element] > chars[elements[0]]
-                and (element.tag == "form" or element.tag not in _CHROME_TAGS)
-            )
-            heads_article = zone == "article" and marks == {"header"} and element in titled
-            if marks and not wraps_page and not heads_article:
-                zone = "chrome"
-            elif not zone and element.tag not in ("html", "body") and is_article(element):
-                zone = "article"
-            zones[element] = zone
+            zone = zones[element] = zones[element.parent]
+            heads_zone = zone == name and marks[element] == {"header"} and element in titled
+            if element.tag in ("html", "body") or heads_zone:
+                continue
+            if marks[element]:
+                zones[element] = "chrome"
+            elif not zone and opens_zone(element):
+                zones[element] = name
         return zones
 
-    # The most specific kind of mark that the page uses for any text decides.
-    for is_article in (
-        lambda element: element.tag == "article",
-        lambda element: element.tag in _ARTICLE_TAGS or element.names & _ARTICLE_NAMES,
+    # The most specific kind of mark that covers a fair share of the page's prose decides.
+    for name, opens_zone in (
+        ("article", lambda element: element.tag == "article" and element in titled),
+        ("article", lambda element: element.tag == "article"),
+        ("main", lambda element: element.tag == "main" or element.names & _MAIN_NAMES),
     ):
-        zones = zone_all(is_article)
-        free = Counter()
+        zones, unlinked = zone_all(name, opens_zone), Counter()
         for block in blocks:
-            free[zones[block.element]] += len(block.text) - block.link_chars
-        if 4 * free["article"] > free[""]:
+            unlinked[zones[block.element]] += len(block.text) - block.link_chars
+        if 4 * unlinked[name] > unlinked[""]:
             return zones
-    return zone_all(lambda element: False)
+    return zone_all("main", lambda element: False)
 
 
 def _densest(elements: list[Element], blocks: Iterable[Block]) -> set[Element]:
@@ -117,9 +144,8 @@ def _densest(elements: list[Element], blocks: Iterable[Block]) -> set[Element]:
 def block_features(elements: list[Element], blocks: list[Block]) -> Iterator[dict[str, float]]:
     """The classifier's inputs for each block of a page."""
     zones = _zones(elements, blocks)
-    has_article = any(zones[block.element] == "article" for block in blocks)
-    likely_zone = "article" if has_article else ""
-    densest = _densest(elements, (b for b in blocks if zones[b.element] == likely_zone))
+    marked = next((zone for zone in zones.values() if zone in ("article", "main")), "")
+    densest = _densest(elements, (block for block in blocks if zones[block.element] == marked))
     for block in blocks:
         zone = zones[block.element]
         yield {
@@ -128,10 +154,12 @@ def block_features(elements: list[Element], blocks: list[Block]) -> Iterator[dic
             "link_share": block.link_chars / len(block.text),
             "ends_sentence": block.text.endswith(_SENTENCE_ENDS),
             "prose_tag": block.element.tag in _PROSE_TAGS,
+            "title": block.element.tag == "h1",
             "in_chrome": zone == "chrome",
             "in_article": zone == "article",
-            "beside_article": has_article and not zone,
-            "in_densest": block.element in densest,
+            "in_main": zone == "main",
+            "beside_article": bool(marked) and not zone,
+            "in_densest": zone == "article" or block.element in densest,
             "copyright": not zone and "©" in block.text,
         }
 
@@ -229,3 +257,33 @@ def main_text(
         return pa.array(texts, pa.string())
 
     return extract(or_empty(html))
+
+
+def fit_block_weights(pages: DataFrame, sample_pages: int = 20_000) -> dict[str, float]:
+    """Learn the classifier by logistic regression from pages' `html` and their known `text`.
+
+    At most `sample_pages` distinct pages are used, those with the smallest hashes. A block is
+    content if it is one of the text's blocks. Without any block, the defaults are returned.
+    """
+
+    def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for page in (page.as_py() for batch in batches for page in batch.to_struct_array()):
+            elements, blocks = cut_blocks(page["html"], _CHROME_NAMES)
+            content = set(page["text"].split("\n\n"))
+            features = block_features(elements, blocks)
+            if blocks:
+                inputs = [[float(block[name]) for name in BLOCK_WEIGHTS] for block in features]
+                labels = [float(block.text in content) for block in blocks]
+                yield pa.record_batch({"inputs": inputs, "label": labels})
+
+    known = pages.where("text IS NOT NULL").select(
+        *(or_empty(name).alias(name) for name in ("html", "text")), F.xxhash64("html").alias("draw")
+    )
+    draws = known.select("draw").distinct().orderBy("draw").limit(sample_pages)
+    sample = known.where(F.col("draw") <= F.lit(draws.agg(F.max("draw")).first()[0]))
+    blocks = stored(sample.distinct().mapInArrow(examples, "inputs ARRAY<DOUBLE>, label DOUBLE"))
+    if blocks.isEmpty():
+        return dict(BLOCK_WEIGHTS)
+    regression = LogisticRegression(regParam=1e-3, fitIntercept=False, standardization=False)
+    fitted = regression.fit(blocks.withColumn("features", array_to_vector("inputs")))
+    return dict(zip(BLOCK_WEIGHTS, fitted.coefficients.toArray().tolist()))

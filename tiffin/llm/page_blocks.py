@@ -80,6 +80,8 @@ class _BlockCutter(HTMLParser):
             return
         self._end_implied(tag)
         fields, element = {name: value or "" for name, value in attrs}, self._open[-1][1]
+        if tag == "a" and "href" not in fields:
+            return
         naming = " ".join(fields.get(name, "") for name in ("class", "id", "role", "itemprop"))
         names = frozenset(map(str.lower, _NAME_WORD.findall(naming)))
         hides = "hidden" in fields or _HIDING_STYLE.search(fields.get("style", ""))
@@ -102,6 +104,8 @@ class _BlockCutter(HTMLParser):
                 self.handle_endtag(self._open[-1][1].tag)
 
     def handle_endtag(self, tag: str) -> None:
+        if tag == "p" and not self._open_tags[tag] and not self._open[-1][1].hidden:
+            self.end_block()
         closed = None
         while closed != tag and self._open_tags[tag]:
             closed, element = self._open[-1]
@@ -129,7 +133,7 @@ def cut_blocks(html: str, boxed_names: frozenset[str]) -> tuple[list[Element], l
     """
     cutter = _BlockCutter(boxed_names)
     # Python refuses to convert numbers of thousands of digits; no character has such a number.
-    cutter.feed(re.sub(r"&#[0-9]{100,};?", "�", html.removeprefix("﻿")))
+    cutter.feed(re.sub(r"&#[0-9]{100,};?", "\ufffd", html.removeprefix("\ufeff")))
     cutter.close()
     cutter.end_block()
     return cutter.elements, cutter.blocks
