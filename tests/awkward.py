@@ -75,7 +75,7 @@ def _order(dice: _Dice) -> tuple:
         dice.mostly({"id": dice.key("r", 9)}, [None, {"id": None}]),
         dice.mostly({"id": dice.key("u", 16)}, [None, {"id": None}]),
         dice.mostly([item() for _ in range(dice.randrange(4))], [None]),
-        dice.choice([None, "", 'two "forks",\r\nno\tspoons \\   🙂']),
+        dice.choice([None, "", 'two "forks",\r\nno\tspoons \\ \u2028 🙂']),
     )
 
 

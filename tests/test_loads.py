@@ -41,6 +41,8 @@ pytestmark = pytest.mark.concurrent
 PARTIES = {"user_docs": [user(1)], "restaurant_docs": [restaurant(1)]}
 SALES_LOADS = loads.with_dimensions(loads.SALES)
 
+cancellation = partial(order, changed="2024-03-01", status="CANCELLED")
+
 
 def test_a_payment_waits_for_its_order_and_a_replay_doubles_nothing(spark, landed):
     warehouse = Warehouse(spark)
@@ -166,7 +168,7 @@ def test_a_batch_rewrites_only_its_days_and_writes_the_orders_once(spark, landed
     session.conf.set("spark.tiffin.daysPerPartition", "1")
     warehouse = Warehouse(session)
     orders = [order(n, f"o{n}", f"2024-01-{10 + n % 10} 12:00") for n in range(500)]
-    late = [order(500 + n, f"o{5 * n}", changed="2024-03-01", status="CANCELLED") for n in range(100)]
+    late = [cancellation(500 + n, f"o{5 * n}") for n in range(100)]
     tables, pointers = [warehouse.table(s) for s in (catalog.STG_ORDERS, catalog.DM_ORDERS)], []
     for versions, feed in ((orders, []), (orders + late, [delivery(1, order_id="o5")])):
         rows = {**PARTIES, "order_docs": versions, "delivery_feed": feed}
@@ -175,15 +177,15 @@ def test_a_batch_rewrites_only_its_days_and_writes_the_orders_once(spark, landed
         loads.load_model(warehouse, sources, loads.with_dimensions(loads.ORDER_COURIERS))
         pointers.append([table.current() for table in tables])
     for before, after in zip(*pointers):
-        rewritten = [day for day, held in after.partitions.items() if held != before.partitions[day]]
-        assert (rewritten, after.change_seq) == (["2024-01-10_0", "2024-01-15_0"], 2)
+        days = [day for day, held in after.partitions.items() if held != before.partitions[day]]
+        assert (days, after.change_seq) == (["2024-01-10_0", "2024-01-15_0"], 2)
     carried = tables[1].read().where("courier_id IS NOT NULL")
     assert rows_of(carried, "order_key", "order_status") == [("o5", "CANCELLED")]
 
 
 def test_a_model_built_from_staging_follows_its_updates(spark, landed):
     warehouse, orders = Warehouse(spark), [order(1), order(2, "o2")]
-    for more, sales in (([], 150), ([order(3, "o2", changed="2024-03-01", status="CANCELLED")], 75)):
+    for more, sales in (([], 150), ([cancellation(3, "o2")], 75)):
         payments = [payment(1), payment(2, "o2")]
         folder = landed(**PARTIES, order_docs=orders + more, bonus_outbox=payments).folder
         totals = rebuild_from_staging(spark, folder, warehouse.root)

@@ -186,7 +186,7 @@ def test_a_missed_day_is_requested_by_its_own_date(intake):
 def test_late_and_tied_documents_land_once_and_are_staged_whole(warehouse, intake, tmp_path):
     def export(file, *versions):
         lines = (
-            json.dumps({"_id": key, "update_ts": f"2024-01-{day} 12:00:00", "menu": [{"dish": key}]})
+            json.dumps({"_id": key, "update_ts": f"2024-01-{day} 12:00", "menu": [{"dish": key}]})
             for key, day in versions
         )
         (tmp_path / "export").mkdir(exist_ok=True)

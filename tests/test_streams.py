@@ -79,6 +79,18 @@ def test_streamed_marts_equal_batch_ones(spark, shuffled, awkward_dir, fact, sou
     assert_as_defined(stored, awkward_dir, mart.spec.name.removeprefix("dm_"))
 
 
+def land_quarters(source_dir, landing, quarters):
+    """Land the first quarters of the streamed sources, a file each, and the other sources whole."""
+    for source in SCHEMAS:
+        rows = pq.read_table(f"{source_dir}/{source}.parquet")
+        rows, folder = rows.sort_by(rows.column_names[0]), landing / f"{source}.parquet"
+        folder.mkdir(exist_ok=True)
+        is_streamed = source in ("order_docs", "bonus_outbox", "delivery_feed")
+        files, size = (quarters, len(rows) // 4 + 1) if is_streamed else (1, len(rows))
+        for part in range(len(list(folder.iterdir())), files):
+            pq.write_table(rows.slice(part * size, size), folder / f"{part}.parquet")
+
+
 @pytest.mark.parametrize(
     ("name", "definition"),
     [
@@ -95,24 +107,18 @@ def test_a_backfill_keeps_up_with_sources_that_grow(
     spark, awkward_dir, tmp_path_factory, name, definition
 ):
     warehouse, landing = Warehouse(spark), tmp_path_factory.mktemp(name)
-    for files in (1, 2, 4, 4):
-        for source in SCHEMAS:
-            rows, folder = pq.read_table(f"{awkward_dir}/{source}.parquet"), landing / f"{source}.parquet"
-            folder.mkdir(exist_ok=True)
-            grows = source in ("order_docs", "bonus_outbox", "delivery_feed")
-            rows, size = rows.sort_by(rows.column_names[0]), len(rows) // 4 + 1 if grows else len(rows)
-            for part in range(files if grows else 1):
-                if not (folder / f"{part}.parquet").exists():
-                    pq.write_table(rows.slice(part * size, size), folder / f"{part}.parquet")
+    for quarters in (1, 2, 4):
+        land_quarters(awkward_dir, landing, quarters)
         result = getattr(backfill, name)(spark, str(landing), warehouse.root)
         assert_as_defined(result, str(landing), definition)
 
 
-def test_micro_batches_are_cut_by_bytes(spark, awkward_dir):
+def test_micro_batches_are_cut_by_bytes_and_a_repeat_counts_nothing_twice(spark, awkward_dir):
     warehouse = Warehouse(spark)
     landing = Landing(spark, f"{warehouse.root}/landing")
     events = Landing(spark, awkward_dir)["bonus_outbox"]
     events.repartition(3).write.parquet(landing.path("bonus_outbox"))
-    slots = backfill.stream_outbox_windows(spark, landing.folder, warehouse.root, batch_bytes=1)
+    for _ in range(2):
+        slots = backfill.stream_outbox_windows(spark, landing.folder, warehouse.root, batch_bytes=1)
     assert_as_defined(slots, awkward_dir, "stream_outbox_windows")
     assert warehouse.table(tables.OUTBOX_SLOTS).current().change_seq == 3

@@ -38,8 +38,8 @@ def platform_forecast(totals: Mapping[int, int], horizon: int) -> list[float]:
     orders, factors, noise = orders / scale, np.ones(7), 1.0
     for _ in range(_FITTING_PASSES):
         terms = np.stack([factors[weekdays], factors[weekdays] * weeks])
-        penalty = np.diag([0, _SLOPE_PENALTY * noise])
-        level, slope = np.linalg.solve(terms * weights @ terms.T + penalty, terms @ (weights * orders))
+        normal_matrix = terms * weights @ terms.T + np.diag([0, _SLOPE_PENALTY * noise])
+        level, slope = np.linalg.solve(normal_matrix, terms @ (weights * orders))
         trend, prior = level + slope * weeks, _WEEKDAY_PENALTY * noise
         observed = np.bincount(weekdays, weights * trend * orders, 7)
         factors = (observed + prior) / (np.bincount(weekdays, weights * trend**2, 7) + prior)

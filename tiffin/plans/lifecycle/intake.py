@@ -22,6 +22,7 @@ from tiffin.operators.keys import narrow_to_keys, number_rows
 from tiffin.session import in_parallel, materialize, materialize_with
 from tiffin.sources.documents import read_export
 from tiffin.sources.landing import (
+    FEED_TABLES,
     LOOKBACK_DAYS,
     SCHEMAS,
     SOURCE_FIELD_NAMES,
@@ -115,8 +116,8 @@ class Intake:
             return 0
         columns = declared_columns(name)
         del columns["read_seq"]
-        schema = ", ".join(f"`{SOURCE_FIELD_NAMES.get(c, c)}` {kind}" for c, kind in columns.items())
-        export = read_export(self.spark, paths, schema)
+        fields = (f"`{SOURCE_FIELD_NAMES.get(own, own)}` {kind}" for own, kind in columns.items())
+        export = read_export(self.spark, paths, ", ".join(fields))
         self.damaged_lines(name).insert_absent(export.damaged)
         landed = self.collection(name, export.whole_documents())
         self._read_exports.insert_absent(files)
@@ -159,11 +160,11 @@ class Intake:
         lookback_days: int = LOOKBACK_DAYS,
     ) -> dict[str, int]:
         """Land both feeds for a logical date. An endpoint with a failed request lands nothing."""
-        fetches = {
-            "courier_feed": partial(self.couriers, couriers, fetched_at),
-            "delivery_feed": partial(self.deliveries, deliveries, fetched_at, lookback_days, run_date),
-        }
-        return dict(zip(fetches, in_parallel(self.spark, fetches.values())))
+        fetches = [
+            partial(self.couriers, couriers, fetched_at),
+            partial(self.deliveries, deliveries, fetched_at, lookback_days, run_date),
+        ]
+        return dict(zip(FEED_TABLES, in_parallel(self.spark, fetches)))
 
     def run(
         self,

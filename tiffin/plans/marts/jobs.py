@@ -72,7 +72,7 @@ def courier_ledger_per_order(
 def _replay(
     warehouse: Warehouse, sources: Sources, mart: Mart, fact: Load, **known_at_cut: Column
 ) -> Iterator[DataFrame]:
-    """Store a mart from the rows known at a cut, then refresh it with the rest; yield each state."""
+    """Yield a mart as stored from the rows known at a cut, then as refreshed with the rest."""
     early = restricted(sources, **known_at_cut)
     late = {name: sources[name].where(~known) for name, known in known_at_cut.items()}
     for batches in (early, late):
@@ -81,7 +81,9 @@ def _replay(
         yield warehouse.table(mart.spec).records()
 
 
-def _settlement_states(warehouse: Warehouse, sources: Sources, cut: datetime) -> Iterator[DataFrame]:
+def _settlement_states(
+    warehouse: Warehouse, sources: Sources, cut: datetime
+) -> Iterator[DataFrame]:
     known = {"order_docs": before("update_ts", cut), "bonus_outbox": before("event_ts", cut)}
     return _replay(warehouse, sources, SETTLEMENTS, SALES, **known)
 

@@ -23,7 +23,7 @@ from tiffin.plans.staging.loads import (
     feed_envelopes,
 )
 from tiffin.session import spread
-from tiffin.sources.landing import LOOKBACK_DAYS, Landing, Sources, restricted
+from tiffin.sources.landing import FEED_TABLES, LOOKBACK_DAYS, Landing, Sources, restricted
 from tiffin.warehouse.catalog import STG_DELIVERIES
 from tiffin.warehouse.loader import Load, accepted, in_batches, run_loads
 from tiffin.warehouse.store import Warehouse
@@ -40,8 +40,8 @@ def staged_rows(warehouse: Warehouse, loads: Sequence[Load]) -> DataFrame:
 def fetch_history(warehouse: Warehouse, sources: Sources) -> DataFrame:
     """The staged couriers and deliveries, with when the landed feeds show them first fetched."""
     sightings = union_all(
-        accepted(feed_envelopes(sources[load.source])).withColumn("source_table", F.lit(load.source))
-        for load in FEED_LOADS
+        accepted(feed_envelopes(sources[name])).withColumn("source_table", F.lit(name))
+        for name in FEED_TABLES
     )
     key = ["source_table", "object_id"]
     firsts = sightings.groupBy(*key).agg(F.min("update_ts").alias("first_fetched_at"))

@@ -19,9 +19,9 @@ DAMAGE_SCHEMA = "file string, line string"
 # The wrappers of Extended JSON. Quotes inside strings are escaped, so no pattern matches there.
 _STRING, _NUMBER = r'"(?:[^"\\]++|\\.)*+"', r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
 _NUMBER_KEY = r"number(?:Int|Long|Double|Decimal)"
-_WRAPPED_VALUE = (
-    rf'\{{\s*"\$(?:{_NUMBER_KEY}"\s*:\s*"({_NUMBER})"|(?:oid|{_NUMBER_KEY})"\s*:\s*({_STRING}))\s*\}}'
-)
+_AS_NUMBER = rf'{_NUMBER_KEY}"\s*:\s*"({_NUMBER})"'
+_AS_TEXT = rf'(?:oid|{_NUMBER_KEY})"\s*:\s*({_STRING})'
+_WRAPPED_VALUE = rf'\{{\s*"\$(?:{_AS_NUMBER}|{_AS_TEXT})\s*\}}'
 _WRAPPED_TIME = r'\{\s*"\$date"\s*:\s*(?:"([^"\\]*)"|(-?\d+))\s*\}'
 
 # Valid JSON never holds a raw control character, so this one can set the times apart.
@@ -74,15 +74,15 @@ def read_export(spark: SparkSession, paths: str | list[str], schema: str) -> Exp
     are cut to seconds in the text but not in the declared fields.
     """
     line = F.col("value")
-    parsed = F.from_json(
-        F.array_join("parts", ""), f"{schema}, _fault string", {"columnNameOfCorruptRecord": "_fault"}
-    )
+    faults = {"columnNameOfCorruptRecord": "_fault"}
+    parsed = F.from_json(F.array_join("parts", ""), f"{schema}, _fault string", faults)
     to_seconds = "transform(parts, (p, at) -> if(at % 2 = 1, substring_index(p, '.', 1), p))"
     lines = materialize(
         configure(spark)
         .read.text(paths)
         .where(line.rlike(r"\S"))
-        .select(F.col("_metadata.file_path").alias("file"), line, _unwrapped_parts(line).alias("parts"))
+        .select(F.col("_metadata.file_path").alias("file"), line)
+        .withColumn("parts", _unwrapped_parts(line))
         .withColumn("fields", parsed)
         .withColumn("is_sound", F.col("fields._fault").isNull() & is_json_object(line))
         .select(

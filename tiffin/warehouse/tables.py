@@ -157,10 +157,11 @@ class Table(SwitchedFolder):
         new_ids = 0
         if inserted and self.spec.surrogate_id:
             order = [*(number_by or self.spec.id_order), *rule.key]
-            new_rows, seen = materialize_with(in_order(changed.where(_IS_NEW), order), n=F.count("*"))
+            new_rows = in_order(changed.where(_IS_NEW), order)
+            new_rows, seen = materialize_with(new_rows, rows=F.count("*"))
             numbered = number_materialized(new_rows, "id", base.last_id + 1)
             changed = numbered.unionByName(changed.where(f"NOT {_IS_NEW}")) if touched else numbered
-            inserted = new_ids = seen["n"]
+            inserted = new_ids = seen["rows"]
         if not inserted and not touched:
             return
 
@@ -183,8 +184,8 @@ class Table(SwitchedFolder):
         partition = f"string({self.partition_by or 0})"
         if base.partitions and not rule.delete_where and self.is_large():
             keys = union_all(batch.select(*rule.key) for batch, _ in batches)
-            (holding,) = narrow_to_keys(stored, keys).selectExpr(f"collect_set({partition})").first()
-            stored = self.candidates(keys, holding)
+            holding = narrow_to_keys(stored, keys).selectExpr(f"collect_set({partition})")
+            stored = self.candidates(keys, holding.first()[0])
         former = f"struct({', '.join(self.spec.tracked or rule.key)})"
         return stored.selectExpr("*", f"{partition} AS _stored_in", f"{former} AS _former")
 
@@ -202,8 +203,8 @@ class Table(SwitchedFolder):
             touched=F.collect_set("_stored_in"),
         )
         if seen["moved"]:
-            moves = changed.where(has_moved).hint("rebalance")
-            self.former_values.append(moves.selectExpr("id", "_former.*", f"{change_seq}L change_seq"))
+            moves = changed.where(has_moved).select("id", "_former.*").hint("rebalance")
+            self.former_values.append(moves.selectExpr("*", f"{change_seq}L AS change_seq"))
         return changed, seen["inserted"], set(seen["touched"])
 
     def _as_stored(self, changed: DataFrame, change_seq: int) -> DataFrame:
