@@ -45,7 +45,7 @@ ODD_ROWS = [
     (None, prose(904)),
     (None, prose(906)),
     (None, None),
-    (-5, "Ünï\x00code ΣΑΣ İ 😀 漢字 <|endoftext|> </s>  two   spaces \n \n"),
+    (-5, "Ünï\x00code\u00a0ΣΑΣ İ 😀 漢字 <|endoftext|> </s>  two   spaces \n \n"),
 ]
 
 

@@ -53,7 +53,8 @@ def test_repetitive_texts_and_items_of_every_length(split, window):
     draw = random.Random(window)
 
     def text(words):
-        return "".join(draw.choice("aAb") + draw.choice([" ", ", ", "\n", "_"]) for _ in range(words))
+        gaps = draw.choices([" ", ", ", "\n", "_"], k=words)
+        return "".join(draw.choice("aAb") + gap for gap in gaps)
 
     rows = [(n, text(n)) for n in range(150)] + [(150, "a " * 40)]
     items = [(n, text(n)) for n in range(5, 40)] + [(40, "a " * 13)]
@@ -66,7 +67,7 @@ def test_odd_rows_and_odd_items(spark):
         (1, prose(905)),
         (None, prose(906)),
         (10, " ".join(prose(903, 70_000).split()[-13:])),
-        (2, "CODE ΣΑΣ"),
+        (2, "CODE\u00a0ΣΑΣ"),
         (3, "😀 漢字 endoftext"),
         (4, "ünï"),
         (5, "?!"),

@@ -30,7 +30,7 @@ def brute_force(rows):
             yield doc_id, hashlib.sha256(text.encode()).digest(), ids[0], len(ids), place == 0
 
 
-SPACINGS = list(enumerate(["a b", "a  b", "a\tb", "a \r\n b", " a b", "a b", "A b", "a\x1cb"]))
+SPACINGS = list(enumerate(["a b", "a  b", "a\tb", "a \r\n b", " a b", "a\u00a0b", "A b", "a\x1cb"]))
 
 
 @pytest.mark.parametrize("rows", [[], ODD_ROWS + SPACINGS], ids=["empty", "odd"])

@@ -18,7 +18,8 @@ pytestmark = pytest.mark.concurrent
 def similar_pairs(lines):
     """All pairs with a Jaccard similarity of 0.8 or more; they share one of their rarest fifth."""
     sets = {line: {line[at : at + 8] for at in range(max(1, len(line) - 7))} for line in lines}
-    frequency, holders = Counter(s for shingles in sets.values() for s in shingles), defaultdict(list)
+    frequency = Counter(shingle for shingles in sets.values() for shingle in shingles)
+    holders = defaultdict(list)
     for line, shingles in sets.items():
         for shingle in sorted(shingles, key=lambda s: (frequency[s], s))[: len(shingles) // 5 + 1]:
             holders[shingle].append(line)

@@ -5,12 +5,10 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpus import ODD_ROWS, SYLLABLES, bag, documents, prose
 from tests.support import rows_of
-from tiffin.llm.frames import salted_join
 from tiffin.session import scratch_path
 
 pytestmark = pytest.mark.concurrent
@@ -32,7 +30,7 @@ def tables(spark, rows):
     return folder
 
 
-@pytest.mark.parametrize(("rows", "kept"), [(CLEAN + PLANTED, CLEAN), ([], [])], ids=["some", "none"])
+@pytest.mark.parametrize(("rows", "kept"), [(CLEAN + PLANTED, CLEAN), ([], [])])
 def test_only_clean_documents_are_packed(spark, rows, kept):
     packed = corpus_pipeline.run(spark, tables(spark, rows))
     assert rows_of(packed.where("piece = 0"), "doc_id") == [row[:1] for row in kept]
@@ -55,14 +53,3 @@ def test_filters_judge_odd_rows_one_by_one_and_keep_their_columns(spark, stage,
     assert bag(kept, "doc_id", "text", "lang") == Counter(
         row for place, row in enumerate(rows) if place not in dropped
     )
-
-
-def test_a_salted_join_spreads_a_hot_key(split):
-    session = split.newSession()
-    session.conf.set("spark.sql.adaptive.enabled", "false")
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.shuffle.partitions", "32")
-    rows = session.range(6000).selectExpr("id", "if(id % 2 = 0, 0, id) AS k")
-    joined = salted_join(rows, session.range(6000).toDF("k"), "k", "id")
-    sizes = bag(joined.select(F.spark_partition_id()))
-    assert sizes.total() == 6000 and max(sizes.values()) < 750

@@ -54,7 +54,8 @@ def test_the_target_size_gives_the_leaves_of_a_recursive_split(split):
 
 def test_identical_rows_and_nulls_are_still_balanced(split):
     rows = [("hot", 1.0, 7, 10)] * 200 + [(None, None, None, 10), ("é", float("nan"), 1, 10)] * 20
-    frame = split.createDataFrame([*rows, ("", 0.0, 2, None)], "a STRING, b DOUBLE, id INT, size INT")
+    rows.append(("", 0.0, 2, None))
+    frame = split.createDataFrame(rows, "a STRING, b DOUBLE, id INT, size INT")
     placed = assign_shards(frame, ["a", "b"], "size", "id", shards=4)
     assert bag(placed.groupBy("shard").sum("size")) == Counter((n, 600) for n in range(4))
     assert_gapless(bag(placed, "shard", "slot"))

@@ -38,7 +38,8 @@ def direct_counts(name, rows):
     ],
 )
 def test_odd_tables(spark, name, rows):
-    counts = count_tokens(documents(spark, rows), Vocabulary.read(name), scratch_path(spark, "cache"))
+    cache = scratch_path(spark, "cache")
+    counts = count_tokens(documents(spark, rows), Vocabulary.read(name), cache)
     assert bag(counts) == Counter(direct_counts(name, rows))
 
 

@@ -22,7 +22,8 @@ pytestmark = pytest.mark.concurrent
 
 
 def head(length):
-    return b"WARC/1.0\r\nWARC-Type: resource\r\nX-Note: a\r\n b\r\ncontent-length: %d\r\n\r\n" % length
+    fields = b"WARC-Type: resource\r\nX-Note: a\r\n b\r\ncontent-length: %d\r\n" % length
+    return b"WARC/1.0\r\n" + fields + b"\r\n"
 
 
 def record(payload):
@@ -97,7 +98,7 @@ def test_odd_pages_round_trip(spark, compress):
 @pytest.mark.parametrize("count", [0, 3])
 def test_the_query_reports_full_payloads_for_revisits(spark, count):
     folder, digest = scratch_path(spark, "pages"), hashlib.sha1(b"x" * 1000).hexdigest()
-    pages = spark.range(count).selectExpr("id AS page_id", "'u' AS url", "repeat('x', 1000) AS html")
+    pages = spark.range(count).selectExpr("id page_id", "'u' url", "repeat('x', 1000) html")
     pages.write.parquet(f"{folder}/pages.parquet")
     kinds = [("revisit", 2), ("revisit", 2), ("response", None)][:count]
     expected = [(page_id, 1000, digest, *kind) for page_id, kind in enumerate(kinds)]

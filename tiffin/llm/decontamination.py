@@ -14,7 +14,8 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.llm.frames import salted_join, seniority, stored, stored_with
+from tiffin.llm.frames import seniority, stored, stored_with
+from tiffin.operators.keys import salted_join
 from tiffin.session import spread
 
 _SEPARATORS = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
@@ -136,8 +137,9 @@ def _extend(hits: DataFrame, windows: DataFrame, widths: dict[int, list[int]]) -
         F.collect_set(F.struct(start, width)),
         lambda found: F.sequence(found["start"], found["start"] + found["width"] - 1),
     )
+    owners = windows.select("passage", "item_id").distinct()
     return (
-        salted_join(candidates, windows.select("passage", "item_id").distinct(), "passage", "seniority")
+        salted_join(candidates, owners, "passage", "seniority")
         .groupBy("seniority")
         .agg(
             F.sort_array(F.array_distinct(F.flatten(covered))).alias("positions"),

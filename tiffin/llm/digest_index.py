@@ -12,7 +12,8 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.llm.frames import or_empty, salted_join, seniority, stored, stored_counting
+from tiffin.llm.frames import or_empty, seniority, stored, stored_counting
+from tiffin.operators.keys import salted_join
 from tiffin.session import spread
 from tiffin.warehouse.files import Files
 
@@ -34,7 +35,8 @@ class DigestIndex:
     def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
         self.spark, files, layout = spark, Files(spark, folder), f"{folder}/_buckets"
         if not files.exists(layout):
-            files.create_text(layout, str(buckets or spark.conf.get("spark.sql.shuffle.partitions")))
+            buckets = buckets or spark.conf.get("spark.sql.shuffle.partitions")
+            files.create_text(layout, str(buckets))
         self.buckets = int(files.read_text(layout))
         identity = hashlib.sha256(f"{self.buckets} {folder}".encode()).hexdigest()
         self.table = f"digest_index_{identity[:24]}"

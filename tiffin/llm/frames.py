@@ -1,4 +1,4 @@
-"""DataFrame helpers that the corpus operators share: stored steps, row keys and salted joins."""
+"""DataFrame helpers that the corpus operators share: stored steps, row keys and row filters."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tiffin.session import configure, scratch_path
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_QUICK_COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -22,7 +23,7 @@ def stored(rows: DataFrame) -> DataFrame:
     path, before = scratch_path(spark, "corpus"), spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        rows.write.parquet(path, compression="zstd")
+        rows.write.options(**_QUICK_COMPRESSION).parquet(path)
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(path)
@@ -58,20 +59,6 @@ def or_empty(name: str) -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(name), F.lit("")))
 
 
-def salted_join(
-    rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner"
-) -> DataFrame:
-    """Join rows, of which one key may hold any share, to a table of any size.
-
-    A key's rows are dealt over as many salts as there are shuffle partitions, by the column
-    `spread_by`. The table's rows are copied only to the salts that occur.
-    """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
-    copies = salted.select(key, "_salt").distinct().join(table, key)
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
-
-
 def keep_documents(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """Apply one decision (`row_key`, `kept`) per row to `docs`, which keep all their columns.
 

@@ -89,7 +89,9 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(level=_LEVEL, dict_data=dictionary, write_content_size=False)
 
 
-def guess_language(text: str, dictionaries: Mapping[str, bytes], min_margin: float = 0.01) -> Column:
+def guess_language(
+    text: str, dictionaries: Mapping[str, bytes], min_margin: float = 0.01
+) -> Column:
     """A struct of `lang`, `score` and `rejected` for the whole text in the named column.
 
     `lang` has the smallest compressed size; a tie goes to the language listed first. `score`,

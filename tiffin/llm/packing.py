@@ -54,7 +54,8 @@ def cut_into_pieces(
                 cuts = [pieces_of(encode(text.as_py()) + ending) for text in some["text"]]
                 nested = pa.array(cuts, pa.list_(_PIECE))
                 owners = some["doc_id"].take(nested.value_parent_indices())
-                yield pa.RecordBatch.from_struct_array(nested.values).add_column(0, "doc_id", owners)
+                pieces = pa.RecordBatch.from_struct_array(nested.values)
+                yield pieces.add_column(0, "doc_id", owners)
 
     texts = spread(docs.select("doc_id", "text")).withColumn("text", or_empty("text"))
     id_type = texts.schema["doc_id"].dataType.simpleString()

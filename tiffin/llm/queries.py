@@ -50,9 +50,15 @@ def balanced_shards(spark: SparkSession, source_dir: str, shards: int = 8) -> Da
         (F.length(content).cast("long") + 1).alias("size"),
         F.crc32(content).alias("text_crc32"),
     )
-    placed = assign_shards(metadata, ["size", "lang", "text_crc32"], "size", "doc_id", shards=shards)
-    return placed.selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    dimensions = ["size", "lang", "text_crc32"]
+    return assign_shards(metadata, dimensions, "size", "doc_id", shards=shards).selectExpr(
+        "doc_id",
+        "size",
+        "text_crc32",
+        "'bytes' AS law",
+        "shard",
+        "slot",
+        "int(NULL) AS grown_shard",
     )
 
 
@@ -103,7 +109,8 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     return (
         spread(docs)
         .select("doc_id", is_held_out().alias("held_out"), guess.alias("guess"))
-        .selectExpr("doc_id", "held_out", "guess.lang AS lang_pred", "guess.score", "guess.rejected")
+        .select("doc_id", "held_out", "guess.*")
+        .withColumnRenamed("lang", "lang_pred")
     )
 
 
@@ -137,10 +144,11 @@ def archived_pages(
     record_type = F.col("headers")["warc-type"]
     is_revisit = record_type == "revisit"
     stated_bytes = F.regexp_extract("http_head", r"\nContent-Length: (\d+)", 1).cast("long")
+    digest = F.when(is_revisit, F.col("stated_sha1")).otherwise(F.sha1("payload"))
     return read_archives(spark, archive_dir).select(
         page_id_of(F.col("headers")["warc-record-id"]).alias("page_id"),
         F.when(is_revisit, stated_bytes).otherwise(F.length("payload")).alias("payload_bytes"),
-        F.when(is_revisit, F.col("stated_sha1")).otherwise(F.sha1("payload")).alias("payload_digest"),
+        digest.alias("payload_digest"),
         record_type.alias("record_type"),
         page_id_of(F.col("headers")["warc-refers-to"]).alias("refers_to"),
     )

@@ -13,9 +13,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.llm.frames import or_empty, salted_join, seniority, stored
+from tiffin.llm.frames import or_empty, seniority, stored
 from tiffin.llm.hamming import BITS, hamming_links
 from tiffin.llm.unionfind import to_roots, union_find
+from tiffin.operators.keys import salted_join
 from tiffin.session import spread
 
 HASH_SEED = 42

@@ -8,8 +8,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.llm.frames import or_empty, salted_join, stored, stored_counting
+from tiffin.llm.frames import or_empty, stored, stored_counting
 from tiffin.llm.tokenizing import ID_BYTES, Vocabulary
+from tiffin.operators.keys import salted_join
 from tiffin.warehouse.files import Files
 
 _CACHE_SCHEMA = "digest BINARY, n_tokens BIGINT"
@@ -27,7 +28,7 @@ def _encode(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         for batch in batches:
             encode = encode or vocabulary.encoder()
             counts = [len(encode(text.as_py())) // ID_BYTES for text in batch["content"]]
-            yield pa.record_batch({"digest": batch["digest"], "n_tokens": pa.array(counts, "int64")})
+            yield batch.select(["digest"]).append_column("n_tokens", pa.array(counts, pa.int64()))
 
     return texts.mapInArrow(count, _CACHE_SCHEMA)
 

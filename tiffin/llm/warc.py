@@ -25,8 +25,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tiffin.llm.frames import or_empty, salted_join, stored, stored_with
+from tiffin.llm.frames import or_empty, stored, stored_with
 from tiffin.llm.warc_records import MAGICS, format_record, read_record
+from tiffin.operators.keys import salted_join
 from tiffin.session import spread
 from tiffin.warehouse.files import Files
 
@@ -82,8 +83,9 @@ def _page_record(page: dict, date: str, compress: bool) -> bytes:
     )
     if not is_revisit:
         return format_record(headers, block + page["payload"], compress)
-    origin = {"WARC-Profile": _REVISIT_PROFILE, "WARC-Refers-To": _record_id(page["original"], sha1)}
-    return format_record(headers | origin, block, compress)
+    headers["WARC-Profile"] = _REVISIT_PROFILE
+    headers["WARC-Refers-To"] = _record_id(page["original"], sha1)
+    return format_record(headers, block, compress)
 
 
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:

@@ -45,6 +45,8 @@ def _inflate_member(stream: BinaryIO) -> bytes | None:
     try:
         while not inflater.eof and (chunk := stream.read(1 << 13)):
             parts.append(inflater.decompress(chunk))
+            if not parts[0].startswith(_VERSION_LINES):
+                return None
     except zlib.error:
         return None
     stream.seek(-len(inflater.unused_data), io.SEEK_CUR)
