@@ -3,8 +3,8 @@
 Equal lines are merged first. Distinct lines that agree in a band of their MinHash signatures
 share a bucket, and are linked if the exact Jaccard similarity of their character shingles is high
 enough. The components are those of all such pairs, but the pairs are never listed: each line is
-compared with the shortest one of its bucket, and after that only with the lines that are still in
-another component and that a lossless bitmap test cannot rule out.
+compared with its likeliest partner, and after that only with the lines that are still in another
+component and that a lossless bitmap test cannot rule out.
 """
 
 from __future__ import annotations
@@ -13,17 +13,26 @@ import random
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiffin.llm.frames import or_empty, row_key, stored
+from tiffin.llm.frames import or_empty, row_key, stored, stored_counting
 from tiffin.llm.unionfind import to_roots, union_find
+from tiffin.operators.keys import narrow_to_keys
 
-# Lines are shingled in UTF-32, where any character is reached without scanning to it.
-_CHAR_BYTES = 4
+# Lines are shingled in encodings of a fixed width, where any place is reached without a scan.
+# Signatures make do with the cheaper UTF-16, in which a few rare characters count as two.
+_EXACT, _QUICK = "UTF-32", "UTF-16LE"
+_CHAR_BYTES = {_EXACT: 4, _QUICK: 2}
 
 # Each row of the signature aggregation carries this many shingles, which saves buffer updates.
-_SHINGLES_PER_ROW = 8
+_SHINGLES_PER_ROW = 16
+
+# Minima are first sought among the lowest hashes, of which a line is expected to have this many.
+_LOW_HASHES = 12
+
+# In a bucket of more lines than this, the pivot has a deputy.
+_CROWD = 16
 
 # A line's bitmap has this many 64-bit words.
 _BITMAP_WORDS = 16
@@ -48,26 +57,29 @@ class LineSimilarity:
     bands: int = 12
     band_rows: int = 4
 
-    def last_start(self, chars: Column) -> Column:
-        """Where the last shingle of a line in UTF-32 starts. A shorter line is one shingle."""
-        return F.greatest(F.length(chars) - _CHAR_BYTES * self.shingle_chars + 1, F.lit(1))
+    def last_start(self, chars: Column, encoding: str) -> Column:
+        """Where the last shingle of an encoded line starts. A shorter line is one shingle."""
+        width = _CHAR_BYTES[encoding] * self.shingle_chars
+        return F.greatest(F.length(chars) - width + 1, F.lit(1))
 
-    def starts(self, chars: Column, every: int = 1) -> Column:
+    def starts(self, chars: Column, encoding: str, every: int = 1) -> Column:
         """Where the shingles start, or only one in `every`."""
-        return F.sequence(F.lit(1), self.last_start(chars), F.lit(_CHAR_BYTES * every))
+        step = _CHAR_BYTES[encoding] * every
+        return F.sequence(F.lit(1), self.last_start(chars, encoding), F.lit(step))
 
-    def shingle(self, chars: Column, start: Column) -> Column:
+    def shingle(self, chars: Column, encoding: str, start: Column) -> Column:
         """The 64-bit hash by which the shingle at `start` is known."""
-        return F.xxhash64(F.substring(chars, start, F.lit(_CHAR_BYTES * self.shingle_chars)))
+        width = _CHAR_BYTES[encoding] * self.shingle_chars
+        return F.xxhash64(F.substring(chars, start, F.lit(width)))
 
     def shingle_sets(self, *lines: str) -> Column:
         """An array with the distinct shingles of each of the named columns."""
 
         def shingles(chars: Column) -> Column:
-            hashes = F.transform(self.starts(chars), lambda start: self.shingle(chars, start))
-            return F.array_distinct(hashes)
+            starts = self.starts(chars, _EXACT)
+            return F.array_distinct(F.transform(starts, lambda at: self.shingle(chars, _EXACT, at)))
 
-        return F.transform(F.array(*(F.encode(line, "UTF-32") for line in lines)), shingles)
+        return F.transform(F.array(*(F.encode(line, _EXACT) for line in lines)), shingles)
 
     def holds(self, a: str, b: str) -> Column:
         """Whether the exact Jaccard similarity of two columns reaches the threshold."""
@@ -95,57 +107,103 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
         "posexplode(array_prepend(coalesce(lines, array()), '')) AS (at, line)",
     )
     place = F.struct("row_key", (F.col("at") - 1).alias("line_no"))
+    is_blank = F.ltrim("line", F.lit(" \t\v\f\r")) == ""
     return (
-        numbered.groupBy("line", F.when(~F.col("line").rlike(r"\S"), place).alias("apart"))
-        .agg(F.min(place).alias("first"), F.max("n_lines").alias("n_lines"), F.count("*").alias("copies"))
+        numbered.groupBy("line", F.when(is_blank, place).alias("apart"))
+        .agg(
+            F.min(place).alias("first"),
+            F.max("n_lines").alias("n_lines"),
+            F.count("*").alias("copies"),
+        )
         .withColumn("line_id", F.when(F.col("apart").isNull(), F.monotonically_increasing_id()))
         .drop("apart")
     )
 
 
-def _band_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Each line's `buckets`, one per band, and a `size` that grows with its length."""
+def _signatures(lines: DataFrame, similarity: LineSimilarity, ceiling: str) -> DataFrame:
+    """Each line's `size`, its `buckets`, and whether all its minima were `found` below a ceiling.
+
+    `ceiling` is SQL in terms of `size`, which is about twice the number of shingles.
+    """
     chars = F.col("chars")
-    starts = lines.select("line_id", F.encode("line", "UTF-32").alias("chars")).select(
+    starts = lines.select("line_id", F.encode("line", _QUICK).alias("chars")).select(
         "*",
-        similarity.last_start(chars).alias("size"),
-        F.explode(similarity.starts(chars, _SHINGLES_PER_ROW)).alias("start"),
+        similarity.last_start(chars, _QUICK).alias("size"),
+        F.explode(similarity.starts(chars, _QUICK, _SHINGLES_PER_ROW)).alias("start"),
     )
+    places = (F.col("start") + _CHAR_BYTES[_QUICK] * step for step in range(_SHINGLES_PER_ROW))
     hashes = {
-        f"hash_{step}": F.shiftrightunsigned(
-            similarity.shingle(chars, F.least(F.col("start") + _CHAR_BYTES * step, "size")), 32
-        )
-        for step in range(_SHINGLES_PER_ROW)
+        f"h{n}": F.shiftrightunsigned(similarity.shingle(chars, _QUICK, F.least(at, "size")), 32)
+        for n, at in enumerate(places)
     }
     seeds = random.Random(0)
 
     def minimum(seed: int) -> str:
-        return f"min(least({', '.join(f'{name} ^ {seed}L' for name in hashes)}))"
+        return f"min(least(ceiling, {', '.join(f'{name} ^ {seed}L' for name in hashes)}))"
 
     bands = [
         ", ".join(minimum(seeds.getrandbits(32)) for _ in range(similarity.band_rows))
         for _ in range(similarity.bands)
     ]
-    buckets = F.array(*(F.expr(f"xxhash64({band})") for band in bands))
     return (
-        starts.withColumns(hashes)
+        starts.withColumns({**hashes, "ceiling": F.expr(ceiling)})
         .groupBy("line_id")
-        .agg(F.max("size").alias("size"), buckets.alias("buckets"))
+        .agg(
+            F.max("size").alias("size"),
+            F.array(*(F.expr(f"xxhash64({band})") for band in bands)).alias("buckets"),
+            F.expr(f"greatest(0, {', '.join(bands)}) < max(ceiling) AS found"),
+        )
     )
 
 
+def _band_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Each line's `buckets`, one per band of its signature, and its `size`.
+
+    Under a low ceiling nearly every comparison has the same outcome, which processors run far
+    faster. The lines whose minima lie above it, mostly repetitive ones, are done again without.
+    """
+    quick = stored(_signatures(lines, similarity, f"floor({2 * _LOW_HASHES << 32}D / size)"))
+    missed = quick.where("NOT found").select("line_id")
+    again = narrow_to_keys(lines, missed).join(missed, "line_id")
+    return quick.where("found").union(stored(_signatures(again, similarity, f"{1 << 32}L")))
+
+
 def _shared_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The members of each `bucket` of several lines, with its number of `tiles` and its `pivot`."""
-    entries = stored(_band_buckets(lines, similarity)).select(
+    """The members of each `bucket` of several lines, with their `count` and its `pivot`.
+
+    The pivot is the member whose buckets are fullest. Among edited copies of a line, or lines
+    built around one passage, that is the one closest to all the others. In case it is an
+    outlier instead, a member drawn at random is its `deputy`.
+    """
+    entries = _band_buckets(lines, similarity).select(
         "line_id", "size", F.explode("buckets").alias("bucket")
     )
     shared = stored(entries.groupBy("bucket").count().where("count > 1"))
-    members = stored(entries.join(shared.hint("shuffle_hash"), "bucket"))
-    pivots = stored(
-        members.groupBy("bucket").agg(F.min(F.struct("size", "line_id"))["line_id"].alias("pivot"))
+    members = stored(
+        narrow_to_keys(entries, shared.select("bucket"))
+        .join(shared, "bucket")
+        .withColumn("company", F.sum("count").over(Window.partitionBy("line_id")))
+    )
+    central = F.expr("max_by(line_id, struct(company, -size, line_id)) AS pivot")
+    drawn = F.expr("min_by(line_id, xxhash64(line_id)) AS deputy")
+    pivots = stored(members.groupBy("bucket").agg(central, drawn))
+    return stored(members.select("bucket", "line_id", "count").join(pivots, "bucket"))
+
+
+def _likeliest_pairs(members: DataFrame) -> DataFrame:
+    """Each line with the lines that it shares a bucket with alone, and with its usual pivot.
+
+    A line in a crowd is also paired with the deputy of the smallest crowd that it is in.
+    """
+    others = members.where("line_id != pivot")
+    meetings = others.where("count > 2").groupBy("line_id", "pivot").count()
+    in_crowds = members.where(F.col("count") > _CROWD)
+    return (
+        others.where("count = 2")
+        .select("line_id", "pivot")
+        .union(meetings.groupBy("line_id").agg(F.max_by("pivot", "count")))
+        .union(in_crowds.groupBy("line_id").agg(F.min_by("deputy", "count")))
     )
-    tiles = F.ceil(F.col("count") / _TILE_LINES).alias("tiles")
-    return stored(members.join(pivots, "bucket").select("bucket", "line_id", "pivot", tiles))
 
 
 def _bitmaps(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -182,60 +240,78 @@ def _verified(pairs: DataFrame, lines: DataFrame, similarity: LineSimilarity) ->
 def _open_pairs(
     members: DataFrame, lines: DataFrame, roots: DataFrame, similarity: LineSimilarity
 ) -> DataFrame:
-    """The pairs of a bucket that lie in different components and may yet be similar.
+    """The pairs `a`, `b` of a crowded bucket that lie in different components and may be similar.
 
-    At least one line of such a pair is a stray: it lies outside the component of the pivot.
+    At least one line of such a pair is a stray: it lies outside the component of the pivot. A
+    pair is listed once, in the first bucket that it shares, with a lower bound of its `distance`.
     """
-    rooted = to_roots(members.withColumn("component", F.col("line_id")), "component", roots)
-    rooted = stored(to_roots(rooted.where("line_id != pivot"), "pivot", roots))
-    unsettled = stored(
-        rooted.groupBy("bucket")
-        .agg(F.expr("count(*) > 1 AND bool_or(component != pivot)").alias("open"))
-        .where("open")
+    crowded = members.where("count > 2").withColumn("component", F.col("line_id"))
+    rooted = stored(to_roots(to_roots(crowded, "component", roots), "pivot", roots))
+    unsettled = stored(rooted.where("component != pivot").select("bucket").distinct())
+    rivals = stored(rooted.join(unsettled, "bucket"))
+    profiles = _bitmaps(lines.join(rivals, "line_id", "left_semi"), similarity).join(
+        rivals.groupBy("line_id").agg(F.collect_list("bucket").alias("buckets")), "line_id"
     )
-    rivals = rooted.join(unsettled, "bucket", "left_semi")
-    bitmaps = _bitmaps(lines.join(rivals, "line_id", "left_semi"), similarity)
-    rivals = stored(rivals.join(bitmaps, "line_id"))
+    tiles = F.ceil(F.col("count") / _TILE_LINES)
+    rivals = stored(rivals.join(profiles, "line_id").withColumn("tiles", tiles))
 
     strays = rivals.where("component != pivot").selectExpr(
         "bucket", "explode(sequence(0, tiles - 1)) AS tile", "struct(*) AS x"
     )
     others = rivals.selectExpr("bucket", "pmod(xxhash64(line_id), tiles) AS tile", "struct(*) AS y")
-    flipped = " + ".join(f"bit_count(x.word_{at} ^ y.word_{at})" for at in range(_BITMAP_WORDS))
-    differing_share = (1 - similarity.threshold) / (1 + similarity.threshold) + 1e-9
-    return (
-        strays.join(others, ["bucket", "tile"])
-        .where("y.component = y.pivot OR x.component < y.component")
-        .where(
-            f"greatest({flipped}, abs(x.shingles - y.shingles))"
-            f" <= (x.shingles + y.shingles) * {differing_share}D"
-        )
-        .select("x.line_id", "y.line_id")
-    )
+    flips = [f"bit_count(x.word_{at} ^ y.word_{at})" for at in range(_BITMAP_WORDS)]
+    shingles = "(x.shingles + y.shingles)"
+    allowed = f"{shingles} * {(1 - similarity.threshold) / (1 + similarity.threshold) + 1e-9}D"
+    # The tests run from the cheapest to the dearest.
+    is_open = f"""CASE
+        WHEN y.component != y.pivot AND x.component >= y.component THEN false
+        WHEN abs(x.shingles - y.shingles) > {allowed} THEN false
+        WHEN {" + ".join(flips[::2])} > {allowed} THEN false
+        WHEN {" + ".join(flips)} > {allowed} THEN false
+        ELSE NOT exists(x.buckets, other -> other < x.bucket AND array_contains(y.buckets, other))
+    END"""
+    distance = f"({' + '.join(flips)}) / {shingles} AS distance"
+    pairs = strays.join(others, ["bucket", "tile"]).where(is_open)
+    return pairs.selectExpr("x.line_id AS a", "y.line_id AS b", distance)
 
 
 def _components(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The `root` of every line (`node`) that is not the smallest of its component."""
     members = _shared_buckets(lines, similarity)
-    lines = stored(lines.join(members.select("line_id").distinct().hint("shuffle_hash"), "line_id"))
-    roots = union_find(_verified(members.select("line_id", "pivot"), lines, similarity))
-    remaining = _open_pairs(members, lines, roots, similarity)
-    return union_find(_verified(remaining, lines, similarity), roots)
+    ids = members.select("line_id")
+    lines = stored(narrow_to_keys(lines, ids).join(ids, "line_id", "left_semi"))
+    roots = union_find(_verified(_likeliest_pairs(members), lines, similarity))
+
+    pairs, count = stored_counting(_open_pairs(members, lines, roots, similarity))
+    if not count:
+        return roots
+    either_way = pairs.union(pairs.select("b", "a", "distance"))
+    nearest = either_way.groupBy("a").agg(F.min_by("b", "distance"))
+    roots = union_find(_verified(nearest, lines, similarity), roots)
+    ends = pairs.selectExpr("a", "b", "a AS root_a", "b AS root_b")
+    apart = to_roots(to_roots(ends, "root_a", roots), "root_b", roots).where("root_a != root_b")
+    return union_find(_verified(apart.select("a", "b"), lines, similarity), roots)
 
 
-def _reassemble(kept: DataFrame) -> DataFrame:
-    """Documents from their heading rows and the lines that they keep."""
+def _reassemble(lines: DataFrame, removed: DataFrame) -> DataFrame:
+    """Documents from their heading rows and their lines, but for those at a `removed` place.
+
+    A removal travels as a null line, which sorts just before the line that it cancels.
+    """
     is_heading = F.col("first.line_no") < 0
+    entries = F.collect_list(F.when(~is_heading, F.struct("first.line_no", "line")))
+    stays = "entry.line IS NOT NULL AND NOT get(entries, at - 1).line_no <=> entry.line_no"
     return (
-        kept.groupBy("first.row_key")
+        lines.unionByName(removed, allowMissingColumns=True)
+        .groupBy("first.row_key")
         .agg(
             F.max(F.when(is_heading, F.col("n_lines"))).cast("long").alias("n_lines"),
             F.max(F.when(is_heading, F.col("copies"))).alias("copies"),
-            F.collect_list(F.when(~is_heading, F.struct("first.line_no", "line"))).alias("lines"),
+            F.sort_array(entries).alias("entries"),
         )
         .selectExpr("*", f"explode(sequence(1, copies, {_COPY_RUN})) AS run")
         .selectExpr("*", f"explode(sequence(run, least(run + {_COPY_RUN - 1}, copies))) AS copy")
-        .withColumn("lines", F.expr("if(copy = 1, sort_array(lines), array())"))
+        .withColumn("lines", F.expr(f"filter(entries, (entry, at) -> copy = 1 AND {stays})"))
         .selectExpr(
             "row_key.doc_id",
             "if(n_lines > 0, array_join(lines.line, '\\n'), NULL) AS text",
@@ -260,11 +336,7 @@ def remove_similar_lines(
     comparable = lines.where("line_id IS NOT NULL")
     roots = _components(comparable.select("line_id", "line"), similarity)
     linked = roots.unionByName(roots.selectExpr("root AS node", "root").distinct())
-    keepers = (
-        linked.join(comparable.select(F.col("line_id").alias("node"), "first"), "node")
-        .groupBy("root")
-        .agg(F.min_by("node", "first").alias("node"))
-    )
-    removed = stored(linked.join(keepers, "node", "left_anti").selectExpr("node AS line_id"))
-    kept = comparable.join(removed, "line_id", "left_anti")
-    return _reassemble(kept.unionByName(lines.where("line_id IS NULL")))
+    places = comparable.select(F.col("line_id").alias("node"), "first")
+    linked = stored(narrow_to_keys(places, linked.select("node")).join(linked, "node"))
+    keepers = linked.groupBy("root").agg(F.min("first")).drop("root")
+    return _reassemble(lines, linked.select("first").subtract(keepers))
