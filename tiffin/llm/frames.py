@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.session import configure, scratch_path
@@ -12,6 +15,24 @@ from tiffin.session import configure, scratch_path
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _QUICK_COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
+# For each session, the values of that setting that its overlapping writes have yet to restore.
+_writes: dict[SparkSession, list[str]] = {}
+_writes_lock = threading.Lock()
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    with _writes_lock:
+        _writes.setdefault(spark, []).append(spark.conf.get(_RELEASE_SHUFFLES))
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        with _writes_lock:
+            spark.conf.set(_RELEASE_SHUFFLES, _writes[spark].pop())
+            if not _writes[spark]:
+                del _writes[spark]
+
 
 def stored(rows: DataFrame) -> DataFrame:
     """Write `rows` to a new table in the shared folder and read that table.
@@ -20,12 +41,9 @@ def stored(rows: DataFrame) -> DataFrame:
     it. Nothing can need the shuffles behind it again, so Spark releases them at once.
     """
     spark = configure(rows.sparkSession)
-    path, before = scratch_path(spark, "corpus"), spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    path = scratch_path(spark, "corpus")
+    with _releasing_shuffles(spark):
         rows.write.options(**_QUICK_COMPRESSION).parquet(path)
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(path)
 
 
