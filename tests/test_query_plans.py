@@ -8,15 +8,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import plan_of
+from tiffin.operators.conform import conform
 from tiffin.operators.keys import lookup, salted_join
 from tiffin.operators.merge import last_per_key
 from tiffin.plans.cursors.jobs import next_batch_by_id, scan_relational
 from tiffin.plans.marts.figures import ledger_rows, settlement_rows
-from tiffin.plans.model.views import SourceModel
+from tiffin.plans.model.loads import PRODUCTS, PUBLISHED_MODEL
+from tiffin.plans.model.views import SourceModel, StoredModel
 from tiffin.plans.staging.jobs import normalize_payloads
 from tiffin.quality.audits import reconcile_order_totals
 from tiffin.quality.checks import check_foreign_keys
 from tiffin.sources.landing import Landing
+from tiffin.warehouse.catalog import DM_PRODUCTS, DM_RESTAURANTS
+from tiffin.warehouse.loader import resolve_links
 
 
 def test_cursors_reach_the_scan(spark, sample_dir):
@@ -58,15 +62,36 @@ def test_the_last_version_is_picked_before_the_shuffle(spark):
     assert "partial_max_by" in plan and "Window" not in plan
 
 
+SMALL_SKEW = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+}
+
+
+def test_loading_and_reading_the_model_split_a_hot_restaurant(spark, set_conf, warehouse):
+    set_conf(SMALL_SKEW)
+
+    def store(spec, rows):
+        warehouse.table(spec).append(conform(rows, spec.stored_columns))
+
+    store(DM_RESTAURANTS, spark.range(1_000).selectExpr("id", "id AS restaurant_id"))
+    sightings = spark.range(90_000, numPartitions=8).selectExpr(
+        "xxhash64(id) AS product_id", "if(id % 9 = 0, id % 1000, 0) AS restaurant_id"
+    )
+    for _ in range(2):
+        store(DM_PRODUCTS, sightings)
+    warehouse.cursors.save({PUBLISHED_MODEL: {"dm_restaurants": 1, "dm_products": 2}})
+    named = conform(sightings, {"product_id": "string", "restaurant_id": "string"})
+    for joined in (resolve_links(warehouse, PRODUCTS, named), StoredModel(warehouse).products):
+        total = joined.agg(F.max("product_id"), F.count("*"))
+        total.collect()
+        assert "skew=true" in plan_of(total)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_a_lookup_splits_its_hot_key(spark, set_conf, how):
-    set_conf(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        }
-    )
+    set_conf(SMALL_SKEW)
     rows = spark.range(100_000, numPartitions=8).selectExpr("id", "if(id % 9 = 0, id, 0) AS k")
     dimension = spark.range(1_000).groupBy(F.col("id").alias("k")).count()
     totals = lookup(rows, dimension, "k", how).groupBy("k").sum("id")

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.operators.batches import FIRST_ID, unread
-from tiffin.operators.conform import union_all
 from tiffin.plans.model import loads
 from tiffin.plans.staging.loads import STAGING_LOADS
 from tiffin.session import in_parallel
