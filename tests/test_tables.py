@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 
 from tests.support import rows_of
 from tiffin.operators.constraints import ConstraintViolation
+from tiffin.operators.keys import ROWS_FOR_ONE_TASK
 from tiffin.operators.merge import MergeRule
 from tiffin.warehouse import folders, tables
 from tiffin.warehouse.store import Warehouse
@@ -58,11 +59,13 @@ def test_a_partition_that_becomes_empty_disappears_and_its_ids_are_not_reused(ta
     assert rows_of(table.read(), "k", "id") == [*((k, k) for k in range(1, 8)), (99, 15)]
 
 
-@pytest.mark.parametrize("rows", [3, 300])
+@pytest.mark.parametrize("rows", [3, ROWS_FOR_ONE_TASK + 1])
 def test_ids_follow_the_declared_order_at_any_size(split, things, rows):
     table = Warehouse(split).table(replace(SPEC, id_order=("v",), partition_by=None))
-    table.upsert(things(0, rows, "string(999 - id)"))
-    assert rows_of(table.read(), "k", "id") == [(k, rows - k) for k in range(rows)]
+    table.merge(things(0, rows, "string(999999 - id)"), MergeRule(("k",)), at_most=rows)
+    table.upsert(things(-rows, 1, "string(100000 - id)"))
+    in_order = table.read().where(f"id = {rows} - k")
+    assert in_order.count() == table.current().last_id == 2 * rows
 
 
 def test_batches_for_different_columns_share_one_write(table, spark):

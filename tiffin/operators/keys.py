@@ -13,6 +13,8 @@ from tiffin.session import materialize, materialize_with
 # Spark keeps the position within a partition in the low 33 bits of an increasing id.
 _POSITION_MASK = (1 << 33) - 1
 
+ROWS_FOR_ONE_TASK = 200_000
+
 # Keys are broadcast as 8-byte hashes, so this bounds the broadcast whatever their length.
 MAX_BROADCAST_KEYS = 4_000_000
 
@@ -36,8 +38,17 @@ def number_materialized(rows: DataFrame, name: str, start: int = 1) -> DataFrame
     return rows.withColumn(name, offsets[F.spark_partition_id()] + position)
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
-    """Number all rows consecutively in `order`, without moving them into one partition."""
+def number_rows(
+    rows: DataFrame, order: Sequence[str], name: str, start: int = 1, at_most: int | None = None
+) -> DataFrame:
+    """Number all rows consecutively in `order`, without moving many into one partition.
+
+    Rows that are known to be few, `at_most` so many, get the same numbers from a single task,
+    which saves sampling, storing and counting them.
+    """
+    if at_most is not None and at_most <= ROWS_FOR_ONE_TASK:
+        lined_up = rows.repartition(1).sortWithinPartitions(*order)
+        return lined_up.withColumn(name, F.monotonically_increasing_id() + start)
     return number_materialized(materialize(in_order(rows, order)), name, start)
 
 

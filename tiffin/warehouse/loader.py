@@ -186,12 +186,13 @@ class _ScreenedBatch:
         held = None if self._pending.is_empty() else self._pending.read()
         rows, self._seen = materialize_with(
             resolve_links(warehouse, load, _offered(load, batch, held), arriving),
+            rows=F.count("*"),
             invalid=F.expr("count(reason)"),
             unresolved=F.expr("count_if(reason IS NULL AND NOT _retried AND waiting_for != '')"),
             released=F.expr("count_if(_retried AND waiting_for = '')"),
         )
         log.info("%s: %s", load.workflow, self._seen)
-        self._rejections = rejections(rows)
+        self.size, self._rejections = self._seen["rows"], rejections(rows)
         if self._seen["invalid"] and options.on_invalid == "fail":
             raise ConstraintViolation(f"{load.workflow}: some rows are invalid", self._rejections)
 
@@ -234,7 +235,8 @@ def apply_batches(
         for load, rows in batches:
             arriving = screened[0].storable.select(*target.spec.key) if screened else None
             screened.append(_ScreenedBatch(warehouse, load, rows, options, arriving))
-        merge = partial(target.merge_together, [(each.storable, each.rule) for each in screened])
+        offers = [(each.storable, each.rule) for each in screened]
+        merge = partial(target.merge_together, offers, at_most=screened[0].size)
         in_parallel(warehouse.spark, [merge, *(w for each in screened for w in each.side_writes())])
         in_parallel(warehouse.spark, [each.release for each in screened])
 

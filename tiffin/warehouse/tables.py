@@ -6,12 +6,12 @@ from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.operators.conform import union_all
 from tiffin.operators.constraints import ConstraintViolation, Range, Rule, max_length, required
-from tiffin.operators.keys import in_order, narrow_to_keys, number_materialized
+from tiffin.operators.keys import narrow_to_keys, number_rows
 from tiffin.operators.merge import INSERTED, MergeRule, apply_changes, joint_changes, key_conflicts
 from tiffin.session import estimated_bytes, materialize_with
 from tiffin.warehouse.files import Files
@@ -26,6 +26,10 @@ LARGE_TABLE_BYTES = 256_000_000
 _IS_NEW = f"action = '{INSERTED}'"
 
 
+def _is_large(stored: DataFrame) -> bool:
+    return estimated_bytes(stored) > LARGE_TABLE_BYTES
+
+
 def id_range(column: str = "id") -> str:
     """Partitioning by ranges of an id, which bounds what one changed row makes a merge rewrite."""
     return f"{column} div {IDS_PER_PARTITION}"
@@ -128,50 +132,71 @@ class Table(SwitchedFolder):
 
     def is_large(self) -> bool:
         """Whether the rows of a batch are worth picking out before a join."""
-        return estimated_bytes(self.read()) > LARGE_TABLE_BYTES
+        return _is_large(self.read())
 
     def candidates(self, keys: DataFrame, partitions: Collection[str] | None = None) -> DataFrame:
         """At least the stored rows that match `keys`; of a large table, hardly any others."""
         stored = self.read(partitions)
-        is_large = estimated_bytes(stored) > LARGE_TABLE_BYTES
-        return narrow_to_keys(stored, keys) if is_large else stored
+        return narrow_to_keys(stored, keys) if _is_large(stored) else stored
 
-    def merge(self, batch: DataFrame, rule: MergeRule, number_by: Sequence[str] = ()) -> None:
+    def merge(
+        self,
+        batch: DataFrame,
+        rule: MergeRule,
+        number_by: Sequence[str] = (),
+        at_most: int | None = None,
+    ) -> None:
         """Merge a batch, all or nothing. Merging it again changes nothing.
 
         Only partitions that hold an updated or deleted row are rewritten. New rows get the
-        next surrogate ids, in the order of `number_by` if that is given.
+        next surrogate ids, in the order of `number_by` if that is given. Knowing that the batch
+        has `at_most` so many rows saves counting them.
         """
-        self.merge_together([(batch, rule)], number_by)
+        self.merge_together([(batch, rule)], number_by, at_most)
 
     def merge_together(
-        self, batches: Sequence[tuple[DataFrame, MergeRule]], number_by: Sequence[str] = ()
+        self,
+        batches: Sequence[tuple[DataFrame, MergeRule]],
+        number_by: Sequence[str] = (),
+        at_most: int | None = None,
     ) -> None:
         """Merge batches that set different columns in one write. Only the first inserts rows."""
-        base, rule = self.current(), batches[0][1]
+        base, key = self.current(), batches[0][1].key
         changed = joint_changes(self._merge_partners(base, batches), batches)
-        inserted, touched = True, set()
-        if base.partitions and not all(each.only_inserts for _, each in batches):
-            changed, inserted, touched = self._inspect(changed, base.change_seq + 1)
-
-        new_ids = 0
-        if inserted and self.spec.surrogate_id:
-            order = [*(number_by or self.spec.id_order), *rule.key]
-            new_rows = in_order(changed.where(_IS_NEW), order)
-            new_rows, seen = materialize_with(new_rows, rows=F.count("*"))
-            numbered = number_materialized(new_rows, "id", base.last_id + 1)
-            changed = numbered.unionByName(changed.where(f"NOT {_IS_NEW}")) if touched else numbered
-            inserted = new_ids = seen["rows"]
-        if not inserted and not touched:
+        order, scattered = [*(number_by or self.spec.id_order), *key], base.scattered()
+        only_inserts = not base.partitions or all(rule.only_inserts for _, rule in batches)
+        if only_inserts and not scattered and (at_most is not None or not self.spec.surrogate_id):
+            self._insert(base, changed, order, at_most)
             return
 
-        rows = self._as_stored(changed, base.change_seq + 1)
-        if rewritten := touched | base.scattered():
-            draft = self.draft(apply_changes(self.read(rewritten), rows, rule.key))
-        else:
-            # Numbered rows lie in runs of consecutive ids, each of which spans few partitions.
-            draft = self.draft(rows.drop("action"), clustered=bool(new_ids))
-        self.publish(base, draft, replace=rewritten, new_ids=new_ids)
+        changed, inserted, touched = self._inspect(changed, base.change_seq + 1)
+        if not inserted and not touched:
+            return
+        if not touched and not scattered:
+            self._insert(base, changed, order, inserted)
+            return
+        new_ids = inserted if self.spec.surrogate_id else 0
+        if new_ids:
+            numbered = number_rows(changed.where(_IS_NEW), order, "id", base.last_id + 1, new_ids)
+            changed = numbered.unionByName(changed.where(f"NOT {_IS_NEW}"))
+        rows, rewritten = self._as_stored(changed, base.change_seq + 1), touched | scattered
+        draft = self.draft(apply_changes(self.read(rewritten), rows, key))
+        self.publish(base, draft, rewritten, new_ids)
+
+    def _insert(
+        self, base: Pointer, new_rows: DataFrame, order: Sequence[str], at_most: int | None
+    ) -> None:
+        """Add rows without rewriting any."""
+        has_ids, written = self.spec.surrogate_id, Observation()
+        if has_ids:
+            new_rows = number_rows(new_rows, order, "id", base.last_id + 1, at_most)
+            new_rows = new_rows.observe(written, F.max("id").alias("last_id"))
+        rows = self._as_stored(new_rows, base.change_seq + 1).drop("action")
+        # Numbered rows lie in runs of consecutive ids, each of which spans few partitions.
+        draft = self.draft(rows, clustered=has_ids)
+        if draft.partitions:
+            new_ids = written.get["last_id"] - base.last_id if has_ids else 0
+            self.publish(base, draft, new_ids=new_ids)
 
     def _merge_partners(
         self, base: Pointer, batches: Sequence[tuple[DataFrame, MergeRule]]
@@ -182,7 +207,7 @@ class Table(SwitchedFolder):
         """
         stored, rule = self.read(), batches[0][1]
         partition = f"string({self.partition_by or 0})"
-        if base.partitions and not rule.delete_where and self.is_large():
+        if base.partitions and not rule.delete_where and _is_large(stored):
             keys = union_all(batch.select(*rule.key) for batch, _ in batches)
             holding = narrow_to_keys(stored, keys).selectExpr(f"collect_set({partition})")
             stored = self.candidates(keys, holding.first()[0])
