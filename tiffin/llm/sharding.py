@@ -82,6 +82,7 @@ def assign_shards(
     points, root = stored_with(
         rows.select(
             F.struct("*").alias("row"),
+            F.lit(0).alias("shard"),
             F.coalesce(F.col(size).cast("long"), F.lit(0)).alias("weight"),
             *(F.col(name).alias(alias) for alias, name in order.items()),
             *(_coordinate(rows, name).alias(alias) for alias, name in zip(spans, dimensions)),
@@ -95,7 +96,7 @@ def assign_shards(
         raise ValueError(f"there must be 1 to {MAX_SHARDS} shards, not {shards}")
 
     widths = [F.coalesce(span / (root[name] or 1.0), F.lit(0.0)) for name, span in spans.items()]
-    points = points.withColumns({"shard": F.lit(0), "leaves": F.lit(shards)})
+    points = points.withColumn("leaves", F.lit(shards))
     for _ in range((shards - 1).bit_length()):
         points = _split_level(points, widths, list(order))
     placed = with_running(points, ["shard"], list(order), place=running_sum(F.lit(1)))
