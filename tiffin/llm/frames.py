@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 from tiffin.session import configure, scratch_path
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_QUICK_COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
+# Stored steps hold mostly hashes and texts, for which a dictionary is wasted effort.
+_QUICK_COMPRESSION = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.enable.dictionary": "false",
+}
 
 # For each session, the values of that setting that its overlapping writes have yet to restore.
 _writes: dict[SparkSession, list[str]] = {}

@@ -26,7 +26,7 @@ _EXACT, _QUICK = "UTF-32", "UTF-16LE"
 _CHAR_BYTES = {_EXACT: 4, _QUICK: 2}
 
 # Each row of the signature aggregation carries this many shingles, which saves buffer updates.
-_SHINGLES_PER_ROW = 16
+_SHINGLES_PER_ROW = 24
 
 # Minima are first sought among the lowest hashes, of which a line is expected to have this many.
 _LOW_HASHES = 12
@@ -72,24 +72,15 @@ class LineSimilarity:
         width = _CHAR_BYTES[encoding] * self.shingle_chars
         return F.xxhash64(F.substring(chars, start, F.lit(width)))
 
-    def shingle_sets(self, *lines: str) -> Column:
-        """An array with the distinct shingles of each of the named columns."""
+    def shingle_set(self, line: str) -> Column:
+        """The distinct shingles of the named column."""
 
         def shingles(chars: Column) -> Column:
             starts = self.starts(chars, _EXACT)
-            return F.array_distinct(F.transform(starts, lambda at: self.shingle(chars, _EXACT, at)))
+            return F.transform(starts, lambda start: self.shingle(chars, _EXACT, start))
 
-        return F.transform(F.array(*(F.encode(line, _EXACT) for line in lines)), shingles)
-
-    def holds(self, a: str, b: str) -> Column:
-        """Whether the exact Jaccard similarity of two columns reaches the threshold."""
-        threshold = F.lit(Decimal(str(self.threshold)))
-
-        def is_enough(sets: Column) -> Column:
-            common = F.size(F.array_intersect(sets[0], sets[1]))
-            return common * (1 + threshold) >= threshold * (F.size(sets[0]) + F.size(sets[1]))
-
-        return F.exists(F.array(self.shingle_sets(a, b)), is_enough)
+        # The outer function binds the encoded line, which would otherwise be copied per shingle.
+        return F.array_distinct(F.transform(F.array(F.encode(line, _EXACT)), shingles)[0])
 
 
 def _distinct_lines(docs: DataFrame) -> DataFrame:
@@ -218,7 +209,7 @@ def _bitmaps(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
         for word in range(_BITMAP_WORDS)
     ]
     return (
-        lines.select("line_id", F.explode(similarity.shingle_sets("line")[0]).alias("shingle"))
+        lines.select("line_id", F.explode(similarity.shingle_set("line")).alias("shingle"))
         .groupBy("line_id")
         .agg(F.count("*").alias("shingles"), *map(F.expr, words))
     )
@@ -226,13 +217,19 @@ def _bitmaps(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
 def _verified(pairs: DataFrame, lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The pairs of line ids whose lines are similar."""
+    sets = {name: similarity.shingle_set(name) for name in ("line_a", "line_b")}
+    overlap = "size(array_intersect(line_a, line_b)) common, size(line_a) + size(line_b) total"
+    threshold = F.lit(Decimal(str(similarity.threshold)))
+    # Filters are not pushed through a generator, so the test cannot repeat the shingling.
     return (
         pairs.toDF("a", "b")
         .where("a != b")
         .distinct()
         .join(lines.toDF("b", "line_b"), "b")
         .join(lines.toDF("a", "line_a"), "a")
-        .where(similarity.holds("line_a", "line_b"))
+        .withColumns(sets)
+        .selectExpr("a", "b", f"inline(array(struct({overlap})))")
+        .where(F.col("common") * (1 + threshold) >= threshold * F.col("total"))
         .select("a", "b")
     )
 
