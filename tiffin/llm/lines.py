@@ -1,4 +1,4 @@
-"""Fuzzy line deduplication by MinHash, in DataFrame operations alone.
+"""Fuzzy line deduplication by MinHash.
 
 Equal lines are merged first. Distinct lines that agree in a band of their MinHash signatures
 share a bucket, and are linked if the exact Jaccard similarity of their character shingles is high
@@ -9,34 +9,23 @@ component and that a lossless bitmap test cannot rule out.
 
 from __future__ import annotations
 
-import random
-from dataclasses import dataclass
-from decimal import Decimal
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.llm.frames import or_empty, row_key, stored, stored_counting
+from tiffin.llm.shingles import (
+    BITMAP_WORDS,
+    LineSimilarity,
+    are_similar,
+    band_buckets,
+    shingle_bitmap,
+)
 from tiffin.llm.unionfind import to_roots, union_find
 from tiffin.operators.keys import narrow_to_keys
 
-# Lines are shingled in encodings of a fixed width, where any place is reached without a scan.
-# Signatures make do with the cheaper UTF-16, in which a few rare characters count as two.
-_EXACT, _QUICK = "UTF-32", "UTF-16LE"
-_CHAR_BYTES = {_EXACT: 4, _QUICK: 2}
-
-# Each row of the signature aggregation carries this many shingles, which saves buffer updates.
-_SHINGLES_PER_ROW = 24
-
-# Minima are first sought among the lowest hashes, of which a line is expected to have this many.
-_LOW_HASHES = 12
-
 # In a bucket of more lines than this, the pivot has a deputy.
 _CROWD = 16
 
-# A line's bitmap has this many 64-bit words.
-_BITMAP_WORDS = 16
-
 # The lines of a bucket are compared in tiles of about this many.
 _TILE_LINES = 128
 
@@ -44,45 +33,6 @@ _TILE_LINES = 128
 _COPY_RUN = 1 << 16
 
 
-@dataclass(frozen=True)
-class LineSimilarity:
-    """When two lines are near copies, and how hard to look for them.
-
-    A pair of similarity s shares a bucket with probability 1 - (1 - s^band_rows)^bands: by
-    default 0.998 at the threshold and 0.99999 at 0.9.
-    """
-
-    threshold: float = 0.8
-    shingle_chars: int = 8
-    bands: int = 12
-    band_rows: int = 4
-
-    def last_start(self, chars: Column, encoding: str) -> Column:
-        """Where the last shingle of an encoded line starts. A shorter line is one shingle."""
-        width = _CHAR_BYTES[encoding] * self.shingle_chars
-        return F.greatest(F.length(chars) - width + 1, F.lit(1))
-
-    def starts(self, chars: Column, encoding: str, every: int = 1) -> Column:
-        """Where the shingles start, or only one in `every`."""
-        step = _CHAR_BYTES[encoding] * every
-        return F.sequence(F.lit(1), self.last_start(chars, encoding), F.lit(step))
-
-    def shingle(self, chars: Column, encoding: str, start: Column) -> Column:
-        """The 64-bit hash by which the shingle at `start` is known."""
-        width = _CHAR_BYTES[encoding] * self.shingle_chars
-        return F.xxhash64(F.substring(chars, start, F.lit(width)))
-
-    def shingle_set(self, line: str) -> Column:
-        """The distinct shingles of the named column."""
-
-        def shingles(chars: Column) -> Column:
-            starts = self.starts(chars, _EXACT)
-            return F.transform(starts, lambda start: self.shingle(chars, _EXACT, start))
-
-        # The outer function binds the encoded line, which would otherwise be copied per shingle.
-        return F.array_distinct(F.transform(F.array(F.encode(line, _EXACT)), shingles)[0])
-
-
 def _distinct_lines(docs: DataFrame) -> DataFrame:
     """Each distinct line once, with the `first` place where it occurs.
 
@@ -111,54 +61,6 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def _signatures(lines: DataFrame, similarity: LineSimilarity, ceiling: str) -> DataFrame:
-    """Each line's `size`, its `buckets`, and whether all its minima were `found` below a ceiling.
-
-    `ceiling` is SQL in terms of `size`, which is about twice the number of shingles.
-    """
-    chars = F.col("chars")
-    starts = lines.select("line_id", F.encode("line", _QUICK).alias("chars")).select(
-        "*",
-        similarity.last_start(chars, _QUICK).alias("size"),
-        F.explode(similarity.starts(chars, _QUICK, _SHINGLES_PER_ROW)).alias("start"),
-    )
-    places = (F.col("start") + _CHAR_BYTES[_QUICK] * step for step in range(_SHINGLES_PER_ROW))
-    hashes = {
-        f"h{n}": F.shiftrightunsigned(similarity.shingle(chars, _QUICK, F.least(at, "size")), 32)
-        for n, at in enumerate(places)
-    }
-    seeds = random.Random(0)
-
-    def minimum(seed: int) -> str:
-        return f"min(least(ceiling, {', '.join(f'{name} ^ {seed}L' for name in hashes)}))"
-
-    bands = [
-        ", ".join(minimum(seeds.getrandbits(32)) for _ in range(similarity.band_rows))
-        for _ in range(similarity.bands)
-    ]
-    return (
-        starts.withColumns({**hashes, "ceiling": F.expr(ceiling)})
-        .groupBy("line_id")
-        .agg(
-            F.max("size").alias("size"),
-            F.array(*(F.expr(f"xxhash64({band})") for band in bands)).alias("buckets"),
-            F.expr(f"greatest(0, {', '.join(bands)}) < max(ceiling) AS found"),
-        )
-    )
-
-
-def _band_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Each line's `buckets`, one per band of its signature, and its `size`.
-
-    Under a low ceiling nearly every comparison has the same outcome, which processors run far
-    faster. The lines whose minima lie above it, mostly repetitive ones, are done again without.
-    """
-    quick = stored(_signatures(lines, similarity, f"floor({2 * _LOW_HASHES << 32}D / size)"))
-    missed = quick.where("NOT found").select("line_id")
-    again = narrow_to_keys(lines, missed).join(missed, "line_id")
-    return quick.where("found").union(stored(_signatures(again, similarity, f"{1 << 32}L")))
-
-
 def _shared_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The members of each `bucket` of several lines, with their `count` and its `pivot`.
 
@@ -166,9 +68,14 @@ def _shared_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     built around one passage, that is the one closest to all the others. In case it is an
     outlier instead, a member drawn at random is its `deputy`.
     """
-    entries = _band_buckets(lines, similarity).select(
-        "line_id", "size", F.explode("buckets").alias("bucket")
+    signed = stored(
+        lines.select(
+            "line_id",
+            F.octet_length("line").alias("size"),
+            band_buckets("line", similarity).alias("buckets"),
+        )
     )
+    entries = signed.select("line_id", "size", F.explode("buckets").alias("bucket"))
     shared = stored(entries.groupBy("bucket").count().where("count > 1"))
     members = stored(
         narrow_to_keys(entries, shared.select("bucket"))
@@ -197,39 +104,15 @@ def _likeliest_pairs(members: DataFrame) -> DataFrame:
     )
 
 
-def _bitmaps(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Each line's number of `shingles`, and a bitmap in which every one of them flips a bit.
-
-    Shared shingles cancel out, so two lines differ in at least as many shingles as their
-    bitmaps do in bits (Sandes, Teodoro and Melo, "Bitmap filter", 2020).
-    """
-    words = [
-        f"bit_xor(if(pmod(shiftright(shingle, 6), {_BITMAP_WORDS}) = {word},"
-        f" shiftleft(1L, int(shingle & 63)), 0L)) AS word_{word}"
-        for word in range(_BITMAP_WORDS)
-    ]
-    return (
-        lines.select("line_id", F.explode(similarity.shingle_set("line")).alias("shingle"))
-        .groupBy("line_id")
-        .agg(F.count("*").alias("shingles"), *map(F.expr, words))
-    )
-
-
 def _verified(pairs: DataFrame, lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The pairs of line ids whose lines are similar."""
-    sets = {name: similarity.shingle_set(name) for name in ("line_a", "line_b")}
-    overlap = "size(array_intersect(line_a, line_b)) common, size(line_a) + size(line_b) total"
-    threshold = F.lit(Decimal(str(similarity.threshold)))
-    # Filters are not pushed through a generator, so the test cannot repeat the shingling.
     return (
         pairs.toDF("a", "b")
         .where("a != b")
         .distinct()
         .join(lines.toDF("b", "line_b"), "b")
         .join(lines.toDF("a", "line_a"), "a")
-        .withColumns(sets)
-        .selectExpr("a", "b", f"inline(array(struct({overlap})))")
-        .where(F.col("common") * (1 + threshold) >= threshold * F.col("total"))
+        .where(are_similar("line_a", "line_b", similarity))
         .select("a", "b")
     )
 
@@ -246,8 +129,11 @@ def _open_pairs(
     rooted = stored(to_roots(to_roots(crowded, "component", roots), "pivot", roots))
     unsettled = stored(rooted.where("component != pivot").select("bucket").distinct())
     rivals = stored(rooted.join(unsettled, "bucket"))
-    profiles = _bitmaps(lines.join(rivals, "line_id", "left_semi"), similarity).join(
-        rivals.groupBy("line_id").agg(F.collect_list("bucket").alias("buckets")), "line_id"
+    profiles = (
+        lines.join(rivals, "line_id", "left_semi")
+        .select("line_id", shingle_bitmap("line", similarity).alias("bitmap"))
+        .select("line_id", "bitmap.*")
+        .join(rivals.groupBy("line_id").agg(F.collect_list("bucket").alias("buckets")), "line_id")
     )
     tiles = F.ceil(F.col("count") / _TILE_LINES)
     rivals = stored(rivals.join(profiles, "line_id").withColumn("tiles", tiles))
@@ -256,7 +142,7 @@ def _open_pairs(
         "bucket", "explode(sequence(0, tiles - 1)) AS tile", "struct(*) AS x"
     )
     others = rivals.selectExpr("bucket", "pmod(xxhash64(line_id), tiles) AS tile", "struct(*) AS y")
-    flips = [f"bit_count(x.word_{at} ^ y.word_{at})" for at in range(_BITMAP_WORDS)]
+    flips = [f"bit_count(x.word_{at} ^ y.word_{at})" for at in range(BITMAP_WORDS)]
     shingles = "(x.shingles + y.shingles)"
     allowed = f"{shingles} * {(1 - similarity.threshold) / (1 + similarity.threshold) + 1e-9}D"
     # The tests run from the cheapest to the dearest.
