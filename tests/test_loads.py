@@ -27,7 +27,7 @@ from tiffin.operators.constraints import ConstraintViolation
 from tiffin.plans.lifecycle.rebuild import rebuild_from_staging
 from tiffin.plans.model import handlers, loads
 from tiffin.plans.model.jobs import order_overview
-from tiffin.plans.model.views import StoredModel
+from tiffin.plans.model.views import IncompleteModel, StoredModel
 from tiffin.plans.staging import loads as staging
 from tiffin.plans.staging.gate import outbox_batch_gate
 from tiffin.plans.staging.jobs import stage_order_system
@@ -231,3 +231,24 @@ def test_the_gate_holds_the_cursor_until_the_bad_event_is_repaired(spark, landed
     assert run(damaged[4:]) == (["failed", "blocked"], 0, -1)
     assert run(damaged) == (["committed", "committed", "failed", "blocked"], 4, 40)
     assert run(events) == (["committed", "committed"], 7, 70)
+
+
+def test_a_stop_among_the_facts_does_not_repeat_the_dimensions(spark, landed):
+    failing = Warehouse(spark)
+    sources = landed(**PARTIES, order_docs=[order(1)], bonus_outbox=[payment(1)])
+    save = failing.cursors.save
+
+    def save_all_but_sales(cursors):
+        if "sales_facts" in cursors:
+            raise ConnectionError
+        save(cursors)
+
+    failing.cursors.save = save_all_but_sales
+    with pytest.raises(ConnectionError):
+        loads.load_model(failing, sources, SALES_LOADS)
+    warehouse = Warehouse(spark, failing.root)
+    with pytest.raises(IncompleteModel):
+        StoredModel(warehouse)
+    read = loads.load_model(warehouse, sources, SALES_LOADS)
+    assert {workflow for workflow, rows in read.items() if rows} == {"sales_facts"}
+    assert rows_of(StoredModel(warehouse).sales, "order_key", "line_no") == [("o1", 1)]

@@ -7,7 +7,7 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 from tiffin.operators.constraints import ConstraintViolation
 from tiffin.operators.keys import ROWS_FOR_ONE_TASK
 from tiffin.operators.merge import MergeRule
@@ -138,3 +138,19 @@ def test_cursors_are_upserted_by_workflow(spark, warehouse):
         (1, "a", 2),
         (2, "b", 1),
     ]
+
+
+def test_a_merge_shuffles_neither_numbered_nor_untouched_rows_by_key(split):
+    session = split.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    table, drafted = Warehouse(session).table(SPEC), []
+    table.upsert(session.createDataFrame([(k, "a") for k in range(5)], "k bigint, v string"))
+
+    def draft(rows, **options):
+        drafted.append((rows.count(), "hashpartitioning" in plan_of(rows)))
+        return folders.SwitchedFolder.draft(table, rows, **options)
+
+    table.draft = draft
+    table.upsert(session.createDataFrame([(k, "b") for k in range(4, 30)], "k bigint, v string"))
+    assert drafted == [(5, False)]
+    assert rows_of(table.records()) == [(k, "a" if k < 4 else "b") for k in range(30)]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -83,6 +83,13 @@ def narrow_to_keys(table: DataFrame, keys: DataFrame, limit: int = MAX_BROADCAST
     All matching rows are kept. The range of the first key column lets the scan skip files; the
     keys themselves are broadcast only if there are at most `limit` of them.
     """
+    return key_filter(table, keys, limit)(table)
+
+
+def key_filter(
+    table: DataFrame, keys: DataFrame, limit: int = MAX_BROADCAST_KEYS
+) -> Callable[[DataFrame], DataFrame]:
+    """`narrow_to_keys` for several reads of one table, which gathers the keys only once."""
     keys = keys.to(table.select(*keys.columns).schema.toNullable())
     lead, kind = keys.dtypes[0]
     keys, seen = materialize_with(
@@ -91,11 +98,9 @@ def narrow_to_keys(table: DataFrame, keys: DataFrame, limit: int = MAX_BROADCAST
         low=F.min(lead).cast("string"),
         high=F.max(lead).cast("string"),
     )
-    in_range = table.where(
-        F.col(lead).between(F.lit(seen["low"]).cast(kind), F.lit(seen["high"]).cast(kind))
-    )
+    in_range = F.col(lead).between(F.lit(seen["low"]).cast(kind), F.lit(seen["high"]).cast(kind))
     if seen["keys"] > limit:
-        return in_range
+        return lambda rows: rows.where(in_range)
     digest = F.xxhash64(*keys.columns)
     digests = F.broadcast(keys.select(digest.alias("_digest")))
-    return in_range.join(digests, digest == F.col("_digest"), "left_semi")
+    return lambda rows: rows.where(in_range).join(digests, digest == F.col("_digest"), "left_semi")

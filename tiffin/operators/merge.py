@@ -147,9 +147,15 @@ def joint_changes(target: DataFrame, batches: Sequence[tuple[DataFrame, MergeRul
     return changed
 
 
-def apply_changes(target: DataFrame, changed: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The target after the output of `changes` has been applied to it."""
+def apply_changes(
+    target: DataFrame, changed: DataFrame, key: Sequence[str], few_displaced: bool = False
+) -> DataFrame:
+    """The target after the output of `changes` has been applied to it.
+
+    With `few_displaced`, the updated and deleted keys are broadcast and the target is not shuffled.
+    """
     displaced = changed.where(f"action != '{INSERTED}'").select(*key)
+    displaced = F.broadcast(displaced) if few_displaced else displaced
     remaining = changed.where(f"action != '{DELETED}'").select(*target.columns)
     return remaining.unionByName(target.join(displaced, list(key), "left_anti"))
 

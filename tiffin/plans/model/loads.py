@@ -157,12 +157,18 @@ def load_model(
 ) -> dict[str, int]:
     """Load what is new in the sources; return the number of rows read per workflow.
 
-    The tables are marked as complete at the very end, together with the cursors. Marts and
-    reports refuse a table that has changed since, so they never see a half-loaded model.
+    The tables are marked as complete at the very end. Marts and reports refuse a table that has
+    changed since, so they never see a half-loaded model. The cursors of the dimensions are stored
+    before the facts begin, so a stop among the facts repeats only those.
     """
     batches = next_batches(warehouse, loads, sources, options)
-    for step in _in_steps(loads):
+    *dimension_steps, facts = _in_steps(loads)
+    for step in dimension_steps:
         write_batches(warehouse, step, batches, options)
+    if facts:
+        written = [load.workflow for step in dimension_steps for load in step]
+        commit_batches(warehouse, {workflow: batches[workflow] for workflow in written})
+        write_batches(warehouse, facts, batches, options)
     return commit_batches(warehouse, batches, **_publication(warehouse, loads))
 
 

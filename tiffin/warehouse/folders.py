@@ -93,16 +93,20 @@ class SwitchedFolder:
         schema = ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{f}" for f in folders))
 
-    def draft(self, rows: DataFrame, clustered: bool = False) -> Draft:
+    def draft(
+        self, rows: DataFrame, clustered: bool = False, added: DataFrame | None = None
+    ) -> Draft:
         """Write rows to a fresh folder, where no reader sees them yet.
 
         Unless they are `clustered` by partition already, each partition is first gathered into
-        few files, and a large one is split over many tasks.
+        few files, and a large one is split over many tasks. `added` are further, clustered rows.
         """
-        write = f"data/{uuid.uuid4().hex}"
-        placed = rows.selectExpr("*", f"{self.partition_by or 0} AS part")
+        write, part = f"data/{uuid.uuid4().hex}", f"{self.partition_by or 0} AS part"
+        placed = rows.selectExpr("*", part)
         if self.partition_by and not clustered:
             placed = placed.hint("rebalance", "part")
+        if added is not None:
+            placed = placed.unionByName(added.selectExpr("*", part))
         writer = placed.sortWithinPartitions("part", *self._sort_by).write.partitionBy("part")
         # The pointer, not a marker file, says that a write is complete.
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tiffin.operators.conform import union_all
 from tiffin.operators.constraints import ConstraintViolation, Range, Rule, max_length, required
-from tiffin.operators.keys import narrow_to_keys, number_rows
+from tiffin.operators.keys import key_filter, narrow_to_keys, number_rows
 from tiffin.operators.merge import INSERTED, MergeRule, apply_changes, joint_changes, key_conflicts
 from tiffin.session import estimated_bytes, materialize_with
 from tiffin.warehouse.files import Files
@@ -23,6 +23,9 @@ DAYS_PER_PARTITION = 7
 # Above this size, picking out a batch's rows first is cheaper than shuffling the whole table.
 LARGE_TABLE_BYTES = 256_000_000
 
+# The keys that a merge displaces are broadcast up to about this size in memory.
+_BROADCAST_BYTES, _BYTES_PER_ENTRY = 32_000_000, 48
+
 _IS_NEW = f"action = '{INSERTED}'"
 
 
@@ -169,19 +172,20 @@ class Table(SwitchedFolder):
             self._insert(base, changed, order, at_most)
             return
 
-        changed, inserted, touched = self._inspect(changed, base.change_seq + 1)
+        changed, inserted, touched, few_displaced = self._inspect(changed, base.change_seq + 1)
         if not inserted and not touched:
             return
         if not touched and not scattered:
             self._insert(base, changed, order, inserted)
             return
-        new_ids = inserted if self.spec.surrogate_id else 0
+        new_ids, added = inserted if self.spec.surrogate_id else 0, None
         if new_ids:
             numbered = number_rows(changed.where(_IS_NEW), order, "id", base.last_id + 1, new_ids)
-            changed = numbered.unionByName(changed.where(f"NOT {_IS_NEW}"))
+            added = self._as_stored(numbered, base.change_seq + 1).drop("action")
+            changed = changed.where(f"NOT {_IS_NEW}")
         rows, rewritten = self._as_stored(changed, base.change_seq + 1), touched | scattered
-        draft = self.draft(apply_changes(self.read(rewritten), rows, key))
-        self.publish(base, draft, rewritten, new_ids)
+        rows = apply_changes(self.read(rewritten), rows, key, few_displaced)
+        self.publish(base, self.draft(rows, added=added), rewritten, new_ids)
 
     def _insert(
         self, base: Pointer, new_rows: DataFrame, order: Sequence[str], at_most: int | None
@@ -208,29 +212,35 @@ class Table(SwitchedFolder):
         stored, rule = self.read(), batches[0][1]
         partition = f"string({self.partition_by or 0})"
         if base.partitions and not rule.delete_where and _is_large(stored):
-            keys = union_all(batch.select(*rule.key) for batch, _ in batches)
-            holding = narrow_to_keys(stored, keys).selectExpr(f"collect_set({partition})")
-            stored = self.candidates(keys, holding.first()[0])
+            narrow = key_filter(stored, union_all(batch.select(*rule.key) for batch, _ in batches))
+            holding = narrow(stored).selectExpr(f"collect_set({partition})")
+            stored = narrow(self.read(holding.first()[0]))
         former = f"struct({', '.join(self.spec.tracked or rule.key)})"
         return stored.selectExpr("*", f"{partition} AS _stored_in", f"{former} AS _former")
 
-    def _inspect(self, changed: DataFrame, change_seq: int) -> tuple[DataFrame, int, set[str]]:
-        """Materialize changes; return them, the number of new rows and the partitions touched.
+    def _inspect(
+        self, changed: DataFrame, change_seq: int
+    ) -> tuple[DataFrame, int, set[str], bool]:
+        """Materialize changes; return them, the number of new rows, the partitions touched and
+        whether the keys of the updated and deleted rows fit into a broadcast.
 
         Former values are recorded here, ahead of the write, so a stop can only leave extra ones.
         """
         tracked = changed.schema["_former"].dataType.names
         has_moved = F.col("_former") != F.struct(*tracked)
+        key_bytes = F.octet_length(F.concat_ws("", *self.spec.key)) + _BYTES_PER_ENTRY
         changed, seen = materialize_with(
             changed,
             inserted=F.count_if(F.expr(_IS_NEW)),
             moved=F.count_if(has_moved),
             touched=F.collect_set("_stored_in"),
+            displaced=F.sum(F.when(~F.expr(_IS_NEW), key_bytes)),
         )
         if seen["moved"]:
             moves = changed.where(has_moved).select("id", "_former.*").hint("rebalance")
             self.former_values.append(moves.selectExpr("*", f"{change_seq}L AS change_seq"))
-        return changed, seen["inserted"], set(seen["touched"])
+        few_displaced = (seen["displaced"] or 0) <= _BROADCAST_BYTES
+        return changed, seen["inserted"], set(seen["touched"]), few_displaced
 
     def _as_stored(self, changed: DataFrame, change_seq: int) -> DataFrame:
         values = {name: f"`{name}`" for name in self.spec.stored_columns}
