@@ -24,6 +24,9 @@ FIRST_TIME = datetime(2022, 1, 1)
 # The earliest rows are gathered in one task only up to this number; more are ranked in parallel.
 _MAX_TOP_ROWS = 1_000_000
 
+# The end of a long batch is first narrowed down to one of this many ranges of the backlog.
+_RANGES = 32
+
 # How far a workflow has read: a JSON object of settings such as `last_loaded_id`.
 Cursor = Mapping[str, Any]
 
@@ -122,6 +125,25 @@ def _edge(rows: DataFrame, limit: int) -> int | datetime | None:
     return last[0] if last else None
 
 
+def _range_of_edge(rows: DataFrame, mark: Mark, limit: int) -> tuple[DataFrame, int]:
+    """The rows of a narrow range that holds the `limit`th distinct row, and its place among them.
+
+    Only one count per range is collected. If there are fewer rows, the range is empty.
+    """
+    ranges = (
+        rows.repartitionByRange(_RANGES, mark.column)
+        .distinct()
+        .groupBy(F.spark_partition_id())
+        .agg(F.min(mark.column), F.max(mark.column), F.count("*"))
+    )
+    for _, low, high, size in sorted(ranges.collect()):
+        if limit <= size:
+            bounds = mark.literal(low), mark.literal(high)
+            return rows.where(F.col(mark.column).between(*bounds)), limit
+        limit -= size
+    return rows.limit(0), 1
+
+
 def capped(
     source: DataFrame,
     marks: Sequence[Mark],
@@ -137,7 +159,10 @@ def capped(
     rows, mark = unread(source, marks, cursor), marks[-1]
     if limit is not None and limit < 1:
         raise ValueError("a batch must take at least one row")
-    edge = limit and _edge(rows.select(mark.column, *identity), limit)
+    places = rows.select(mark.column, *identity)
+    if limit and 2 * limit > _MAX_TOP_ROWS:
+        places, limit = _range_of_edge(places.dropna(subset=mark.column), mark, limit)
+    edge = limit and _edge(places, limit)
     if edge is None:
         return rows
     reached = position(mark, cursor)

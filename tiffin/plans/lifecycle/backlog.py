@@ -59,17 +59,20 @@ def load_backlog(
     # The model takes just the events that staging does, so that both advance in step.
     sources = restricted(sources, bonus_outbox=F.col("id") > FIRST_ID)
     for run_no in count(1):
-        batches = next_batches(warehouse, STAGING_LOADS, sources, options)
-        write_batches(warehouse, STAGING_LOADS, batches, options)
-        commit_batches(warehouse, batches)
-        modelled = loads.load_model(warehouse, sources, options=options)
+        # Cut together, staging and model share the search for the end of each batch.
+        batches = next_batches(warehouse, (*STAGING_LOADS, *loads.MODEL_LOADS), sources, options)
+        # The first run finishes one that stopped. Later, only new rows can release pending ones.
+        if run_no > 1 and not any(batch.size for batch in batches.values()):
+            return spark.createDataFrame(log, _LOG_SCHEMA)
+        staged = {load.workflow: batches.pop(load.workflow) for load in STAGING_LOADS}
+        write_batches(warehouse, STAGING_LOADS, staged, options)
+        commit_batches(warehouse, staged)
+        loads.load_model(warehouse, sources, options=options, batches=batches)
         measures = [
-            partial(_figures, warehouse, load, batches[load.workflow].rows)
+            partial(_figures, warehouse, load, staged[load.workflow].rows)
             for load in STAGING_LOADS
-            if batches[load.workflow].size
+            if staged[load.workflow].size
         ]
-        if not measures and not any(modelled.values()):
-            return spark.createDataFrame(log, _LOG_SCHEMA)
         log += [(run_no, *figures) for figures in in_parallel(spark, measures)]
 
 

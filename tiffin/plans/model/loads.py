@@ -6,9 +6,9 @@ object, while the model needs every version, for instance when the last one is i
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Mapping
 
-from tiffin.operators.batches import Cursor, IdMark
+from tiffin.operators.batches import Batch, Cursor, IdMark
 from tiffin.operators.merge import MergeRule
 from tiffin.plans.model import handlers
 from tiffin.sources.landing import DOCUMENT_MARKS, FEED_MARKS, Sources
@@ -154,14 +154,16 @@ def load_model(
     sources: Sources,
     loads: Collection[Load] = MODEL_LOADS,
     options: LoadOptions = DEFAULT_OPTIONS,
+    batches: Mapping[str, Batch] | None = None,
 ) -> dict[str, int]:
     """Load what is new in the sources; return the number of rows read per workflow.
 
     The tables are marked as complete at the very end. Marts and reports refuse a table that has
     changed since, so they never see a half-loaded model. The cursors of the dimensions are stored
-    before the facts begin, so a stop among the facts repeats only those.
+    before the facts begin, so a stop among the facts repeats only those. A caller that has cut
+    the loads' `next_batches` already may pass them.
     """
-    batches = next_batches(warehouse, loads, sources, options)
+    batches = batches or next_batches(warehouse, loads, sources, options)
     *dimension_steps, facts = _in_steps(loads)
     for step in dimension_steps:
         write_batches(warehouse, step, batches, options)
