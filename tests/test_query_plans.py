@@ -19,6 +19,7 @@ from tiffin.plans.staging.jobs import normalize_payloads
 from tiffin.quality.audits import reconcile_order_totals
 from tiffin.quality.checks import check_foreign_keys
 from tiffin.sources.landing import Landing
+from tiffin.warehouse import loader
 from tiffin.warehouse.catalog import DM_PRODUCTS, DM_RESTAURANTS
 from tiffin.warehouse.loader import resolve_links
 
@@ -111,3 +112,14 @@ def test_a_salted_join_spreads_its_hot_key_without_adaptive_execution(spark, set
     joined = salted_join(rows, spark.range(6000).toDF("k"), "k", "id")
     sizes = dict(joined.groupBy(F.spark_partition_id()).count().collect())
     assert sum(sizes.values()) == 6000 and max(sizes.values()) < 750
+
+
+def test_a_batch_is_shuffled_for_its_restaurants_only_if_they_are_many(
+    spark, set_conf, warehouse, monkeypatch
+):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    keys = spark.range(100).selectExpr("string(id) AS restaurant_id")
+    warehouse.table(DM_RESTAURANTS).upsert(conform(keys, DM_RESTAURANTS.columns))
+    assert "hashpartitioning" not in plan_of(resolve_links(warehouse, PRODUCTS, keys))
+    monkeypatch.setattr(loader, "MAX_BROADCAST_ROWS", 99)
+    assert "Broadcast" not in plan_of(resolve_links(warehouse, PRODUCTS, keys))

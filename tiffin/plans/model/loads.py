@@ -28,7 +28,7 @@ from tiffin.warehouse.store import Warehouse
 # The cursor that holds each table's `change_seq` as of the last load that ran to its end.
 PUBLISHED_MODEL = "published_model"
 
-_TO_RESTAURANT = Link("restaurant_id", catalog.DM_RESTAURANTS, "restaurant_id")
+_TO_RESTAURANT = Link("restaurant_id", catalog.DM_RESTAURANTS, "restaurant_id", compact=True)
 _TO_ORDER = Link("order_key", catalog.DM_ORDERS, "order_id")
 
 USERS = Load(
@@ -92,7 +92,7 @@ SALES = Load(
     handlers.sales_lines,
     catalog.FCT_PRODUCT_SALES,
     MergeRule(("event_id", "line_no"), update=(), unique_batch=True),
-    links=(_TO_ORDER, Link("product_id", catalog.DM_PRODUCTS, "product_id")),
+    links=(_TO_ORDER, Link("product_id", catalog.DM_PRODUCTS, "product_id", compact=True)),
 )
 # Restatements never change a stored delivery. Only an earlier item, released late from the
 # pending store, takes its place.
@@ -103,7 +103,7 @@ DELIVERIES = Load(
     handlers.delivery_versions,
     catalog.FCT_DELIVERIES,
     MergeRule(("delivery_id",), sequence=("read_seq",), keep="first"),
-    links=(_TO_ORDER, Link("courier_id", catalog.DM_COURIERS, "courier_id")),
+    links=(_TO_ORDER, Link("courier_id", catalog.DM_COURIERS, "courier_id", compact=True)),
 )
 ORDER_COURIERS = Load(
     "order_couriers",
@@ -114,7 +114,7 @@ ORDER_COURIERS = Load(
     MergeRule(("order_key",), sequence=("delivery_read_seq",), insert=False),
     links=(
         Link("order_key", catalog.DM_ORDERS),
-        Link("courier_id", catalog.DM_COURIERS, "courier_id", optional=True),
+        Link("courier_id", catalog.DM_COURIERS, "courier_id", optional=True, compact=True),
     ),
 )
 
