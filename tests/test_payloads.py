@@ -190,3 +190,11 @@ def test_only_an_omitted_column_takes_its_default(spark):
         (3, None),
         (4, None),
     ]
+
+
+def test_an_id_of_digits_is_not_taken_for_a_long_numeral(spark):
+    digits = "1234567890123456"
+    long = [f'{{"a":{digits}}}', f'{{"a": \n-0.{digits}e1}}', f"[{digits}]", f"[1, {digits}]"]
+    short = [f'{{"id": "{digits}ab"}}', f'["{digits}"]', f'{{"a": {digits[1:]}}}']
+    found = applied(spark, payloads.has_long_numeral, long + short)
+    assert found == dict.fromkeys(long, True) | dict.fromkeys(short, False)

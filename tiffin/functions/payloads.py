@@ -33,13 +33,18 @@ _SKIPPED = rf'(?:"(?:[^"\\]++|\\.)*+"|[^"\d]++|(?!{_FIRST_DIGITS}\d)[\d.]++)*+'
 _SURPLUS_DIGIT = rf"\G(?<kept>(?<=\d)\.?|{_SKIPPED}{_FIRST_DIGITS})\d"
 
 
+def has_long_numeral(text: Column) -> Column:
+    """Whether a member or element may be a numeral of over 15 digits. An id of digits is none."""
+    return text.rlike(r'[:,\[](?! ?")\s*+-?[\d.]{16}')
+
+
 def _without_surplus_digits(text: Column) -> Column:
     """Cut to 15 digits the numerals that would be rounded to a double.
 
     Money and integers are decided by their first 15 digits, so they then come out exactly.
     """
     zeroed = F.regexp_replace(text, _SURPLUS_DIGIT, "${kept}0")
-    return F.when(text.rlike(r"[\d.]{16}"), zeroed).otherwise(text)
+    return F.when(has_long_numeral(text), zeroed).otherwise(text)
 
 
 def _parse_fenced(text: Column, spelling: Column | None = None) -> Column:
