@@ -6,6 +6,8 @@ import random
 
 import pytest
 
+from tests.support import plan_of, rows_of
+from tiffin.llm import shingles
 from tiffin.llm.shingles import LineSimilarity, are_similar, band_buckets, shingle_bitmap
 
 pytestmark = pytest.mark.concurrent
@@ -58,3 +60,19 @@ def test_bands_collide_as_often_as_independent_permutations_would(spark, shared)
     collisions = [x == y for a, b in rows for x, y in zip(a, b)]
     expected = (shared / 100) ** similarity.band_rows
     assert sum(collisions) / len(collisions) == pytest.approx(expected, abs=0.012)
+
+
+def test_no_column_runs_python_on_the_executors(spark):
+    similarity = LineSimilarity()
+    columns = [column("a", similarity) for column in (shingle_bitmap, band_buckets)]
+    pairs = spark.range(9).selectExpr("string(id) AS a", "string(-id) AS b")
+    assert "Python" not in plan_of(pairs.select(are_similar("a", "b", similarity), *columns))
+
+
+def test_tables_hold_the_values_of_the_columns(spark):
+    similarity, texts = LineSimilarity(), enumerate(line for _, line in edited_pairs())
+    lines = spark.createDataFrame(list(texts), "line_id BIGINT, line STRING")
+    buckets = lines.select("line_id", band_buckets("line", similarity))
+    assert rows_of(shingles.bucket_table(lines, similarity).drop("size")) == rows_of(buckets)
+    bitmaps = lines.withColumn("b", shingle_bitmap("line", similarity))
+    assert rows_of(shingles.bitmap_table(lines, similarity)) == rows_of(bitmaps, "line_id", "b.*")

@@ -1,4 +1,4 @@
-"""Fuzzy line deduplication by MinHash.
+"""Fuzzy line deduplication by MinHash, in DataFrame operations alone.
 
 Equal lines are merged first. Distinct lines that agree in a band of their MinHash signatures
 share a bucket, and are linked if the exact Jaccard similarity of their character shingles is high
@@ -17,8 +17,8 @@ from tiffin.llm.shingles import (
     BITMAP_WORDS,
     LineSimilarity,
     are_similar,
-    band_buckets,
-    shingle_bitmap,
+    bitmap_table,
+    bucket_table,
 )
 from tiffin.llm.unionfind import to_roots, union_find
 from tiffin.operators.keys import narrow_to_keys
@@ -68,13 +68,7 @@ def _shared_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     built around one passage, that is the one closest to all the others. In case it is an
     outlier instead, a member drawn at random is its `deputy`.
     """
-    signed = stored(
-        lines.select(
-            "line_id",
-            F.octet_length("line").alias("size"),
-            band_buckets("line", similarity).alias("buckets"),
-        )
-    )
+    signed = bucket_table(lines, similarity)
     entries = signed.select("line_id", "size", F.explode("buckets").alias("bucket"))
     shared = stored(entries.groupBy("bucket").count().where("count > 1"))
     members = stored(
@@ -106,13 +100,16 @@ def _likeliest_pairs(members: DataFrame) -> DataFrame:
 
 def _verified(pairs: DataFrame, lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The pairs of line ids whose lines are similar."""
+    # Filters are not pushed through a generator, so the test cannot repeat the shingling.
     return (
         pairs.toDF("a", "b")
         .where("a != b")
         .distinct()
         .join(lines.toDF("b", "line_b"), "b")
         .join(lines.toDF("a", "line_a"), "a")
-        .where(are_similar("line_a", "line_b", similarity))
+        .withColumn("verdict", are_similar("line_a", "line_b", similarity))
+        .selectExpr("a", "b", "explode(array(verdict)) AS is_similar")
+        .where("is_similar")
         .select("a", "b")
     )
 
@@ -129,11 +126,8 @@ def _open_pairs(
     rooted = stored(to_roots(to_roots(crowded, "component", roots), "pivot", roots))
     unsettled = stored(rooted.where("component != pivot").select("bucket").distinct())
     rivals = stored(rooted.join(unsettled, "bucket"))
-    profiles = (
-        lines.join(rivals, "line_id", "left_semi")
-        .select("line_id", shingle_bitmap("line", similarity).alias("bitmap"))
-        .select("line_id", "bitmap.*")
-        .join(rivals.groupBy("line_id").agg(F.collect_list("bucket").alias("buckets")), "line_id")
+    profiles = bitmap_table(lines.join(rivals, "line_id", "left_semi"), similarity).join(
+        rivals.groupBy("line_id").agg(F.collect_list("bucket").alias("buckets")), "line_id"
     )
     tiles = F.ceil(F.col("count") / _TILE_LINES)
     rivals = stored(rivals.join(profiles, "line_id").withColumn("tiles", tiles))

@@ -1,31 +1,30 @@
-"""Columns computed from the character shingles of lines: band buckets, bitmaps and similarity.
+"""Values computed from the character shingles of lines: band buckets, bitmaps and similarity.
 
-A corpus has one shingle per character, which is too many to handle as rows. They are hashed
-here in NumPy arrays, a block of lines at a time, and never leave the task. A task needs memory
-for one block, or for its longest line if that is longer.
+Each is defined as a column. Spark interprets the lambdas in those, so for a whole corpus
+`bucket_table` and `bitmap_table` compute the same values as aggregates, in generated code. The
+shingles of a line are reduced within their task and never reach a shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import random
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import pairwise
 
-import numpy as np
-import pyarrow as pa
-import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tiffin.llm.frames import stored, stored_counting
+from tiffin.operators.keys import narrow_to_keys
+
 # A line's bitmap has this many 64-bit words.
 BITMAP_WORDS = 16
 
-# Blocks of about this many characters stay in the processor's cache.
-_BLOCK_CHARS = 1 << 16
+# Each row of the signature aggregation carries this many shingles, which saves buffer updates.
+_SHINGLES_PER_ROW = 24
 
-# Fills up a line that is shorter than a shingle. No valid text holds a lone surrogate.
-_PADDING = "\ud800"
+# Minima are first sought among the lowest ranks, of which a line is expected to have this many.
+_LOW_RANKS = 12
 
 
 @dataclass(frozen=True)
@@ -43,73 +42,101 @@ class LineSimilarity:
     band_rows: int = 4
 
 
-def _odd_numbers(purpose: str, count: int) -> np.ndarray:
-    """Pseudo-random 64-bit multipliers, the same on every machine."""
-    return np.array([xxhash.xxh64_intdigest(purpose.encode(), n) | 1 for n in range(count)], "u8")
-
+def _fixed_width(line: str) -> str:
+    """SQL for a line with four bytes per character, where any place is reached without a scan."""
+    return f"encode(`{line}`, 'UTF-32')"
 
-def _blocks(columns: Iterable[pa.Array], width: int) -> Iterator[list[str]]:
-    """The padded lines of the columns, row by row, in blocks that end with a row."""
-    block, chars = [], 0
-    for row in zip(*(column.to_numpy(zero_copy_only=False) for column in columns)):
-        for line in row:
-            block.append(line.ljust(width, _PADDING))
-            chars += len(block[-1])
-        if chars >= _BLOCK_CHARS:
-            yield block
-            block, chars = [], 0
-    if block:
-        yield block
 
+def _last_start(similarity: LineSimilarity) -> str:
+    """SQL for the byte at which the last shingle of the fixed-width line `chars` starts."""
+    return f"greatest(length(chars) - {4 * similarity.shingle_chars - 1}, 1)"
 
-def _shingles(columns: Iterable[pa.Array], width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each block, the 64-bit hashes of all its shingles and where those of each line start."""
-    *weights, mixer = _odd_numbers("shingle", width + 1)
-    for lines in _blocks(columns, width):
-        codes = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), "<u4")
-        codes, places = codes.astype(np.uint64), len(codes) - width + 1
-        hashes = np.zeros(places, np.uint64)
-        for at, weight in enumerate(weights):
-            hashes += codes[at : at + places] * weight
-        ends = np.cumsum([len(line) for line in lines[:-1]], dtype=np.int64)
-        across_lines = ends[:, None] - np.arange(1, width)
-        hashes = np.delete(hashes, across_lines.ravel())
-        hashes ^= hashes >> 32
-        hashes *= mixer
-        yield hashes, np.append(0, ends) - (width - 1) * np.arange(len(lines))
 
+def _hash_at(start: str, similarity: LineSimilarity) -> str:
+    return f"xxhash64(substring(chars, {start}, {4 * similarity.shingle_chars}))"
 
-def _sort_and_mark_distinct(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Sort each run of `hashes` in place, and mark the first occurrence of each value in it."""
-    for start, end in pairwise([*starts.tolist(), len(hashes)]):
-        hashes[start:end].sort()
-    distinct = np.append(True, hashes[1:] != hashes[:-1])
-    distinct[starts] = True
-    return distinct
 
+def _rankings(similarity: LineSimilarity) -> list[list[str]]:
+    """For each band and row of the signature, a SQL template that ranks a shingle by its hash.
 
-def _count_distinct(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    return np.add.reduceat(_sort_and_mark_distinct(hashes, starts), starts, dtype=np.int64)
+    Bands lead with different bits of the hash, so that they differ even over a few shingles.
+    """
+    seeds, rows = random.Random(0), range(similarity.band_rows)
+    return [
+        [f"(shiftleft({{}}, {3 * band % 36}) ^ {seeds.getrandbits(64) - 2**63}L)" for _ in rows]
+        for band in range(similarity.bands)
+    ]
 
 
 def band_buckets(line: str, similarity: LineSimilarity) -> Column:
     """One bucket number for each band of the MinHash signature of the named, non-null column."""
-    bands, size = similarity.bands, similarity.bands * similarity.band_rows
-    permutations = _odd_numbers("permutation", size).astype(np.uint32)
-    weights = _odd_numbers("band", size)
+    starts = f"sequence(1, {_last_start(similarity)}, 4)"
+    hashes = f"transform({starts}, start -> {_hash_at('start', similarity)})"
+    bands = [
+        ", ".join(f"array_min(transform(hashes, h -> {rank.format('h')}))" for rank in band)
+        for band in _rankings(similarity)
+    ]
+    buckets = f"array({', '.join(f'xxhash64({band})' for band in bands)})"
+    bound = f"transform(array({_fixed_width(line)}), chars -> {hashes})"
+    return F.expr(f"transform({bound}, hashes -> {buckets})[0]")
+
 
-    @F.arrow_udf("ARRAY<BIGINT>")
-    def buckets(lines: pa.Array) -> pa.Array:
-        parts = []
-        for hashes, starts in _shingles([lines], similarity.shingle_chars):
-            high = (hashes >> 32).astype(np.uint32)
-            minima = [np.minimum.reduceat(high * factor, starts) for factor in permutations]
-            terms = np.stack(minima, axis=1) * weights
-            parts.append(terms.reshape(-1, similarity.band_rows).sum(axis=1))
-        offsets = np.arange(len(lines) + 1, dtype=np.int32) * bands
-        return pa.ListArray.from_arrays(offsets, np.concatenate(parts).view(np.int64))
+def _signatures(lines: DataFrame, similarity: LineSimilarity, ceiling: str) -> DataFrame:
+    """Each line's `size`, its `buckets`, and whether all its minima were `found` below a ceiling.
+
+    `ceiling` is SQL in terms of `size`, which is about four times the number of shingles.
+    """
+    starts = lines.selectExpr("line_id", f"{_fixed_width('line')} AS chars").selectExpr(
+        "*",
+        f"{_last_start(similarity)} AS size",
+        f"explode(sequence(1, {_last_start(similarity)}, {4 * _SHINGLES_PER_ROW})) AS start",
+    )
+    hashes = {
+        f"h{n}": F.expr(_hash_at(f"least(start + {4 * n}, size)", similarity))
+        for n in range(_SHINGLES_PER_ROW)
+    }
+    bands = [
+        ", ".join(f"min(least(ceiling, {', '.join(map(rank.format, hashes))}))" for rank in band)
+        for band in _rankings(similarity)
+    ]
+    return (
+        starts.withColumns({**hashes, "ceiling": F.expr(ceiling)})
+        .groupBy("line_id")
+        .agg(
+            F.max("size").alias("size"),
+            F.array(*(F.expr(f"xxhash64({band})") for band in bands)).alias("buckets"),
+            F.expr(f"array_max(array({', '.join(bands)})) < max(ceiling) AS found"),
+        )
+    )
+
+
+def bucket_table(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """For each `line_id`, the `band_buckets` of its `line` as `buckets`, and its `size`.
+
+    Under a low ceiling nearly every comparison has the same outcome, which processors run far
+    faster. The lines whose minima lie above it, mostly repetitive ones, are done again without.
+    """
+    ceiling = f"bigint((least({4 * _LOW_RANKS}D / size, 0.999999D) - 0.5D) * {2**64}D)"
+    quick, misses = stored_counting(_signatures(lines, similarity, ceiling), "NOT found")
+    if not misses:
+        return quick.drop("found")
+    missed = quick.where("NOT found").select("line_id")
+    again = narrow_to_keys(lines, missed).join(missed, "line_id")
+    thorough = stored(_signatures(again, similarity, f"{2**63 - 1}L"))
+    return quick.where("found").union(thorough).drop("found")
 
-    return buckets(line)
+
+def _shingles(line: str, similarity: LineSimilarity) -> Column:
+    """All shingles of the named column as texts, repeats included."""
+    width = similarity.shingle_chars
+    windows = F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{width}}}))."), 1)
+    return F.when(F.length(line) < width, F.array(line)).otherwise(windows)
+
+
+def _flipped_bit(word: int) -> str:
+    """SQL for the bit that the hash `shingle` flips in one word of a bitmap, or else 0."""
+    in_word = f"pmod(shiftright(shingle, 6), {BITMAP_WORDS}) = {word}"
+    return f"if({in_word}, shiftleft(1L, int(shingle & 63)), 0L)"
 
 
 def shingle_bitmap(line: str, similarity: LineSimilarity) -> Column:
@@ -118,34 +145,29 @@ def shingle_bitmap(line: str, similarity: LineSimilarity) -> Column:
     Shared shingles cancel out, so two lines differ in at least as many shingles as their
     bitmaps (`word_0`, `word_1`, ...) do in bits (Sandes, Teodoro and Melo, "Bitmap filter", 2020).
     """
-    names = ["shingles", *(f"word_{at}" for at in range(BITMAP_WORDS))]
-
-    @F.arrow_udf(", ".join(f"{name} BIGINT" for name in names))
-    def bitmap(lines: pa.Array) -> pa.Array:
-        parts = []
-        for hashes, starts in _shingles([lines], similarity.shingle_chars):
-            distinct = _sort_and_mark_distinct(hashes, starts).astype(np.uint64)
-            bits, word = distinct << (hashes >> 58), (hashes >> 32) % BITMAP_WORDS
-            flips = (bits * (word == at) for at in range(BITMAP_WORDS))
-            words = [np.bitwise_xor.reduceat(flipped, starts) for flipped in flips]
-            parts.append(np.stack([np.add.reduceat(distinct, starts), *words]))
-        return pa.StructArray.from_arrays(list(np.hstack(parts).view(np.int64)), names)
-
-    return bitmap(line)
+    words = ", ".join(
+        f"aggregate(hashes, 0L, (word, shingle) -> word ^ {_flipped_bit(at)}) AS word_{at}"
+        for at in range(BITMAP_WORDS)
+    )
+    hashes = F.transform(F.array_distinct(_shingles(line, similarity)), lambda s: F.xxhash64(s))
+    bitmap = F.expr(f"hashes -> struct(bigint(size(hashes)) AS shingles, {words})")
+    return F.call_function("transform", F.array(hashes), bitmap)[0]
+
+
+def bitmap_table(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """For each `line_id`, the fields of the `shingle_bitmap` of its `line`."""
+    words = [F.expr(f"bit_xor({_flipped_bit(at)}) AS word_{at}") for at in range(BITMAP_WORDS)]
+    return (
+        lines.select("line_id", F.explode(F.array_distinct(_shingles("line", similarity))))
+        .select("line_id", F.xxhash64("col").alias("shingle"))
+        .groupBy("line_id")
+        .agg(F.count("*").alias("shingles"), *words)
+    )
 
 
 def are_similar(line_a: str, line_b: str, similarity: LineSimilarity) -> Column:
     """Whether the Jaccard similarity of two lines' whole shingle sets reaches the threshold."""
     threshold = Fraction(similarity.threshold).limit_denominator()
-
-    @F.arrow_udf("BOOLEAN")
-    def similar(lines_a: pa.Array, lines_b: pa.Array) -> pa.Array:
-        parts = []
-        for hashes, starts in _shingles([lines_a, lines_b], similarity.shingle_chars):
-            own = _count_distinct(hashes, starts)
-            union = _count_distinct(hashes, starts[::2])
-            common = own[::2] + own[1::2] - union
-            parts.append(common * threshold.denominator >= union * threshold.numerator)
-        return pa.array(np.concatenate(parts))
-
-    return similar(line_a, line_b)
+    sets = _shingles(line_a, similarity), _shingles(line_b, similarity)
+    common, union = (F.size(of(*sets)).cast("long") for of in (F.array_intersect, F.array_union))
+    return common * threshold.denominator >= union * threshold.numerator
