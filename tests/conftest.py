@@ -22,6 +22,8 @@ from tiffin.sources.landing import Landing
 from tiffin.streaming.runner import file_stream
 from tiffin.warehouse.store import Warehouse
 
+_RUNNING_SUITE = pytest.StashKey[str]()
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -121,11 +123,25 @@ def pytest_collection_modifyitems(items: list[pytest.Function]) -> None:
         test.fixturenames.append("concurrent_runs")
 
 
+def _suite(test: pytest.Item) -> str:
+    return test.nodeid.partition("/")[0]
+
+
+def pytest_runtest_setup(item: pytest.Item) -> None:
+    item.session.stash[_RUNNING_SUITE] = _suite(item)
+
+
 @pytest.fixture(scope="session")
 def concurrent_runs(request):
-    """Starts every selected test that is marked, and maps it to its future."""
+    """Starts every selected test of the running suite that is marked, and maps it to its future.
+
+    A suite in another folder that imports this fixture has its own copy, and other fixtures.
+    """
     pool, runs = ThreadPoolExecutor(6), {}
+    suite = request.session.stash[_RUNNING_SUITE]
     for test in filter(_is_concurrent, request.session.items):
+        if _suite(test) != suite:
+            continue
         given = test.callspec.params if hasattr(test, "callspec") else {}
         needed = inspect.signature(test.obj).parameters.keys() - given.keys()
         fixtures = {name: request.getfixturevalue(name) for name in needed}
