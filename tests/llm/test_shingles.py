@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import product
 
 import pytest
 
@@ -76,3 +77,17 @@ def test_tables_hold_the_values_of_the_columns(spark):
     assert rows_of(shingles.bucket_table(lines, similarity).drop("size")) == rows_of(buckets)
     bitmaps = lines.withColumn("b", shingle_bitmap("line", similarity))
     assert rows_of(shingles.bitmap_table(lines, similarity)) == rows_of(bitmaps, "line_id", "b.*")
+
+
+def test_similarity_counts_distinct_shingles_within_and_across_alphabets(spark):
+    line = "".join(random.Random(5).choices("abcdefghij", k=107))
+    texts = [line[:end] + tail for end in (86, 87, 107) for tail in ("", "é", "😀" * 9, "z" * 500)]
+    pairs = list(product([*texts, line * 3, "", "a", "é", "abcdefgh"], repeat=2))
+    result = spark.createDataFrame(pairs, "a STRING, b STRING").select(
+        "a", "b", are_similar("a", "b", LineSimilarity())
+    )
+    rows = result.collect()
+    assert len(rows) == len(pairs)
+    for line_a, line_b, similar in rows:
+        a, b = shingle_set(line_a, 8), shingle_set(line_b, 8)
+        assert similar == (5 * len(a & b) >= 4 * len(a | b))

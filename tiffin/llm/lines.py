@@ -180,7 +180,8 @@ def _reassemble(lines: DataFrame, removed: DataFrame) -> DataFrame:
     stays = "entry.line IS NOT NULL AND NOT get(entries, at - 1).line_no <=> entry.line_no"
     return (
         lines.unionByName(removed, allowMissingColumns=True)
-        .groupBy("first.row_key")
+        # Grouping sorts the rows, and a leading number settles most comparisons by itself.
+        .groupBy("first.row_key.text_hash", "first.row_key")
         .agg(
             F.max(F.when(is_heading, F.col("n_lines"))).cast("long").alias("n_lines"),
             F.max(F.when(is_heading, F.col("copies"))).alias("copies"),

@@ -56,29 +56,36 @@ def _hash_at(start: str, similarity: LineSimilarity) -> str:
     return f"xxhash64(substring(chars, {start}, {4 * similarity.shingle_chars}))"
 
 
+def _hashes(encoded: str, similarity: LineSimilarity, char_bytes: int = 4) -> str:
+    """SQL for the hashes of all shingles, repeats included, of a line of fixed-width characters."""
+    width = char_bytes * similarity.shingle_chars
+    starts = f"sequence(1, greatest(length(chars) - {width - 1}, 1), {char_bytes})"
+    hashes = f"transform({starts}, start -> xxhash64(substring(chars, start, {width})))"
+    return f"transform(array({encoded}), chars -> {hashes})[0]"
+
+
 def _rankings(similarity: LineSimilarity) -> list[list[str]]:
     """For each band and row of the signature, a SQL template that ranks a shingle by its hash.
 
     Bands lead with different bits of the hash, so that they differ even over a few shingles.
+    The seed goes in before the shift, as Spark would make a call of each shift that rows share.
     """
     seeds, rows = random.Random(0), range(similarity.band_rows)
     return [
-        [f"(shiftleft({{}}, {3 * band % 36}) ^ {seeds.getrandbits(64) - 2**63}L)" for _ in rows]
-        for band in range(similarity.bands)
+        [f"shiftleft({{}} ^ {(seeds.getrandbits(64) - 2**63) >> shift}L, {shift})" for _ in rows]
+        for shift in (3 * band % 36 for band in range(similarity.bands))
     ]
 
 
 def band_buckets(line: str, similarity: LineSimilarity) -> Column:
     """One bucket number for each band of the MinHash signature of the named, non-null column."""
-    starts = f"sequence(1, {_last_start(similarity)}, 4)"
-    hashes = f"transform({starts}, start -> {_hash_at('start', similarity)})"
     bands = [
         ", ".join(f"array_min(transform(hashes, h -> {rank.format('h')}))" for rank in band)
         for band in _rankings(similarity)
     ]
     buckets = f"array({', '.join(f'xxhash64({band})' for band in bands)})"
-    bound = f"transform(array({_fixed_width(line)}), chars -> {hashes})"
-    return F.expr(f"transform({bound}, hashes -> {buckets})[0]")
+    hashes = _hashes(_fixed_width(line), similarity)
+    return F.expr(f"transform(array({hashes}), hashes -> {buckets})[0]")
 
 
 def _signatures(lines: DataFrame, similarity: LineSimilarity, ceiling: str) -> DataFrame:
@@ -86,6 +93,8 @@ def _signatures(lines: DataFrame, similarity: LineSimilarity, ceiling: str) -> D
 
     `ceiling` is SQL in terms of `size`, which is about four times the number of shingles.
     """
+    # A line is cheaper to shuffle than its minima, which are then reduced where they are made.
+    lines = lines.repartition("line_id")
     starts = lines.selectExpr("line_id", f"{_fixed_width('line')} AS chars").selectExpr(
         "*",
         f"{_last_start(similarity)} AS size",
@@ -100,7 +109,7 @@ def _signatures(lines: DataFrame, similarity: LineSimilarity, ceiling: str) -> D
         for band in _rankings(similarity)
     ]
     return (
-        starts.withColumns({**hashes, "ceiling": F.expr(ceiling)})
+        starts.withColumns({**hashes, "ceiling": F.coalesce(F.expr(ceiling), F.lit(0))})
         .groupBy("line_id")
         .agg(
             F.max("size").alias("size"),
@@ -126,13 +135,6 @@ def bucket_table(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     return quick.where("found").union(thorough).drop("found")
 
 
-def _shingles(line: str, similarity: LineSimilarity) -> Column:
-    """All shingles of the named column as texts, repeats included."""
-    width = similarity.shingle_chars
-    windows = F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{width}}}))."), 1)
-    return F.when(F.length(line) < width, F.array(line)).otherwise(windows)
-
-
 def _flipped_bit(word: int) -> str:
     """SQL for the bit that the hash `shingle` flips in one word of a bitmap, or else 0."""
     in_word = f"pmod(shiftright(shingle, 6), {BITMAP_WORDS}) = {word}"
@@ -149,7 +151,7 @@ def shingle_bitmap(line: str, similarity: LineSimilarity) -> Column:
         f"aggregate(hashes, 0L, (word, shingle) -> word ^ {_flipped_bit(at)}) AS word_{at}"
         for at in range(BITMAP_WORDS)
     )
-    hashes = F.transform(F.array_distinct(_shingles(line, similarity)), lambda s: F.xxhash64(s))
+    hashes = F.array_distinct(F.expr(_hashes(_fixed_width(line), similarity)))
     bitmap = F.expr(f"hashes -> struct(bigint(size(hashes)) AS shingles, {words})")
     return F.call_function("transform", F.array(hashes), bitmap)[0]
 
@@ -157,17 +159,35 @@ def shingle_bitmap(line: str, similarity: LineSimilarity) -> Column:
 def bitmap_table(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """For each `line_id`, the fields of the `shingle_bitmap` of its `line`."""
     words = [F.expr(f"bit_xor({_flipped_bit(at)}) AS word_{at}") for at in range(BITMAP_WORDS)]
+    hashes = F.array_distinct(F.expr(_hashes(_fixed_width("line"), similarity)))
     return (
-        lines.select("line_id", F.explode(F.array_distinct(_shingles("line", similarity))))
-        .select("line_id", F.xxhash64("col").alias("shingle"))
+        lines.select("line_id", hashes.alias("hashes"))
+        # An inner explode would make the optimizer hash every line again to test for no rows.
+        .select("line_id", F.explode_outer("hashes").alias("shingle"))
         .groupBy("line_id")
         .agg(F.count("*").alias("shingles"), *words)
     )
 
 
 def are_similar(line_a: str, line_b: str, similarity: LineSimilarity) -> Column:
-    """Whether the Jaccard similarity of two lines' whole shingle sets reaches the threshold."""
+    """Whether the Jaccard similarity of two lines' whole shingle sets reaches the threshold.
+
+    Shingles are told apart by their 64-bit hashes.
+    """
     threshold = Fraction(similarity.threshold).limit_denominator()
-    sets = _shingles(line_a, similarity), _shingles(line_b, similarity)
-    common, union = (F.size(of(*sets)).cast("long") for of in (F.array_intersect, F.array_union))
-    return common * threshold.denominator >= union * threshold.numerator
+    both = F.concat(line_a, line_b)
+    is_ascii = F.length(both) == F.octet_length(both)
+    a, b = (
+        F.when(is_ascii, F.expr(_hashes(f"binary(`{line}`)", similarity, char_bytes=1))).otherwise(
+            F.expr(_hashes(_fixed_width(line), similarity))
+        )
+        for line in (line_a, line_b)
+    )
+    union = F.size(F.array_union(a, b)).cast("long")
+
+    def reaches_threshold(a: Column, b: Column) -> Column:
+        common = F.size(a) - union + F.size(b)
+        return common * threshold.denominator >= union * threshold.numerator
+
+    # Counting repeats can only overstate the overlap, so it safely rules out most unlike pairs.
+    return reaches_threshold(a, b) & reaches_threshold(F.array_distinct(a), F.array_distinct(b))
