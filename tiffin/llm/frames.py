@@ -21,6 +21,9 @@ _QUICK_COMPRESSION = {
     "parquet.enable.dictionary": "false",
 }
 
+# A hash table of this many numbered rows takes about 64 MB in every process that holds it.
+_MAX_BROADCAST_ROWS = 1_000_000
+
 # For each session, the values of that setting that its overlapping writes have yet to restore.
 _writes: dict[SparkSession, list[str]] = {}
 _writes_lock = threading.Lock()
@@ -66,6 +69,11 @@ def stored_counting(rows: DataFrame, condition: str = "true") -> tuple[DataFrame
     return table, seen["matches"]
 
 
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Mark `count` narrow rows for broadcast if they are few, so the other side stays in place."""
+    return F.broadcast(rows) if count <= _MAX_BROADCAST_ROWS else rows
+
+
 def row_key() -> Column:
     """Tells documents apart even if they share an id, and sorts by id with null ids last."""
     return F.struct(

@@ -12,7 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiffin.llm.frames import or_empty, row_key, stored, stored_counting
+from tiffin.llm.frames import (
+    broadcast_if_few,
+    or_empty,
+    row_key,
+    stored,
+    stored_counting,
+    stored_with,
+)
 from tiffin.llm.shingles import (
     BITMAP_WORDS,
     LineSimilarity,
@@ -21,7 +28,6 @@ from tiffin.llm.shingles import (
     bucket_table,
 )
 from tiffin.llm.unionfind import to_roots, union_find
-from tiffin.operators.keys import narrow_to_keys
 
 # In a bucket of more lines than this, the pivot has a deputy.
 _CROWD = 16
@@ -61,41 +67,74 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def _shared_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+def _shared_buckets(lines: DataFrame, similarity: LineSimilarity) -> tuple[DataFrame, DataFrame]:
     """The members of each `bucket` of several lines, with their `count` and its `pivot`.
 
     The pivot is the member whose buckets are fullest. Among edited copies of a line, or lines
     built around one passage, that is the one closest to all the others. In case it is an
     outlier instead, a member drawn at random is its `deputy`.
+
+    Also returns those of `lines` that are a member of any such bucket.
     """
     signed = bucket_table(lines, similarity)
     entries = signed.select("line_id", "size", F.explode("buckets").alias("bucket"))
-    shared = stored(entries.groupBy("bucket").count().where("count > 1"))
-    members = stored(
-        narrow_to_keys(entries, shared.select("bucket"))
-        .join(shared, "bucket")
-        .withColumn("company", F.sum("count").over(Window.partitionBy("line_id")))
+    shared, n_shared = stored_counting(entries.groupBy("bucket").count().where("count > 1"))
+    company = F.sum("count").over(Window.partitionBy("line_id"))
+    members, seen = stored_with(
+        entries.join(broadcast_if_few(shared, n_shared), "bucket").withColumn("company", company),
+        lines=F.approx_count_distinct("line_id"),
     )
+    ids = broadcast_if_few(members.select("line_id").distinct(), seen["lines"])
     central = F.expr("max_by(line_id, struct(company, -size, line_id)) AS pivot")
     drawn = F.expr("min_by(line_id, xxhash64(line_id)) AS deputy")
     pivots = stored(members.groupBy("bucket").agg(central, drawn))
-    return stored(members.select("bucket", "line_id", "count").join(pivots, "bucket"))
+    members = stored(members.select("bucket", "line_id", "count").join(pivots, "bucket"))
+    return members, stored(lines.join(ids, "line_id", "left_semi"))
+
+
+def _profiles(members: DataFrame, lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """For each line in `buckets` of more than two lines, those buckets and the line's bitmap."""
+    crowded = members.where("count > 2")
+    return bitmap_table(lines.join(crowded, "line_id", "left_semi"), similarity).join(
+        crowded.groupBy("line_id").agg(F.collect_list("bucket").alias("buckets")), "line_id"
+    )
+
+
+def _flips(step: int = 1) -> str:
+    """SQL for the bits in which the profiles `x` and `y` differ, in every `step`-th word."""
+    words = range(0, BITMAP_WORDS, step)
+    return f"({' + '.join(f'bit_count(x.word_{at} ^ y.word_{at})' for at in words)})"
+
+
+def _ruled_out(similarity: LineSimilarity) -> str:
+    """SQL for whether the profiles `x` and `y` prove that their lines are not similar."""
+    share = (1 - similarity.threshold) / (1 + similarity.threshold) + 1e-9
+    # The tests run from the cheapest to the dearest.
+    differences = "abs(x.shingles - y.shingles)", _flips(step=2), _flips()
+    return " OR ".join(f"{least} > (x.shingles + y.shingles) * {share}D" for least in differences)
 
 
-def _likeliest_pairs(members: DataFrame) -> DataFrame:
+def _likeliest_pairs(
+    members: DataFrame, profiles: DataFrame, similarity: LineSimilarity
+) -> DataFrame:
     """Each line with the lines that it shares a bucket with alone, and with its usual pivot.
 
-    A line in a crowd is also paired with the deputy of the smallest crowd that it is in.
+    A line in a crowd is also paired with the deputy of the smallest crowd that it is in. Pivots
+    and deputies that the bitmaps rule out are left out.
     """
     others = members.where("line_id != pivot")
     meetings = others.where("count > 2").groupBy("line_id", "pivot").count()
     in_crowds = members.where(F.col("count") > _CROWD)
-    return (
-        others.where("count = 2")
-        .select("line_id", "pivot")
-        .union(meetings.groupBy("line_id").agg(F.max_by("pivot", "count")))
+    likely = (
+        meetings.groupBy("line_id")
+        .agg(F.max_by("pivot", "count").alias("pivot"))
         .union(in_crowds.groupBy("line_id").agg(F.min_by("deputy", "count")))
+        .join(profiles.selectExpr("line_id", "struct(*) AS x"), "line_id")
+        .join(profiles.selectExpr("line_id AS pivot", "struct(*) AS y"), "pivot")
+        .where(f"NOT ({_ruled_out(similarity)})")
+        .select("line_id", "pivot")
     )
+    return others.where("count = 2").select("line_id", "pivot").union(likely)
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -115,7 +154,7 @@ def _verified(pairs: DataFrame, lines: DataFrame, similarity: LineSimilarity) ->
 
 
 def _open_pairs(
-    members: DataFrame, lines: DataFrame, roots: DataFrame, similarity: LineSimilarity
+    members: DataFrame, profiles: DataFrame, roots: DataFrame, similarity: LineSimilarity
 ) -> DataFrame:
     """The pairs `a`, `b` of a crowded bucket that lie in different components and may be similar.
 
@@ -123,51 +162,41 @@ def _open_pairs(
     pair is listed once, in the first bucket that it shares, with a lower bound of its `distance`.
     """
     crowded = members.where("count > 2").withColumn("component", F.col("line_id"))
-    rooted = stored(to_roots(to_roots(crowded, "component", roots), "pivot", roots))
-    unsettled = stored(rooted.where("component != pivot").select("bucket").distinct())
-    rivals = stored(rooted.join(unsettled, "bucket"))
-    profiles = bitmap_table(lines.join(rivals, "line_id", "left_semi"), similarity).join(
-        rivals.groupBy("line_id").agg(F.collect_list("bucket").alias("buckets")), "line_id"
-    )
+    rooted = to_roots(to_roots(crowded, "component", roots), "pivot", roots)
     tiles = F.ceil(F.col("count") / _TILE_LINES)
-    rivals = stored(rivals.join(profiles, "line_id").withColumn("tiles", tiles))
+    rivals = stored(rooted.join(profiles, "line_id").withColumn("tiles", tiles))
 
     strays = rivals.where("component != pivot").selectExpr(
         "bucket", "explode(sequence(0, tiles - 1)) AS tile", "struct(*) AS x"
     )
     others = rivals.selectExpr("bucket", "pmod(xxhash64(line_id), tiles) AS tile", "struct(*) AS y")
-    flips = [f"bit_count(x.word_{at} ^ y.word_{at})" for at in range(BITMAP_WORDS)]
-    shingles = "(x.shingles + y.shingles)"
-    allowed = f"{shingles} * {(1 - similarity.threshold) / (1 + similarity.threshold) + 1e-9}D"
-    # The tests run from the cheapest to the dearest.
     is_open = f"""CASE
         WHEN y.component != y.pivot AND x.component >= y.component THEN false
-        WHEN abs(x.shingles - y.shingles) > {allowed} THEN false
-        WHEN {" + ".join(flips[::2])} > {allowed} THEN false
-        WHEN {" + ".join(flips)} > {allowed} THEN false
+        WHEN {_ruled_out(similarity)} THEN false
         ELSE NOT exists(x.buckets, other -> other < x.bucket AND array_contains(y.buckets, other))
     END"""
-    distance = f"({' + '.join(flips)}) / {shingles} AS distance"
+    distance = f"{_flips()} / (x.shingles + y.shingles) AS distance"
     pairs = strays.join(others, ["bucket", "tile"]).where(is_open)
     return pairs.selectExpr("x.line_id AS a", "y.line_id AS b", distance)
 
 
-def _components(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+def _components(members: DataFrame, lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The `root` of every line (`node`) that is not the smallest of its component."""
-    members = _shared_buckets(lines, similarity)
-    ids = members.select("line_id")
-    lines = stored(narrow_to_keys(lines, ids).join(ids, "line_id", "left_semi"))
-    roots = union_find(_verified(_likeliest_pairs(members), lines, similarity))
+    profiles, n_lines = stored_counting(_profiles(members, lines, similarity))
+    likeliest = _likeliest_pairs(members, profiles, similarity)
+    roots = union_find(_verified(likeliest, lines, similarity))
 
-    pairs, count = stored_counting(_open_pairs(members, lines, roots, similarity))
-    if not count:
+    pairs, n_pairs = stored_counting(_open_pairs(members, profiles, roots, similarity))
+    if not n_pairs:
         return roots
-    either_way = pairs.union(pairs.select("b", "a", "distance"))
-    nearest = either_way.groupBy("a").agg(F.min_by("b", "distance"))
-    roots = union_find(_verified(nearest, lines, similarity), roots)
-    ends = pairs.selectExpr("a", "b", "a AS root_a", "b AS root_b")
-    apart = to_roots(to_roots(ends, "root_a", roots), "root_b", roots).where("root_a != root_b")
-    return union_find(_verified(apart.select("a", "b"), lines, similarity), roots)
+    # Trying each line's nearest partner first pays only if lines have several.
+    if n_pairs > n_lines:
+        either_way = pairs.union(pairs.select("b", "a", "distance"))
+        nearest = either_way.groupBy("a").agg(F.min_by("b", "distance"))
+        roots = union_find(_verified(nearest, lines, similarity), roots)
+        ends = to_roots(pairs.selectExpr("a", "b", "a AS root_a", "b AS root_b"), "root_a", roots)
+        pairs = to_roots(ends, "root_b", roots).where("root_a != root_b")
+    return union_find(_verified(pairs.select("a", "b"), lines, similarity), roots)
 
 
 def _reassemble(lines: DataFrame, removed: DataFrame) -> DataFrame:
@@ -175,13 +204,16 @@ def _reassemble(lines: DataFrame, removed: DataFrame) -> DataFrame:
 
     A removal travels as a null line, which sorts just before the line that it cancels.
     """
-    is_heading = F.col("first.line_no") < 0
-    entries = F.collect_list(F.when(~is_heading, F.struct("first.line_no", "line")))
+    is_heading = F.col("line_no") < 0
+    entries = F.collect_list(F.when(~is_heading, F.struct("line_no", "line")))
     stays = "entry.line IS NOT NULL AND NOT get(entries, at - 1).line_no <=> entry.line_no"
     return (
         lines.unionByName(removed, allowMissingColumns=True)
+        .select("first.*", "line", "n_lines", "copies")
+        # A document's lines lie scattered, so grouping them before the shuffle would merge few.
+        .repartition("row_key")
         # Grouping sorts the rows, and a leading number settles most comparisons by itself.
-        .groupBy("first.row_key.text_hash", "first.row_key")
+        .groupBy("row_key.text_hash", "row_key")
         .agg(
             F.max(F.when(is_heading, F.col("n_lines"))).cast("long").alias("n_lines"),
             F.max(F.when(is_heading, F.col("copies"))).alias("copies"),
@@ -211,10 +243,9 @@ def remove_similar_lines(
     Returns one row per input row: `doc_id`, the remaining `text`, `n_lines` and `n_removed`.
     """
     lines = stored(_distinct_lines(docs))
-    comparable = lines.where("line_id IS NOT NULL")
-    roots = _components(comparable.select("line_id", "line"), similarity)
-    linked = roots.unionByName(roots.selectExpr("root AS node", "root").distinct())
-    places = comparable.select(F.col("line_id").alias("node"), "first")
-    linked = stored(narrow_to_keys(places, linked.select("node")).join(linked, "node"))
-    keepers = linked.groupBy("root").agg(F.min("first")).drop("root")
-    return _reassemble(lines, linked.select("first").subtract(keepers))
+    comparable = lines.where("line_id IS NOT NULL").select("line_id", "line", "first")
+    members, candidates = _shared_buckets(comparable, similarity)
+    roots = _components(members, candidates.drop("first"), similarity)
+    places = stored(to_roots(candidates.selectExpr("line_id AS root", "first"), "root", roots))
+    keepers = places.groupBy("root").agg(F.min("first").alias("first"))
+    return _reassemble(lines, places.select("first").join(keepers, "first", "left_anti"))

@@ -14,8 +14,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.llm.frames import stored, stored_counting
-from tiffin.operators.keys import narrow_to_keys
+from tiffin.llm.frames import broadcast_if_few, stored, stored_counting
 
 # A line's bitmap has this many 64-bit words.
 BITMAP_WORDS = 16
@@ -88,33 +87,43 @@ def band_buckets(line: str, similarity: LineSimilarity) -> Column:
     return F.expr(f"transform(array({hashes}), hashes -> {buckets})[0]")
 
 
-def _signatures(lines: DataFrame, similarity: LineSimilarity, ceiling: str) -> DataFrame:
+def _signatures(
+    lines: DataFrame, similarity: LineSimilarity, ceiling: str, per_row: int = _SHINGLES_PER_ROW
+) -> DataFrame:
     """Each line's `size`, its `buckets`, and whether all its minima were `found` below a ceiling.
 
-    `ceiling` is SQL in terms of `size`, which is about four times the number of shingles.
+    `ceiling` is SQL in terms of `size`, which is about four times the number of shingles. The
+    plan and its generated code grow with `per_row`, the shingles in a row of the aggregation.
     """
     # A line is cheaper to shuffle than its minima, which are then reduced where they are made.
     lines = lines.repartition("line_id")
     starts = lines.selectExpr("line_id", f"{_fixed_width('line')} AS chars").selectExpr(
         "*",
         f"{_last_start(similarity)} AS size",
-        f"explode(sequence(1, {_last_start(similarity)}, {4 * _SHINGLES_PER_ROW})) AS start",
+        f"explode(sequence(1, {_last_start(similarity)}, {4 * per_row})) AS start",
     )
     hashes = {
         f"h{n}": F.expr(_hash_at(f"least(start + {4 * n}, size)", similarity))
-        for n in range(_SHINGLES_PER_ROW)
+        for n in range(per_row)
     }
     bands = [
-        ", ".join(f"min(least(ceiling, {', '.join(map(rank.format, hashes))}))" for rank in band)
-        for band in _rankings(similarity)
+        {f"min_{band}_{row}": rank for row, rank in enumerate(ranks)}
+        for band, ranks in enumerate(_rankings(similarity))
     ]
+    minima = {
+        name: F.expr(f"min(least(ceiling, {', '.join(map(rank.format, hashes))})) AS {name}")
+        for band in bands
+        for name, rank in band.items()
+    }
     return (
         starts.withColumns({**hashes, "ceiling": F.coalesce(F.expr(ceiling), F.lit(0))})
         .groupBy("line_id")
-        .agg(
-            F.max("size").alias("size"),
-            F.array(*(F.expr(f"xxhash64({band})") for band in bands)).alias("buckets"),
-            F.expr(f"array_max(array({', '.join(bands)})) < max(ceiling) AS found"),
+        .agg(F.max("size").alias("size"), F.max("ceiling").alias("ceiling"), *minima.values())
+        .select(
+            "line_id",
+            "size",
+            F.array(*(F.xxhash64(*band) for band in bands)).alias("buckets"),
+            F.expr(f"array_max(array({', '.join(minima)})) < ceiling AS found"),
         )
     )
 
@@ -129,9 +138,9 @@ def bucket_table(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     quick, misses = stored_counting(_signatures(lines, similarity, ceiling), "NOT found")
     if not misses:
         return quick.drop("found")
-    missed = quick.where("NOT found").select("line_id")
-    again = narrow_to_keys(lines, missed).join(missed, "line_id")
-    thorough = stored(_signatures(again, similarity, f"{2**63 - 1}L"))
+    missed = broadcast_if_few(quick.where("NOT found").select("line_id"), misses)
+    again = lines.join(missed, "line_id", "left_semi")
+    thorough = stored(_signatures(again, similarity, f"{2**63 - 1}L", per_row=2))
     return quick.where("found").union(thorough).drop("found")
 
 

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from tiffin.llm.frames import stored, stored_counting
 
+# One stored step follows this many pointers, all through the same shuffle or broadcast of them.
+_JUMPS = 4
+
 
 def to_roots(rows: DataFrame, name: str, roots: DataFrame) -> DataFrame:
     """Replace the nodes in one column by their roots."""
@@ -29,7 +32,9 @@ def _open_links(links: DataFrame) -> tuple[DataFrame, int]:
 def _compress_paths(parents: DataFrame) -> DataFrame:
     parents, moved = stored(parents), True
     while moved:
-        jumped = to_roots(parents.withColumn("parent", F.col("root")), "root", parents)
+        jumped = parents
+        for _ in range(_JUMPS):
+            jumped = to_roots(jumped.withColumn("parent", F.col("root")), "root", parents)
         parents, moved = stored_counting(jumped, "root != parent")
     return parents.drop("parent")
 
