Read each batch once per cycle of warehouse_incremental_runs

Symptom: Each cycle of warehouse_incremental_runs searched every source twice for new rows, then read the orders four times and parsed the delivery feed three times.
Evidence: Up to the end of the second cycle on sf0.01, restart included, it read 377,427 rows in 205 file scans and 507 stages; Parquet cannot skip by the cursor's zoneless time, so scans of documents and feeds went over the loaded history too.
Fix: Staging and model share one cut of each source. A batch that several loads need is read once, from its first position on so that older row groups are skipped, and checkpointed with its feed items parsed.
Effect: at 1 GB of input CPU 5879 -> 3700 s, shuffle 15.53 -> 15.39 GB, spill 0.00 -> 0.00 GB, read 10.52 -> 6.52 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 386 -> 386 MB; at 6 GB of input CPU 18252 -> 14964 s, shuffle 103.09 -> 102.20 GB, spill 0.00 -> 0.00 GB, read 61.78 -> 37.76 GB, longest task 34 -> 31 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 4008 -> 4257 s, shuffle 15.41 -> 15.27 GB, spill 0.00 -> 0.00 GB, read 10.54 -> 6.57 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 386 -> 386 MB.

@@ -179,9 +179,12 @@ def next_batch(
     the new cursor cannot pass a row that was not written.
     """
     rows = capped(source, marks, cursor, limit)
-    size, *highs = rows.agg(F.count("*"), *(F.max(mark.column) for mark in marks)).first()
+    arrival, maxima = marks[-1], [F.max(mark.column) for mark in marks]
+    size, first, *highs = rows.agg(F.count("*"), F.min(arrival.column), *maxima).first()
     if size == 0:
         return Batch(rows.limit(0), 0, cursor)
+    # Parquet scans cannot skip by zoneless times; this bound spares readers the loaded history.
+    rows = rows.where(F.col(arrival.column) >= arrival.literal(first))
     advanced = dict(cursor)
     for mark, high in zip(marks, highs):
         rows = rows.where(F.col(mark.column) <= mark.literal(high))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import Literal
@@ -16,7 +16,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.operators.batches import Batch, Cursor, Mark, next_batch
+from tiffin.operators.batches import Batch, Cursor, Mark, next_batch, position
 from tiffin.operators.constraints import ConstraintViolation, Rule, first_violation
 from tiffin.operators.merge import MergeRule
 from tiffin.session import estimated_bytes, in_parallel, materialize, materialize_with
@@ -267,20 +267,40 @@ def apply_batch(
     apply_batches(warehouse, [(load, batch)], options)
 
 
+def _place(load: Load, cursor: Cursor) -> tuple:
+    """Where a load stands in its source. A stored position overrides a lone mark's start."""
+    marks = load.marks
+    if len(marks) == 1:
+        marks = [replace(marks[0], start=position(marks[0], cursor))]
+    return load.source, *marks, repr(cursor)
+
+
 def next_batches(
-    warehouse: Warehouse, loads: Iterable[Load], sources: Sources, options: LoadOptions
+    warehouse: Warehouse,
+    loads: Collection[Load],
+    sources: Sources,
+    options: LoadOptions,
+    share_as: Callable[[str, DataFrame], DataFrame] | None = None,
 ) -> dict[str, Batch]:
-    """Cut each workflow's next batch. Workflows at the same place in a source share theirs."""
-    cuts: dict[tuple, Callable[[], Batch]] = {}
-    places = {}
+    """Cut each workflow's next batch. Workflows at the same place in a source share theirs.
+
+    With `share_as`, a shared batch is read only once, and kept as `share_as(source, rows)`.
+    """
+
+    def cut(load: Load, *others: Load) -> Batch:
+        cursor, limit = warehouse.cursors.get(load.workflow), options.limit_for(load.source)
+        batch = next_batch(sources[load.source], load.marks, cursor, limit)
+        if share_as and others and batch.size:
+            return replace(batch, rows=materialize(share_as(load.source, batch.rows)))
+        return batch
+
+    by_place = defaultdict(list)
     for load in loads:
-        cursor = warehouse.cursors.get(load.workflow)
-        place = places[load.workflow] = (load.source, *load.marks, repr(cursor))
-        if place not in cuts:
-            limit = options.limit_for(load.source)
-            cuts[place] = partial(next_batch, sources[load.source], load.marks, cursor, limit)
-    batches = dict(zip(cuts, in_parallel(warehouse.spark, cuts.values())))
-    return {workflow: batches[place] for workflow, place in places.items()}
+        by_place[_place(load, warehouse.cursors.get(load.workflow))].append(load)
+    groups = by_place.values()
+    cuts = in_parallel(warehouse.spark, [partial(cut, *group) for group in groups])
+    batches = {load.workflow: batch for group, batch in zip(groups, cuts) for load in group}
+    return {load.workflow: batches[load.workflow] for load in loads}
 
 
 def write_batches(
@@ -309,9 +329,13 @@ def run_loads(
     loads: Sequence[Load],
     sources: Sources,
     options: LoadOptions = DEFAULT_OPTIONS,
+    batches: Mapping[str, Batch] | None = None,
 ) -> dict[str, int]:
-    """Run independent loads once; return the number of source rows that each workflow read."""
-    batches = next_batches(warehouse, loads, sources, options)
+    """Run independent loads once; return the number of source rows that each workflow read.
+
+    A caller that has cut the loads' `next_batches` already may pass them.
+    """
+    batches = batches or next_batches(warehouse, loads, sources, options)
     write_batches(warehouse, loads, batches, options)
     return commit_batches(warehouse, batches)
 
