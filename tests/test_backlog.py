@@ -6,10 +6,11 @@ from unittest.mock import patch
 
 import pytest
 
-from tests.support import payment, rows_of, user
+from tests.support import payment, plan_of, rows_of, user
 from tiffin.operators import batches
+from tiffin.operators.merge import MergeRule
 from tiffin.plans.lifecycle.backlog import load_backlog
-from tiffin.warehouse import loader
+from tiffin.warehouse import catalog, loader
 
 
 def test_a_source_is_cut_once_per_run_and_an_empty_run_loads_nothing(warehouse, landed):
@@ -28,6 +29,36 @@ def test_a_source_is_cut_once_per_run_and_an_empty_run_loads_nothing(warehouse,
     assert sum(call.args[1].workflow == "sales_facts" for call in lookups.call_args_list) == 2
 
 
+def test_a_run_reads_its_batch_once_and_recounts_no_table_with_ids(warehouse, landed):
+    sources = landed(user_docs=[user(1), user(2, "u2")])
+    frame = type(sources["user_docs"])
+    with (
+        patch.object(frame, "count", autospec=True, side_effect=frame.count) as counts,
+        patch.object(loader, "resolve_links", wraps=loader.resolve_links) as lookups,
+    ):
+        log = load_backlog(warehouse, sources, {"user_docs": 1})
+    assert rows_of(log) == [(1, "user_docs", 1, 1, 1, 1), (2, "user_docs", 1, 2, 2, 2)]
+    assert not counts.called
+    plans = [plan_of(call.args[2]) for call in lookups.call_args_list]
+    assert len(plans) == 4 and not any("Scan parquet" in plan for plan in plans)
+
+
+def test_the_log_is_exact_with_copies_nulls_updates_and_earlier_deletions(warehouse, landed):
+    users = [user(1), user(2, "u2")]
+    load_backlog(warehouse, landed(user_docs=users))
+    assert load_backlog(warehouse, landed(user_docs=users)).isEmpty()
+    stored = warehouse.table(catalog.DM_USERS)
+    stored.merge(stored.records().limit(0), MergeRule(("user_id",), delete_where="user_id = 'u2'"))
+
+    users += [user(3, name="Ann")] * 2 + [user(4, None), user(5, "u5", login=None), user(6, "u6")]
+    sources = landed(user_docs=users, bonus_users=[(1, "u1"), (1, "u1"), (2, None)])
+    assert rows_of(load_backlog(warehouse, sources, {"user_docs": 3})) == [
+        (1, "bonus_users", 2, 2, 2, None),
+        (1, "user_docs", 3, 5, 3, 1),
+        (2, "user_docs", 1, 6, 4, 2),
+    ]
+
+
 @pytest.mark.parametrize("limit", [101, 777, 1000, 1001])
 def test_a_long_batch_ends_exactly_without_numbering_the_backlog(spark, monkeypatch, limit):
     monkeypatch.setattr(batches, "_MAX_TOP_ROWS", 200)

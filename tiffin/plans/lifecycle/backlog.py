Stop rereading batches and tables in catch_up_loads

Symptom: In catch_up_loads every load fetched its batch from the source again; the run log then read each batch once more and recounted 14 tables after every run.
Evidence: Up to the end of the third run's staging on sf0.01 it read 395,862 rows in 220 file scans and 555 stages.
Fix: Loads and log use the batch that was read and parsed once for staging and model. One aggregate per run gives the log's batch figures, and a table with surrogate ids is counted once and then followed by the ids that loads hand out.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3714 -> 3677 s, shuffle 11.60 -> 11.46 GB, spill 0.00 -> 0.00 GB, read 9.18 -> 5.44 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 386 -> 386 MB; at 6 GB of input CPU 13527 -> 13591 s, shuffle 82.28 -> 81.40 GB, spill 0.00 -> 0.18 GB, read 55.09 -> 32.65 GB, longest task 26 -> 28 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 3902 -> 3493 s, shuffle 11.52 -> 11.38 GB, spill 0.00 -> 0.00 GB, read 9.20 -> 5.48 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 386 -> 386 MB.

@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.operators.batches import FIRST_ID, unread
+from tiffin.operators.batches import FIRST_ID, Batch, unread
+from tiffin.operators.conform import union_all
+from tiffin.plans.lifecycle.cycle import layer_batches
 from tiffin.plans.model import loads
 from tiffin.plans.staging.loads import STAGING_LOADS
 from tiffin.session import in_parallel
 from tiffin.sources.landing import Landing, Sources, restricted
-from tiffin.warehouse.loader import Load, LoadOptions, commit_batches, next_batches, write_batches
+from tiffin.warehouse.loader import Load, LoadOptions, commit_batches, write_batches
 from tiffin.warehouse.store import Warehouse
+from tiffin.warehouse.tables import Table, TableSpec
 
 # The model table by which the log measures each source's progress.
 _MODEL_TABLES = {
@@ -36,15 +39,40 @@ _LOG_SCHEMA = (
 )
 
 
-def _figures(warehouse: Warehouse, load: Load, batch: DataFrame) -> tuple:
-    """A batch's source, distinct rows and last position, and the sizes of the tables it filled."""
-    position, model_table = load.marks[-1].column, _MODEL_TABLES.get(load.source)
-    return (
-        load.source,
-        *batch.agg(F.count_distinct(position), F.max(position)).first(),
-        warehouse.table(load.target).read().count(),
-        model_table and warehouse.table(model_table).read().count(),
+def _row_counter(table: Table) -> Callable[[], int]:
+    """Tells a table's current number of rows, as long as only loads write to it.
+
+    Loads delete nothing and number new rows without gaps, so a table with ids is counted once.
+    """
+
+    def counted() -> int:
+        return 0 if table.is_empty() else table.read().count()
+
+    if not table.spec.surrogate_id:
+        return counted
+    vacant_ids = table.current().last_id - counted()
+    return lambda: table.current().last_id - vacant_ids
+
+
+def _figures(
+    staged: Mapping[str, Batch], row_counters: Mapping[TableSpec, Callable[[], int]]
+) -> Iterator[tuple]:
+    """Per batch with rows: its source, distinct rows and last position, and its tables' sizes."""
+    due = [load for load in STAGING_LOADS if staged[load.workflow].size]
+    if not due:
+        return
+    positions = union_all(
+        staged[load.workflow].rows.selectExpr(f"{no} AS load_no", f"{load.marks[-1].column} AS at")
+        for no, load in enumerate(due)
     )
+    per_load = positions.groupBy("load_no").agg(F.count_distinct("at"), F.max("at"))
+    taken = {no: figures for no, *figures in per_load.collect()}
+    for no, load in enumerate(due):
+        # A batch is left without rows if each of them has a null mark.
+        rows_taken, last_position = taken.get(no, (0, None))
+        model_table = _MODEL_TABLES.get(load.source)
+        model_rows = model_table and row_counters[model_table]()
+        yield load.source, rows_taken, last_position, row_counters[load.target](), model_rows
 
 
 def load_backlog(
@@ -58,22 +86,17 @@ def load_backlog(
     spark, options, log = warehouse.spark, LoadOptions(limit=batch_sizes), []
     # The model takes just the events that staging does, so that both advance in step.
     sources = restricted(sources, bonus_outbox=F.col("id") > FIRST_ID)
+    logged_tables = [*(load.target for load in STAGING_LOADS), *_MODEL_TABLES.values()]
+    row_counters = {spec: _row_counter(warehouse.table(spec)) for spec in logged_tables}
     for run_no in count(1):
-        # Cut together, staging and model share the search for the end of each batch.
-        batches = next_batches(warehouse, (*STAGING_LOADS, *loads.MODEL_LOADS), sources, options)
+        staged, modelled = layer_batches(warehouse, sources, options)
         # The first run finishes one that stopped. Later, only new rows can release pending ones.
-        if run_no > 1 and not any(batch.size for batch in batches.values()):
+        if run_no > 1 and not any(batch.size for batch in (staged | modelled).values()):
             return spark.createDataFrame(log, _LOG_SCHEMA)
-        staged = {load.workflow: batches.pop(load.workflow) for load in STAGING_LOADS}
         write_batches(warehouse, STAGING_LOADS, staged, options)
         commit_batches(warehouse, staged)
-        loads.load_model(warehouse, sources, options=options, batches=batches)
-        measures = [
-            partial(_figures, warehouse, load, staged[load.workflow].rows)
-            for load in STAGING_LOADS
-            if staged[load.workflow].size
-        ]
-        log += [(run_no, *figures) for figures in in_parallel(spark, measures)]
+        loads.load_model(warehouse, sources, options=options, batches=modelled)
+        log += [(run_no, *figures) for figures in _figures(staged, row_counters)]
 
 
 def catch_up_loads(
