Read each micro-batch of stream_settlement_report once

Symptom: stream_settlement_report read the order and payment files of every micro-batch four times, once for each load.
Evidence: On sf0.1-sized tables it read 1,483,383 rows in 100 file scans; neither filters nor column choices reach a micro-batch's files, so each load scanned both sources whole.
Fix: A micro-batch that several loads use is checkpointed once before it is split by source. Streams with a single load still read it directly.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2699 -> 2918 s, shuffle 9.36 -> 9.50 GB, spill 0.00 -> 0.00 GB, read 7.72 -> 4.56 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 312 -> 312 MB; at 6 GB of input CPU 9232 -> 8985 s, shuffle 58.46 -> 58.66 GB, spill 0.00 -> 0.00 GB, read 45.23 -> 24.90 GB, longest task 32 -> 28 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 2723 -> 2626 s, shuffle 9.27 -> 9.25 GB, spill 0.00 -> 0.00 GB, read 7.70 -> 4.48 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 312 -> 312 MB.

@@ -26,4 +26,6 @@ def stream_fact(
         apply_to_model(warehouse, batch, loads)
         refresh_marts(warehouse, marts)
 
-    runner.run_together("-".join([fact.workflow, *streams]), streams, write)
+    readers = {load.workflow for load in loads if load.source in streams}
+    name = "-".join([fact.workflow, *streams])
+    runner.run_together(name, streams, write, read_once=len(readers) > 1)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tiffin.operators.conform import union_all
-from tiffin.session import configure
+from tiffin.session import configure, materialize
 from tiffin.sources.landing import SCHEMAS, Sources
 from tiffin.warehouse.store import Warehouse
 
@@ -96,14 +96,21 @@ class StreamRunner:
         finally:
             query.stop()
 
-    def run_together(self, name: str, streams: Streams, write: Callable[[Sources], None]) -> None:
-        """Run several streams as one query, so that the tables they share have one writer."""
+    def run_together(
+        self, name: str, streams: Streams, write: Callable[[Sources], None], read_once: bool = False
+    ) -> None:
+        """Run several streams as one query, so that the tables they share have one writer.
+
+        Neither filters nor column choices reach a micro-batch's files, so each use of one source
+        scans all of them whole. With `read_once`, the micro-batch is materialized first.
+        """
         tagged = union_all(
             rows.select(F.lit(source).alias("source"), F.struct("*").alias(source))
             for source, rows in streams.items()
         )
 
         def split(batch: DataFrame) -> Sources:
+            batch = materialize(batch) if read_once else batch
             return {s: batch.where(F.col("source") == s).select(f"{s}.*") for s in streams}
 
         self.run(name, tagged, lambda batch: write(split(batch)))
